@@ -1,7 +1,7 @@
 """Typed access to JSON whose shape nobody enforces, through Spark's variant type.
 
-`from_json` cannot serve here: it gives the same nulls for broken text, `{}`, an absent member and a
-mistyped one, and all four are handled differently.
+`from_json` is several times faster, but gives the same nulls for broken text, `{}`, an absent member and a
+mistyped one, and all four are handled differently. It is safe only for text that `is_regular`.
 """
 
 from __future__ import annotations
@@ -10,10 +10,36 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 # Text that counts as a number: a decimal with an optional exponent, or a non-finite value by name.
 _NUMERIC_TEXT = r"(?i)\A\s*[+-]?((\d++\.?\d*+|\.\d++)(e[+-]?\d++)?|nan|inf|infinity)\s*\z"
 
+# The plainest JSON spelling of each type: text without escapes, and numbers without exponents.
+_PLAIN_VALUES = {
+    "string": r'"[^"\\\x00-\x1f]++"',
+    "long": r"-?(?:0|[1-9]\d{0,17}+)",
+    "double": r"-?(?:0|[1-9]\d{0,17}+)(?:\.\d{1,30}+)?",
+    "boolean": "true|false",
+}
+
+
+def is_regular(text: Column, schema: StructType) -> Column:
+    """Whether the text is one JSON object with exactly the schema's members, in order and plainly spelt."""
+
+    def pattern(kind: DataType, nullable: bool = False) -> str:
+        if isinstance(kind, StructType):
+            fields = (f'"{field.name}": ?{pattern(field.dataType, field.nullable)}' for field in kind)
+            value = r"\{" + ", ?".join(fields) + r"\}"
+        elif isinstance(kind, ArrayType):
+            item = pattern(kind.elementType)
+            value = rf"\[(?:{item}(?:, ?{item}){{0,9}})?\]"
+        else:
+            value = _PLAIN_VALUES[kind.typeName()]
+        return f"(?:{value}|null)" if nullable else f"(?:{value})"
+
+    return text.isNotNull() & text.rlike(rf"\A{pattern(schema)}\z")
+
 
 def parse_strictly(text: Column) -> Column:
     """The text as a variant, or null unless it is exactly one JSON value.

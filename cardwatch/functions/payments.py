@@ -29,6 +29,11 @@ def event_time() -> Column:
     return F.coalesce("producer_ts_ms", "arrival_ts_ms")
 
 
+def defaults() -> dict[str, Column]:
+    """Columns that fill in a payment's missing time, amount and limit."""
+    return {"producer_ts_ms": event_time(), "transaction_value": amount(), "spending_limit": limit()}
+
+
 def delivery_delay() -> Column:
     return F.try_subtract("arrival_ts_ms", "producer_ts_ms")
 

@@ -2,27 +2,50 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from cardwatch.config import DEFAULT_LIMIT, DEFAULT_VALUE
 from cardwatch.functions import json_values as js
 from cardwatch.functions.geo import position
+from cardwatch.functions.payments import defaults
 from cardwatch.functions.times import utc_date
-from cardwatch.schemas import PAYMENT_COLUMNS, SCORED, SCORED_COLUMNS
+from cardwatch.schemas import PAYMENT, PAYMENT_COLUMNS, SCORED, SCORED_COLUMNS
 from cardwatch.sources.folders import materialize
 
 _LEGACY_TIME = "timestamp"
 _BLANK = r"\A[ \t\r\n]*+\z"
+_IDENTIFIED = SCORED.replace("transaction_id string", "transaction_id string not null")
 
 
-def _opened(messages: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add `body`, the message's named members, which is null unless the message is one JSON object."""
-    body = js.members(js.parse_strictly(F.col("msg_value")), names)
-    # A filter on a generated column cannot be pushed below it, where it would parse the text once more.
-    return messages.withColumn("body", F.explode(F.array(body)))
+def _is_regular(schema: str) -> Column:
+    return js.is_regular(F.col("msg_value"), StructType.fromDDL(schema))
+
+
+def _body(names: Sequence[str]) -> Column:
+    """The message's named members; null unless the message is one JSON object."""
+    return js.members(js.parse_strictly(F.col("msg_value")), names)
+
+
+def _once(value: Column) -> Column:
+    """The value, through a generator. A filter cannot be pushed below that, where it would parse the text again."""
+    return F.explode(F.array(value))
+
+
+def _decoded(messages: DataFrame, schema: str, names: Sequence[str], irregular: Column) -> DataFrame:
+    """The messages that yield a `record`. Those in the regular layout, as nearly all are, take a fast path.
+
+    For the others, `irregular` builds the record from their `body`, or gives null to drop them.
+    """
+    regular = F.col("regular")
+    return (
+        messages.withColumn("regular", F.when(_is_regular(schema), F.from_json("msg_value", schema)))
+        .withColumn("body", F.when(regular.isNull(), _body(names)))
+        .withColumn("record", _once(F.coalesce(regular, irregular)))
+        .where(F.col("record").isNotNull())
+    )
 
 
 def _member(name: str) -> Column:
@@ -37,37 +60,39 @@ def _lacks_id() -> Column:
     return F.coalesce(js.only_if("string", _member("transaction_id"), "string"), F.lit("")) == ""
 
 
-def _location(coordinate) -> Column:
+def _location(coordinate: Callable[[Column], Column]) -> Column:
     place = js.members(_member("location"), ("latitude", "longitude"))
     return F.when(place.isNotNull(), position(coordinate(place["latitude"]), coordinate(place["longitude"])))
 
 
+def _record(fields: Mapping[str, Column], names: Sequence[str], default: Callable[[Column], Column]) -> Column:
+    return F.struct(*((fields[name] if name in fields else default(_member(name))).alias(name) for name in names))
+
+
 def parse_payments(messages: DataFrame) -> DataFrame:
     """The payments that the detector accepts, shaped like the archive, with the offset as `seq`.
 
     Decoding is lenient: numbers may come as text or booleans, and missing amounts and times get defaults.
     A message is dropped only if it is no JSON object, or if its location is filled but is no object.
+    `arrival_us` orders the messages of one millisecond.
     """
-    arrival = F.unix_millis("msg_ts")
     sent = _member("producer_ts_ms")
+    fields = {
+        "producer_ts_ms": F.coalesce(js.only_if("number", sent, "bigint"), js.as_number(sent).try_cast("bigint")),
+        "location": _location(js.as_number),
+        "transaction_value": js.as_number(_member("transaction_value")),
+        "spending_limit": js.as_number(_member("spending_limit")),
+    }
+    accepted = F.col("body").isNotNull() & ~_has_bad_location()
     return (
-        _opened(messages, PAYMENT_COLUMNS)
-        .where(F.col("body").isNotNull() & ~_has_bad_location())
+        _decoded(messages, PAYMENT, PAYMENT_COLUMNS, F.when(accepted, _record(fields, PAYMENT_COLUMNS, js.as_text)))
         .select(
             F.col("msg_offset").alias("seq"),
-            arrival.alias("arrival_ts_ms"),
-            js.as_text(_member("transaction_id")).alias("transaction_id"),
-            F.coalesce(js.only_if("number", sent, "bigint"), js.as_number(sent).try_cast("bigint"), arrival).alias(
-                "producer_ts_ms"
-            ),
-            js.as_text(_member("card_id")).alias("card_id"),
-            js.as_text(_member("user_id")).alias("user_id"),
-            _location(js.as_number).alias("location"),
-            F.coalesce(js.as_number(_member("transaction_value")), F.lit(DEFAULT_VALUE)).alias("transaction_value"),
-            F.coalesce(js.as_number(_member("spending_limit")), F.lit(DEFAULT_LIMIT)).alias("spending_limit"),
-            js.as_text(_member("anomaly")).alias("anomaly"),
+            F.unix_millis("msg_ts").alias("arrival_ts_ms"),
+            "record.*",
             F.unix_micros("msg_ts").alias("arrival_us"),
         )
+        .withColumns(defaults())
     )
 
 
@@ -78,34 +103,22 @@ def decode_scored(messages: DataFrame) -> DataFrame:
     `timestamp`; it is taken, and the row marked `migrated`, only if `producer_ts_ms` is absent altogether.
     """
 
-    def text(name: str) -> Column:
-        return js.only_if("string", _member(name), "string").alias(name)
-
     def number(value: Column) -> Column:
         return js.only_if("number", value, "double")
 
     sent, legacy = _member("producer_ts_ms"), _member(_LEGACY_TIME)
-    return (
-        _opened(messages, (*SCORED_COLUMNS, _LEGACY_TIME))
-        .where(~_lacks_id())
-        .select(
-            "msg_offset",
-            "msg_ts",
-            text("transaction_id"),
-            js.only_if("number", F.coalesce(sent, legacy), "bigint").alias("producer_ts_ms"),
-            js.only_if("number", _member("proc_ts_ms"), "bigint").alias("proc_ts_ms"),
-            text("card_id"),
-            text("user_id"),
-            _location(number).alias("location"),
-            number(_member("transaction_value")).alias("transaction_value"),
-            number(_member("spending_limit")).alias("spending_limit"),
-            text("ground_truth_anomaly"),
-            js.only_if("boolean", _member("anomaly"), "boolean").alias("anomaly"),
-            text("anomaly_type"),
-            js.string_array(_member("detected_types")).alias("detected_types"),
-            (sent.isNull() & legacy.isNotNull()).alias("migrated"),
-        )
-    )
+    fields = {
+        "producer_ts_ms": js.only_if("number", F.coalesce(sent, legacy), "bigint"),
+        "proc_ts_ms": js.only_if("number", _member("proc_ts_ms"), "bigint"),
+        "location": _location(number),
+        "transaction_value": number(_member("transaction_value")),
+        "spending_limit": number(_member("spending_limit")),
+        "anomaly": js.only_if("boolean", _member("anomaly"), "boolean"),
+        "detected_types": js.string_array(_member("detected_types")),
+    }
+    record = _record(fields, SCORED_COLUMNS, lambda value: js.only_if("string", value, "string"))
+    decoded = _decoded(messages, _IDENTIFIED, (*SCORED_COLUMNS, _LEGACY_TIME), F.when(~_lacks_id(), record))
+    return decoded.select("msg_offset", "msg_ts", "record.*", (sent.isNull() & legacy.isNotNull()).alias("migrated"))
 
 
 def _dropped(messages: DataFrame, source: str, member: str, is_faulty: Column, fault: str) -> DataFrame:
@@ -117,7 +130,7 @@ def _dropped(messages: DataFrame, source: str, member: str, is_faulty: Column, f
         .otherwise("not_object")
     )
     return (
-        _opened(messages, [member])
+        messages.withColumn("body", _once(_body([member])))
         .where(F.col("body").isNull() | is_faulty)
         .select(F.lit(source).alias("source"), "msg_offset", "msg_ts", reason.alias("reason"), "msg_value")
     )
@@ -125,12 +138,12 @@ def _dropped(messages: DataFrame, source: str, member: str, is_faulty: Column, f
 
 def dropped_payments(messages: DataFrame) -> DataFrame:
     """The messages that `parse_payments` drops, whole, each with its reason."""
-    return _dropped(messages, "input", "location", _has_bad_location(), "bad_location")
+    return _dropped(messages.where(~_is_regular(PAYMENT)), "input", "location", _has_bad_location(), "bad_location")
 
 
 def dropped_scored(messages: DataFrame) -> DataFrame:
     """The messages that `decode_scored` drops, whole, each with its reason."""
-    return _dropped(messages, "scored", "transaction_id", _lacks_id(), "missing_id")
+    return _dropped(messages.where(~_is_regular(_IDENTIFIED)), "scored", "transaction_id", _lacks_id(), "missing_id")
 
 
 def field_profile(messages: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cardwatch.config import FREQUENT, HIGH_VALUE, LOCATION_CHANGE, RuleConfig
 from cardwatch.functions.geo import haversine_km, is_located
 from cardwatch.functions.numbers import exceeds, money
-from cardwatch.functions.payments import amount, card_key, event_time, limit, names_where
+from cardwatch.functions.payments import amount, card_key, defaults, limit, names_where
 from cardwatch.functions.times import now_ms
 from cardwatch.operators import timeline
 from cardwatch.schemas import SCORED_COLUMNS
@@ -131,13 +131,8 @@ def verdict_columns() -> dict[str, Column]:
 
 def scored_records(detected: DataFrame, *keep: str) -> DataFrame:
     """The twelve published fields of scored payments, defaults filled in, after `seq` and the columns to `keep`."""
-    stamped = {
-        "producer_ts_ms": event_time(),
-        "proc_ts_ms": now_ms(),
-        "transaction_value": amount(),
-        "spending_limit": limit(),
-    }
-    return detected.withColumns(stamped | verdict_columns()).select("seq", *keep, *SCORED_COLUMNS)
+    columns = {**defaults(), "proc_ts_ms": now_ms(), **verdict_columns()}
+    return detected.withColumns(columns).select("seq", *keep, *SCORED_COLUMNS)
 
 
 def score_transactions(payments: DataFrame, config: RuleConfig = RuleConfig(), clock: Column | None = None) -> DataFrame:

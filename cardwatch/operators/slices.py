@@ -11,7 +11,6 @@ import itertools
 import json
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,46 +24,49 @@ _SLICES_PER_PARTITION = 8
 _SAMPLES_PER_SLICE = 24
 
 
-@dataclass(frozen=True)
 class Slices:
-    """`lane` identifies a slice within its key and rises with the key's order. `is_cut` holds on hot keys."""
+    """Cuts through every key that holds too large a share of the rows for one task. Other keys stay whole.
 
-    lane: Column
-    is_cut: Column
-    count: int
-
-
-def slice_hot_keys(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Slices:
-    """Cut every key that holds too large a share of the rows for one task; leave the other keys whole.
-
-    The cuts follow `order`, not the calendar, so they hold even if a key's rows all share one instant.
+    The cuts follow the key's own order, not the calendar, so they hold even if all its rows share one instant.
     """
-    key_hash = F.shiftright(F.xxhash64(F.lit(0), *key), 1)
-    total = rows.count()
-    slice_rows = _slice_rows(rows, total)
-    if total <= slice_rows:
-        return Slices(key_hash, F.lit(False), 0)
-
-    point = _point(key_hash, *order)
-    sample, stride = _sample(rows, point, slice_rows)
-    by_key = itertools.groupby(sample, key=lambda sampled: sampled[0])
-    cuts = [cut for _, of_key in by_key for cut in list(of_key)[stride::stride]]
-    hot = sorted({cut[0] for cut in cuts})
-    if not hot:
-        return Slices(key_hash, F.lit(False), 0)
-    is_cut = key_hash.isin(hot)
-    lane = key_hash + F.when(is_cut, _cuts_passed(rows, point, cuts)).otherwise(0)
-    return Slices(lane, is_cut, len(cuts) + len(hot))
-
-
-def segment_number(rows: DataFrame, order: Sequence[Column | str], segment_rows: int, at_least: int = 1) -> Column:
+
+    def __init__(self, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> None:
+        self._key_hash = F.shiftright(F.xxhash64(F.lit(0), *key), 1)
+        self._point = _point(self._key_hash, *order)
+        self._cuts: list[tuple] = []
+        total = rows.count()
+        slice_rows = _slice_rows(rows, total)
+        if total > slice_rows:
+            sample, stride = _sample(rows, self._point, slice_rows)
+            for _, of_key in itertools.groupby(sample, key=lambda sampled: sampled[0]):
+                self._cuts += list(of_key)[stride::stride]
+        self._hot = sorted({cut[0] for cut in self._cuts})
+
+    def __len__(self) -> int:
+        """The number of slices that the hot keys have between them."""
+        return len(self._cuts) + len(self._hot)
+
+    def is_hot(self) -> Column:
+        return self._key_hash.isin(self._hot)
+
+    def label(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add a number that differs from slice to slice, and that within a key rises with its order."""
+        if not self._cuts:
+            return rows.withColumn(name, self._key_hash)
+        point = F.when(self.is_hot(), self._point)
+        return _count_cuts_passed(rows, name, point, self._cuts).withColumn(name, self._key_hash + F.col(name))
+
+
+def label_segments(
+    rows: DataFrame, name: str, order: Sequence[Column | str], segment_rows: int, at_least: int = 1
+) -> DataFrame:
     """Number consecutive stretches of a whole table from 0, each of about `segment_rows` rows or fewer."""
     total = rows.count()
     segments = min(MAX_SLICES, max(at_least, math.ceil(total / segment_rows)))
     point = _point(*order)
     sample, _ = _sample(rows, point, max(1, total // segments))
     cuts = [sample[len(sample) * number // segments] for number in range(1, segments)] if sample else []
-    return _cuts_passed(rows, point, cuts) if cuts else F.lit(0)
+    return _count_cuts_passed(rows, name, point, cuts)
 
 
 def _slice_rows(rows: DataFrame, total: int) -> int:
@@ -73,9 +75,10 @@ def _slice_rows(rows: DataFrame, total: int) -> int:
     return max(int(conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS))), math.ceil(total / slices))
 
 
-def _point(*columns: Column | str) -> Column:
-    named = (F.col(column) if isinstance(column, str) else column for column in columns)
-    return F.struct(*(column.alias(f"c{index}") for index, column in enumerate(named)))
+def _point(*parts: Column | str) -> Column:
+    """The columns that place a row, as one comparable struct."""
+    columns = (F.col(part) if isinstance(part, str) else part for part in parts)
+    return F.struct(*(column.alias(f"part{index}") for index, column in enumerate(columns)))
 
 
 def _sample(rows: DataFrame, point: Column, slice_rows: int) -> tuple[list[tuple], int]:
@@ -85,12 +88,14 @@ def _sample(rows: DataFrame, point: Column, slice_rows: int) -> tuple[list[tuple
     return sorted(tuple(row[0]) for row in sampled), stride
 
 
-def _cuts_passed(rows: DataFrame, point: Column, cuts: list[tuple]) -> Column:
-    """How many of the sorted cuts lie at or before the point, by binary search."""
-    point_type = rows.select(point).schema[0].dataType
-    literal = json.dumps([dict(zip(point_type.names, cut, strict=True)) for cut in cuts])
-    table = F.from_json(F.lit(literal), ArrayType(point_type))
-    steps = F.lit([2**bit for bit in reversed(range(len(cuts).bit_length()))])
-    return F.aggregate(
-        steps, F.lit(0), lambda passed, step: passed + F.when(F.get(table, passed + step - 1) <= point, step).otherwise(0)
-    )
+def _count_cuts_passed(rows: DataFrame, name: str, point: Column, cuts: list[tuple]) -> DataFrame:
+    """Add how many of the sorted cuts lie at or before each row's point, by binary search; 0 for a null point."""
+    point_type = rows.select(point).schema[0].dataType.toNullable()
+    table = F.from_json(F.lit(json.dumps([dict(zip(point_type.names, cut)) for cut in cuts])), ArrayType(point_type))
+    steps, own = F.lit([2**bit for bit in reversed(range(len(cuts).bit_length() or 1))]), F.col(name)
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.try_element_at(table, passed + step) <= own, passed + step).otherwise(passed)
+
+    found = F.when(own.isNull(), 0).otherwise(F.aggregate(steps, F.lit(0), advance))
+    return rows.withColumn(name, point.cast(point_type)).withColumn(name, found)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardwatch.functions.times import later_by
-from cardwatch.operators.slices import slice_hot_keys
+from cardwatch.operators.slices import Slices
 
 _LANE = "_lane"
 _MAX_BROADCAST_VALUES = 2_000_000
@@ -108,8 +108,8 @@ def scan(rows: DataFrame, key: Sequence[str], order: Sequence[str], /, **measure
     The order columns must be non-null numbers, booleans or text, and unique within a key. Null keys form a
     group like any other, and no key at all makes the whole table one group.
     """
-    slices = slice_hot_keys(rows, key, order)
-    sliced = rows.withColumn(_LANE, slices.lane)
+    slices = Slices(rows, key, order)
+    sliced = slices.label(rows, _LANE)
     values = {name: measure.value for name, measure in measures.items()}
     folds = {name: measure for name, measure in measures.items() if isinstance(measure, Fold)}
     lags = {name: measure for name, measure in measures.items() if isinstance(measure, Lag) and measure.offset}
@@ -120,16 +120,16 @@ def scan(rows: DataFrame, key: Sequence[str], order: Sequence[str], /, **measure
     local["_place"] = F.row_number().over(in_slice.orderBy(*order))
     result = sliced.repartition(_LANE).withColumns(values).withColumns(local)
 
-    if slices.count:
-        hot_rows = sliced.where(slices.is_cut).withColumns(values)
+    if slices:
+        hot_rows = sliced.where(slices.is_hot()).withColumns(values)
         if folds:
-            result = _attach(result, _fold_carries(hot_rows, key, order, folds), key, slices.count * len(folds))
+            result = _attach(result, _fold_carries(hot_rows, key, order, folds), key, len(slices) * len(folds))
             whole = {name: fold.combine(F.col(name), F.col("_carry")[name]) for name, fold in folds.items()}
             result = result.withColumns(whole).drop("_carry")
         if lags:
             reach = max(lag.offset for lag in lags.values())
             carries = _lag_carries(hot_rows, key, order, list(lags), reach)
-            result = _attach(result, carries, key, slices.count * len(lags) * reach)
+            result = _attach(result, carries, key, len(slices) * len(lags) * reach)
             result = result.withColumns({name: _lag_beyond(name, lag) for name, lag in lags.items()}).drop("_carry")
     return result.drop(_LANE, "_place")
 

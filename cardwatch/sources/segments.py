@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from cardwatch.operators.slices import segment_number
+from cardwatch.operators.slices import label_segments
 from cardwatch.sources import folders
 
 ROWS_SETTING = "spark.cardwatch.segment.rows"
@@ -18,8 +18,8 @@ def write_segments(table: DataFrame, order: Sequence[Column | str], at_least: in
     """Write the table once, and return the folders of its segments. Each holds only rows after its predecessor's."""
     spark = table.sparkSession
     default_rows = _DEFAULT_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
-    number = segment_number(table, order, int(spark.conf.get(ROWS_SETTING, str(default_rows))), at_least)
+    numbered = label_segments(table, "segment", order, int(spark.conf.get(ROWS_SETTING, str(default_rows))), at_least)
     path = f"{folders.scratch_folder(spark, 'segments')}/rows"
-    table.withColumn("segment", number).hint("rebalance", "segment").write.parquet(path, partitionBy="segment")
+    numbered.hint("rebalance", "segment").write.parquet(path, partitionBy="segment")
     names = [name for name in folders.list_names(spark, path) if name.startswith("segment=")]
     return [f"{path}/{name}" for name in sorted(names, key=lambda name: int(name.partition("=")[2]))]
