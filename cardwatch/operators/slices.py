@@ -57,12 +57,8 @@ class Slices:
         return _count_cuts_passed(rows, name, point, self._cuts).withColumn(name, self._key_hash + F.col(name))
 
 
-def label_segments(
-    rows: DataFrame, name: str, order: Sequence[Column | str], segment_rows: int, at_least: int = 1
-) -> DataFrame:
-    """Number consecutive stretches of a whole table from 0, each of about `segment_rows` rows or fewer."""
-    total = rows.count()
-    segments = min(MAX_SLICES, max(at_least, math.ceil(total / segment_rows)))
+def label_segments(rows: DataFrame, name: str, order: Sequence[Column | str], total: int, segments: int) -> DataFrame:
+    """Divide a table of `total` rows into consecutive segments of about equal size, numbered from 0."""
     point = _point(*order)
     sample, _ = _sample(rows, point, max(1, total // segments))
     cuts = [sample[len(sample) * number // segments] for number in range(1, segments)] if sample else []

@@ -66,16 +66,16 @@ def _comparable() -> Column:
     return F.struct(*flattened(REVISABLE_COLUMNS))
 
 
-def count_writes(stored: DataFrame, log: DataFrame) -> DataFrame:
-    """Per batch, how many of its rows insert, change or merely repeat a transaction when applied one by one."""
-    versions = stored.select(
-        ID, F.lit(False).alias("logged"), *(F.lit(0).alias(name) for name in LOG_ORDER), _comparable().alias("fields")
-    ).unionByName(require_id(log).select(ID, F.lit(True).alias("logged"), *LOG_ORDER, _comparable().alias("fields")))
+def count_writes(stored: DataFrame, log: DataFrame, *by: str) -> DataFrame:
+    """How many of the log's rows insert, change or merely repeat a transaction when applied one by one."""
+    fields = _comparable().alias("fields")
+    initial = stored.select(ID, F.lit(False).alias("logged"), *(F.lit(0).alias(name) for name in LOG_ORDER), fields)
+    versions = initial.union(require_id(log).select(ID, F.lit(True), *LOG_ORDER, fields))
     before, after = F.col("before"), F.col("fields")
     return (
         timeline.scan(versions, [ID], ["logged", *LOG_ORDER], before=timeline.previous(after))
         .where("logged")
-        .groupBy("batch_id")
+        .groupBy(*by)
         .agg(
             F.count("*").alias("docs"),
             F.count_if(before.isNull()).alias("inserts"),
@@ -86,9 +86,10 @@ def count_writes(stored: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def write_stats(stored: DataFrame, log: DataFrame) -> DataFrame:
-    """`count_writes` with the running total of inserts and updates."""
+    """`count_writes` for each batch of the log, with the running total of inserts and updates."""
+    batches = materialize(count_writes(stored, log, "batch_id"))
     written = timeline.running_sum(F.col("inserts") + F.col("updates"))
-    return timeline.scan(materialize(count_writes(stored, log)), [], ["batch_id"], total_written=written)
+    return timeline.scan(batches, [], ["batch_id"], total_written=written)
 
 
 def reconcile(stored: DataFrame, log: DataFrame) -> DataFrame:

@@ -15,6 +15,9 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this type has the statistics that let readers skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Together these let a micro-batch reuse the code that was generated and compiled for the one before it.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the call site of every column expression would cost more than a small micro-batch does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -2,24 +2,33 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from cardwatch.operators.slices import label_segments
+from cardwatch.operators.slices import MAX_SLICES, label_segments
 from cardwatch.sources import folders
 
 ROWS_SETTING = "spark.cardwatch.segment.rows"
 
 _DEFAULT_ROWS_PER_CORE = 1_000_000
+_MIN_ROWS_PER_FILE = 4_000
 
 
 def write_segments(table: DataFrame, order: Sequence[Column | str], at_least: int = 1) -> list[str]:
     """Write the table once, and return the folders of its segments. Each holds only rows after its predecessor's."""
-    spark = table.sparkSession
-    default_rows = _DEFAULT_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
-    numbered = label_segments(table, "segment", order, int(spark.conf.get(ROWS_SETTING, str(default_rows))), at_least)
+    spark, total = table.sparkSession, table.count()
+    cores = spark.sparkContext.defaultParallelism
+    wanted_rows = int(spark.conf.get(ROWS_SETTING, str(_DEFAULT_ROWS_PER_CORE * cores)))
+    segments = min(MAX_SLICES, max(at_least, math.ceil(total / wanted_rows)))
+    numbered = label_segments(table, "segment", order, total, segments)
+    if segments > at_least:
+        # Otherwise every task might write a sliver of every segment.
+        numbered = numbered.hint("rebalance", "segment")
+
     path = f"{folders.scratch_folder(spark, 'segments')}/rows"
-    numbered.hint("rebalance", "segment").write.parquet(path, partitionBy="segment")
+    rows_per_file = max(_MIN_ROWS_PER_FILE, total // (segments * cores))
+    numbered.write.option("maxRecordsPerFile", rows_per_file).parquet(path, partitionBy="segment")
     names = [name for name in folders.list_names(spark, path) if name.startswith("segment=")]
     return [f"{path}/{name}" for name in sorted(names, key=lambda name: int(name.partition("=")[2]))]

@@ -1,18 +1,36 @@
-"""The input tables of a data folder."""
+"""Tables by path, always read with the declared schema of their kind."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch.schemas import TABLES
+from cardwatch.sources.store import TransactionStore
 from cardwatch.sources.versioned import VersionedTable
 
 
+def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the input tables of a data folder."""
+    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
 def read_table(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """Read plain Parquet, or a table that one of the jobs wrote, with the declared schema of its kind."""
+    """A table that one of the jobs wrote, or plain Parquet."""
     written = VersionedTable(spark, path, TABLES[kind])
     return written.read() if written.exists() else spark.read.schema(TABLES[kind]).parquet(path)
 
 
-def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+def read_store(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a document store, or of a plain Parquet export of one."""
+    store = TransactionStore(spark, path)
+    return store.read() if store.exists() else read_table(spark, path, "stored_transactions")
+
+
+def stream_table(spark: SparkSession, path: str, kind: str, max_files: int | None = None) -> DataFrame:
+    """The Parquet files that arrive under a folder, oldest first.
+
+    Files that were written together have no order among them. So bound a micro-batch by `max_files` only
+    where the files arrive one after another.
+    """
+    bound = {"maxFilesPerTrigger": max_files} if max_files else {}
+    return spark.readStream.schema(TABLES[kind]).options(**bound).parquet(path, recursiveFileLookup=True)

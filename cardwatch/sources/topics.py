@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from cardwatch.schemas import MESSAGE
 from cardwatch.sources.segments import write_segments
+from cardwatch.sources.tables import stream_table
 from cardwatch.sources.versioned import VersionedTable
 
 _KEYED_ORDER = ("msg_key", "msg_ts", "msg_offset")
 _MAX_KAFKA_PARTITIONS = 100_000
+_DEFAULT_KAFKA_BATCH = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -29,8 +31,7 @@ class FolderTopic:
 
     def read_stream(self, spark: SparkSession, batch_size: int | None = None) -> DataFrame:
         """All messages, oldest file first, at most `batch_size` files at a time."""
-        bound = {"maxFilesPerTrigger": batch_size} if batch_size else {}
-        return spark.readStream.schema(MESSAGE).options(**bound).parquet(self.path, recursiveFileLookup=True)
+        return stream_table(spark, self.path, "transaction_messages", batch_size)
 
     def send(self, messages: DataFrame, batch_id: int | None = None) -> None:
         """Add messages, all at once. A micro-batch that is sent again under its id is not doubled."""
@@ -69,7 +70,7 @@ class KafkaTopic:
             self.send(reader.parquet(wave).repartition("msg_key").sortWithinPartitions(*_KEYED_ORDER))
 
     def source_options(self, batch_size: int | None = None) -> dict[str, str]:
-        bound = {"maxOffsetsPerTrigger": str(batch_size)} if batch_size else {}
+        bound = {"maxOffsetsPerTrigger": str(batch_size or _DEFAULT_KAFKA_BATCH)}
         return {**self._client_options(), "subscribe": self.name, "startingOffsets": "earliest", **bound}
 
     def sink_options(self) -> dict[str, str]:

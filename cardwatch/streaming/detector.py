@@ -34,13 +34,19 @@ def card_memory(
     )
 
 
-def start_detector(raw: DataFrame, sink: Topic, run: Run, config: RuleConfig = RuleConfig()) -> StreamingQuery:
+def start_detector(
+    raw: DataFrame, sink: Topic, run: Run, config: RuleConfig = RuleConfig(), snapshot: DataFrame | None = None
+) -> StreamingQuery:
     """Score raw payment messages by their arrival time, and publish one scored message for each that is valid.
 
     A failure stops the query at once, so that it is seen. Starting it again carries on where it stopped.
+    A `snapshot` of the cards gives a new query their earlier history.
     """
     order = ("clock_ms", "arrival_us", "seq")
     memory = card_memory(raw.sparkSession, run, config, order)
+    if snapshot is not None:
+        # A microsecond early, so that history comes before every message of the same millisecond.
+        memory.seed(card_state.history_rows(snapshot).withColumn("arrival_us", F.col("clock_ms") * 1000 - 1))
 
     def step(payments: DataFrame, batch_id: int) -> None:
         detected = rules.detect(memory.extend(payments, batch_id), config, order).where(IS_NEW)

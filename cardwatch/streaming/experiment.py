@@ -28,7 +28,7 @@ class Experiment:
         return start_detector(raw, self.topic, Run(f"{self._folder}/checkpoints/detector", interval_ms), self._config)
 
     def start_writer(self, interval_ms: int | None = None) -> StreamingQuery:
-        log = scored_log(self.topic.read_stream(self._spark))
+        log = scored_log(self.topic.read_stream(self._spark), by_time=True)
         return start_store_writer(log, self.store, Run(f"{self._folder}/checkpoints/writer", interval_ms))
 
     def catch_up(self, raw: DataFrame) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from cardwatch.operators.slices import MIN_ROWS_SETTING
 from cardwatch.session import build_session
+from tests.odd_tables import write_odd_tables
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -39,6 +40,13 @@ def data_dir(data_root: Path) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(folder)
+    return str(folder)
+
+
 @pytest.fixture
 def configure(spark: SparkSession):
     """Change session settings for one test."""

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+import datetime
+import io
 import math
 from collections.abc import Iterable
 
@@ -23,6 +26,20 @@ def rows_of(result: DataFrame | pa.Table) -> list[dict]:
     return (result.toArrow() if isinstance(result, DataFrame) else result).to_pylist()
 
 
+def by(key: str, result: DataFrame, value: str | None = None) -> dict:
+    """The rows, or one column of them, by a column that must be unique."""
+    rows = rows_of(result)
+    found = {row[key]: row[value] if value else row for row in rows}
+    assert len(found) == len(rows)
+    return found
+
+
+def plan_of(result: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
 def _is_close(left: object, right: object) -> bool:
     if isinstance(left, dict) and isinstance(right, dict):
         return list(left) == list(right) and all(_is_close(left[name], right[name]) for name in left)
@@ -32,10 +49,11 @@ def _is_close(left: object, right: object) -> bool:
 
 
 def _exact_part(row: dict) -> list[str]:
-    return [str(value) for value in row.values() if not isinstance(value, (float, dict))]
+    exact = (value for value in row.values() if not isinstance(value, (float, dict)))
+    return [repr(value.timestamp() if isinstance(value, datetime.datetime) else value) for value in exact]
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table | Iterable[dict]) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | Iterable[dict]) -> None:
     """The same columns and rows, in any row order, with doubles equal up to floating-point error."""
     wanted = rows_of(expected) if isinstance(expected, (DataFrame, pa.Table)) else expected
     found, wanted = sorted(rows_of(actual), key=_exact_part), sorted(wanted, key=_exact_part)

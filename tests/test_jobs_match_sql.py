@@ -1,36 +1,60 @@
-"""Every job whose result SQL can state returns just that result on the shared test tables."""
+"""Every job whose result SQL can state returns just that result, on ordinary tables and on awkward ones."""
 
 from __future__ import annotations
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from cardwatch.operators.slices import MIN_ROWS_SETTING
-from cardwatch.plans import streams, streams_sql
+from cardwatch.plans import streams_sql
 from cardwatch.plans.catalog import JOBS
 from tests.support import assert_same_rows, run_sql
 
+DETECTOR = "detect_anomalies_stream"
+
 
 def sql_of(name: str) -> str | None:
     module = f"{JOBS[name].__module__}_sql"
     return getattr(importlib.import_module(module), name.upper(), None) if importlib.util.find_spec(module) else None
 
 
-@pytest.fixture(autouse=True)
-def treat_busy_cards_as_hot(configure):
-    configure(MIN_ROWS_SETTING, 50)
+@pytest.fixture(scope="module")
+def folders(data_dir, odd_dir) -> dict[str, str]:
+    return {"ordinary": data_dir, "odd": odd_dir}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """Future results of all the selected cases. On tables this small a job mostly waits, so several run at once."""
+
+    def run(name: str, tables: str):
+        session = spark.newSession()
+        if tables == "odd":
+            session.conf.set(MIN_ROWS_SETTING, "20")
+            session.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        return JOBS[name](session, folders[tables]).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["ordinary", "odd"])
 @pytest.mark.parametrize("name", [name for name in JOBS if sql_of(name)])
-def test_job_matches_its_sql(spark, data_dir, name):
-    expected = run_sql(data_dir, sql_of(name))
+def test_job_matches_its_sql(results, folders, name, tables):
+    expected = run_sql(folders[tables], sql_of(name))
     assert expected.num_rows > 0
-    assert_same_rows(JOBS[name](spark, data_dir), expected)
+    assert_same_rows(results[name, tables].result(), expected)
 
 
-def test_live_detector_matches_its_sql_and_stamps_every_row(spark, data_dir):
-    published = streams.detect_anomalies_stream(spark, data_dir)
-    assert_same_rows(published.drop("proc_ts_ms"), run_sql(data_dir, streams_sql.DETECTOR_OUTPUT_WITHOUT_SCORING_TIME))
-    assert published.where("proc_ts_ms is null").isEmpty()
+@pytest.mark.parametrize("tables", ["ordinary", "odd"])
+@pytest.mark.parametrize("name", [DETECTOR])
+def test_live_detector_matches_its_sql_and_stamps_every_row(results, folders, name, tables):
+    published = results[name, tables].result()
+    expected = run_sql(folders[tables], streams_sql.DETECTOR_OUTPUT_WITHOUT_SCORING_TIME)
+    assert_same_rows(published.drop_columns("proc_ts_ms"), expected)
+    assert published["proc_ts_ms"].null_count == 0
