@@ -20,7 +20,7 @@ class Draws:
     """Draws for rows told apart by the `identity` columns. Different purposes give independent draws."""
 
     seed: int
-    identity: Sequence[str]
+    identity: Sequence[Column | str]
 
     def unit(self, purpose: str) -> Column:
         """Uniform in the open interval (0, 1)."""

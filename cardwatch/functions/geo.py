@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,12 +25,11 @@ def is_located(place: Column) -> Column:
 def haversine_km(origin: Column, target: Column) -> Column:
     """The great-circle distance between two positions, null unless both are located."""
     origin_lat, target_lat = F.radians(origin["latitude"]), F.radians(target["latitude"])
-    north = F.sin((target_lat - origin_lat) / 2)
-    east = F.sin((F.radians(target["longitude"]) - F.radians(origin["longitude"])) / 2)
-    term = F.pow(north, 2) + F.cos(origin_lat) * F.cos(target_lat) * F.pow(east, 2)
+    north, east = target_lat - origin_lat, F.radians(target["longitude"]) - F.radians(origin["longitude"])
+    term = F.pow(F.sin(north / 2), 2) + F.cos(origin_lat) * F.cos(target_lat) * F.pow(F.sin(east / 2), 2)
     # Floating-point error can push the term just outside [0, 1], for opposite points above all.
-    half_chord = F.sqrt(F.greatest(F.lit(0.0), F.least(term, F.lit(1.0))))
-    return F.when(is_located(origin) & is_located(target), 2 * EARTH_RADIUS_KM * F.asin(half_chord))
+    half_chord = F.sqrt(F.least(F.abs(term), F.lit(1.0)))
+    return F.when(F.abs(north + east) < math.inf, 2 * EARTH_RADIUS_KM * F.asin(half_chord))
 
 
 def normalized(latitude: Column, longitude: Column) -> Column:

@@ -138,7 +138,7 @@ def tune_thresholds(payments: DataFrame, test_from_ms: int) -> DataFrame:
     return (
         defaults.withColumn("setting", F.lit("default"))
         .union(tuned.withColumn("setting", F.lit("tuned")))
-        .unpivot(["setting", "freq_threshold", "loc_distance_km"], list(_PERIODS), "period", "counts")
+        .select("*", F.explode(F.map_from_arrays(F.lit(list(_PERIODS)), F.array(*_PERIODS))).alias("period", "counts"))
         .select("setting", "period", "freq_threshold", "loc_distance_km", "counts.*")
         .withColumns(confusion.ratios(["f1"]))
     )

@@ -92,10 +92,11 @@ def _plant(payments: DataFrame, pattern: Column, draws: Draws) -> DataFrame:
     """Expand each payment into itself and the followers that its `pattern`, if it has one, calls for."""
     is_jump, is_burst, added_no = F.col("pattern") == JUMP, F.col("pattern") == BURST, F.col("added_no")
     followers = F.when(is_jump, 1).when(is_burst, draws.integer("followers", *BURST_FOLLOWERS)).otherwise(0)
-    delay = sum(
-        F.when(added_no >= number, draws.integer(f"delay {number}", *FOLLOWER_DELAY_MS)).otherwise(0)
-        for number in range(1, BURST_FOLLOWERS[1] + 1)
-    )
+
+    def add_delay(so_far: Column, number: Column) -> Column:
+        return so_far + Draws(draws.seed, [*draws.identity, number]).integer("delay", *FOLLOWER_DELAY_MS)
+
+    delay = F.when(added_no == 0, 0).otherwise(F.aggregate(F.sequence(F.lit(1), added_no), F.lit(0), add_delay))
     timed = (
         payments.withColumn("pattern", F.coalesce(pattern, F.lit(NO_PATTERN)))
         .withColumn("added_no", F.explode(F.sequence(F.lit(0), followers)))

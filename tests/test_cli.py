@@ -52,7 +52,8 @@ def test_planted_anomalies_can_be_scored_and_a_rerun_replaces_the_output(spark,
     cardwatch("score --input @planted --output @scored")
     assert scored.read().where("anomaly").count() > 1
     cardwatch("score --input @planted --output @scored --freq-threshold 0 --loc-distance-km -1")
-    assert (scored.read().count(), scored.read().where("anomaly").count()) == (14, 1)
+    # Each of the five unlabelled payments has gained a jump, and only the limit rule is left on.
+    assert (scored.read().count(), scored.read().where("anomaly").count()) == (7 + 5, 1)
 
 
 def test_maintaining_and_reading_the_store(spark, tmp_path, cardwatch):

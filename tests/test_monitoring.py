@@ -86,7 +86,9 @@ def test_approximate_distinct_counts_are_close(spark, tables):
     exact = {(row["grain"], row["period_ms"]): row for row in rows_of(run_sql(tables, sql))}
     for row in rows_of(traffic.approx_active_cards(spark, tables)):
         truth = exact.pop((row["grain"], row["period_ms"]))
-        assert row["transactions"] == truth["transactions"] and row == pytest.approx(truth, rel=0.03)
+        assert row["transactions"] == truth["transactions"]
+        for name in ("cards", "users", "alerted_cards"):
+            assert row[name] == pytest.approx(truth[name], rel=0.03)
     assert not exact
 
 
