@@ -295,7 +295,12 @@ _PLAIN_STREAMS = {
 
 
 @_command(
-    "stream", _option("job", "what to do", choices=[*_RULE_STREAMS, *_PLAIN_STREAMS]), _INPUT, _OUTPUT, *_STREAMING, _RULES
+    "stream",
+    _option("job", "what to do", choices=[*_RULE_STREAMS, *_PLAIN_STREAMS]),
+    _INPUT,
+    _OUTPUT,
+    *_STREAMING,
+    _RULES,
 )
 def _stream(spark: SparkSession, options: Options) -> None:
     """Run one of the other streaming jobs on a folder that receives typed rows."""

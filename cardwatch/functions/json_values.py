@@ -86,14 +86,9 @@ def string_array(value: Column) -> Column:
     return F.when(all_strings, value.try_cast("array<string>"))
 
 
-def as_text(value: Column) -> Column:
-    """A string unchanged, null as null, and any other value as JSON text."""
-    return value.try_cast("string")
-
-
 def as_number(value: Column) -> Column:
     """A number, a boolean (1 or 0) or numeric text as a double; anything else is null."""
-    is_other_text = (F.schema_of_variant(value) == "STRING") & ~as_text(value).rlike(_NUMERIC_TEXT)
+    is_other_text = (F.schema_of_variant(value) == "STRING") & ~value.try_cast("string").rlike(_NUMERIC_TEXT)
     return F.when(~is_other_text, value.try_cast("double"))
 
 
@@ -103,8 +98,8 @@ def is_filled_non_object(value: Column) -> Column:
     return (
         F.when(value.try_cast("struct<>").isNotNull(), False)
         .when(kind.isin("boolean", "number"), value.try_cast("double") != 0)
-        .when(kind == "string", as_text(value) != "")
-        .when(kind == "array", as_text(value) != "[]")
+        .when(kind == "string", value.try_cast("string") != "")
+        .when(kind == "array", value.try_cast("string") != "[]")
         .otherwise(False)
     )
 

@@ -40,7 +40,7 @@ def with_history(rows: DataFrame) -> DataFrame:
 
 def features(history: DataFrame, cards: DataFrame) -> DataFrame:
     """Each payment's `FEATURES`, all finite, beside whether it is `labelled` and the rules' verdict, `rule_flag`."""
-    last_payment_ms, from_home = F.col("last_payment_ms"), F.col("home_distance_km")
+    pause, from_home = F.try_subtract("clock_ms", "last_payment_ms"), F.col("home_distance_km")
 
     def if_recently_located(value: Column) -> Column:
         return rules.if_recently_located(value, RULE_CONFIG)
@@ -50,7 +50,7 @@ def features(history: DataFrame, cards: DataFrame) -> DataFrame:
         "share_of_limit": F.try_divide(amount(), limit()),
         "over_limit": rules.is_high_value(),
         "recent_payments": F.col("window_count"),
-        "pause_ms": F.when(rules.is_recent(last_payment_ms, RULE_CONFIG.freq_window_ms), F.col("clock_ms") - last_payment_ms),
+        "pause_ms": F.when(pause <= RULE_CONFIG.freq_window_ms, pause),
         "delay_ms": delivery_delay(),
         "travel_ms": if_recently_located(rules.gap_ms()),
         "travel_km": F.col("travel_km"),

@@ -46,5 +46,6 @@ def unsupervised_outliers(payments: DataFrame, cards: DataFrame, one_in: int = 2
     examples = materialize(features_at_rest(payments, cards).select("seq", "labelled", *RESOLUTIONS))
     outliers = -(-examples.count() // one_in)
     scored = examples.select("seq", "labelled", surprise(fit_surprises(examples)).alias("score"))
-    ranked = timeline.scan(scored.withColumn("descent", -F.col("score")), [], ["descent", "seq"], rank=timeline.row_number())
+    sortable = scored.withColumn("descent", -F.col("score"))
+    ranked = timeline.scan(sortable, [], ["descent", "seq"], rank=timeline.row_number())
     return ranked.select(*scored.columns, (F.col("rank") <= outliers).alias("outlier"))

@@ -33,7 +33,8 @@ def spending_profiles(payments: DataFrame, min_payments: int = 5) -> DataFrame:
 def card_segments(payments: DataFrame, segments: int = 4, starts: int = 4, seed: int = 42) -> DataFrame:
     """Each card's profile and `segment`, by k-means on the standardized profiles; the best of several starts."""
     profiles = materialize(spending_profiles(payments))
-    cards, *moments = profiles.agg(F.count("*"), *(F.array(F.avg(name), F.stddev_pop(name)) for name in PROFILE)).first()
+    mean_and_spread = (F.array(F.avg(name), F.stddev_pop(name)) for name in PROFILE)
+    cards, *moments = profiles.agg(F.count("*"), *mean_and_spread).first()
     if not cards or all(spread <= _MIN_SPREAD for _, spread in moments):
         return profiles.withColumn("segment", F.lit(0))
 

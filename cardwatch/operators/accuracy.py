@@ -32,7 +32,8 @@ def _require_rows(scored: DataFrame) -> DataFrame:
 
 def binarize_labels(scored: DataFrame) -> DataFrame:
     """Add the truth and the verdict as 0 or 1, in `y_true` and `y_pred`."""
-    return scored.withColumns({"y_true": confusion.is_labelled().cast("int"), "y_pred": confusion.is_flagged().cast("int")})
+    truth, verdict = confusion.is_labelled(), confusion.is_flagged()
+    return scored.withColumns({"y_true": truth.cast("int"), "y_pred": verdict.cast("int")})
 
 
 def confusion_matrix(scored: DataFrame, *by) -> DataFrame:

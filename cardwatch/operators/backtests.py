@@ -33,7 +33,8 @@ def _is_labelled() -> Column:
 
 def backtest_settings(payments: DataFrame, settings: DataFrame) -> DataFrame:
     """The alerts, accuracy and F1 rank of each row of `settings`."""
-    candidates = ((row.pop("setting_id"), RuleConfig(**row)) for row in (r.asDict() for r in settings.toLocalIterator()))
+    rows = (row.asDict() for row in settings.toLocalIterator())
+    candidates = ((row.pop("setting_id"), RuleConfig(**row)) for row in rows)
     passes = []
     while configs := dict(itertools.islice(candidates, _SETTINGS_PER_PASS)):
         passes.append(_count_outcomes(payments, configs))

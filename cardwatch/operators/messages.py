@@ -52,12 +52,22 @@ def _member(name: str) -> Column:
     return F.col(f"body.{name}")
 
 
+def _only_text(name: str) -> Column:
+    return js.only_if("string", _member(name), "string")
+
+
+def _any_as_text(name: str) -> Column:
+    """A string unchanged, null as null, and any other member as JSON text in the sender's own order."""
+    is_other = js.json_type(_member(name)) != "null"
+    return F.coalesce(_only_text(name), F.when(is_other, F.get_json_object("msg_value", f"$.{name}")))
+
+
 def _has_bad_location() -> Column:
     return js.is_filled_non_object(_member("location"))
 
 
 def _lacks_id() -> Column:
-    return F.coalesce(js.only_if("string", _member("transaction_id"), "string"), F.lit("")) == ""
+    return F.coalesce(_only_text("transaction_id"), F.lit("")) == ""
 
 
 def _location(coordinate: Callable[[Column], Column]) -> Column:
@@ -65,8 +75,9 @@ def _location(coordinate: Callable[[Column], Column]) -> Column:
     return F.when(place.isNotNull(), position(coordinate(place["latitude"]), coordinate(place["longitude"])))
 
 
-def _record(fields: Mapping[str, Column], names: Sequence[str], default: Callable[[Column], Column]) -> Column:
-    return F.struct(*((fields[name] if name in fields else default(_member(name))).alias(name) for name in names))
+def _record(fields: Mapping[str, Column], names: Sequence[str], text: Callable[[str], Column]) -> Column:
+    """The named members as a struct. Those that are not among the `fields` are read as `text`."""
+    return F.struct(*((fields[name] if name in fields else text(name)).alias(name) for name in names))
 
 
 def parse_payments(messages: DataFrame) -> DataFrame:
@@ -85,7 +96,7 @@ def parse_payments(messages: DataFrame) -> DataFrame:
     }
     accepted = F.col("body").isNotNull() & ~_has_bad_location()
     return (
-        _decoded(messages, PAYMENT, PAYMENT_COLUMNS, F.when(accepted, _record(fields, PAYMENT_COLUMNS, js.as_text)))
+        _decoded(messages, PAYMENT, PAYMENT_COLUMNS, F.when(accepted, _record(fields, PAYMENT_COLUMNS, _any_as_text)))
         .select(
             F.col("msg_offset").alias("seq"),
             F.unix_millis("msg_ts").alias("arrival_ts_ms"),
@@ -116,7 +127,7 @@ def decode_scored(messages: DataFrame) -> DataFrame:
         "anomaly": js.only_if("boolean", _member("anomaly"), "boolean"),
         "detected_types": js.string_array(_member("detected_types")),
     }
-    record = _record(fields, SCORED_COLUMNS, lambda value: js.only_if("string", value, "string"))
+    record = _record(fields, SCORED_COLUMNS, _only_text)
     decoded = _decoded(messages, _IDENTIFIED, (*SCORED_COLUMNS, _LEGACY_TIME), F.when(~_lacks_id(), record))
     return decoded.select("msg_offset", "msg_ts", "record.*", (sent.isNull() & legacy.isNotNull()).alias("migrated"))
 
@@ -190,4 +201,4 @@ def encode_scored(records: DataFrame) -> DataFrame:
 
 def decode_own_scored(messages: DataFrame) -> DataFrame:
     """The exact inverse of `encode_scored`, non-finite numbers included, for messages known to come from it."""
-    return messages.select("msg_offset", F.from_json("msg_value", SCORED).alias("record")).select("msg_offset", "record.*")
+    return messages.withColumn("record", F.from_json("msg_value", SCORED)).select("msg_offset", "record.*")

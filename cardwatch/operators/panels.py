@@ -137,7 +137,7 @@ def latency_load_fit(samples: DataFrame) -> DataFrame:
         .withColumn("pairs", F.col("x.n") * F.col("y.n"))
         .where(F.col("pairs") > 0)
     )
-    centres = cells.groupBy("store").agg(over_pairs(F.col("x.mean")).alias("x0"), over_pairs(F.col("y.mean")).alias("y0"))
+    centres = cells.groupBy("store").agg(*(over_pairs(F.col(f"{axis}.mean")).alias(f"{axis}0") for axis in "xy"))
     dx, dy = F.col("x.mean") - F.col("x0"), F.col("y.mean") - F.col("y0")
     covariance = over_pairs(dx * dy)
     slope = F.when(varies("x"), F.try_divide(covariance, over_pairs(F.col("x.variance") + dx * dx)))
@@ -194,7 +194,11 @@ def scrape_outages(samples: DataFrame, max_gap_ms: int = 15 * SECOND_MS) -> Data
         .agg(F.bool_or(F.col("value") == 1).alias("good"))
     )
     looking_back = timeline.scan(
-        scrapes, ["series"], ["ts_ms"], was_good=timeline.previous(good), last_good_ms=timeline.previous(F.when(good, time))
+        scrapes,
+        ["series"],
+        ["ts_ms"],
+        was_good=timeline.previous(good),
+        last_good_ms=timeline.previous(F.when(good, time)),
     )
     return (
         looking_back.where(~good | ~F.col("was_good") | (time - F.col("last_good_ms") > max_gap_ms))

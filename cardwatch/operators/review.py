@@ -28,7 +28,7 @@ def alert_cases(stored: DataFrame, max_gap_ms: int = 15 * MINUTE_MS) -> DataFram
         stored.where("anomaly")
         .groupBy(card_key().alias("card_key"), floor_to(time, max_gap_ms).alias("period_ms"))
         .agg(
-            F.min(F.struct(time.alias("start_ms"), F.col("transaction_id").alias("first_transaction_id"))).alias("first"),
+            F.min(F.struct(time.alias("start_ms"), "transaction_id")).alias("first"),
             F.max(time).alias("end_ms"),
             F.count("*").alias("alerts"),
             F.count_if(is_labelled()).alias("confirmed"),
@@ -44,7 +44,7 @@ def alert_cases(stored: DataFrame, max_gap_ms: int = 15 * MINUTE_MS) -> DataFram
         .agg(
             F.min("first")["start_ms"].alias("start_ms"),
             F.max("end_ms").alias("end_ms"),
-            F.min("first")["first_transaction_id"].alias("first_transaction_id"),
+            F.min("first")["transaction_id"].alias("first_transaction_id"),
             F.sum("alerts").alias("alerts"),
             F.sum("confirmed").alias("confirmed"),
             F.sum("total_value").cast("double").alias("total_value"),
@@ -138,7 +138,11 @@ def top_alerted_users(stored: DataFrame, places: int = 10) -> DataFrame:
     return (
         stored.where(F.col("anomaly") & is_given("user_id"))
         .groupBy(utc_date(ingest_ms()).alias("day"), "user_id")
-        .agg(F.count("*").alias("alerts"), F.count_distinct("card_id").alias("cards"), F.sum(_money()).alias("alert_value"))
+        .agg(
+            F.count("*").alias("alerts"),
+            F.count_distinct("card_id").alias("cards"),
+            F.sum(_money()).alias("alert_value"),
+        )
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)
         .select("day", "place", "user_id", "alerts", "cards", F.col("alert_value").cast("double"))

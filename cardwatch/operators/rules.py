@@ -25,7 +25,8 @@ CLOCK_ORDER = ("clock_ms", "seq")
 
 def on_clock(payments: DataFrame, clock: Column | None = None) -> DataFrame:
     """Add `card_key` and `clock_ms`, the time by which the rules judge: the arrival, unless another is given."""
-    return payments.withColumns({"card_key": card_key(), "clock_ms": F.col("arrival_ts_ms") if clock is None else clock})
+    time = F.col("arrival_ts_ms") if clock is None else clock
+    return payments.withColumns({"card_key": card_key(), "clock_ms": time})
 
 
 def previous_position(*also: str) -> timeline.Fold:
@@ -126,7 +127,8 @@ def any_fired() -> Column:
 
 def verdict_columns() -> dict[str, Column]:
     """Columns that move a payment's label to `ground_truth_anomaly` and put the verdict in its place."""
-    return {"ground_truth_anomaly": F.col("anomaly"), "anomaly": any_fired(), "anomaly_type": F.get("detected_types", 0)}
+    first_rule = F.get("detected_types", 0)
+    return {"ground_truth_anomaly": F.col("anomaly"), "anomaly": any_fired(), "anomaly_type": first_rule}
 
 
 def scored_records(detected: DataFrame, *keep: str) -> DataFrame:
@@ -135,7 +137,9 @@ def scored_records(detected: DataFrame, *keep: str) -> DataFrame:
     return detected.withColumns(columns).select("seq", *keep, *SCORED_COLUMNS)
 
 
-def score_transactions(payments: DataFrame, config: RuleConfig = RuleConfig(), clock: Column | None = None) -> DataFrame:
+def score_transactions(
+    payments: DataFrame, config: RuleConfig = RuleConfig(), clock: Column | None = None
+) -> DataFrame:
     """Score a table of payments as the live detector would have, one scored record for each."""
     return scored_records(detect(on_clock(payments, clock), config))
 

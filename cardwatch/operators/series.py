@@ -6,6 +6,9 @@ is never processed whole. It is cut into blocks of steps, and a point is copied
 
 from __future__ import annotations
 
+import functools
+import operator
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -40,7 +43,7 @@ def selector(metric: str, /, **labels: str) -> Column:
 
 
 def is_counter() -> Column:
-    return F.col("metric").rlike(rf"({'|'.join(COUNTER_SUFFIXES)})\z")
+    return functools.reduce(operator.or_, map(F.col("metric").endswith, COUNTER_SUFFIXES))
 
 
 def points(samples: DataFrame, selected: Column, **traits: Column) -> DataFrame:
@@ -50,7 +53,8 @@ def points(samples: DataFrame, selected: Column, **traits: Column) -> DataFrame:
     """
     named = (trait.alias(name) for name, trait in traits.items())
     finite = samples.where(selected & is_finite(F.col("value")))
-    return without_repeats(finite.select("metric", series_name(F.col("labels")).alias("series"), *named, "ts_ms", "value"))
+    series = series_name(F.col("labels")).alias("series")
+    return without_repeats(finite.select("metric", series, *named, "ts_ms", "value"))
 
 
 def without_repeats(repeated: DataFrame) -> DataFrame:

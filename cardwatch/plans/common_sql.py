@@ -4,7 +4,8 @@ RULE_NAMES = "('high_value', 'frequent_transaction', 'location_change')"
 CARD_KEY = "coalesce(card_id, 'UNKNOWN')"
 LOCATED = "coalesce(isfinite(location.latitude) AND isfinite(location.longitude), false)"
 MONEY = "CASE WHEN isfinite(transaction_value) THEN transaction_value ELSE 0 END::DECIMAL(18, 2)"
-OVER_LIMIT = "(coalesce(transaction_value, 0) > coalesce(spending_limit, 1e12) AND isnan(transaction_value) IS NOT TRUE)"
+OVER_LIMIT = """(
+    coalesce(transaction_value, 0) > coalesce(spending_limit, 1e12) AND isnan(transaction_value) IS NOT TRUE)"""
 
 F1 = "coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0)"
 SCORES = f"""
@@ -16,7 +17,8 @@ REVISABLE = """
     transaction_value, spending_limit, ground_truth_anomaly, anomaly"""
 
 LATEST_LOG_ROWS = """(
-    SELECT *, first_value(batch_ts) OVER in_order AS first_ts, count(*) OVER (PARTITION BY transaction_id) AS deliveries,
+    SELECT *, first_value(batch_ts) OVER in_order AS first_ts,
+        count(*) OVER (PARTITION BY transaction_id) AS deliveries,
         first_value(anomaly_type) OVER in_order AS first_type, first_value(detected_types) OVER in_order AS first_types
     FROM scored_transactions WHERE transaction_id <> ''
     WINDOW in_order AS (PARTITION BY transaction_id ORDER BY batch_id, seq)
@@ -35,7 +37,9 @@ def utc_day(time_ms: str) -> str:
     return f"(DATE '1970-01-01' + ({floored(time_ms, 86_400_000)} // 86400000)::INTEGER)"
 
 
-def distance_km(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+def distance_km(one: str, other: str) -> str:
+    """Between two positions, each given by what precedes `latitude` and `longitude` in its columns' names."""
+    lat1, lon1, lat2, lon2 = (prefix + name for prefix in (one, other) for name in ("latitude", "longitude"))
     term = (
         f"pow(sin(radians({lat2} - {lat1}) / 2), 2)"
         f" + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2)"
@@ -47,7 +51,8 @@ def distance_km(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
 def confusion(truth: str = "ground_truth_anomaly IS NOT NULL", flagged: str = "anomaly IS TRUE") -> str:
     return f"""
         count(*) FILTER (({truth}) AND ({flagged})) AS tp, count(*) FILTER (NOT ({truth}) AND ({flagged})) AS fp,
-        count(*) FILTER (NOT ({truth}) AND NOT ({flagged})) AS tn, count(*) FILTER (({truth}) AND NOT ({flagged})) AS fn"""
+        count(*) FILTER (NOT ({truth}) AND NOT ({flagged})) AS tn,
+        count(*) FILTER (({truth}) AND NOT ({flagged})) AS fn"""
 
 
 def scored(payments: str = "card_transactions", clock: str = "arrival_ts_ms", tiebreak: str = "seq") -> str:
@@ -68,9 +73,7 @@ def scored(payments: str = "card_transactions", clock: str = "arrival_ts_ms", ti
             earlier AS (
                 PARTITION BY card_key ORDER BY clock_ms, {tiebreak} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
     travelled AS (
-        SELECT *, clock_ms - prev.clock_ms AS gap_ms,
-            {distance_km("prev.location.latitude", "prev.location.longitude", "location.latitude", "location.longitude")}
-                AS distance_km
+        SELECT *, clock_ms - prev.clock_ms AS gap_ms, {distance_km("prev.location.", "location.")} AS distance_km
         FROM history),
     judged AS (
         SELECT *, {OVER_LIMIT} AS high, window_count >= 6 AS frequent,

@@ -18,7 +18,8 @@ RECALL_BY_TYPE = f"""
     FROM stored_transactions WHERE ground_truth_anomaly IN {RULE_NAMES} GROUP BY ground_truth_anomaly"""
 
 ACCURACY_TREND = f"""
-    WITH hourly AS (SELECT {floored(INGEST_MS, 3_600_000)} AS hour_ms, {confusion()} FROM stored_transactions GROUP BY ALL)
+    WITH hourly AS (
+        SELECT {floored(INGEST_MS, 3_600_000)} AS hour_ms, {confusion()} FROM stored_transactions GROUP BY ALL)
     SELECT *, {SCORES}, (
         SELECT {F1} FROM (
             SELECT sum(tp) AS tp, sum(fp) AS fp, sum(fn) AS fn FROM hourly earlier

@@ -9,9 +9,12 @@ ALERT_CASES = f"""
     spaced AS (
         SELECT *, row_number() OVER in_order AS place, at_ms - lag(at_ms) OVER in_order AS pause_ms
         FROM alerts WINDOW in_order AS (PARTITION BY card_key ORDER BY at_ms, transaction_id))
-    SELECT card_key, min(at_ms) AS start_ms, max(at_ms) AS end_ms, arg_min(transaction_id, place) AS first_transaction_id,
+    SELECT card_key, min(at_ms) AS start_ms, max(at_ms) AS end_ms,
+        arg_min(transaction_id, place) AS first_transaction_id,
         count(*) AS alerts, count(ground_truth_anomaly) AS confirmed, sum({MONEY})::DOUBLE AS total_value
-    FROM (SELECT *, count(*) FILTER (pause_ms > 900000) OVER (PARTITION BY card_key ORDER BY place) AS case_no FROM spaced)
+    FROM (
+        SELECT *, count(*) FILTER (pause_ms > 900000) OVER (PARTITION BY card_key ORDER BY place) AS case_no
+        FROM spaced)
     GROUP BY card_key, case_no"""
 
 ALERT_CARD_HISTORY = f"""
@@ -26,7 +29,8 @@ ALERT_CARD_HISTORY = f"""
 
 CARD_RISK_PROFILE = f"""
     SELECT card_id, cards.card_id IS NOT NULL AS registered, cards.user_id AS owner_id,
-        count(transaction_id) AS transactions, count(DISTINCT paid.user_id) AS users, count(*) FILTER (anomaly) AS alerts,
+        count(transaction_id) AS transactions, count(DISTINCT paid.user_id) AS users,
+        count(*) FILTER (anomaly) AS alerts,
         count(ground_truth_anomaly) FILTER (anomaly) AS confirmed,
         count(ground_truth_anomaly) FILTER (anomaly IS NOT TRUE) AS missed,
         coalesce(sum({MONEY}) FILTER (anomaly), 0)::DOUBLE AS alert_value,
@@ -66,14 +70,16 @@ RISK_PROPAGATION = """
         UNION ALL
         SELECT pass + 1, card_id, avg(flagged), (avg(flagged) + avg(user_risk)) / 2
         FROM paid JOIN (
-            SELECT pass, user_id, avg(risk) AS user_risk FROM paid JOIN risks USING (card_id) WHERE pass < 10 GROUP BY ALL
+            SELECT pass, user_id, avg(risk) AS user_risk
+            FROM paid JOIN risks USING (card_id) WHERE pass < 10 GROUP BY ALL
         ) USING (user_id)
         GROUP BY pass, card_id)
     SELECT card_id, base_risk, risk FROM risks WHERE pass = 10"""
 
 ALERT_HOTSPOTS = """
     WITH RECURSIVE mapped AS (
-        SELECT *, floor(2 * location.latitude)::INTEGER AS y, (floor(2 * location.longitude)::INTEGER % 720 + 720) % 720 AS x
+        SELECT *, floor(2 * location.latitude)::INTEGER AS y,
+            (floor(2 * location.longitude)::INTEGER % 720 + 720) % 720 AS x
         FROM stored_transactions WHERE location.latitude BETWEEN -90 AND 90 AND isfinite(location.longitude)),
     dense AS (SELECT y, x FROM mapped WHERE anomaly GROUP BY y, x HAVING count(*) >= 3),
     reached AS (

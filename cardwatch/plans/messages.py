@@ -42,7 +42,8 @@ def key_by_card(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stamp_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted message's three times: when it was sent, when it arrived and when it is processed."""
-    return _parsed(spark, data_dir).select("msg_offset", "producer_ts_ms", "arrival_ts_ms", now_ms().alias("proc_ts_ms"))
+    stamped = _parsed(spark, data_dir).withColumn("proc_ts_ms", now_ms())
+    return stamped.select("msg_offset", "producer_ts_ms", "arrival_ts_ms", "proc_ts_ms")
 
 
 def read_scored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +78,8 @@ def publish_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the archive as messages keyed by card, and read them back numbered as they lie in the topic."""
     topic = FolderTopic(work_folder(spark, "topic"))
     topic.send_keyed(messages.encode_payments(load(spark, data_dir, "card_transactions")))
-    published = topic.read(spark).select("msg_offset", "msg_key", "msg_value", "_metadata.file_name", "_metadata.row_index")
+    published = topic.read(spark).select("*", "_metadata.file_name", "_metadata.row_index")
     placed = published.withColumn("part", F.regexp_extract("file_name", r"^part-(\d+)", 1).cast("bigint"))
-    numbered = timeline.scan(placed, ["msg_key"], ["part", "file_name", "row_index"], key_position=timeline.row_number())
+    file_order = ["part", "file_name", "row_index"]
+    numbered = timeline.scan(placed, ["msg_key"], file_order, key_position=timeline.row_number())
     return numbered.select(F.col("msg_offset").alias("seq"), "msg_key", "key_position", "msg_value")

@@ -38,7 +38,8 @@ _WRITES = "'mongodb_collstats_latencyStats_writes_ops'"
 _IN_COLLECTION = "labels['database'] = 'fraud_detection' AND labels['collection'] = 'processed_transactions'"
 _STORE = f"""CASE
     WHEN metric = {_WRITES} AND labels['job'] = 'mongodb' AND {_IN_COLLECTION} THEN 'mongodb'
-    WHEN metric = 'pg_stat_database_xact_commit' AND labels['job'] = 'postgres' AND labels['datname'] = 'fraud_detection'
+    WHEN metric = 'pg_stat_database_xact_commit'
+        AND labels['job'] = 'postgres' AND labels['datname'] = 'fraud_detection'
     THEN 'postgres' END"""
 
 _THROUGHPUT = f"""(
@@ -46,8 +47,10 @@ _THROUGHPUT = f"""(
     FROM {_RATES} WHERE store IS NOT NULL)"""
 
 _LATENCY = f"""(
-    SELECT 'mongodb' AS store, series, step_ms, rate / nullif(writes, 0) / 1000 AS latency_ms, labels['instance'] AS instance
-    FROM {_RATES} JOIN (SELECT series, step_ms, rate AS writes FROM {_RATES} WHERE metric = {_WRITES}) USING (series, step_ms)
+    SELECT 'mongodb' AS store, series, step_ms, rate / nullif(writes, 0) / 1000 AS latency_ms,
+        labels['instance'] AS instance
+    FROM {_RATES}
+    JOIN (SELECT series, step_ms, rate AS writes FROM {_RATES} WHERE metric = {_WRITES}) USING (series, step_ms)
     WHERE metric = 'mongodb_collstats_latencyStats_writes_latency' AND {_IN_COLLECTION}
     UNION ALL
     SELECT 'postgres', series, step_ms, 1000 * arg_max(value, ts_ms), labels['instance']
@@ -57,7 +60,8 @@ _LATENCY = f"""(
 SELECT_SERIES = f"SELECT metric, series, {_STORE} AS store, ts_ms, value FROM {_POINTS} WHERE store IS NOT NULL"
 
 COUNTER_RATE = f"""
-    SELECT metric, series, step_ms, samples, rate FROM {_RATES} WHERE regexp_matches(metric, '_(total|ops|latency|commit)$')"""
+    SELECT metric, series, step_ms, samples, rate FROM {_RATES}
+    WHERE regexp_matches(metric, '_(total|ops|latency|commit)$')"""
 
 THROUGHPUT_PANEL = f"SELECT * EXCLUDE (instance) FROM {_THROUGHPUT}"
 LATENCY_PANEL = f"SELECT * EXCLUDE (instance) FROM {_LATENCY}"
@@ -73,20 +77,23 @@ COMPARE_STORES = f"""
             UNION ALL SELECT store, series, step_ms, 'latency_ms', latency_ms FROM {_LATENCY})
         WHERE value IS NOT NULL GROUP BY ALL)
     SELECT own.*, other.mean_value AS other_mean FROM minutes own
-    LEFT JOIN minutes other ON other.minute_ms = own.minute_ms AND other.measure = own.measure AND other.store <> own.store"""
+    LEFT JOIN minutes other
+        ON other.minute_ms = own.minute_ms AND other.measure = own.measure AND other.store <> own.store"""
 
 LATENCY_LOAD_FIT = f"""
     SELECT store, count(*) AS points,
         CASE WHEN min(ops_per_sec) < max(ops_per_sec) THEN regr_slope(latency_ms, ops_per_sec) END AS slope,
         avg(latency_ms) - slope * avg(ops_per_sec) AS intercept_ms,
-        CASE WHEN slope IS NOT NULL AND min(latency_ms) < max(latency_ms) THEN regr_r2(latency_ms, ops_per_sec) END AS r2
+        CASE WHEN slope IS NOT NULL AND min(latency_ms) < max(latency_ms)
+            THEN regr_r2(latency_ms, ops_per_sec) END AS r2
     FROM {_THROUGHPUT} JOIN {_LATENCY} USING (store, step_ms, instance) WHERE latency_ms IS NOT NULL GROUP BY store"""
 
 RESOURCE_USAGE = f"""
     SELECT coalesce(labels['job'], '') AS job, resource, {floored("ts_ms", 60_000)} AS minute_ms,
         count(*) AS points, avg(value) AS mean_value, max(value) AS peak_value
     FROM (
-        SELECT labels, 'memory_bytes' AS resource, ts_ms, value FROM {_POINTS} WHERE metric = 'process_resident_memory_bytes'
+        SELECT labels, 'memory_bytes' AS resource, ts_ms, value
+        FROM {_POINTS} WHERE metric = 'process_resident_memory_bytes'
         UNION ALL SELECT labels, 'cpu_cores', step_ms, rate FROM {_RATES} WHERE metric = 'process_cpu_seconds_total')
     GROUP BY ALL"""
 

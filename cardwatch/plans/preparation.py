@@ -44,7 +44,8 @@ def jitter_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
 def inject_high_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plant labelled over-limit amounts in the archive."""
     planted = injection.inject_high_value(_archive(spark, data_dir)).withColumnRenamed("raised", "injected")
-    return planted.select("seq", "transaction_id", "card_id", "spending_limit", "transaction_value", "anomaly", "injected")
+    shown = ["seq", "transaction_id", "card_id", "spending_limit", "transaction_value", "anomaly", "injected"]
+    return planted.select(*shown)
 
 
 def inject_location_jump(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from cardwatch.plans.common_sql import distance_km
 ENRICH_CARDS = f"""
     SELECT seq, paid.card_id, paid.user_id, cards.card_id IS NOT NULL AS known_card, cards.user_id AS owner_id,
         home_latitude, home_longitude, cards.spending_limit AS card_limit,
-        {distance_km("location.latitude", "location.longitude", "home_latitude", "home_longitude")} AS home_distance_km
+        {distance_km("location.", "home_")} AS home_distance_km
     FROM card_transactions paid LEFT JOIN cards ON cards.card_id = paid.card_id"""
 
 HAVERSINE_KM = f"SELECT seq, home_distance_km FROM ({ENRICH_CARDS})"

@@ -35,7 +35,8 @@ def score_by_producer_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def combine_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment's verdict alone: the rules that fire, whether any does, and the first of them."""
-    return rules.score_transactions(_archive(spark, data_dir)).select("seq", "detected_types", "anomaly", "anomaly_type")
+    scored = rules.score_transactions(_archive(spark, data_dir))
+    return scored.select("seq", "detected_types", "anomaly", "anomaly_type")
 
 
 def rule_high_value(spark: SparkSession, data_dir: str) -> DataFrame:

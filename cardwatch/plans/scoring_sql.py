@@ -78,5 +78,6 @@ SPEND_OUTLIERS = f"""
             / greatest(0.1, stddev_samp(ln(transaction_value)) OVER earlier) AS z,
         {OVER_LIMIT} AS over_limit
     FROM card_transactions WHERE card_id IS NOT NULL AND isfinite(transaction_value) AND transaction_value > 0
-    WINDOW earlier AS (PARTITION BY card_id ORDER BY arrival_ts_ms, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    WINDOW earlier AS (
+        PARTITION BY card_id ORDER BY arrival_ts_ms, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
     QUALIFY history_rows >= 10 AND z > 3"""

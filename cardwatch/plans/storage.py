@@ -58,7 +58,8 @@ def cluster_store(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TransactionStore(spark, work_folder(spark, "store"))
     store.load(_stored(spark, data_dir), clustered=True)
     rows = store.read_by_day().withColumn("ingest_us", F.unix_micros("ingest_ts"))
-    numbered = timeline.scan(rows, ["day", "card_id"], ["ingest_us", upserts.ID], history_position=timeline.row_number())
+    order = ["ingest_us", upserts.ID]
+    numbered = timeline.scan(rows, ["day", "card_id"], order, history_position=timeline.row_number())
     return numbered.select(
         upserts.ID, "day", "card_id", "history_position", "producer_ts_ms", "ingest_ts", "transaction_value", "anomaly"
     )

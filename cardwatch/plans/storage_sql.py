@@ -35,7 +35,8 @@ WRITE_STATS = f"""
         UNION ALL
         SELECT transaction_id, batch_id, seq, row({REVISABLE}) FROM scored_transactions WHERE transaction_id <> ''),
     applied AS (
-        SELECT batch_id, row_number() OVER in_order = 1 AS is_new, fields IS DISTINCT FROM lag(fields) OVER in_order AS differs
+        SELECT batch_id, row_number() OVER in_order = 1 AS is_new,
+            fields IS DISTINCT FROM lag(fields) OVER in_order AS differs
         FROM versions WINDOW in_order AS (PARTITION BY transaction_id ORDER BY batch_id NULLS FIRST, seq))
     SELECT batch_id, count(*) AS docs, count(*) FILTER (is_new) AS inserts,
         count(*) FILTER (differs AND NOT is_new) AS updates, count(*) FILTER (NOT differs) AS unchanged,
@@ -52,7 +53,8 @@ CLUSTER_STORE = f"""
 RECONCILE_STORE = f"""
     WITH compared AS (
         SELECT transaction_id, held.transaction_id IS NOT NULL AS is_held, coalesce(deliveries, 0) AS deliveries,
-            list_where({_FIELDS}, [{", ".join(f"held.{name} IS DISTINCT FROM latest.{name}" for name in _FIELDS)}]) AS differing
+            list_where({_FIELDS},
+                [{", ".join(f"held.{name} IS DISTINCT FROM latest.{name}" for name in _FIELDS)}]) AS differing
         FROM (SELECT transaction_id, {REVISABLE} FROM stored_transactions) held
         FULL JOIN (SELECT transaction_id, {REVISABLE}, deliveries FROM {LATEST_LOG_ROWS}) latest USING (transaction_id))
     SELECT transaction_id,

@@ -21,7 +21,7 @@ from cardwatch.sources.versioned import VersionedTable, publish
 from cardwatch.streaming import dashboards, detector, screening, sessions, writers
 from cardwatch.streaming.experiment import Experiment
 from cardwatch.streaming.queries import Run
-from cardwatch.streaming.replay import deliveries, replay
+from cardwatch.streaming.replay import replay
 
 # 2025-03-04 18:10 UTC, when the backfill hands over to the live detector.
 HANDOVER_MS = 1_741_111_800_000
@@ -78,9 +78,8 @@ def detect_anomalies_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_store_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole experiment: score the raw messages, store the results by id, and report accuracy from the store."""
-    experiment = Experiment(spark, work_folder(spark, "experiment"))
-    for stream in deliveries(load(spark, data_dir, "transaction_messages"), _message_order()):
-        experiment.catch_up(stream)
+    experiment, raw = Experiment(spark, work_folder(spark, "experiment")), load(spark, data_dir, "transaction_messages")
+    replay(raw, _message_order(), experiment.start_detector, lambda _: experiment.start_writer())
     return experiment.report()
 
 
@@ -104,7 +103,8 @@ def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_frequent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequency rule on live payments, with each one's count of recent payments on its card."""
     scored = _written_by(detector.start_scoring, _archive(spark, data_dir))
-    return scored.select("seq", "card_key", "window_count", F.array_contains("detected_types", FREQUENT).alias("flagged"))
+    flagged = F.array_contains("detected_types", FREQUENT).alias("flagged")
+    return scored.select("seq", "card_key", "window_count", flagged)
 
 
 def stream_location_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,5 +206,9 @@ def benchmark_store_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, run = _new_run(spark, "write-benchmark")
     stores = {"document": TransactionStore(spark, f"{folder}/store"), "sql": RelationalStore.temporary(spark, folder)}
     timings, raw = f"{folder}/timings", load(spark, data_dir, "scored_messages")
-    replay(raw, ["msg_offset"], lambda live: writers.start_write_benchmark(writers.scored_log(live), stores, timings, run))
+
+    def start(stream: DataFrame) -> StreamingQuery:
+        return writers.start_write_benchmark(writers.scored_log(stream), stores, timings, run)
+
+    replay(raw, ["msg_offset"], start)
     return writers.summarize_timings(VersionedTable(spark, timings).read())

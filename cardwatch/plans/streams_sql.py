@@ -96,10 +96,12 @@ STREAM_ANOMALY_COUNTS = f"""
             CASE WHEN timely THEN producer_ts_ms ELSE received_ms END AS at_ms
         FROM scored_transactions)
     SELECT window_start_ms, rule, count(*) FILTER (timely) AS alerts, count(*) FILTER (NOT timely) AS late_alerts
-    FROM (SELECT *, {floored("at_ms", 60_000)} - 60000 * unnest(range(5)) AS window_start_ms FROM alerts) GROUP BY ALL"""
+    FROM (SELECT *, {floored("at_ms", 60_000)} - 60000 * unnest(range(5)) AS window_start_ms FROM alerts)
+    GROUP BY ALL"""
 
 STREAM_ACCURACY = f"""
-    SELECT *, {SCORES} FROM (SELECT {utc_day(millis("first_ts"))} AS day, {confusion()} FROM {LATEST_LOG_ROWS} GROUP BY ALL)"""
+    SELECT *, {SCORES}
+    FROM (SELECT {utc_day(millis("first_ts"))} AS day, {confusion()} FROM {LATEST_LOG_ROWS} GROUP BY ALL)"""
 
 STREAM_THROUGHPUT_PANEL = f"SELECT *, round(ops_per_sec, 6) >= 80 AS red FROM ({monitoring_sql.THROUGHPUT_PANEL})"
 

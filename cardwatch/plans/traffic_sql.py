@@ -34,5 +34,6 @@ ANOMALY_COUNTS = f"""
         SELECT *, {floored(f"coalesce(producer_ts_ms, {millis('batch_ts')})", 3_600_000)} AS hour_ms,
             count(*) OVER (PARTITION BY hour_ms) AS transactions
         FROM {LATEST_LOG_ROWS})
-    SELECT hour_ms, rule, count(*) AS alerts, count(DISTINCT card_id) AS cards, count(*) / max(transactions) AS alert_rate
+    SELECT hour_ms, rule, count(*) AS alerts, count(DISTINCT card_id) AS cards,
+        count(*) / max(transactions) AS alert_rate
     FROM (SELECT *, unnest(list_distinct(detected_types)) AS rule FROM latest) GROUP BY ALL"""

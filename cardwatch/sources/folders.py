@@ -1,18 +1,36 @@
 """Folders on the cluster's shared file system.
 
 Results appear by an atomic rename, so they need what Spark's streaming checkpoints need: HDFS, a POSIX
-mount, or an object store with a hierarchical namespace. Nothing here overwrites or removes existing data.
+mount, or an object store with a hierarchical namespace. Nothing here overwrites or removes data that it finds.
 """
 
 from __future__ import annotations
 
+import contextlib
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextvars import ContextVar
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+_scope: ContextVar[contextlib.ExitStack | None] = ContextVar("scratch scope", default=None)
+
+
+@dataclass(frozen=True)
+class OwnFolder:
+    """A folder that this run has made under a new name. No other kind can be removed."""
+
+    spark: SparkSession
+    path: str
+
+    def remove(self) -> None:
+        file_system, folder = _resolve(self.spark, self.path)
+        file_system.delete(folder, True)
+        file_system.cancelDeleteOnExit(folder)
+
 
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -24,6 +42,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    file_system, target = _resolve(spark, path)
+    return file_system.getContentSummary(target).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, target = _resolve(spark, path)
     file_system.mkdirs(target)
@@ -45,19 +68,12 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
-class PublishedFolder:
-    """A Parquet folder that this run has written, and which it alone may therefore withdraw."""
-
-    def __init__(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-        """Write the rows so that `path`, which must be new, appears complete or not at all."""
-        self._spark, self.path = rows.sparkSession, path
-        pending = posixpath.join(posixpath.dirname(path), f"_pending-{uuid.uuid4().hex}")
-        rows.write.parquet(pending, partitionBy=list(partition_by))
-        rename(self._spark, pending, path)
-
-    def withdraw(self) -> None:
-        file_system, folder = _resolve(self._spark, self.path)
-        file_system.delete(folder, True)
+def write_atomically(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> OwnFolder:
+    """Write Parquet so that `path`, which must be new, appears complete or not at all."""
+    pending = posixpath.join(posixpath.dirname(path), f"_pending-{uuid.uuid4().hex}")
+    rows.write.parquet(pending, partitionBy=list(partition_by))
+    rename(rows.sparkSession, pending, path)
+    return OwnFolder(rows.sparkSession, path)
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -82,14 +98,24 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder under `spark.checkpoint.dir` that is removed when the application ends."""
+    """A new folder under `spark.checkpoint.dir`. It lasts until the `scratch_scope`, or else the application, ends."""
     path = work_folder(spark, purpose)
     file_system, folder = _resolve(spark, path)
     file_system.mkdirs(folder)
     file_system.deleteOnExit(folder)
+    if (scope := _scope.get()) is not None:
+        scope.callback(OwnFolder(spark, path).remove)
     return path
 
 
+@contextlib.contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes within the block, so that a long run does not pile them up."""
+    with contextlib.ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into shared storage. This cuts their lineage and survives lost executors."""
     path = f"{scratch_folder(rows.sparkSession, 'stage')}/rows"

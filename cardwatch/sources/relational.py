@@ -115,7 +115,7 @@ class RelationalStore:
 
 
 def embedded_url(spark: SparkSession, folder: str) -> str:
-    """A Derby database in `folder`. It needs no server, but only this process sees it, so only local mode can use it."""
+    """A Derby database in `folder`. It needs no server, but only this process sees it, so it is for local mode."""
     location = urlparse(folder)
     if not folders.is_local(spark) or location.scheme not in ("", "file"):
         raise RuntimeError(f"executors cannot reach an embedded database; set {URL_SETTING}")

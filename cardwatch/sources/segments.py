@@ -17,8 +17,13 @@ _MIN_ROWS_PER_FILE = 4_000
 
 
 def write_segments(table: DataFrame, order: Sequence[Column | str], at_least: int = 1) -> list[str]:
-    """Write the table once, and return the folders of its segments. Each holds only rows after its predecessor's."""
+    """Write the table once, and return the folders of its segments in order. An empty table has one empty segment."""
     spark, total = table.sparkSession, table.count()
+    path = f"{folders.scratch_folder(spark, 'segments')}/rows"
+    if not total:
+        table.write.parquet(path)
+        return [path]
+
     cores = spark.sparkContext.defaultParallelism
     wanted_rows = int(spark.conf.get(ROWS_SETTING, str(_DEFAULT_ROWS_PER_CORE * cores)))
     segments = min(MAX_SLICES, max(at_least, math.ceil(total / wanted_rows)))
@@ -27,7 +32,6 @@ def write_segments(table: DataFrame, order: Sequence[Column | str], at_least: in
         # Otherwise every task might write a sliver of every segment.
         numbered = numbered.hint("rebalance", "segment")
 
-    path = f"{folders.scratch_folder(spark, 'segments')}/rows"
     rows_per_file = max(_MIN_ROWS_PER_FILE, total // (segments * cores))
     numbered.write.option("maxRecordsPerFile", rows_per_file).parquet(path, partitionBy="segment")
     names = [name for name in folders.list_names(spark, path) if name.startswith("segment=")]

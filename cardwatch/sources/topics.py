@@ -104,4 +104,4 @@ def from_kafka(records: DataFrame) -> DataFrame:
 
 
 def to_kafka(messages: DataFrame) -> DataFrame:
-    return messages.select(F.col("msg_key").cast("binary").alias("key"), F.col("msg_value").cast("binary").alias("value"))
+    return messages.select(*(F.col(f"msg_{part}").cast("binary").alias(part) for part in ("key", "value")))

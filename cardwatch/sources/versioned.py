@@ -1,15 +1,15 @@
 """Parquet tables that change safely without a table format's transaction log.
 
-Every write adds one numbered folder, which appears atomically: `N-full` replaces all earlier rows, and
-`N-more` adds to them. A reader therefore never sees half a write, and an interrupted write leaves the table
-as it was. A table has one writer at a time.
+Every write adds one numbered folder, a layer, which appears atomically. `N-more` adds to the earlier rows,
+`N-full` replaces them all, and `N-since-M` replaces the layers from M on. A reader therefore never sees half
+a write, and an interrupted write leaves the table as it was. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import functools
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,31 +20,27 @@ from cardwatch.sources import folders
 
 MAX_LAYERS = 8
 
-_FULL, _MORE = "full", "more"
-_LAYER_NAME = re.compile(rf"(\d{{10}})-({_FULL}|{_MORE})")
+_LAYER_NAME = re.compile(r"(?P<version>\d{10})-(?:more|(?P<full>full)|since-(?P<since>\d+))")
 
 
 class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None) -> None:
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
-        self._written: dict[int, folders.PublishedFolder] = {}
+        self._written: list[folders.OwnFolder] = []
 
     def exists(self) -> bool:
         return bool(self.layers())
 
-    def has(self, version: int) -> bool:
-        return any(folders.exists(self.spark, self._folder(version, kind)) for kind in (_MORE, _FULL))
-
     def layers(self, before: int | None = None) -> dict[int, str]:
         """The folders that make up the table now, or just `before` a version, by version and oldest first."""
         layers: dict[int, str] = {}
-        for match in filter(None, map(_LAYER_NAME.fullmatch, folders.list_names(self.spark, self.path))):
-            version, kind = int(match[1]), match[2]
+        for name in filter(None, map(_LAYER_NAME.fullmatch, folders.list_names(self.spark, self.path))):
+            version = int(name["version"])
             if before is not None and version >= before:
                 break
-            if kind == _FULL:
-                layers.clear()
-            layers[version] = self._folder(version, kind)
+            if name["full"] or name["since"]:
+                layers = {older: path for older, path in layers.items() if older < int(name["since"] or 0)}
+            layers[version] = f"{self.path}/{name[0]}"
         return layers
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -52,39 +48,42 @@ class VersionedTable:
 
     def read_added(self, version: int) -> DataFrame:
         """Only the rows that were appended as this version."""
-        return self._read(self._folder(version, _MORE))
+        return self._read(self._folder(version, "more"))
 
     def replace(self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()) -> None:
         """Make the rows the whole table. Writing a `version` that is there already does nothing."""
-        self._write(rows, _FULL, version, partition_by)
+        self._write(rows, "full", version, partition_by)
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add rows. With a micro-batch's id as the `version`, a replay of that batch adds nothing."""
-        self._write(rows, _MORE, version)
+        self._write(rows, "more", version)
 
-    def _write(self, rows: DataFrame, kind: str, version: int | None, partition_by: Sequence[str] = ()) -> None:
+    def _write(self, rows: DataFrame, kind: str, version: int | None = None, partition_by: Sequence[str] = ()) -> None:
         if version is None:
             version = max(self.layers(), default=-1) + 1
-        elif self.has(version):
+        elif any(folders.exists(self.spark, self._folder(version, either)) for either in ("more", "full")):
             return
-        self._written[version] = folders.PublishedFolder(rows, self._folder(version, kind), partition_by)
-        if kind == _FULL:
-            self._withdraw_before(min(self.layers(before=version), default=version))
+        layer = folders.write_atomically(rows, self._folder(version, kind), partition_by)
+        if kind != "more":
+            self._tidy_up(spared=set(self.layers(before=version).values()))
+        self._written.append(layer)
 
-    def _withdraw_before(self, oldest_needed: int) -> None:
-        """Tidy up after this object's own writes, sparing the generation that readers or a replay may still use."""
-        for version in [version for version in self._written if version < oldest_needed]:
-            self._written.pop(version).withdraw()
+    def _tidy_up(self, spared: set[str]) -> None:
+        """Remove this object's own superseded layers, but for those that readers or a replay may still be using."""
+        for layer in [layer for layer in self._written if layer.path not in spared]:
+            layer.remove()
+            self._written.remove(layer)
 
     def _folder(self, version: int, kind: str) -> str:
         return f"{self.path}/{version:010d}-{kind}"
 
     def _read(self, *paths: str) -> DataFrame:
-        if self.schema is not None:
-            return self.spark.read.schema(self.schema).parquet(*paths)
-        if not paths:
+        if paths:
+            return (self.spark.read.schema(self.schema) if self.schema else self.spark.read).parquet(*paths)
+        if not self.schema:
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        return self.spark.read.parquet(*paths)
+        # The filter lets the optimizer see that there are no rows, and drop the joins and unions with them.
+        return self.spark.read.schema(self.schema).parquet().where("false")
 
 
 class KeyedTable(VersionedTable):
@@ -95,7 +94,7 @@ class KeyedTable(VersionedTable):
         self.key = list(key)
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The current rows. Only the changes since the last compaction are shuffled while they are few."""
+        """The current rows. While the changes since the last compaction are few, only they are shuffled."""
         paths = list(self.layers(before).values())
         base = self._read(*paths[:1])
         if len(paths) <= 1:
@@ -111,21 +110,33 @@ class KeyedTable(VersionedTable):
         return self._newest(paths, lambda rows: narrow_to(rows, batch, self.key, batch.count()))
 
     def upsert(self, rows: DataFrame) -> None:
-        """Insert or replace whole rows, at most one per key, compacting first if changes have piled up."""
-        if len(self.layers()) >= MAX_LAYERS:
-            self.compact()
+        """Insert or replace whole rows, at most one per key. Only these rows are written."""
         self.append(rows)
+        layers = self.layers()
+        if len(layers) > MAX_LAYERS:
+            self._merge_small_layers(layers)
 
     def compact(self) -> None:
+        """Rewrite the table as one layer."""
         self.replace(self.read().hint("rebalance"))
 
-    def _newest(self, paths: Sequence[str], narrow=lambda rows: rows) -> DataFrame:
+    def _merge_small_layers(self, layers: dict[int, str]) -> None:
+        """Merge from the oldest layer that the later ones have caught up with, so a large one is seldom rewritten."""
+        sizes = [folders.size_in_bytes(self.spark, path) for path in layers.values()]
+        caught_up = (index for index, size in enumerate(sizes) if size <= 2 * sum(sizes[index + 1 :]))
+        first = next(caught_up, len(sizes) - 2)
+        if first == 0:
+            self.compact()
+        else:
+            self._write(self._newest(list(layers.values())[first:]), f"since-{list(layers)[first]}")
+
+    def _newest(self, paths: Sequence[str], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         if len(paths) == 1:
             return narrow(self._read(*paths))
-        layers = [self._read(path).withColumn("_age", F.lit(-index)) for index, path in enumerate(paths)]
+        layers = [self._read(path).withColumn("_layer", F.lit(index)) for index, path in enumerate(paths)]
         stacked = narrow(functools.reduce(DataFrame.unionByName, layers))
-        fields = F.struct(*(name for name in stacked.columns if name not in (*self.key, "_age")))
-        return stacked.groupBy(*self.key).agg(F.min_by(fields, "_age").alias("row")).select(*self.key, "row.*")
+        fields = F.struct(*(name for name in stacked.columns if name not in (*self.key, "_layer")))
+        return stacked.groupBy(*self.key).agg(F.max_by(fields, "_layer").alias("row")).select(*self.key, "row.*")
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:

@@ -12,7 +12,7 @@ from cardwatch.functions.times import floor_to, utc_date
 from cardwatch.operators import panels, series, traffic
 from cardwatch.operators.upserts import ID, fold_log
 from cardwatch.sources.versioned import KeyedTable, VersionedTable
-from cardwatch.streaming.memory import IS_NEW, Memory
+from cardwatch.streaming.memory import Memory, Recall
 from cardwatch.streaming.queries import Run, cached
 
 COUNT_WINDOW_MS = 5 * MINUTE_MS
@@ -91,9 +91,10 @@ def start_throughput_panel(samples: DataFrame, output: str, run: Run) -> Streami
 
     def step(batch: DataFrame, batch_id: int) -> None:
         with cached(panels.throughput_points(batch).drop("metric")) as points:
-            (oldest_ms,) = points.agg(F.min("ts_ms")).first()
-            counters = series.without_repeats(recent.extend(points, batch_id).drop(IS_NEW))
-            affected = panels.throughput_of(counters).where(F.col("step_ms") >= F.lit(oldest_ms))
+            recall = Recall(recent, points, batch_id)
+            recall.remember(points)
+            counters = series.without_repeats(points.unionByName(recall.past))
+            affected = panels.throughput_of(counters).where(F.col("step_ms") >= F.lit(recall.oldest_ms))
             panel.upsert(affected.withColumn("red", panels.is_red()))
 
     return run.each_batch(samples.where(F.col("metric").isin(panels.DOCUMENT_WRITES, panels.SQL_COMMITS)), step)

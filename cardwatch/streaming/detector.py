@@ -12,9 +12,10 @@ from cardwatch.config import STRICT_RULES, RuleConfig
 from cardwatch.functions.payments import event_time
 from cardwatch.operators import card_state, cooldown, messages, rules, timeline
 from cardwatch.schemas import ARRIVAL_ORDER, LOCATION
+from cardwatch.sources.folders import materialize
 from cardwatch.sources.topics import FolderTopic, Topic
 from cardwatch.sources.versioned import VersionedTable
-from cardwatch.streaming.memory import IS_NEW, Memory
+from cardwatch.streaming.memory import IS_NEW, Memory, Recall, with_past
 from cardwatch.streaming.queries import Run, cached
 
 
@@ -100,13 +101,15 @@ def start_event_time_scoring(
     memory, scored = card_memory(spark, run, config, order, forgets=False), VersionedTable(spark, output)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        rows = memory.recall(batch, batch_id).withColumnRenamed("clock_ms", "sent_ms")
+        recall = Recall(memory, batch, batch_id)
+        rows = with_past(batch, recall.past).withColumnRenamed("clock_ms", "sent_ms")
         card_clock = timeline.running_max(F.col("sent_ms"))
         with cached(timeline.scan(rows, rules.CARD, ARRIVAL_ORDER, clock_ms=card_clock)) as clocked:
-            memory.remember(clocked.where(IS_NEW), batch_id)
+            recall.remember(clocked.where(IS_NEW))
             detected = rules.with_verdicts(rules.with_history(clocked, config, order), config).where(IS_NEW)
             late = (F.col("sent_ms") < F.col("clock_ms")).alias("late")
-            scored.append(detected.select("seq", "card_key", "clock_ms", late, "window_count", "detected_types"), batch_id)
+            shown = detected.select("seq", "card_key", "clock_ms", late, "window_count", "detected_types")
+            scored.append(shown, batch_id)
 
     needed = ("card_key", *order, "location", "transaction_value", "spending_limit")
     return run.each_batch(rules.on_clock(payments, event_time()).select(*needed), step, [output])
@@ -124,15 +127,10 @@ def start_quiet_alerts(payments: DataFrame, output: str, run: Run, config: RuleC
         detected = rules.detect(memory.extend(batch, batch_id), config).where(IS_NEW)
         candidates = rules.alerts(detected).select(*cooldown.CHAIN, *rules.CLOCK_ORDER, F.lit(1).alias("weight"))
         with cached(candidates):
-            past = _last_of_chain(last_alerts.recall(candidates, batch_id).where(~F.col(IS_NEW)))
-            alerts = candidates.withColumn(IS_NEW, F.lit(True)).unionByName(past.withColumn(IS_NEW, F.lit(False)))
-            with cached(_emitted_with_weights(alerts, config)) as leaders:
-                covered = timeline.previous(F.col("weight"))
-                chained = timeline.scan(leaders, cooldown.CHAIN, rules.CLOCK_ORDER, covered=covered).where(IS_NEW)
-                suppressed = F.coalesce(F.col("covered") - 1, F.lit(0)).alias("suppressed_before")
-                arrival = F.col("clock_ms").alias("arrival_ts_ms")
-                emitted.append(chained.select("seq", "rule", "card_key", arrival, suppressed), batch_id)
-                last_alerts.remember(leaders.where(cooldown.cooldown_ms(config) > 0), batch_id)
+            recall = Recall(last_alerts, candidates, batch_id)
+            leaders = materialize(_emitted_with_weights(with_past(candidates, _last_of_chain(recall.past)), config))
+        emitted.append(_with_suppressed_before(leaders), batch_id)
+        recall.remember(leaders.where(cooldown.cooldown_ms(config) > 0))
 
     return run.each_batch(rules.on_clock(payments), step, [output])
 
@@ -149,3 +147,9 @@ def _emitted_with_weights(alerts: DataFrame, config: RuleConfig) -> DataFrame:
         .groupBy(*cooldown.CHAIN, F.col("covered_by").alias("seq"))
         .agg(F.min("clock_ms").alias("clock_ms"), F.sum("weight").alias("weight"), F.bool_and(IS_NEW).alias(IS_NEW))
     )
+
+
+def _with_suppressed_before(leaders: DataFrame) -> DataFrame:
+    chained = timeline.scan(leaders, cooldown.CHAIN, rules.CLOCK_ORDER, covered=timeline.previous(F.col("weight")))
+    suppressed = F.coalesce(F.col("covered") - 1, F.lit(0)).alias("suppressed_before")
+    return chained.where(IS_NEW).select("seq", "rule", "card_key", F.col("clock_ms").alias("arrival_ts_ms"), suppressed)

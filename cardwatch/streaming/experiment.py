@@ -31,11 +31,6 @@ class Experiment:
         log = scored_log(self.topic.read_stream(self._spark), by_time=True)
         return start_store_writer(log, self.store, Run(f"{self._folder}/checkpoints/writer", interval_ms))
 
-    def catch_up(self, raw: DataFrame) -> None:
-        """Score and store all the messages that have arrived so far."""
-        self.start_detector(raw).awaitTermination()
-        self.start_writer().awaitTermination()
-
     def report(self) -> DataFrame:
         """The accuracy of what is stored, overall and per label. An empty store is an error."""
         return accuracy_by_scope(self.store.read())

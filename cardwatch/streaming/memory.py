@@ -11,7 +11,6 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cardwatch.operators.joins import narrow_to
 from cardwatch.sources.versioned import MAX_LAYERS, VersionedTable
@@ -38,40 +37,42 @@ class Memory:
         horizon_ms: int | None = None,
         clock: str = "clock_ms",
     ) -> None:
-        self._table = VersionedTable(spark, f"{run.checkpoint}/memory/{name}", schema)
-        self._columns = StructType.fromDDL(schema).names
-        self._key, self._condense, self._horizon_ms, self._clock = key, condense, horizon_ms, clock
-        self._is_alive = F.lit(True)
+        self.table = VersionedTable(spark, f"{run.checkpoint}/memory/{name}", schema)
+        self.key, self.condense, self.horizon_ms, self.clock = key, condense, horizon_ms, clock
 
     def seed(self, rows: DataFrame) -> None:
         """Start from these rows. Once the query has begun, this does nothing."""
-        if not self._table.exists():
-            self._table.replace(rows.select(*self._columns), version=0)
-
-    def recall(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The batch's rows, marked `is_new`, and the remembered rows of its keys."""
-        size, oldest_ms = batch.agg(F.count("*"), F.min(self._clock)).first()
-        bounded = size and self._horizon_ms is not None
-        self._is_alive = F.col(self._clock) >= oldest_ms - self._horizon_ms if bounded else F.lit(True)
-        rows = batch.withColumn(IS_NEW, F.lit(True))
-        if not self._table.layers(before=batch_id + 1):
-            return rows
-        past = narrow_to(self._past(batch_id), batch, self._key, size)
-        return rows.unionByName(past.withColumn(IS_NEW, F.lit(False)), allowMissingColumns=True)
-
-    def remember(self, rows: DataFrame, batch_id: int) -> None:
-        """Add rows for the batches after the one that was last recalled."""
-        rows, version = rows.select(*self._columns), batch_id + 1
-        if len(self._table.layers(before=version)) < MAX_LAYERS:
-            self._table.append(rows, version)
-        else:
-            self._table.replace(self._condense(self._past(batch_id).union(rows)).select(*self._columns), version)
+        if not self.table.exists():
+            self.table.replace(rows, version=0)
 
     def extend(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """`recall`, and `remember` the batch as it is."""
-        rows = self.recall(batch, batch_id)
-        self.remember(batch, batch_id)
-        return rows
+        """Remember the batch as it is, and return it together with its past."""
+        recall = Recall(self, batch, batch_id)
+        recall.remember(batch)
+        return with_past(batch, recall.past)
+
+
+class Recall:
+    """A memory as one batch sees it. `past` holds the remembered rows of the batch's keys."""
+
+    def __init__(self, memory: Memory, batch: DataFrame, batch_id: int) -> None:
+        self._memory, self._version = memory, batch_id + 1
+        size, self.oldest_ms = batch.agg(F.count("*"), F.min(memory.clock)).first()
+        self._alive = memory.table.read(before=self._version)
+        if size and memory.horizon_ms is not None:
+            self._alive = self._alive.where(F.col(memory.clock) >= self.oldest_ms - memory.horizon_ms)
+        self.past = narrow_to(self._alive, batch, memory.key, size)
+
+    def remember(self, rows: DataFrame) -> None:
+        """Hand rows on to the later batches."""
+        table, columns = self._memory.table, self._alive.columns
+        if len(table.layers(before=self._version)) < MAX_LAYERS:
+            table.append(rows.select(*columns), self._version)
+        else:
+            table.replace(self._memory.condense(self._alive.union(rows.select(*columns))), self._version)
+
 
-    def _past(self, batch_id: int) -> DataFrame:
-        return self._table.read(before=batch_id + 1).where(self._is_alive)
+def with_past(batch: DataFrame, past: DataFrame) -> DataFrame:
+    """Both kinds of rows, told apart by `is_new`. Columns that were not remembered are null in the past."""
+    marked = past.withColumn(IS_NEW, F.lit(False))
+    return batch.withColumn(IS_NEW, F.lit(True)).unionByName(marked, allowMissingColumns=True)

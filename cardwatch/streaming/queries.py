@@ -50,7 +50,7 @@ class Run:
                     raise ValueError(f"{path} was written under another checkpoint than {self.checkpoint}")
 
         def run_cached(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch):
+            with cached(batch), folders.scratch_scope():
                 step(batch, batch_id)
 
         return self.start(stream.writeStream.outputMode("update").foreachBatch(run_cached))
@@ -96,7 +96,8 @@ def stop_gracefully(query: StreamingQuery, poll_sec: float = 0.1) -> None:
 def run_until_stopped(*queries: StreamingQuery, poll_sec: float = 0.2) -> None:
     """Wait until the queries end, one of them fails, or the process is asked to stop."""
     stop_asked = threading.Event()
-    handlers = {number: signal.signal(number, lambda *_: stop_asked.set()) for number in (signal.SIGINT, signal.SIGTERM)}
+    stop_signals = (signal.SIGINT, signal.SIGTERM)
+    handlers = {number: signal.signal(number, lambda *_: stop_asked.set()) for number in stop_signals}
     try:
         while any(query.isActive for query in queries) and not any(query.exception() for query in queries):
             if stop_asked.wait(poll_sec):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -11,26 +11,17 @@ from cardwatch.sources import folders
 from cardwatch.sources.segments import write_segments
 
 
-def deliveries(table: DataFrame, order: Sequence[Column | str]) -> Iterator[DataFrame]:
-    """Yield the same stream again and again, each time after one more segment of the table has reached it.
+def replay(table: DataFrame, order: Sequence[Column | str], *jobs: Callable[[DataFrame], StreamingQuery]) -> None:
+    """Stream the whole table through the jobs, in two or more segments.
 
     A file source knows no order among files that were written together. So a segment is released only when
-    the job has consumed the one before, and the job sorts within it. There are at least two segments, unless
-    the table is tiny, and an empty table arrives as one empty batch.
+    the one before has been consumed: each job in turn resumes from its checkpoint, catches up and stops.
     """
     spark = table.sparkSession
-    inbox = folders.scratch_folder(spark, "inbox")
-    stream = spark.readStream.schema(table.schema).parquet(inbox, recursiveFileLookup=True)
-    segments = write_segments(table, order, at_least=2)
-    for number, segment in enumerate(segments):
-        folders.rename(spark, segment, f"{inbox}/{number}")
-        yield stream
-    if not segments:
-        table.write.parquet(f"{inbox}/0")
-        yield stream
-
-
-def replay(table: DataFrame, order: Sequence[Column | str], start: Callable[[DataFrame], StreamingQuery]) -> None:
-    """Run a job over the whole table. It stops after each segment, and resumes from its checkpoint for the next."""
-    for stream in deliveries(table, order):
-        start(stream).awaitTermination()
+    with folders.scratch_scope():
+        inbox = folders.scratch_folder(spark, "inbox")
+        stream = spark.readStream.schema(table.schema).parquet(inbox, recursiveFileLookup=True)
+        for number, segment in enumerate(write_segments(table, order, at_least=2)):
+            folders.rename(spark, segment, f"{inbox}/{number}")
+            for start in jobs:
+                start(stream).awaitTermination()

@@ -42,7 +42,8 @@ def verdicts(rows: Iterable[dict], config: RuleConfig = RuleConfig()) -> list[li
             return [other for other in past if row["arrival_ts_ms"] - other["arrival_ts_ms"] <= age_ms]
 
         burst = [*within(config.freq_window_sec * 1000), row]
-        total = sum(Decimal(str(other["transaction_value"])) for other in burst if is_finite(other["transaction_value"]))
+        amounts = filter(is_finite, (other["transaction_value"] for other in burst))
+        total = sum(Decimal(str(amount)) for amount in amounts)
         sightings = [other["location"] for other in within(config.loc_window_min * 60_000) if is_located(other)]
         fired = (
             (row["transaction_value"] or 0) > (1e12 if row["spending_limit"] is None else row["spending_limit"]),

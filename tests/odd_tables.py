@@ -126,11 +126,18 @@ def _samples(pick: random.Random) -> list[dict]:
                 value = pick.choice([value + pick.randrange(2000)] * 6 + [value, value, 3.0, -1.0])
                 shown = pick.choice([1.0, 1.0, 0.0, NAN] if metric == "up" else [value] * 20 + [NAN, INF])
                 entries = list((labels | extra).items())
-                rows.append({"metric": metric, "labels": pick.sample(entries, len(entries)), "ts_ms": time, "value": shown})
+                pick.shuffle(entries)
+                rows.append({"metric": metric, "labels": entries, "ts_ms": time, "value": shown})
     return rows
 
 
 def _settings() -> list[dict]:
     names = ("setting_id", "freq_window_sec", "freq_threshold", "loc_window_min", "loc_distance_km")
-    settings = [(1, 60, 6, 15, 1500.0), (2, 60, 6, 15, 1500.0), (-3, 1, 1, 0, 1.0), (4, 900, 40, 1, 3000.0), (5, 0, -1, 9, 0.0)]
+    settings = [
+        (1, 60, 6, 15, 1500.0),
+        (2, 60, 6, 15, 1500.0),
+        (-3, 1, 1, 0, 1.0),
+        (4, 900, 40, 1, 3000.0),
+        (5, 0, -1, 9, 0.0),
+    ]
     return [dict(zip(names, setting)) for setting in settings]

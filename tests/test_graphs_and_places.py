@@ -28,7 +28,8 @@ def test_components_follow_long_chains_hubs_and_cycles(spark, configure, links_i
 
 
 def test_a_hotspot_reaches_across_corners_and_the_date_line(spark):
-    spots = [(0.1, 179.9), (0.6, -179.9), (0.6, -179.4), (5.0, -0.1), (5.0, 360.1), (-90.0, 40.0)] * 3 + [(1.1, -179.4)] * 2
+    dense = [(0.1, 179.9), (0.6, -179.9), (0.6, -179.4), (5.0, -0.1), (5.0, 360.1), (-90.0, 40.0)]
+    spots = dense * 3 + [(1.1, -179.4)] * 2
     rows = [stored(f"t{number}", anomaly=True, location=place(*spot)) for number, spot in enumerate(spots)]
     hotspots = places.alert_hotspots(frame(spark, "stored_transactions", rows)).select("cell_y", "cell_x", "cells")
     assert sorted(map(tuple, hotspots.collect())) == [(-180, 80, 1), (0, 359, 3), (10, 0, 2)]

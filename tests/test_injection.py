@@ -41,7 +41,8 @@ def changed_fields(original: dict, row: dict) -> set[str]:
 def assert_follows(before: dict, follower: dict, original: dict) -> None:
     delay, parent_id = follower["arrival_ts_ms"] - before["arrival_ts_ms"], original["transaction_id"]
     assert 20 <= delay <= 80
-    assert follower["producer_ts_ms"] == (None if before["producer_ts_ms"] is None else before["producer_ts_ms"] + delay)
+    sent = before["producer_ts_ms"]
+    assert follower["producer_ts_ms"] == (None if sent is None else sent + delay)
     assert follower["transaction_id"] == (None if parent_id is None else f"{parent_id}#{follower['added_no']}")
     assert 1 <= follower["transaction_value"] == round(follower["transaction_value"], 2) <= 1000
     assert not changed_fields(original, follower) & {"card_id", "user_id", "spending_limit"}
@@ -61,7 +62,8 @@ def test_normalizing_clamps_wraps_and_is_idempotent(spark):
     ]
     table = payments(spark, [payment(seq, 0, location=place(*given)) for seq, (given, _) in enumerate(cases)])
     once = injection.normalize_coordinates(table)
-    assert list(map(tuple, once.orderBy("seq").select("location.*", "changed").collect())) == [case[1] for case in cases]
+    found = once.orderBy("seq").select("location.*", "changed").collect()
+    assert list(map(tuple, found)) == [expected for _, expected in cases]
     assert_same_rows(injection.normalize_coordinates(once).drop("changed"), once.drop("changed"))
 
 
@@ -153,7 +155,7 @@ def test_impossible_rates_are_refused():
         InjectionConfig(jump_rate=0.6, burst_rate=0.6)
 
 
-@pytest.mark.parametrize("name", ["jitter_coordinates", *(name for name in vars(preparation) if name.startswith("inject_"))])
+@pytest.mark.parametrize("name", [name for name in vars(preparation) if name.startswith(("jitter_", "inject_"))])
 def test_the_jobs_keep_every_archived_payment(spark, odd_dir, name):
     result = getattr(preparation, name)(spark, odd_dir)
     assert {row["seq"] for row in rows_of(result)} == set(by("seq", load(spark, odd_dir, "card_transactions")))

@@ -66,7 +66,8 @@ def test_the_served_model_scores_as_it_does_at_rest(spark, data_dir, verdicts):
 def test_a_saved_model_scores_odd_rows_without_their_labels_or_their_future(spark, cards, tmp_path):
     rows = odd_payments(400)
     test_from_ms = rows[200]["arrival_ts_ms"]
-    held_out = by("seq", classifier.learn_and_evaluate(payments(spark, rows), cards, test_from_ms, str(tmp_path)), "score")
+    predictions = classifier.learn_and_evaluate(payments(spark, rows), cards, test_from_ms, str(tmp_path))
+    held_out = by("seq", predictions, "score")
     assert set(by("detector", VersionedTable(spark, str(tmp_path / "accuracy")).read())) == {"model", "rules"}
 
     blind = features.features_at_rest(payments(spark, [row | {"anomaly": None} for row in rows[:300]]), cards)

@@ -13,7 +13,7 @@ from cardwatch.schemas import PAYMENT_COLUMNS, SCORED_COLUMNS
 from cardwatch.sources import topics
 from cardwatch.sources.segments import ROWS_SETTING
 from cardwatch.sources.tables import load
-from tests.builders import as_message, at, frame, logged, message, odd_payments, payments, place, to_json
+from tests.builders import as_message, at, frame, logged, message, odd_payments, payments, to_json
 from tests.support import assert_same_rows, by, rows_of
 
 
@@ -22,13 +22,14 @@ def topic_of(spark, texts):
 
 
 def parsed(spark, member: str, spellings) -> list:
-    found = by("seq", messages.parse_payments(topic_of(spark, [f'{{"{member}": {text}}}' for text in spellings])), member)
+    topic = topic_of(spark, [f'{{"{member}": {text}}}' for text in spellings])
+    found = by("seq", messages.parse_payments(topic), member)
     return [found[offset] for offset in range(len(found))]
 
 
 def test_every_input_message_is_either_kept_or_quarantined_with_its_reason(spark):
     reasons = {
-        None: ["{}", " {}\n", *(f'{{"location": {empty}}}' for empty in ("null", '""', "0", "0.0", "false", "[]", "{}"))],
+        None: ["{}", " {}\n", *(f'{{"location": {no}}}' for no in ("null", '""', "0", "0.0", "false", "[]", "{}"))],
         "empty": [None, "", " \t\r\n"],
         "invalid_json": ["{bad", "{}{}", "{} x", "{},{}", "{}]", "{},1]", "{'a': 1}", '{"a": 1,}', "\f", '"\t"'],
         "not_object": ["null", "7", "[]", '[{"card_id": "c"}]', '"{}"', "true"],
@@ -42,7 +43,8 @@ def test_every_input_message_is_either_kept_or_quarantined_with_its_reason(spark
 
 
 def test_amounts_are_coerced_or_defaulted(spark):
-    numeric = {"12": 12, "1e3": 1000, '" 12.5 "': 12.5, '"-.5e1"': -5, '"+5."': 5, "true": 1, "false": 0, '"inf"': math.inf}
+    numeric = {"12": 12, "1e3": 1000, "true": 1, "false": 0}
+    numeric |= {'" 12.5 "': 12.5, '"-.5e1"': -5, '"+5."': 5, '"inf"': math.inf}
     other = ["null", '"abc"', '"12d"', '"0x10"', '"1,5"', '""', "[1]", "{}"]
     *limits, not_a_number = parsed(spark, "spending_limit", [*numeric, *other, '"nan"'])
     assert limits == [*numeric.values(), *[1e12] * len(other)]
@@ -50,7 +52,7 @@ def test_amounts_are_coerced_or_defaulted(spark):
 
 
 def test_producer_times_are_truncated_or_default_to_the_arrival(spark):
-    times = {"7.9": 7, "-7.9": -7, '"8.5"': 8, "true": 1, "9007199254740993": 2**53 + 1, '"nan"': 5, '"inf"': 5, "null": 5}
+    times = {"7.9": 7, "-7.9": -7, '"8.5"': 8, "true": 1, str(2**53 + 1): 2**53 + 1, '"nan"': 5, '"inf"': 5, "null": 5}
     assert parsed(spark, "producer_ts_ms", times) == list(times.values())
 
 

@@ -46,7 +46,8 @@ def test_write_latency_is_time_per_write_and_null_while_idle(spark):
 
 def test_a_gauge_is_shown_for_less_than_five_minutes_after_its_last_sample(spark):
     samples = frame(spark, "metric_samples", scraped(panels.SQL_STATEMENT_SECONDS, [0.5], {"datname": panels.DATABASE}))
-    assert by("step_ms", panels.latency_panel(samples), "latency_ms") == dict.fromkeys(range(10_000, 310_000, 10_000), 500)
+    shown = by("step_ms", panels.latency_panel(samples), "latency_ms")
+    assert shown == dict.fromkeys(range(10_000, 310_000, 10_000), 500)
 
 
 @pytest.mark.parametrize(("gauge_steps", "fit"), [(range(6, 50), (0.0, 500.0, None)), ([6], (None, None, None))])
@@ -63,7 +64,8 @@ def tables(request, data_root, odd_dir) -> str:
 
 
 def test_approximate_percentiles_are_close_in_rank(spark, tables):
-    sql = f"SELECT {utc_day(INGEST_MS)} AS day, stage, list(latency_ms) AS all FROM {traffic_sql.LATENCIES} GROUP BY 1, 2"
+    sql = f"""
+        SELECT {utc_day(INGEST_MS)} AS day, stage, list(latency_ms) AS all FROM {traffic_sql.LATENCIES} GROUP BY 1, 2"""
     exact = {(row["day"], row["stage"]): sorted(row["all"]) for row in rows_of(run_sql(tables, sql))}
     for row in rows_of(traffic.approx_latency_percentiles(spark, tables)):
         values = exact.pop((row["day"], row["stage"]))

@@ -69,7 +69,8 @@ def test_the_edges_of_the_location_rule(spark):
 def test_a_scored_record_lists_its_rules_by_priority_and_fills_in_defaults(spark):
     blank = {"card_id": None, "producer_ts_ms": None, "transaction_value": None, "spending_limit": None}
     last = payment(5, 7, card_id="UNKNOWN", transaction_value=2e3, location=place(0.0, 20.0), anomaly="")
-    scored = by("seq", rules.score_transactions(payments(spark, [*(payment(seq, 7, **blank) for seq in range(5)), last])))
+    rows = [*(payment(seq, 7, **blank) for seq in range(5)), last]
+    scored = by("seq", rules.score_transactions(payments(spark, rows)))
     assert [scored[0][name] for name in blank] == [None, 7, 0.0, 1e12]
     verdict = ("ground_truth_anomaly", "anomaly", "anomaly_type", "detected_types")
     assert [scored[0][name] for name in verdict] == [None, False, None, []]
@@ -109,7 +110,12 @@ def test_scoring_is_one_shuffle_and_one_sort_without_python(spark, data_dir):
 @pytest.mark.parametrize("config", [RuleConfig(), RuleConfig(freq_cooldown_sec=1, loc_cooldown_sec=0)])
 def test_cooldowns_equal_brute_force_across_many_blocks(spark, config):
     pick = random.Random(2)
-    paces = {"dense": [0, 1, 700, 3000], "steady": [30_000], "edges": [89_999, 90_000, 1, 120_000], "sparse": [50, 10**7]}
+    paces = {
+        "dense": [0, 1, 700, 3000],
+        "steady": [30_000],
+        "edges": [89_999, 90_000, 1, 120_000],
+        "sparse": [50, 10**7],
+    }
     alerts = []
     for card, gaps in paces.items():
         time = -5_000_000

@@ -40,26 +40,30 @@ def test_an_interrupted_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert table.read().count() == 8
 
 
-def test_a_keyed_table_compacts_itself_and_removes_only_what_it_wrote(spark, tmp_path):
+@pytest.mark.parametrize("initial_rows", [2, 100_000])
+def test_a_keyed_table_merges_its_small_layers_and_removes_only_what_it_wrote(spark, tmp_path, initial_rows):
     def opened() -> KeyedTable:
         return KeyedTable(spark, str(tmp_path), ["id"], "id bigint, writer int")
 
-    def rows(writer: int):
-        return spark.range(writer, writer + 2, numPartitions=1).withColumn("writer", F.lit(writer))
+    def rows(writer: int, count: int = 2):
+        return spark.range(writer, writer + count, numPartitions=1).withColumn("writer", F.lit(writer))
 
-    opened().upsert(rows(0))
-    table, writes = opened(), 2 * MAX_LAYERS + 1
-    for writer in range(1, writes):
+    opened().upsert(rows(0, initial_rows))
+    table, last = opened(), 2 * MAX_LAYERS
+    expected = dict.fromkeys(range(initial_rows), 0)
+    for writer in range(1, last + 1):
         table.upsert(rows(writer))
-    assert by("id", table.read(), "writer") == {key: min(key, writes - 1) for key in range(writes + 1)}
+        expected |= {writer: writer, writer + 1: writer}
+    assert by("id", table.read(), "writer") == expected
     assert len(table.layers()) <= MAX_LAYERS
-    versions = sorted(int(name.partition("-")[0]) for name in os.listdir(tmp_path))
-    assert versions[:2] == [0, MAX_LAYERS]
+    assert (0 in table.layers()) == (initial_rows > 2)
+    assert sorted(int(name.partition("-")[0]) for name in os.listdir(tmp_path))[:2] == [0, MAX_LAYERS + 1]
 
 
 def test_revisions_overwrite_nulls_included_and_replays_count_as_unchanged(spark):
     amounts = [10.0, 10.0, NAN, NAN, None]
-    log = log_of(spark, [logged(-batch, batch, "id", transaction_value=value) for batch, value in enumerate(amounts, 1)])
+    rows = [logged(-batch, batch, "id", transaction_value=value) for batch, value in enumerate(amounts, 1)]
+    log = log_of(spark, rows)
     empty = frame(spark, "stored_transactions", [])
     (merged,) = rows_of(upserts.merge_log(empty, log))
     assert (merged["transaction_value"], merged["ingest_ts"]) == (None, at(1000))
@@ -142,9 +146,12 @@ def test_a_table_name_cannot_smuggle_in_sql(spark):
         RelationalStore(spark, "jdbc:derby:unused", "t; drop table t")
 
 
-def test_work_goes_under_the_sessions_checkpoint_folder(spark):
-    files = folders.materialize(spark.range(3)).inputFiles()
+def test_scratch_goes_under_the_sessions_checkpoint_folder_and_ends_with_its_scope(spark):
+    outer = folders.materialize(spark.range(3))
+    with folders.scratch_scope():
+        files = folders.materialize(outer).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
+    assert outer.count() == 3 and not any(folders.exists(spark, file) for file in files)
 
 
 def test_a_cluster_cannot_use_the_embedded_database(spark, tmp_path, monkeypatch):

@@ -169,7 +169,8 @@ def test_every_sighting_renews_an_id_and_stale_ids_are_forgotten(spark, inbox, o
 def test_sessions_are_written_once_closed_and_reported_while_open(spark, inbox, output, run):
     times = [*range(0, 360_001, 60_000), 420_001, *[HOUR_MS] * 6]
     rows = [payment(seq, time, transaction_value=0.1) for seq, time in enumerate(times)]
-    inbox.feed([rows[:3], rows[3:10], rows[10:]], lambda stream: sessions.start_burst_sessions(stream, output.path, run))
+    batches = [rows[:3], rows[3:10], rows[10:]]
+    inbox.feed(batches, lambda stream: sessions.start_burst_sessions(stream, output.path, run))
     closed, still_open = ("card", 0, 360_000, 7, 0.7), ("card", HOUR_MS, HOUR_MS, 6, 0.6)
     assert list(map(tuple, spark.read.parquet(output.path).collect())) == [closed]
     assert sorted(map(tuple, sessions.read_burst_sessions(spark, output.path, run).collect())) == [closed, still_open]
@@ -178,7 +179,8 @@ def test_sessions_are_written_once_closed_and_reported_while_open(spark, inbox,
 @pytest.mark.parametrize("after", [False, True])
 def test_the_store_writer_retries_a_failed_batch_and_counts_it_once(spark, tmp_path, output, run, crash_once, after):
     batches = [[logged(1, 1, "a"), logged(2, 1, "a")], [logged(3, 2, "a", anomaly=True), logged(4, 2, "b")]]
-    inbox, store = Inbox(spark, tmp_path / "log", "scored_transactions"), TransactionStore(spark, str(tmp_path / "store"))
+    inbox = Inbox(spark, tmp_path / "log", "scored_transactions")
+    store = TransactionStore(spark, str(tmp_path / "store"))
     expected = rows_of(upserts.merge_log(store.read(), frame(spark, "scored_transactions", sum(batches, []))))
     for batch in batches:
         crash_once(TransactionStore, "upsert", after)
@@ -207,9 +209,11 @@ def test_a_revision_takes_back_its_old_outcome_exactly_once(spark, tmp_path, out
 def test_the_live_throughput_panel_equals_the_one_at_rest(spark, odd_dir, tmp_path, output, run):
     samples = load(spark, odd_dir, "metric_samples")
     Inbox(spark, tmp_path / "samples", "metric_samples").feed(
-        cut(rows_of(samples.orderBy("ts_ms")), 5), lambda live: dashboards.start_throughput_panel(live, output.path, run)
+        cut(rows_of(samples.orderBy("ts_ms")), 5),
+        lambda live: dashboards.start_throughput_panel(live, output.path, run),
     )
-    assert_same_rows(dashboards.throughput_table(spark, output.path).read().drop("red"), panels.throughput_panel(samples))
+    live_panel = dashboards.throughput_table(spark, output.path).read()
+    assert_same_rows(live_panel.drop("red"), panels.throughput_panel(samples))
 
 
 def test_a_request_to_stop_lets_the_batch_in_flight_finish(inbox, output, tmp_path):
