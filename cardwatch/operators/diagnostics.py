@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.config import FREQUENT, HIGH_VALUE, LOCATION_CHANGE, MINUTE_MS, RULES, UNKNOWN_CARD, RuleConfig
@@ -31,21 +31,17 @@ def _mark_redeliveries(rows: DataFrame, first_deliveries: DataFrame) -> DataFram
     return marked.select(*rows.columns, is_repeat.alias("redelivery"))
 
 
-def _alerts(payments: DataFrame, config: RuleConfig, clock: Column | None = None) -> DataFrame:
-    return rules.alerts(rules.detect(rules.on_clock(payments, clock), config))
-
-
 def clock_disagreements(payments: DataFrame, config: RuleConfig = RuleConfig()) -> DataFrame:
     """The alerts that fire by arrival time or by the sender's time, but not by both."""
     by_arrival, by_producer = (
-        _alerts(payments, config, clock).withColumn("fires_on", F.lit(name))
-        for name, clock in (("arrival", None), ("producer", event_time()))
+        rules.detect(rules.on_clock(payments, clock), config).withColumn("on_arrival", F.lit(clock is None))
+        for clock in (None, event_time())
     )
     return (
-        by_arrival.unionByName(by_producer)
+        rules.alerts(by_arrival.unionByName(by_producer))
         .where(F.col("rule") != HIGH_VALUE)
         .groupBy("seq", "rule", "card_key", delivery_delay().alias("delay_ms"))
-        .agg(F.count("*").alias("clocks"), F.bool_or(F.col("fires_on") == "arrival").alias("on_arrival"))
+        .agg(F.count("*").alias("clocks"), F.bool_or("on_arrival").alias("on_arrival"))
         .where(F.col("clocks") == 1)
         .withColumn("fires_on", F.when(F.col("on_arrival"), "arrival").otherwise("producer"))
         .select("seq", "rule", "card_key", "fires_on", "delay_ms")
@@ -54,14 +50,19 @@ def clock_disagreements(payments: DataFrame, config: RuleConfig = RuleConfig())
 
 def redelivery_alert_changes(payments: DataFrame, config: RuleConfig = RuleConfig()) -> DataFrame:
     """For each card and rule, how the alerts would differ if redelivered payments were not counted again."""
-    marked = _mark_redeliveries(payments, _first_deliveries(payments))
+    marked = _mark_redeliveries(rules.on_clock(payments), _first_deliveries(payments))
     redelivery, in_all, in_clean = F.col("redelivery"), F.col("in_all"), F.col("in_clean")
-    with_repeats = _alerts(marked, config).withColumn("clean", F.lit(False))
-    without_repeats = _alerts(marked.where(~redelivery), config).withColumn("clean", F.lit(True))
+    rows = materialize(marked.select(*rules.JUDGED_COLUMNS, "seq", redelivery))
+    # Both runs share one pass, in which the clean one gathers evidence of its own that skips the redeliveries.
+    clean = rules.evidence(among=~redelivery)
+    history = rules.with_history(rows, config, **{f"clean_{name}": measure for name, measure in clean.items()})
+    fired = rules.fired_rules(config)
     return (
-        with_repeats.unionByName(without_repeats)
-        .groupBy("seq", "card_key", "rule", "redelivery")
-        .agg(F.bool_or(~F.col("clean")).alias("in_all"), F.bool_or("clean").alias("in_clean"))
+        history.withColumn("all", fired)
+        .withColumns({name: F.col(f"clean_{name}") for name in clean})
+        .withColumn("clean", F.when(redelivery, F.array()).otherwise(fired))
+        .withColumn("rule", F.explode(F.array_union("all", "clean")))
+        .withColumns({f"in_{run}": F.array_contains(run, F.col("rule")) for run in ("all", "clean")})
         .groupBy("card_key", "rule")
         .agg(
             F.count_if(in_all).alias("alerts_all"),

@@ -21,6 +21,7 @@ from cardwatch.schemas import SCORED_COLUMNS
 
 CARD = ("card_key",)
 CLOCK_ORDER = ("clock_ms", "seq")
+JUDGED_COLUMNS = ("card_key", "clock_ms", "location", "transaction_value", "spending_limit")
 
 
 def on_clock(payments: DataFrame, clock: Column | None = None) -> DataFrame:
@@ -29,10 +30,20 @@ def on_clock(payments: DataFrame, clock: Column | None = None) -> DataFrame:
     return payments.withColumns({"card_key": card_key(), "clock_ms": time})
 
 
-def previous_position(*also: str) -> timeline.Fold:
+def previous_position(*also: str, among: Column | bool = True) -> timeline.Fold:
     """The coordinates, clock and `also` columns of the card's last earlier payment that has a position."""
     here = F.struct("location.latitude", "location.longitude", "clock_ms", *also)
-    return timeline.previous(F.when(is_located(F.col("location")), here))
+    return timeline.previous(F.when(is_located(F.col("location")) & among, here))
+
+
+def evidence(among: Column | bool = True) -> dict[str, timeline.Fold]:
+    """What the history rules judge by, taken over all payments or only `among` those that meet a condition."""
+    counts = F.lit(among)
+    return {
+        "window_count": timeline.window_sum(counts.cast("int")),
+        "window_total": timeline.window_sum(money(F.when(counts, F.col("transaction_value")))),
+        "previous": previous_position(among=among),
+    }
 
 
 def burst_start(config: RuleConfig) -> timeline.Lag:
@@ -43,13 +54,8 @@ def burst_start(config: RuleConfig) -> timeline.Lag:
 def with_history(
     rows: DataFrame, config: RuleConfig, order: Sequence[str] = CLOCK_ORDER, **more: timeline.Fold
 ) -> DataFrame:
-    """Add the evidence for the rules: `window_count`, `window_total`, the `previous` position and any `more`."""
-    measures = {
-        "window_count": timeline.window_count(),
-        "window_total": timeline.window_sum(money(F.col("transaction_value"))),
-        "previous": previous_position(),
-    }
-    return timeline.slide(rows, CARD, order, config.freq_window_ms, **(measures | more))
+    """Add the rules' `evidence`, and any `more` measures over the frequency rule's window."""
+    return timeline.slide(rows, CARD, order, config.freq_window_ms, **(evidence() | more))
 
 
 def gap_ms() -> Column:
@@ -91,14 +97,19 @@ def is_location_change(config: RuleConfig, distance: Column | None = None) -> Co
     return F.coalesce(if_recently_located(is_far, config), F.lit(False))
 
 
-def with_verdicts(history: DataFrame, config: RuleConfig, frequent: Column | None = None) -> DataFrame:
-    """Add `detected_types`, the rules that fire on each row, in their order of priority."""
-    fired = {
-        HIGH_VALUE: is_high_value(),
-        FREQUENT: is_frequent(config) if frequent is None else frequent,
-        LOCATION_CHANGE: is_location_change(config),
-    }
-    return history.withColumn("detected_types", names_where(fired))
+def fired_rules(config: RuleConfig, frequent: Column | None = None) -> Column:
+    """The rules that fire on a row with its evidence, in their order of priority."""
+    return names_where(
+        {
+            HIGH_VALUE: is_high_value(),
+            FREQUENT: is_frequent(config) if frequent is None else frequent,
+            LOCATION_CHANGE: is_location_change(config),
+        }
+    )
+
+
+def with_verdicts(history: DataFrame, config: RuleConfig) -> DataFrame:
+    return history.withColumn("detected_types", fired_rules(config))
 
 
 def detect(rows: DataFrame, config: RuleConfig = RuleConfig(), order: Sequence[str] = CLOCK_ORDER) -> DataFrame:
@@ -108,17 +119,15 @@ def detect(rows: DataFrame, config: RuleConfig = RuleConfig(), order: Sequence[s
     a total, nothing has to be counted, and one sorted pass over the rows is enough.
     """
     if config.frequency_on and config.freq_min_total is not None:
-        scored = with_verdicts(with_history(rows, config, order), config)
-    else:
-        measures, frequent = {}, F.lit(False)
-        if config.frequency_on:
-            measures["burst_start_ms"] = burst_start(config)
-            frequent = is_recent(F.col("burst_start_ms"), config.freq_window_ms)
-        if config.location_on:
-            measures["previous"] = previous_position()
-        history = timeline.scan(rows, CARD, order, **measures) if measures else rows
-        scored = with_verdicts(history, config, frequent)
-    return scored.select(*rows.columns, "detected_types")
+        return with_verdicts(with_history(rows, config, order), config).select(*rows.columns, "detected_types")
+    measures, frequent = {}, F.lit(False)
+    if config.frequency_on:
+        measures["burst_start_ms"] = burst_start(config)
+        frequent = is_recent(F.col("burst_start_ms"), config.freq_window_ms)
+    if config.location_on:
+        measures["previous"] = previous_position()
+    history = timeline.scan(rows, CARD, order, **measures) if measures else rows
+    return history.select(*rows.columns, fired_rules(config, frequent).alias("detected_types"))
 
 
 def any_fired() -> Column:

@@ -44,7 +44,10 @@ class Fold:
 
 @dataclass(frozen=True)
 class Lag:
-    """`value` on the row that lies `offset` rows earlier; null if the key has no such row."""
+    """`value` on the row that lies `offset` rows earlier; null if the key has no such row.
+
+    A scan with lags summarizes only the last rows of each slice, so its folds must all be `previous` ones.
+    """
 
     value: Column
     offset: int
@@ -54,20 +57,26 @@ def _last(value: Column) -> Column:
     return F.last(value, ignorenulls=True)
 
 
+def _last_by(value: Column, place: Column) -> Column:
+    return F.max_by(value, F.when(value.isNotNull(), place))
+
+
+def _first_by(value: Column, place: Column) -> Column:
+    return F.min_by(value, F.when(value.isNotNull(), place))
+
+
 def _add(near: Column, far: Column) -> Column:
     return F.coalesce(near + far, near, far)
 
 
 def previous(value: Column) -> Fold:
     """The nearest non-null value on an earlier row."""
-    return Fold(value, _last, lambda v, place: F.max_by(v, F.when(v.isNotNull(), place)), F.coalesce)
+    return Fold(value, _last, _last_by, F.coalesce)
 
 
 def upcoming(value: Column, inclusive: bool = False) -> Fold:
     """The nearest non-null value on a later row, or from this row on if `inclusive`."""
-    return Fold(
-        value, _last, lambda v, place: F.min_by(v, F.when(v.isNotNull(), place)), F.coalesce, inclusive, backward=True
-    )
+    return Fold(value, _last, _first_by, F.coalesce, inclusive, backward=True)
 
 
 def running_sum(value: Column, inclusive: bool = True) -> Fold:
@@ -108,30 +117,31 @@ def scan(rows: DataFrame, key: Sequence[str], order: Sequence[str], /, **measure
     The order columns must be non-null numbers, booleans or text, and unique within a key. Null keys form a
     group like any other, and no key at all makes the whole table one group.
     """
-    slices = Slices(rows, key, order)
-    sliced = slices.label(rows, _LANE)
     values = {name: measure.value for name, measure in measures.items()}
     folds = {name: measure for name, measure in measures.items() if isinstance(measure, Fold)}
     lags = {name: measure for name, measure in measures.items() if isinstance(measure, Lag) and measure.offset}
+    if lags and any(fold.summarize is not _last_by for fold in folds.values()):
+        raise ValueError("lags can share a scan only with `previous` measures")
 
+    slices = Slices(rows, key, order)
+    sliced = slices.label(rows, _LANE)
     in_slice = Window.partitionBy(_LANE, *key)
     local = {name: _over(fold, name, in_slice, order, fold.inclusive) for name, fold in folds.items()}
     local |= {name: F.lag(name, lag.offset).over(in_slice.orderBy(*order)) for name, lag in lags.items()}
     local["_place"] = F.row_number().over(in_slice.orderBy(*order))
     result = sliced.repartition(_LANE).withColumns(values).withColumns(local)
 
-    if slices:
-        hot_rows = sliced.where(slices.is_hot()).withColumns(values)
-        if folds:
-            result = _attach(result, _fold_carries(hot_rows, key, order, folds), key, len(slices) * len(folds))
-            whole = {name: fold.combine(F.col(name), F.col("_carry")[name]) for name, fold in folds.items()}
-            result = result.withColumns(whole).drop("_carry")
-        if lags:
-            reach = max(lag.offset for lag in lags.values())
-            carries = _lag_carries(hot_rows, key, order, list(lags), reach)
-            result = _attach(result, carries, key, len(slices) * len(lags) * reach)
-            result = result.withColumns({name: _lag_beyond(name, lag) for name, lag in lags.items()}).drop("_carry")
-    return result.drop(_LANE, "_place")
+    if slices and (folds or lags):
+        reach = max((lag.offset for lag in lags.values()), default=0)
+        carries = _carries(sliced.where(slices.is_hot()).withColumns(values), key, order, folds, list(lags), reach)
+        # There is one carry per slice, so their size is known in advance.
+        if len(slices) * (len(folds) + len(lags) * reach) <= _MAX_BROADCAST_VALUES:
+            carries = F.broadcast(carries)
+        same_slice = [F.col(name).eqNullSafe(F.col("_slice")[name]) for name in (_LANE, *key)]
+        whole = {name: fold.combine(F.col(name), F.col("_carry")[name]) for name, fold in folds.items()}
+        whole |= {name: _lag_across_slices(name, lag) for name, lag in lags.items()}
+        result = result.join(carries, same_slice, "left").withColumns(whole)
+    return result.drop(_LANE, "_place", "_slice", "_carry")
 
 
 def slide(rows: DataFrame, key: Sequence[str], order: Sequence[str], width: int, /, **measures: Fold) -> DataFrame:
@@ -162,43 +172,44 @@ def _over(fold: Fold, name: str, group: WindowSpec, order: Sequence[str], inclus
     return fold.aggregate(F.col(name)).over(ordered.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
 
 
-def _fold_carries(
-    hot_rows: DataFrame, key: Sequence[str], order: Sequence[str], folds: Mapping[str, Fold]
+def _carries(
+    hot_rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    folds: Mapping[str, Fold],
+    lagged: Sequence[str],
+    reach: int,
 ) -> DataFrame:
-    """For each slice, every fold over all the slices beyond it."""
-    place = F.struct(*order)
-    summaries = hot_rows.groupBy(_LANE, *key).agg(
-        *(fold.summarize(F.col(name), place).alias(name) for name, fold in folds.items())
-    )
+    """For each `_slice`, its `_carry`: every fold over the slices beyond it, and the last `reach` rows before it."""
     of_key = Window.partitionBy(F.lit(0), *key)
-    carried = (_over(fold, name, of_key, [_LANE], inclusive=False).alias(name) for name, fold in folds.items())
-    return summaries.select(_LANE, *key, F.struct(*carried).alias("_carry"))
+    summary = {name: fold.summarize(F.col(name), F.struct(*order)) for name, fold in folds.items()}
+    carry = {name: _over(fold, name, of_key, [_LANE], inclusive=False) for name, fold in folds.items()}
+    if lagged:
+
+        def newest(rows: Column) -> Column:
+            return F.slice(F.sort_array(rows, asc=False), 1, reach)
+
+        hot_rows = _last_rows(hot_rows, key, order, list(folds), reach)
+        earlier = of_key.orderBy(_LANE).rowsBetween(-reach, -1)
+        summary["_tail"] = newest(F.collect_list(F.struct(*order, *lagged)))
+        carry["_tail"] = newest(F.flatten(F.collect_list("_tail").over(earlier)))
+    return (
+        hot_rows.groupBy(_LANE, *key)
+        .agg(*_named(summary))
+        .select(F.struct(_LANE, *key).alias("_slice"), F.struct(*_named(carry)).alias("_carry"))
+    )
 
 
-def _lag_carries(
-    hot_rows: DataFrame, key: Sequence[str], order: Sequence[str], names: Sequence[str], reach: int
-) -> DataFrame:
-    """For each slice, the last `reach` rows before it, newest first."""
-    newest_first = Window.partitionBy(_LANE, *key).orderBy(*map(F.desc, order))
-    tails = (
-        hot_rows.withColumn("_age", F.row_number().over(newest_first))
-        .where(F.col("_age") <= reach)
-        .groupBy(_LANE, *key)
-        .agg(F.collect_list(F.struct(*order, *names)).alias("_tail"))
-    )
-    earlier = Window.partitionBy(F.lit(0), *key).orderBy(_LANE).rowsBetween(-min(reach, 2**30), -1)
-    before = F.sort_array(F.flatten(F.collect_list("_tail").over(earlier)), asc=False)
-    return tails.select(_LANE, *key, F.slice(before, 1, reach).alias("_carry"))
+def _last_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str], kept: Sequence[str], count: int) -> DataFrame:
+    """Each slice's last `count` rows, and its last value of each `kept` column. Tasks filter before the shuffle."""
+    newest_first = Window.partitionBy(_LANE, *key, *map(F.isnull, kept)).orderBy(*map(F.desc, order))
+    return rows.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") <= count)
 
 
-def _lag_beyond(name: str, lag: Lag) -> Column:
+def _lag_across_slices(name: str, lag: Lag) -> Column:
     shortfall = lag.offset - F.col("_place")
-    return F.when(shortfall < 0, F.col(name)).otherwise(F.get("_carry", shortfall)[name])
+    return F.when(shortfall < 0, F.col(name)).otherwise(F.get("_carry._tail", shortfall)[name])
 
 
-def _attach(rows: DataFrame, carries: DataFrame, key: Sequence[str], values: int) -> DataFrame:
-    """Give each row its slice's `_carry`. There is one carry per slice, so their size is known in advance."""
-    carries = carries.select(F.struct(_LANE, *key).alias("_slice"), "_carry")
-    same_slice = [F.col(name).eqNullSafe(F.col("_slice")[name]) for name in (_LANE, *key)]
-    small = values <= _MAX_BROADCAST_VALUES
-    return rows.join(F.broadcast(carries) if small else carries, same_slice, "left").drop("_slice")
+def _named(columns: Mapping[str, Column]) -> list[Column]:
+    return [column.alias(name) for name, column in columns.items()]

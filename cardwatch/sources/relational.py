@@ -75,7 +75,7 @@ class RelationalStore:
     def upsert(self, log: DataFrame) -> None:
         """Apply a log, all or nothing. The latest version wins and the first write time stays."""
         with self._transaction() as connection:
-            _execute(connection, f"delete from {self._staging}")
+            _execute(connection, f"truncate table {self._staging}")
         options = {"numPartitions": str(self._connections), "batchsize": "5000", **self._properties}
         _flat_rows(log).write.jdbc(self._url, self._staging, "append", options)
         with self._transaction() as connection:
@@ -120,7 +120,9 @@ def embedded_url(spark: SparkSession, folder: str) -> str:
     if not folders.is_local(spark) or location.scheme not in ("", "file"):
         raise RuntimeError(f"executors cannot reach an embedded database; set {URL_SETTING}")
     folders.make_folder(spark, folder)
-    spark._jvm.java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", f"{location.path}/derby.log")
+    settings = spark._jvm.java.lang.System.getProperties()
+    settings.putIfAbsent("derby.stream.error.file", f"{location.path}/derby.log")
+    settings.putIfAbsent("derby.storage.pageCacheSize", "10000")
     return f"jdbc:derby:{location.path}/database;create=true"
 
 

@@ -111,8 +111,8 @@ def start_event_time_scoring(
             shown = detected.select("seq", "card_key", "clock_ms", late, "window_count", "detected_types")
             scored.append(shown, batch_id)
 
-    needed = ("card_key", *order, "location", "transaction_value", "spending_limit")
-    return run.each_batch(rules.on_clock(payments, event_time()).select(*needed), step, [output])
+    needed = rules.on_clock(payments, event_time()).select(*rules.JUDGED_COLUMNS, *ARRIVAL_ORDER)
+    return run.each_batch(needed, step, [output])
 
 
 def start_quiet_alerts(payments: DataFrame, output: str, run: Run, config: RuleConfig = STRICT_RULES) -> StreamingQuery:

@@ -48,7 +48,6 @@ def test_scan_equals_brute_force(spark, rows, slicing):
         rest=timeline.running_sum(value, inclusive=False).reversed(),
         peak=timeline.running_max(value, inclusive=False),
         number=timeline.row_number(),
-        **{f"lag{offset}": timeline.Lag(value, offset) for offset in (0, 1, 30)},
     )
 
     def expected(row: dict) -> dict:
@@ -61,12 +60,31 @@ def test_scan_equals_brute_force(spark, rows, slicing):
             "rest": sum(values_of(after)) if values_of(after) else None,
             "peak": max(values_of(before), default=None),
             "number": len(so_far),
-            **{f"lag{back}": so_far[-1 - back]["value"] if back < len(so_far) else None for back in (0, 1, 30)},
         }
 
     assert_same_rows(result, map(expected, rows))
 
 
+@pytest.mark.parametrize("offsets", [(0, 1), (2, 30)])
+def test_lags_reach_across_slices(spark, rows, slicing, offsets):
+    lags = {f"lag{offset}": timeline.Lag(F.col("value"), offset) for offset in offsets}
+    rare = timeline.previous(F.when(F.col("value") == 8, F.col("seq")))
+    result = timeline.scan(spark.createDataFrame(rows, SCHEMA), ["key"], ORDER, rare=rare, **lags)
+
+    def expected(row: dict) -> dict:
+        before = around(rows, row)[0]
+        newest_first = [other["value"] for other in reversed([*before, row])] + [None] * max(offsets)
+        last_rare = [None, *(other["seq"] for other in before if other["value"] == 8)][-1]
+        return row | {"rare": last_rare} | {f"lag{offset}": newest_first[offset] for offset in offsets}
+
+    assert_same_rows(result, map(expected, rows))
+
+
+def test_lags_cannot_share_a_scan_with_a_sum(spark):
+    with pytest.raises(ValueError, match="lags"):
+        timeline.scan(spark.range(1), [], ["id"], lag=timeline.Lag(F.col("id"), 1), number=timeline.row_number())
+
+
 @pytest.mark.parametrize("width", [0, 7, 1000])
 def test_slide_equals_brute_force(spark, rows, slicing, width):
     result = timeline.slide(
