@@ -17,7 +17,7 @@ from cardwatch.config import InjectionConfig, RuleConfig
 from cardwatch.functions.confusion import OUTCOMES, RATIOS
 from cardwatch.functions.payments import event_time
 from cardwatch.learning import classifier
-from cardwatch.operators import accuracy, card_state, injection, messages, rules
+from cardwatch.operators import accuracy, card_state, injection, rules
 from cardwatch.plans.catalog import JOBS
 from cardwatch.session import build_session
 from cardwatch.sources.relational import RelationalStore
@@ -106,7 +106,7 @@ def _show_or_write(rows: DataFrame, options: Options) -> None:
 @_command("publish", _INPUT, _required("--topic", "topic to write: kafka://host:port/name, or a folder"))
 def _publish(spark: SparkSession, options: Options) -> None:
     """Publish a table of payments as JSON messages keyed by card."""
-    open_topic(options.topic).send_keyed(messages.encode_payments(read_table(spark, options.input, _PAYMENTS)))
+    open_topic(options.topic).send_payments(read_table(spark, options.input, _PAYMENTS))
 
 
 @_command(

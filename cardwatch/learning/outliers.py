@@ -1,7 +1,7 @@
 """Rank payments by how unusual they are, without any labels.
 
 The model is the empirical upper tail of each feature, as in Li et al., "ECOD: Unsupervised Outlier Detection
-Using Empirical Cumulative Distribution Functions" (2022). A payment's score adds up, over the features, how
+Using Empirical Cumulative Distribution Functions" (2022). A payment's score combines, over the features, how
 surprising it is to see a value as great as its own. Fitting is one exact count, so it is fully repeatable.
 """
 
@@ -38,7 +38,8 @@ def fit_surprises(examples: DataFrame) -> dict[str, list[float]]:
 
 
 def surprise(model: dict[str, list[float]]) -> Column:
-    return sum(F.get(F.lit(np.array(surprises)), _bin(feature)) for feature, surprises in model.items())
+    """Squaring lets one extreme feature outweigh several mildly unusual ones."""
+    return F.sqrt(sum(F.get(F.lit(np.square(surprises)), _bin(feature)) for feature, surprises in model.items()))
 
 
 def unsupervised_outliers(payments: DataFrame, cards: DataFrame, one_in: int = 20) -> DataFrame:

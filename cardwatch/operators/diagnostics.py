@@ -78,13 +78,13 @@ def redelivery_alert_changes(payments: DataFrame, config: RuleConfig = RuleConfi
 def false_alert_causes(payments: DataFrame, config: RuleConfig = RuleConfig()) -> DataFrame:
     """Each alert on an unlabelled payment, with the first known weakness of the rules that explains it."""
     label, rule = F.col("anomaly"), F.col("rule")
-    history = rules.with_history(
+    detected = rules.detect(
         rules.on_clock(payments),
         config,
         previous=rules.previous_position("anomaly"),
-        last_burst_ms=timeline.running_max(F.when(label == FREQUENT, F.col("clock_ms"))),
+        last_burst_ms=timeline.previous(F.when(label == FREQUENT, F.col("clock_ms"))),
     )
-    false_alerts = rules.alerts(rules.with_verdicts(history, config).where(label.isNull()))
+    false_alerts = rules.alerts(detected.where(label.isNull()))
     cause = (
         F.when(F.col("redelivery"), "redelivery")
         .when((rule != HIGH_VALUE) & (F.col("card_key") == UNKNOWN_CARD), "unknown_card")

@@ -112,22 +112,23 @@ def with_verdicts(history: DataFrame, config: RuleConfig) -> DataFrame:
     return history.withColumn("detected_types", fired_rules(config))
 
 
-def detect(rows: DataFrame, config: RuleConfig = RuleConfig(), order: Sequence[str] = CLOCK_ORDER) -> DataFrame:
-    """Add `detected_types` to rows on a clock, for callers that need no evidence.
+def detect(
+    rows: DataFrame, config: RuleConfig = RuleConfig(), order: Sequence[str] = CLOCK_ORDER, **more: timeline.Fold
+) -> DataFrame:
+    """Add `detected_types` to rows on a clock, and any `more` looks back of the kind `timeline.previous`.
 
     A window holds n payments exactly when the (n-1)th previous one lies in it. So unless bursts must reach
     a total, nothing has to be counted, and one sorted pass over the rows is enough.
     """
     if config.frequency_on and config.freq_min_total is not None:
-        return with_verdicts(with_history(rows, config, order), config).select(*rows.columns, "detected_types")
-    measures, frequent = {}, F.lit(False)
-    if config.frequency_on:
-        measures["burst_start_ms"] = burst_start(config)
-        frequent = is_recent(F.col("burst_start_ms"), config.freq_window_ms)
-    if config.location_on:
-        measures["previous"] = previous_position()
-    history = timeline.scan(rows, CARD, order, **measures) if measures else rows
-    return history.select(*rows.columns, fired_rules(config, frequent).alias("detected_types"))
+        history, frequent = with_history(rows, config, order, **more), is_frequent(config)
+    else:
+        measures, frequent = {"previous": previous_position()}, F.lit(False)
+        if config.frequency_on:
+            measures["burst_start_ms"] = burst_start(config)
+            frequent = is_recent(F.col("burst_start_ms"), config.freq_window_ms)
+        history = timeline.scan(rows, CARD, order, **(measures | more))
+    return history.select(*rows.columns, *more, fired_rules(config, frequent).alias("detected_types"))
 
 
 def any_fired() -> Column:

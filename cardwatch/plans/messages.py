@@ -77,7 +77,7 @@ def encode_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the archive as messages keyed by card, and read them back numbered as they lie in the topic."""
     topic = FolderTopic(work_folder(spark, "topic"))
-    topic.send_keyed(messages.encode_payments(load(spark, data_dir, "card_transactions")))
+    topic.send_payments(load(spark, data_dir, "card_transactions"))
     published = topic.read(spark).select("*", "_metadata.file_name", "_metadata.row_index")
     placed = published.withColumn("part", F.regexp_extract("file_name", r"^part-(\d+)", 1).cast("bigint"))
     file_order = ["part", "file_name", "row_index"]

@@ -116,9 +116,12 @@ class RelationalStore:
 
 def embedded_url(spark: SparkSession, folder: str) -> str:
     """A Derby database in `folder`. It needs no server, but only this process sees it, so it is for local mode."""
-    location = urlparse(folder)
-    if not folders.is_local(spark) or location.scheme not in ("", "file"):
+    if not folders.is_local(spark):
         raise RuntimeError(f"executors cannot reach an embedded database; set {URL_SETTING}")
+    location = urlparse(folder)
+    if location.scheme not in ("", "file"):
+        # Derby cannot write to a remote file system.
+        return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
     folders.make_folder(spark, folder)
     settings = spark._jvm.java.lang.System.getProperties()
     settings.putIfAbsent("derby.stream.error.file", f"{location.path}/derby.log")

@@ -12,12 +12,14 @@ from urllib.parse import parse_qsl, urlparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.schemas import MESSAGE
+from cardwatch.operators.messages import encode_payments
+from cardwatch.schemas import ARRIVAL_ORDER, MESSAGE
+from cardwatch.sources.folders import scratch_scope
 from cardwatch.sources.segments import write_segments
 from cardwatch.sources.tables import stream_table
 from cardwatch.sources.versioned import VersionedTable
 
-_KEYED_ORDER = ("msg_key", "msg_ts", "msg_offset")
+_CARD_ORDER = ("card_id", *ARRIVAL_ORDER)
 _MAX_KAFKA_PARTITIONS = 100_000
 _DEFAULT_KAFKA_BATCH = 1_000_000
 
@@ -37,9 +39,9 @@ class FolderTopic:
         """Add messages, all at once. A micro-batch that is sent again under its id is not doubled."""
         VersionedTable(messages.sparkSession, self.path).append(messages, batch_id)
 
-    def send_keyed(self, messages: DataFrame) -> None:
-        """Add messages with each key's together and in order. A hot key runs on through consecutive files."""
-        self.send(messages.orderBy(*_KEYED_ORDER))
+    def send_payments(self, payments: DataFrame) -> None:
+        """Add payments with each card's together and in order. A hot card runs on through consecutive files."""
+        self.send(encode_payments(payments.orderBy(*_CARD_ORDER)))
 
 
 @dataclass(frozen=True)
@@ -60,14 +62,15 @@ class KafkaTopic:
     def send(self, messages: DataFrame, batch_id: int | None = None) -> None:
         to_kafka(messages).write.format("kafka").options(**self.sink_options()).save()
 
-    def send_keyed(self, messages: DataFrame) -> None:
-        """Send each key's messages in order.
+    def send_payments(self, payments: DataFrame) -> None:
+        """Send each card's payments in order.
 
-        Only one task at a time can do that for a key, so the messages go out in waves of bounded size.
+        Only one task at a time can do that for a card, so the payments go out in waves of bounded size.
         """
-        reader = messages.sparkSession.read.schema(messages.schema)
-        for wave in write_segments(messages, [F.unix_micros("msg_ts"), "msg_offset"]):
-            self.send(reader.parquet(wave).repartition("msg_key").sortWithinPartitions(*_KEYED_ORDER))
+        reader = payments.sparkSession.read.schema(payments.schema)
+        with scratch_scope():
+            for wave in map(reader.parquet, write_segments(payments, ARRIVAL_ORDER)):
+                self.send(encode_payments(wave.repartition("card_id").sortWithinPartitions(*_CARD_ORDER)))
 
     def source_options(self, batch_size: int | None = None) -> dict[str, str]:
         bound = {"maxOffsetsPerTrigger": str(batch_size or _DEFAULT_KAFKA_BATCH)}

@@ -12,7 +12,7 @@ from cardwatch.functions.times import floor_to, utc_date
 from cardwatch.operators import panels, series, traffic
 from cardwatch.operators.upserts import ID, fold_log
 from cardwatch.sources.versioned import KeyedTable, VersionedTable
-from cardwatch.streaming.memory import Memory, Recall
+from cardwatch.streaming.memory import Memory
 from cardwatch.streaming.queries import Run, cached
 
 COUNT_WINDOW_MS = 5 * MINUTE_MS
@@ -90,8 +90,8 @@ def start_throughput_panel(samples: DataFrame, output: str, run: Run) -> Streami
     )
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        with cached(panels.throughput_points(batch).drop("metric")) as points:
-            recall = Recall(recent, points, batch_id)
+        points = panels.throughput_points(batch).drop("metric")
+        with cached(points), recent.recall(points, batch_id) as recall:
             recall.remember(points)
             counters = series.without_repeats(points.unionByName(recall.past))
             affected = panels.throughput_of(counters).where(F.col("step_ms") >= F.lit(recall.oldest_ms))

@@ -15,8 +15,8 @@ from cardwatch.schemas import ARRIVAL_ORDER, LOCATION
 from cardwatch.sources.folders import materialize
 from cardwatch.sources.topics import FolderTopic, Topic
 from cardwatch.sources.versioned import VersionedTable
-from cardwatch.streaming.memory import IS_NEW, Memory, Recall, with_past
-from cardwatch.streaming.queries import Run, cached
+from cardwatch.streaming.memory import IS_NEW, Memory, with_past
+from cardwatch.streaming.queries import Run
 
 
 def card_memory(
@@ -50,8 +50,9 @@ def start_detector(
         memory.seed(card_state.history_rows(snapshot).withColumn("arrival_us", F.col("clock_ms") * 1000 - 1))
 
     def step(payments: DataFrame, batch_id: int) -> None:
-        detected = rules.detect(memory.extend(payments, batch_id), config, order).where(IS_NEW)
-        sink.send(messages.encode_scored(rules.scored_records(detected, "arrival_us")), batch_id)
+        with memory.extended(payments, batch_id) as rows:
+            detected = rules.detect(rows, config, order).where(IS_NEW)
+            sink.send(messages.encode_scored(rules.scored_records(detected, "arrival_us")), batch_id)
 
     outputs = [sink.path] if isinstance(sink, FolderTopic) else []
     return run.each_batch(rules.on_clock(messages.parse_payments(raw)), step, outputs)
@@ -76,11 +77,8 @@ def start_scoring(
         memory.seed(card_state.history_rows(snapshot))
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        history = rules.with_history(memory.extend(batch, batch_id), config).where(IS_NEW)
-        travel = {"gap_ms": rules.gap_ms(), "distance_km": rules.distance_km()}
-        evidence = {name: rules.if_recently_located(value, config) for name, value in travel.items()}
-        detected = rules.with_verdicts(history, config).withColumns(evidence)
-        scored.append(rules.scored_records(detected, "card_key", "window_count", *evidence), batch_id)
+        with memory.extended(batch, batch_id) as rows:
+            scored.append(_scored_with_evidence(rows, config), batch_id)
         if alert_feed:
             flagged = scored.read_added(batch_id).where("anomaly")
             feed = flagged.select("seq", "card_id", F.col("detected_types").alias("detected"))
@@ -89,6 +87,14 @@ def start_scoring(
     return run.each_batch(rules.on_clock(payments), step, filter(None, [output, alert_feed]))
 
 
+def _scored_with_evidence(rows: DataFrame, config: RuleConfig) -> DataFrame:
+    """Travel is shown only from a recent position, since older ones may have been forgotten."""
+    travel = {"gap_ms": rules.gap_ms(), "distance_km": rules.distance_km()}
+    recent_travel = {name: rules.if_recently_located(value, config) for name, value in travel.items()}
+    detected = rules.with_verdicts(rules.with_history(rows, config), config).where(IS_NEW)
+    return rules.scored_records(detected.withColumns(recent_travel), "card_key", "window_count", *travel)
+
+
 def start_event_time_scoring(
     payments: DataFrame, output: str, run: Run, config: RuleConfig = RuleConfig()
 ) -> StreamingQuery:
@@ -101,15 +107,14 @@ def start_event_time_scoring(
     memory, scored = card_memory(spark, run, config, order, forgets=False), VersionedTable(spark, output)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        recall = Recall(memory, batch, batch_id)
-        rows = with_past(batch, recall.past).withColumnRenamed("clock_ms", "sent_ms")
-        card_clock = timeline.running_max(F.col("sent_ms"))
-        with cached(timeline.scan(rows, rules.CARD, ARRIVAL_ORDER, clock_ms=card_clock)) as clocked:
+        with memory.recall(batch, batch_id) as recall:
+            rows = with_past(batch, recall.past).withColumnRenamed("clock_ms", "sent_ms")
+            card_clock = timeline.running_max(F.col("sent_ms"))
+            clocked = materialize(timeline.scan(rows, rules.CARD, ARRIVAL_ORDER, clock_ms=card_clock))
             recall.remember(clocked.where(IS_NEW))
-            detected = rules.with_verdicts(rules.with_history(clocked, config, order), config).where(IS_NEW)
-            late = (F.col("sent_ms") < F.col("clock_ms")).alias("late")
-            shown = detected.select("seq", "card_key", "clock_ms", late, "window_count", "detected_types")
-            scored.append(shown, batch_id)
+        detected = rules.with_verdicts(rules.with_history(clocked, config, order), config).where(IS_NEW)
+        late = (F.col("sent_ms") < F.col("clock_ms")).alias("late")
+        scored.append(detected.select("seq", "card_key", "clock_ms", late, "window_count", "detected_types"), batch_id)
 
     needed = rules.on_clock(payments, event_time()).select(*rules.JUDGED_COLUMNS, *ARRIVAL_ORDER)
     return run.each_batch(needed, step, [output])
@@ -124,13 +129,13 @@ def start_quiet_alerts(payments: DataFrame, output: str, run: Run, config: RuleC
     last_alerts = Memory(spark, run, "alerts", schema, cooldown.CHAIN, condense=_last_of_chain)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        detected = rules.detect(memory.extend(batch, batch_id), config).where(IS_NEW)
-        candidates = rules.alerts(detected).select(*cooldown.CHAIN, *rules.CLOCK_ORDER, F.lit(1).alias("weight"))
-        with cached(candidates):
-            recall = Recall(last_alerts, candidates, batch_id)
+        with memory.extended(batch, batch_id) as rows:
+            alerts = rules.alerts(rules.detect(rows, config).where(IS_NEW))
+            candidates = materialize(alerts.select(*cooldown.CHAIN, *rules.CLOCK_ORDER, F.lit(1).alias("weight")))
+        with last_alerts.recall(candidates, batch_id) as recall:
             leaders = materialize(_emitted_with_weights(with_past(candidates, _last_of_chain(recall.past)), config))
+            recall.remember(leaders.where(cooldown.cooldown_ms(config) > 0))
         emitted.append(_with_suppressed_before(leaders), batch_id)
-        recall.remember(leaders.where(cooldown.cooldown_ms(config) > 0))
 
     return run.each_batch(rules.on_clock(payments), step, [output])
 

@@ -7,18 +7,29 @@ backfill, hot keys included. Batch N reads only what batches before N wrote, so
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import contextlib
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.operators.joins import narrow_to
 from cardwatch.sources.versioned import MAX_LAYERS, VersionedTable
-from cardwatch.streaming.queries import Run
+from cardwatch.streaming.queries import Run, cached
 
 IS_NEW = "is_new"
 
 
+@dataclass(frozen=True)
+class Recall:
+    """A memory as one batch sees it: the `past` rows of its keys, and a way to hand rows on to later batches."""
+
+    past: DataFrame
+    oldest_ms: int | None
+    remember: Callable[[DataFrame], None]
+
+
 class Memory:
     """Each batch appends its own rows. Every few batches, `condense` cuts them down to those that still matter.
 
@@ -37,39 +48,39 @@ class Memory:
         horizon_ms: int | None = None,
         clock: str = "clock_ms",
     ) -> None:
-        self.table = VersionedTable(spark, f"{run.checkpoint}/memory/{name}", schema)
-        self.key, self.condense, self.horizon_ms, self.clock = key, condense, horizon_ms, clock
+        self._table = VersionedTable(spark, f"{run.checkpoint}/memory/{name}", schema)
+        self._key, self._condense, self._horizon_ms, self._clock = key, condense, horizon_ms, clock
 
     def seed(self, rows: DataFrame) -> None:
         """Start from these rows. Once the query has begun, this does nothing."""
-        if not self.table.exists():
-            self.table.replace(rows, version=0)
-
-    def extend(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Remember the batch as it is, and return it together with its past."""
-        recall = Recall(self, batch, batch_id)
-        recall.remember(batch)
-        return with_past(batch, recall.past)
-
-
-class Recall:
-    """A memory as one batch sees it. `past` holds the remembered rows of the batch's keys."""
-
-    def __init__(self, memory: Memory, batch: DataFrame, batch_id: int) -> None:
-        self._memory, self._version = memory, batch_id + 1
-        size, self.oldest_ms = batch.agg(F.count("*"), F.min(memory.clock)).first()
-        self._alive = memory.table.read(before=self._version)
-        if size and memory.horizon_ms is not None:
-            self._alive = self._alive.where(F.col(memory.clock) >= self.oldest_ms - memory.horizon_ms)
-        self.past = narrow_to(self._alive, batch, memory.key, size)
-
-    def remember(self, rows: DataFrame) -> None:
-        """Hand rows on to the later batches."""
-        table, columns = self._memory.table, self._alive.columns
-        if len(table.layers(before=self._version)) < MAX_LAYERS:
-            table.append(rows.select(*columns), self._version)
-        else:
-            table.replace(self._memory.condense(self._alive.union(rows.select(*columns))), self._version)
+        if not self._table.exists():
+            self._table.replace(rows, version=0)
+
+    @contextlib.contextmanager
+    def recall(self, batch: DataFrame, batch_id: int) -> Iterator[Recall]:
+        """Scan the memory once for the keys of a batch, which should be cached."""
+        version = batch_id + 1
+        size, oldest_ms = batch.agg(F.count("*"), F.min(self._clock)).first()
+        alive = self._table.read(before=version)
+        if size and self._horizon_ms is not None:
+            alive = alive.where(F.col(self._clock) >= oldest_ms - self._horizon_ms)
+
+        def remember(rows: DataFrame) -> None:
+            added = rows.select(*alive.columns)
+            if len(self._table.layers(before=version)) < MAX_LAYERS:
+                self._table.append(added, version)
+            else:
+                self._table.replace(self._condense(alive.union(added)), version)
+
+        with cached(narrow_to(alive, batch, self._key, size)) as past:
+            yield Recall(past, oldest_ms, remember)
+
+    @contextlib.contextmanager
+    def extended(self, batch: DataFrame, batch_id: int) -> Iterator[DataFrame]:
+        """Remember the batch as it is, and give it together with its past."""
+        with self.recall(batch, batch_id) as recall:
+            recall.remember(batch)
+            yield with_past(batch, recall.past)
 
 
 def with_past(batch: DataFrame, past: DataFrame) -> DataFrame:

@@ -53,7 +53,7 @@ class Run:
             with cached(batch), folders.scratch_scope():
                 step(batch, batch_id)
 
-        return self.start(stream.writeStream.outputMode("update").foreachBatch(run_cached))
+        return self.start(stream.writeStream.foreachBatch(run_cached))
 
 
 @contextlib.contextmanager

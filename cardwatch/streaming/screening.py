@@ -36,11 +36,11 @@ def start_deduplication(payments: DataFrame, output: str, run: Run, remember_ms:
     )
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        rows = sightings.extend(require_id(batch), batch_id)
-        seen = timeline.scan(rows, [ID], ARRIVAL_ORDER, last_seen_ms=timeline.previous(arrival))
-        is_repeat = (F.try_subtract(arrival, "last_seen_ms") <= remember_ms).eqNullSafe(True)
-        fresh = seen.where(F.col(IS_NEW) & ~is_repeat).select(*batch.columns)
-        passed.append(fresh.union(batch.where(~is_given(ID))), batch_id)
+        with sightings.extended(require_id(batch), batch_id) as rows:
+            seen = timeline.scan(rows, [ID], ARRIVAL_ORDER, last_seen_ms=timeline.previous(arrival))
+            is_repeat = (F.try_subtract(arrival, "last_seen_ms") <= remember_ms).eqNullSafe(True)
+            fresh = seen.where(F.col(IS_NEW) & ~is_repeat).select(*batch.columns)
+            passed.append(fresh.union(batch.where(~is_given(ID))), batch_id)
 
     return run.each_batch(payments, step, [output])
 

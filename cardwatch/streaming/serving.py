@@ -24,7 +24,8 @@ def start_model_scoring(
     is_due = F.col(IS_NEW) if from_ms is None else F.col(IS_NEW) & (F.col("arrival_ts_ms") >= from_ms)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        history = features.with_history(memory.extend(batch, batch_id)).where(is_due)
-        scores.append(classifier.predict(model, features.features(history, cards)), batch_id)
+        with memory.extended(batch, batch_id) as rows:
+            history = features.with_history(rows).where(is_due)
+            scores.append(classifier.predict(model, features.features(history, cards)), batch_id)
 
     return run.each_batch(rules.on_clock(payments), step, [output])

@@ -129,7 +129,7 @@ def test_keyed_messages_go_to_kafka_in_bounded_waves_that_keep_their_order(spark
     configure(ROWS_SETTING, 50)
     rows, waves = odd_payments(150), []
     monkeypatch.setattr(topics.KafkaTopic, "send", lambda _, wave: waves.append(wave.collect()))
-    topics.KafkaTopic("broker:9092", "transactions").send_keyed(messages.encode_payments(payments(spark, rows)))
+    topics.KafkaTopic("broker:9092", "transactions").send_payments(payments(spark, rows))
     assert len(waves) == 3
     for card in {row["card_id"] for row in rows}:
         sent = [record.msg_offset for wave in waves for record in wave if record.msg_key == card]
