@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.config import DEFAULT_LIMIT, DEFAULT_VALUE, UNKNOWN_CARD
@@ -64,3 +64,7 @@ def flattened(columns: Iterable[str]) -> list[str]:
     """The column names, with `location` replaced by its two coordinates."""
     coordinates = ("location.latitude", "location.longitude")
     return [part for name in columns for part in (coordinates if name == "location" else (name,))]
+
+
+def flatten_location(rows: DataFrame) -> DataFrame:
+    return rows.select(*flattened(rows.columns))

@@ -24,6 +24,7 @@ MEMORY_BYTES = "process_resident_memory_bytes"
 TOPIC_OFFSET = "kafka_topic_partition_current_offset"
 CONSUMER_OFFSET = "kafka_consumergroup_current_offset"
 
+WRITE_COUNTERS = (DOCUMENT_WRITES, SQL_COMMITS)
 RED_OPS_PER_SEC = 80
 
 # Rates that differ by less than this share of their size differ only by floating-point error.
@@ -35,7 +36,9 @@ def throughput_points(samples: DataFrame, **traits: Column) -> DataFrame:
     writes = series.selector(DOCUMENT_WRITES, job=DOCUMENT_STORE, database=DATABASE, collection=COLLECTION)
     commits = series.selector(SQL_COMMITS, job=SQL_STORE, datname=DATABASE)
     store = F.when(F.col("metric") == DOCUMENT_WRITES, DOCUMENT_STORE).otherwise(SQL_STORE)
-    return series.points(samples, writes | commits, store=store, **traits)
+    # The test on the metric alone is redundant, but unlike the alternatives it can be pushed down to the scan.
+    selected = series.selector(*WRITE_COUNTERS) & (writes | commits)
+    return series.points(samples, selected, store=store, **traits)
 
 
 def throughput_of(counters: DataFrame, *traits: str) -> DataFrame:
@@ -54,17 +57,14 @@ def is_red() -> Column:
 
 def document_write_latency(samples: DataFrame, **traits: Column) -> DataFrame:
     """The document store's mean write time in the minute up to each step; null while it is idle."""
-    writes, micros = (
-        series.selector(metric, database=DATABASE, collection=COLLECTION)
-        for metric in (DOCUMENT_WRITES, DOCUMENT_WRITE_MICROS)
-    )
+    selected = series.selector(DOCUMENT_WRITES, DOCUMENT_WRITE_MICROS, database=DATABASE, collection=COLLECTION)
 
     def rate_of(metric: str) -> Column:
         return F.max(F.when(F.col("metric") == metric, F.col("rate")))
 
     latency = F.try_divide(rate_of(DOCUMENT_WRITE_MICROS), rate_of(DOCUMENT_WRITES)) / 1000
     return (
-        series.counter_rates(series.points(samples, writes | micros, **traits))
+        series.counter_rates(series.points(samples, selected, **traits))
         .groupBy("series", *traits, "step_ms")
         .agg(latency.alias("latency_ms"), F.count("*").alias("rates"))
         .where(F.col("rates") == 2)
@@ -167,7 +167,7 @@ def consumer_lag(samples: DataFrame) -> DataFrame:
     """At each scrape of a consumer's offset, how far it is behind the latest known head of its partition."""
     offsets = series.points(
         samples,
-        F.col("metric").isin(TOPIC_OFFSET, CONSUMER_OFFSET),
+        series.selector(TOPIC_OFFSET, CONSUMER_OFFSET),
         is_consumer=F.col("metric") == CONSUMER_OFFSET,
         consumer_group=series.label("consumergroup"),
         topic=series.label("topic"),

@@ -34,9 +34,9 @@ def series_name(labels: Column) -> Column:
     return F.array_join(F.transform(entries, lambda entry: F.concat(entry["key"], F.lit("="), entry["value"])), ",")
 
 
-def selector(metric: str, /, **labels: str) -> Column:
-    """Whether a sample belongs to the metric and has these labels."""
-    matches = F.col("metric") == metric
+def selector(*metrics: str, **labels: str) -> Column:
+    """Whether a sample belongs to one of the metrics and has these labels."""
+    matches = F.col("metric").isin(*metrics)
     for name, value in labels.items():
         matches &= label(name) == value
     return matches

@@ -6,21 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch.functions.payments import flattened
 from cardwatch.operators import accuracy, backtests, diagnostics
+from cardwatch.plans import inputs
 from cardwatch.sources.folders import work_folder
-from cardwatch.sources.tables import load
 from cardwatch.sources.versioned import publish
 
 # 2025-03-06 00:00 UTC. Whatever learns from the archive sees only what arrived before, and is tested on the rest.
 TEST_FROM_MS = 1_741_219_200_000
 
 
-def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "card_transactions")
-
-
 def backtest_rule_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest every candidate setting of the detector on the labelled archive, and rank them."""
-    return backtests.backtest_settings(_archive(spark, data_dir), load(spark, data_dir, "rule_settings"))
+    return backtests.backtest_settings(inputs.archive(spark, data_dir), inputs.rule_settings(spark, data_dir))
 
 
 def backtest_injected(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +24,7 @@ def backtest_injected(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "backtest")
     shown = ["seq", "added_no", "arrival_ts_ms", "card_id", "location", "transaction_value", "spending_limit"]
     judged = ["ground_truth_anomaly", "detected_types", "outcome"]
-    rows = backtests.backtest_injected(_archive(spark, data_dir)).select(*shown, *judged, "anomaly")
+    rows = backtests.backtest_injected(inputs.archive(spark, data_dir)).select(*shown, *judged, "anomaly")
     scored = publish(rows, f"{folder}/scored")
     publish(accuracy.accuracy_report(scored), f"{folder}/accuracy")
     publish(accuracy.recall_by_type(scored), f"{folder}/recall")
@@ -37,29 +33,29 @@ def backtest_injected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_threshold_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of the two history rules at every possible count and distance threshold."""
-    return backtests.threshold_curves(_archive(spark, data_dir))
+    return backtests.threshold_curves(inputs.archive(spark, data_dir))
 
 
 def tune_rule_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the best count and distance thresholds from earlier days, and test them against the defaults."""
-    return backtests.tune_thresholds(_archive(spark, data_dir), TEST_FROM_MS)
+    return backtests.tune_thresholds(inputs.archive(spark, data_dir), TEST_FROM_MS)
 
 
 def clock_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that only a delivery backlog raises, and those that late delivery hides."""
-    return diagnostics.clock_disagreements(_archive(spark, data_dir))
+    return diagnostics.clock_disagreements(inputs.archive(spark, data_dir))
 
 
 def redelivery_alert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How counting redelivered payments again distorts each card's alerts."""
-    return diagnostics.redelivery_alert_changes(_archive(spark, data_dir))
+    return diagnostics.redelivery_alert_changes(inputs.archive(spark, data_dir))
 
 
 def false_alert_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each alert on an unlabelled payment by a known weakness of the rules."""
-    return diagnostics.false_alert_causes(_archive(spark, data_dir))
+    return diagnostics.false_alert_causes(inputs.archive(spark, data_dir))
 
 
 def episode_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recall and time to detection per label, counting a case as caught if its rule fires within a minute."""
-    return diagnostics.episode_recall(_archive(spark, data_dir))
+    return diagnostics.episode_recall(inputs.archive(spark, data_dir))

@@ -6,26 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch.functions.confusion import ERROR_RATES, SCORES
 from cardwatch.operators import accuracy
-from cardwatch.sources.tables import load
-
-
-def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "stored_transactions")
+from cardwatch.plans import inputs
 
 
 def binarize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored transaction's truth and verdict as 0 or 1."""
-    return accuracy.binarize_labels(_stored(spark, data_dir)).select("transaction_id", "y_true", "y_pred")
+    return accuracy.binarize_labels(inputs.stored(spark, data_dir)).select("transaction_id", "y_true", "y_pred")
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store's true and false positives and negatives."""
-    return accuracy.confusion_matrix(_stored(spark, data_dir))
+    return accuracy.confusion_matrix(inputs.stored(spark, data_dir))
 
 
 def accuracy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store's confusion counts and five ratios. An empty store is an error."""
-    return accuracy.accuracy_report(_stored(spark, data_dir))
+    return accuracy.accuracy_report(inputs.stored(spark, data_dir))
 
 
 def precision_recall_f1(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,19 +36,19 @@ def error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recall_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each known kind of anomaly, how many of its labelled cases were flagged."""
-    return accuracy.recall_by_type(_stored(spark, data_dir))
+    return accuracy.recall_by_type(inputs.stored(spark, data_dir))
 
 
 def accuracy_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy hour by hour against the trailing day, to notice drift."""
-    return accuracy.accuracy_trend(_stored(spark, data_dir))
+    return accuracy.accuracy_trend(inputs.stored(spark, data_dir))
 
 
 def accuracy_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """95% intervals for the five ratios. Whole cards are resampled, because a card's alerts depend on each other."""
-    return accuracy.accuracy_intervals(_stored(spark, data_dir))
+    return accuracy.accuracy_intervals(inputs.stored(spark, data_dir))
 
 
 def rule_label_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross the true labels with the combinations of rules that fired, to see which rules catch what."""
-    return accuracy.rule_label_matrix(load(spark, data_dir, "scored_transactions"))
+    return accuracy.rule_label_matrix(inputs.scored_log(spark, data_dir))

@@ -5,48 +5,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch.operators import networks, places, review
-from cardwatch.sources.tables import load
-
-
-def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "stored_transactions")
+from cardwatch.plans import inputs
 
 
 def alert_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each card's stored alerts into cases, one per run of alerts close in time."""
-    return review.alert_cases(_stored(spark, data_dir))
+    return review.alert_cases(inputs.stored(spark, data_dir))
 
 
 def alert_card_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every stored alert its context: what the same card did in the day before."""
-    return review.alert_card_history(_stored(spark, data_dir))
+    return review.alert_card_history(inputs.stored(spark, data_dir))
 
 
 def card_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One risk summary per card, including unused and unregistered cards."""
-    return review.card_risk_profile(_stored(spark, data_dir), load(spark, data_dir, "cards"))
+    return review.card_risk_profile(inputs.stored(spark, data_dir), inputs.cards(spark, data_dir))
 
 
 def top_alerted_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's queue: the ten users with the most money in flagged payments."""
-    return review.top_alerted_users(_stored(spark, data_dir))
+    return review.top_alerted_users(inputs.stored(spark, data_dir))
 
 
 def linked_card_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of cards tied together by shared users, so that a confirmed anomaly leads to all related cards."""
-    return networks.linked_card_groups(load(spark, data_dir, "card_transactions"))
+    return networks.linked_card_groups(inputs.archive(spark, data_dir))
 
 
 def risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread alert rates from cards through their users, to rank cards that are risky by association."""
-    return networks.risk_propagation(_stored(spark, data_dir))
+    return networks.risk_propagation(inputs.stored(spark, data_dir))
 
 
 def alert_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map where alerts concentrate, by joining neighbouring dense map cells into hotspots."""
-    return places.alert_hotspots(_stored(spark, data_dir))
+    return places.alert_hotspots(inputs.stored(spark, data_dir))
 
 
 def estimate_card_homes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each card's home from its payments, to fill or check the registry."""
-    return places.estimate_card_homes(load(spark, data_dir, "card_transactions"))
+    return places.estimate_card_homes(inputs.archive(spark, data_dir))

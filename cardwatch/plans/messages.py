@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.functions.payments import card_key, flattened
+from cardwatch.functions.payments import card_key, flatten_location, flattened
 from cardwatch.functions.times import now_ms
 from cardwatch.operators import messages, timeline
+from cardwatch.plans import inputs
 from cardwatch.sources.folders import work_folder
-from cardwatch.sources.tables import load
 from cardwatch.sources.topics import FolderTopic
 from cardwatch.sources.versioned import publish
 
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    payments = messages.parse_payments(load(spark, data_dir, "transaction_messages"))
+    payments = messages.parse_payments(inputs.raw_messages(spark, data_dir))
     return payments.withColumnsRenamed({"seq": "msg_offset", "anomaly": "label"}).drop("arrival_us")
 
 
@@ -48,8 +48,8 @@ def stamp_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the scored topic, dropping messages without an id and migrating old senders' time field."""
-    decoded = messages.decode_scored(load(spark, data_dir, "scored_messages")).drop("msg_ts")
-    return decoded.select(*flattened(decoded.columns))
+    decoded = messages.decode_scored(inputs.scored_messages(spark, data_dir)).drop("msg_ts")
+    return flatten_location(decoded)
 
 
 def migrate_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,25 +59,25 @@ def migrate_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every message that the detector or the store's writer drops, with the reason, for repair."""
-    inputs = messages.dropped_payments(load(spark, data_dir, "transaction_messages"))
-    scored = messages.dropped_scored(load(spark, data_dir, "scored_messages"))
+    inputs = messages.dropped_payments(inputs.raw_messages(spark, data_dir))
+    scored = messages.dropped_scored(inputs.scored_messages(spark, data_dir))
     return publish(inputs.union(scored), work_folder(spark, "quarantine"))
 
 
 def message_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show schema drift in the input: which members arrive each day, with which JSON types, and how often."""
-    return messages.field_profile(load(spark, data_dir, "transaction_messages"))
+    return messages.field_profile(inputs.raw_messages(spark, data_dir))
 
 
 def encode_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archived payment as the JSON message that a terminal would send."""
-    return messages.encode_payments(load(spark, data_dir, "card_transactions"))
+    return messages.encode_payments(inputs.archive(spark, data_dir))
 
 
 def publish_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the archive as messages keyed by card, and read them back numbered as they lie in the topic."""
     topic = FolderTopic(work_folder(spark, "topic"))
-    topic.send_payments(load(spark, data_dir, "card_transactions"))
+    topic.send_payments(inputs.archive(spark, data_dir))
     published = topic.read(spark).select("*", "_metadata.file_name", "_metadata.row_index")
     placed = published.withColumn("part", F.regexp_extract("file_name", r"^part-(\d+)", 1).cast("bigint"))
     file_order = ["part", "file_name", "row_index"]

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.learning import classifier, outliers, segments
+from cardwatch.plans import inputs
 from cardwatch.plans.backtesting import TEST_FROM_MS
 from cardwatch.schemas import ARRIVAL_ORDER
 from cardwatch.sources.folders import work_folder
-from cardwatch.sources.tables import load
 from cardwatch.sources.versioned import VersionedTable
 from cardwatch.streaming.queries import Run
 from cardwatch.streaming.replay import replay
@@ -18,7 +18,7 @@ from cardwatch.streaming.serving import start_model_scoring
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return load(spark, data_dir, "card_transactions"), load(spark, data_dir, "cards")
+    return inputs.archive(spark, data_dir), inputs.cards(spark, data_dir)
 
 
 def learn_anomaly_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,4 +43,4 @@ def unsupervised_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def card_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster cards by how they spend, as a basis for rule settings per kind of card."""
-    return segments.card_segments(load(spark, data_dir, "card_transactions"))
+    return segments.card_segments(inputs.archive(spark, data_dir))

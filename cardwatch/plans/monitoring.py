@@ -5,63 +5,59 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch.operators import panels, series
-from cardwatch.sources.tables import load
-
-
-def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "metric_samples")
+from cardwatch.plans import inputs
 
 
 def select_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned samples of both stores' write counters, picked by metric and labels."""
-    return panels.throughput_points(_samples(spark, data_dir))
+    return panels.throughput_points(inputs.samples(spark, data_dir))
 
 
 def counter_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-second rate of every counter over the last minute, allowing for resets and missed scrapes."""
-    return series.counter_rates(series.points(_samples(spark, data_dir), series.is_counter()))
+    return series.counter_rates(series.points(inputs.samples(spark, data_dir), series.is_counter()))
 
 
 def scale_gauge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SQL store's statement-time gauge every ten seconds, in milliseconds."""
-    return panels.sql_statement_latency(_samples(spark, data_dir))
+    return panels.sql_statement_latency(inputs.samples(spark, data_dir))
 
 
 def mean_write_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The document store's time spent per write every ten seconds, in milliseconds."""
-    return panels.document_write_latency(_samples(spark, data_dir))
+    return panels.document_write_latency(inputs.samples(spark, data_dir))
 
 
 def throughput_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes per second of the document store and commits per second of the SQL store, every ten seconds."""
-    return panels.throughput_panel(_samples(spark, data_dir))
+    return panels.throughput_panel(inputs.samples(spark, data_dir))
 
 
 def latency_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The write latency of both stores every ten seconds, in milliseconds."""
-    return panels.latency_panel(_samples(spark, data_dir))
+    return panels.latency_panel(inputs.samples(spark, data_dir))
 
 
 def compare_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both stores' throughput and latency side by side, minute by minute."""
-    return panels.compare_stores(_samples(spark, data_dir))
+    return panels.compare_stores(inputs.samples(spark, data_dir))
 
 
 def latency_load_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit how each store's latency grows with its load, to compare the two at equal throughput."""
-    return panels.latency_load_fit(_samples(spark, data_dir))
+    return panels.latency_load_fit(inputs.samples(spark, data_dir))
 
 
 def resource_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and peak memory and CPU use of each monitored job, minute by minute."""
-    return panels.resource_usage(_samples(spark, data_dir))
+    return panels.resource_usage(inputs.samples(spark, data_dir))
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many messages the detector and each writer are behind their topic, at every scrape."""
-    return panels.consumer_lag(_samples(spark, data_dir))
+    return panels.consumer_lag(inputs.samples(spark, data_dir))
 
 
 def scrape_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each monitored target was down or not scraped, which explains the holes in the panels."""
-    return panels.scrape_outages(_samples(spark, data_dir))
+    return panels.scrape_outages(inputs.samples(spark, data_dir))

@@ -6,22 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch.functions.payments import flattened
 from cardwatch.operators import injection, registry
+from cardwatch.plans import inputs
 from cardwatch.schemas import PAYMENT_COLUMNS
 from cardwatch.sources.folders import work_folder
-from cardwatch.sources.tables import load
 from cardwatch.sources.versioned import publish
 
 _PLANTED = flattened(["seq", "added_no", "transaction_id", "arrival_ts_ms", *PAYMENT_COLUMNS[1:]])
 
 
-def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "card_transactions")
-
-
 def enrich_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach each card's owner, home and registered limit to its payments, with the distance from home."""
     registered = ["known_card", "owner_id", "home_latitude", "home_longitude", "card_limit", "home_distance_km"]
-    enriched = registry.enrich_cards(_archive(spark, data_dir), load(spark, data_dir, "cards"))
+    enriched = registry.enrich_cards(inputs.archive(spark, data_dir), inputs.cards(spark, data_dir))
     return enriched.select("seq", "card_id", "user_id", *registered)
 
 
@@ -32,33 +28,33 @@ def haversine_km(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the archive's positions into range: clamp latitudes and wrap longitudes."""
-    return injection.normalize_coordinates(_archive(spark, data_dir)).select("seq", "location.*", "changed")
+    return injection.normalize_coordinates(inputs.archive(spark, data_dir)).select("seq", "location.*", "changed")
 
 
 def jitter_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blur the archive's positions with repeatable Gaussian noise, to test how sensitive the location rule is."""
-    blurred = injection.jitter_coordinates(_archive(spark, data_dir))
+    blurred = injection.jitter_coordinates(inputs.archive(spark, data_dir))
     return blurred.select("seq", "located", "lat_noise", "lon_noise", "location.*")
 
 
 def inject_high_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plant labelled over-limit amounts in the archive."""
-    planted = injection.inject_high_value(_archive(spark, data_dir)).withColumnRenamed("raised", "injected")
+    planted = injection.inject_high_value(inputs.archive(spark, data_dir)).withColumnRenamed("raised", "injected")
     shown = ["seq", "transaction_id", "card_id", "spending_limit", "transaction_value", "anomaly", "injected"]
     return planted.select(*shown)
 
 
 def inject_location_jump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plant labelled long-distance jumps in the archive, each just after a real payment."""
-    return injection.inject_location_jump(_archive(spark, data_dir)).select(*_PLANTED)
+    return injection.inject_location_jump(inputs.archive(spark, data_dir)).select(*_PLANTED)
 
 
 def inject_burst(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plant rapid bursts in the archive, labelling only the first payment of each."""
-    return injection.inject_burst(_archive(spark, data_dir)).select(*_PLANTED)
+    return injection.inject_burst(inputs.archive(spark, data_dir)).select(*_PLANTED)
 
 
 def inject_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plant all three patterns in the archive, and write the result as a table that can be scored."""
-    planted = publish(injection.inject_anomalies(_archive(spark, data_dir)), work_folder(spark, "planted"))
+    planted = publish(injection.inject_anomalies(inputs.archive(spark, data_dir)), work_folder(spark, "planted"))
     return planted.select(*_PLANTED, "pattern", "raised")

@@ -6,28 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.config import STRICT_RULES, RuleConfig
-from cardwatch.functions.payments import amount, event_time, flattened, limit
+from cardwatch.functions.payments import amount, event_time, flatten_location, limit
 from cardwatch.operators import card_state, cooldown, habits, rules, timeline
+from cardwatch.plans import inputs
 from cardwatch.sources.folders import materialize, work_folder
-from cardwatch.sources.tables import load
 from cardwatch.sources.versioned import publish
 
 _DEFAULTS = RuleConfig()
 
 
-def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "card_transactions")
-
-
 def score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill: score every archived payment as the live detector would have, and write the scored table."""
-    scored = publish(rules.score_transactions(_archive(spark, data_dir)), work_folder(spark, "scored"))
-    return scored.select(*flattened(scored.columns)).drop("proc_ts_ms")
+    scored = publish(rules.score_transactions(inputs.archive(spark, data_dir)), work_folder(spark, "scored"))
+    return flatten_location(scored).drop("proc_ts_ms")
 
 
 def score_by_producer_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score on the senders' clock, so that late deliveries are judged by when the payments happened."""
-    history = rules.with_history(rules.on_clock(_archive(spark, data_dir), event_time()), _DEFAULTS)
+    history = rules.with_history(rules.on_clock(inputs.archive(spark, data_dir), event_time()), _DEFAULTS)
     verdicts = rules.verdict_columns()
     scored = rules.with_verdicts(history, _DEFAULTS).withColumns(verdicts).withColumnRenamed("clock_ms", "event_ts_ms")
     return scored.select("seq", "card_key", "event_ts_ms", "window_count", *verdicts, "detected_types")
@@ -35,34 +31,34 @@ def score_by_producer_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def combine_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment's verdict alone: the rules that fire, whether any does, and the first of them."""
-    scored = rules.score_transactions(_archive(spark, data_dir))
+    scored = rules.score_transactions(inputs.archive(spark, data_dir))
     return scored.select("seq", "detected_types", "anomaly", "anomaly_type")
 
 
 def rule_high_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """The limit rule with its evidence: each payment's amount and limit."""
     evidence = (amount().alias("transaction_value"), limit().alias("spending_limit"))
-    return _archive(spark, data_dir).select("seq", *evidence, rules.is_high_value().alias("flagged"))
+    return inputs.archive(spark, data_dir).select("seq", *evidence, rules.is_high_value().alias("flagged"))
 
 
 def rule_frequent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequency rule with its evidence: each payment's count of recent payments on the same card."""
     start = timeline.window_first(F.col("clock_ms"))
-    history = rules.with_history(rules.on_clock(_archive(spark, data_dir)), _DEFAULTS, window_start_ms=start)
+    history = rules.with_history(rules.on_clock(inputs.archive(spark, data_dir)), _DEFAULTS, window_start_ms=start)
     flagged = rules.is_frequent(_DEFAULTS).alias("flagged")
     return history.select("seq", "card_key", "window_count", "window_start_ms", flagged)
 
 
 def frequent_min_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stricter frequency rule: of all bursts, flag those whose payments add up to the minimum total."""
-    history = rules.with_history(rules.on_clock(_archive(spark, data_dir)), STRICT_RULES)
+    history = rules.with_history(rules.on_clock(inputs.archive(spark, data_dir)), STRICT_RULES)
     total, flagged = F.col("window_total").cast("double"), rules.is_frequent(STRICT_RULES).alias("flagged")
     return history.where(rules.is_frequent(_DEFAULTS)).select("seq", "card_key", "window_count", total, flagged)
 
 
 def rule_location_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """The location rule with its evidence: the card's previous position, and the time and distance since."""
-    rows = rules.on_clock(_archive(spark, data_dir))
+    rows = rules.on_clock(inputs.archive(spark, data_dir))
     return (
         timeline.scan(rows, rules.CARD, rules.CLOCK_ORDER, previous=rules.previous_position("seq"))
         .withColumn("distance_km", rules.distance_km())
@@ -84,21 +80,21 @@ def previous_location(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quieten repeated alerts: after one is emitted, suppress that rule's alerts on the card for its cooldown."""
-    alerts = rules.alerts(rules.detect(rules.on_clock(_archive(spark, data_dir))))
+    alerts = rules.alerts(rules.detect(rules.on_clock(inputs.archive(spark, data_dir))))
     cooled = cooldown.apply_cooldown(materialize(alerts.select(*cooldown.CHAIN, *rules.CLOCK_ORDER)))
     return cooled.select("seq", "rule", "card_key", F.col("clock_ms").alias("arrival_ts_ms"), "emitted", "covered_by")
 
 
 def card_state_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write what the rules must remember about each card, to start a detector warm."""
-    return publish(card_state.snapshot(_archive(spark, data_dir)), work_folder(spark, "card-state"))
+    return publish(card_state.snapshot(inputs.archive(spark, data_dir)), work_folder(spark, "card-state"))
 
 
 def user_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the frequency rule per user, to catch bursts spread over several of one person's cards."""
-    return habits.user_velocity(_archive(spark, data_dir))
+    return habits.user_velocity(inputs.archive(spark, data_dir))
 
 
 def spend_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find amounts far above a card's own habit, which the fixed spending limit often misses."""
-    return habits.spend_outliers(_archive(spark, data_dir))
+    return habits.spend_outliers(inputs.archive(spark, data_dir))

@@ -5,58 +5,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.functions.payments import flattened
+from cardwatch.functions.payments import flatten_location
 from cardwatch.operators import timeline, upserts
+from cardwatch.plans import inputs
 from cardwatch.sources.folders import work_folder
 from cardwatch.sources.store import TransactionStore
-from cardwatch.sources.tables import load
-
-
-def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "stored_transactions")
-
-
-def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "scored_transactions")
-
-
-def _flat(rows: DataFrame) -> DataFrame:
-    return rows.select(*flattened(rows.columns))
 
 
 def require_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the scored log that can be stored, because they have an id."""
-    return _flat(upserts.require_id(_log(spark, data_dir)))
+    return flatten_location(upserts.require_id(inputs.scored_log(spark, data_dir)))
 
 
 def scan_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields of every stored transaction that an evaluation needs. The others are never read."""
-    return _stored(spark, data_dir).drop("producer_ts_ms", "proc_ts_ms", "location", "ingest_ts")
+    return inputs.stored(spark, data_dir).drop("producer_ts_ms", "proc_ts_ms", "location", "ingest_ts")
 
 
 def upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the whole scored log into the store: the latest version wins and the first write time stays."""
     store = TransactionStore(spark, work_folder(spark, "store"))
-    store.load(upserts.merge_log(_stored(spark, data_dir), _log(spark, data_dir)))
-    return _flat(store.read())
+    store.load(upserts.merge_log(inputs.stored(spark, data_dir), inputs.scored_log(spark, data_dir)))
+    return flatten_location(store.read())
 
 
 def upsert_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the scored log to an empty store that keeps the rule details of each transaction's first insert."""
     store = TransactionStore(spark, work_folder(spark, "store"), keep_rule_details=True)
-    store.upsert(_log(spark, data_dir))
-    return _flat(store.read())
+    store.upsert(inputs.scored_log(spark, data_dir))
+    return flatten_location(store.read())
 
 
 def write_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for each write batch: rows inserted, changed or merely replayed, and the running total written."""
-    return upserts.write_stats(_stored(spark, data_dir), _log(spark, data_dir))
+    return upserts.write_stats(inputs.stored(spark, data_dir), inputs.scored_log(spark, data_dir))
 
 
 def cluster_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the store out by day and card, and read it back with each row's place in its card's day."""
     store = TransactionStore(spark, work_folder(spark, "store"))
-    store.load(_stored(spark, data_dir), clustered=True)
+    store.load(inputs.stored(spark, data_dir), clustered=True)
     rows = store.read_by_day().withColumn("ingest_us", F.unix_micros("ingest_ts"))
     order = ["ingest_us", upserts.ID]
     numbered = timeline.scan(rows, ["day", "card_id"], order, history_position=timeline.row_number())
@@ -67,12 +55,12 @@ def cluster_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the store against the scored log: which ids are missing, stale or current, and in which fields."""
-    return upserts.reconcile(_stored(spark, data_dir), _log(spark, data_dir))
+    return upserts.reconcile(inputs.stored(spark, data_dir), inputs.scored_log(spark, data_dir))
 
 
 def rescore_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the verdicts in a working copy of the store up to the current rules, and list those that change."""
     store = TransactionStore(spark, work_folder(spark, "store"))
-    store.load(_stored(spark, data_dir))
+    store.load(inputs.stored(spark, data_dir))
     changed = store.rescore().withColumnsRenamed({"anomaly": "new_anomaly", "fired": "detected_types"})
     return changed.select(upserts.ID, "card_id", "old_anomaly", "new_anomaly", "detected_types")

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardwatch.config import FREQUENT, LOCATION_CHANGE
-from cardwatch.functions.payments import flattened
+from cardwatch.functions.payments import flatten_location
 from cardwatch.operators import card_state, messages
+from cardwatch.plans import inputs
 from cardwatch.schemas import ARRIVAL_ORDER, LOG_ORDER, SCORED_COLUMNS
 from cardwatch.sources.folders import scratch_folder, work_folder
 from cardwatch.sources.relational import RelationalStore
 from cardwatch.sources.store import TransactionStore
-from cardwatch.sources.tables import load
 from cardwatch.sources.topics import FolderTopic
 from cardwatch.sources.versioned import VersionedTable, publish
 from cardwatch.streaming import dashboards, detector, screening, sessions, writers
@@ -27,18 +27,10 @@ from cardwatch.streaming.replay import replay
 HANDOVER_MS = 1_741_111_800_000
 
 
-def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "card_transactions")
-
-
 def _message_order() -> list[Column | str]:
     return [F.unix_micros("msg_ts"), "msg_offset"]
 
 
-def _flat(rows: DataFrame) -> DataFrame:
-    return rows.select(*flattened(rows.columns))
-
-
 def _new_run(spark: SparkSession, purpose: str) -> tuple[str, Run]:
     folder = work_folder(spark, purpose)
     return f"{folder}/output", Run(f"{folder}/checkpoint")
@@ -58,7 +50,7 @@ def _written_by(start: Callable[..., StreamingQuery], table: DataFrame, order=AR
 def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the input topic as a stream from its earliest offset, and archive every message exactly once."""
     output, run = _new_run(spark, "raw-archive")
-    raw = load(spark, data_dir, "transaction_messages")
+    raw = inputs.raw_messages(spark, data_dir)
     replay(raw, _message_order(), lambda stream: run.start(stream.writeStream.format("parquet").option("path", output)))
     return spark.read.schema(raw.schema).parquet(output)
 
@@ -66,33 +58,33 @@ def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON messages that the live detector publishes, as a consumer receives them."""
     output, run = _new_run(spark, "detector")
-    topic, raw = FolderTopic(output), load(spark, data_dir, "transaction_messages")
+    topic, raw = FolderTopic(output), inputs.raw_messages(spark, data_dir)
     replay(raw, _message_order(), lambda stream: detector.start_detector(stream, topic, run))
     return topic.read(spark).drop("topic")
 
 
 def detect_anomalies_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live detector: read raw payment messages, apply the three rules, and publish every scored row."""
-    return _flat(messages.decode_own_scored(write_scored(spark, data_dir)))
+    return flatten_location(messages.decode_own_scored(write_scored(spark, data_dir)))
 
 
 def detect_store_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole experiment: score the raw messages, store the results by id, and report accuracy from the store."""
-    experiment, raw = Experiment(spark, work_folder(spark, "experiment")), load(spark, data_dir, "transaction_messages")
+    experiment, raw = Experiment(spark, work_folder(spark, "experiment")), inputs.raw_messages(spark, data_dir)
     replay(raw, _message_order(), experiment.start_detector, lambda _: experiment.start_writer())
     return experiment.report()
 
 
 def stream_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score typed payments as they arrive. Though stopped and resumed on the way, this equals the backfill."""
-    scored = _written_by(detector.start_scoring, _archive(spark, data_dir))
-    return scored.select("seq", *flattened(SCORED_COLUMNS)).drop("proc_ts_ms")
+    scored = _written_by(detector.start_scoring, inputs.archive(spark, data_dir))
+    return flatten_location(scored.select("seq", *SCORED_COLUMNS)).drop("proc_ts_ms")
 
 
 def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score typed payments with a planned outage at the handover time, resuming from the checkpoint alone."""
     output, run = _new_run(spark, "resumed")
-    archive, is_before = _archive(spark, data_dir), F.col("arrival_ts_ms") < HANDOVER_MS
+    archive, is_before = inputs.archive(spark, data_dir), F.col("arrival_ts_ms") < HANDOVER_MS
     inbox = scratch_folder(spark, "inbox")
     for part in (archive.where(is_before), archive.where(~is_before)):
         part.write.mode("append").parquet(inbox)
@@ -102,14 +94,14 @@ def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_frequent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequency rule on live payments, with each one's count of recent payments on its card."""
-    scored = _written_by(detector.start_scoring, _archive(spark, data_dir))
+    scored = _written_by(detector.start_scoring, inputs.archive(spark, data_dir), evidence=True)
     flagged = F.array_contains("detected_types", FREQUENT).alias("flagged")
     return scored.select("seq", "card_key", "window_count", flagged)
 
 
 def stream_location_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """The location rule on live payments, with the time and distance since each one's previous position."""
-    scored = _written_by(detector.start_scoring, _archive(spark, data_dir))
+    scored = _written_by(detector.start_scoring, inputs.archive(spark, data_dir), evidence=True)
     flagged = F.array_contains("detected_types", LOCATION_CHANGE).alias("flagged")
     return scored.select("seq", "card_key", "gap_ms", "distance_km", flagged)
 
@@ -117,86 +109,87 @@ def stream_location_change(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live feed of flagged cards, written beside a copy of the whole scored stream."""
     feed = work_folder(spark, "alert-feed")
-    _output_of(detector.start_scoring, _archive(spark, data_dir), ARRIVAL_ORDER, alert_feed=feed)
+    _output_of(detector.start_scoring, inputs.archive(spark, data_dir), ARRIVAL_ORDER, alert_feed=feed)
     return VersionedTable(spark, feed).read()
 
 
 def backfill_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand over from a backfill to the live detector through a snapshot, so that no card's history is lost."""
-    archive, is_history = _archive(spark, data_dir), F.col("arrival_ts_ms") < HANDOVER_MS
+    archive, is_history = inputs.archive(spark, data_dir), F.col("arrival_ts_ms") < HANDOVER_MS
     snapshot = publish(card_state.snapshot(archive.where(is_history)), work_folder(spark, "card-state"))
-    scored = _written_by(detector.start_scoring, archive.where(~is_history), snapshot=snapshot)
+    scored = _written_by(detector.start_scoring, archive.where(~is_history), snapshot=snapshot, evidence=True)
     return scored.select("seq", "card_key", "window_count", "anomaly", "detected_types")
 
 
 def stream_score_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score live payments on the senders' clock. A late one is judged at its card's current time."""
-    return _written_by(detector.start_event_time_scoring, _archive(spark, data_dir))
+    return _written_by(detector.start_event_time_scoring, inputs.archive(spark, data_dir))
 
 
 def stream_alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quiet detector: bursts need a minimum total, and repeated alerts wait out a cooldown."""
-    return _written_by(detector.start_quiet_alerts, _archive(spark, data_dir))
+    return _written_by(detector.start_quiet_alerts, inputs.archive(spark, data_dir))
 
 
 def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove redelivered payments from the live stream, remembering each id for an hour."""
-    passed = _written_by(screening.start_deduplication, _archive(spark, data_dir))
+    passed = _written_by(screening.start_deduplication, inputs.archive(spark, data_dir))
     return passed.select("seq", "arrival_ts_ms", "transaction_id", "card_id", "transaction_value")
 
 
 def stream_registry_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the card, user and limit that each live payment claims against the registry."""
-    cards = load(spark, data_dir, "cards")
-    output = _output_of(screening.start_registry_checks, _archive(spark, data_dir), ARRIVAL_ORDER, cards=cards)
+    cards = inputs.cards(spark, data_dir)
+    output = _output_of(screening.start_registry_checks, inputs.archive(spark, data_dir), ARRIVAL_ORDER, cards=cards)
     return spark.read.schema("seq bigint, finding string, card_id string").parquet(output)
 
 
 def stream_burst_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each run of rapid payments on a card once, as a session."""
     output, run = _new_run(spark, "sessions")
-    replay(_archive(spark, data_dir), ARRIVAL_ORDER, lambda stream: sessions.start_burst_sessions(stream, output, run))
+    archive = inputs.archive(spark, data_dir)
+    replay(archive, ARRIVAL_ORDER, lambda stream: sessions.start_burst_sessions(stream, output, run))
     return sessions.read_burst_sessions(spark, output, run)
 
 
 def stream_anomaly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live panel of alerts per rule in five-minute windows that slide by a minute, late alerts counted apart."""
-    output = _output_of(dashboards.start_anomaly_counts, load(spark, data_dir, "scored_transactions"), LOG_ORDER)
+    output = _output_of(dashboards.start_anomaly_counts, inputs.scored_log(spark, data_dir), LOG_ORDER)
     return dashboards.anomaly_counts_table(spark, output).read()
 
 
 def stream_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each day's confusion counts current, taking back the old outcome when a transaction is revised."""
-    return _written_by(dashboards.start_accuracy, load(spark, data_dir, "scored_transactions"), LOG_ORDER)
+    return _written_by(dashboards.start_accuracy, inputs.scored_log(spark, data_dir), LOG_ORDER)
 
 
 def stream_throughput_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the throughput panel current from live samples, marking the values at its red threshold."""
-    output = _output_of(dashboards.start_throughput_panel, load(spark, data_dir, "metric_samples"), ["ts_ms"])
+    output = _output_of(dashboards.start_throughput_panel, inputs.samples(spark, data_dir), ["ts_ms"])
     return dashboards.throughput_table(spark, output).read()
 
 
 def store_scored_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store's writer: upsert scored messages into the existing store, safely across retries and restarts."""
     path, run = _new_run(spark, "store-writer")
-    store, raw = TransactionStore(spark, path), load(spark, data_dir, "scored_messages")
-    store.load(load(spark, data_dir, "stored_transactions"))
+    store, raw = TransactionStore(spark, path), inputs.scored_messages(spark, data_dir)
+    store.load(inputs.stored(spark, data_dir))
     replay(raw, ["msg_offset"], lambda stream: writers.start_store_writer(writers.scored_log(stream), store, run))
-    return _flat(store.read())
+    return flatten_location(store.read())
 
 
 def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the document store from nothing by streaming the typed log of scored rows into it."""
     path, run = _new_run(spark, "store-writer")
-    store, log = TransactionStore(spark, path), load(spark, data_dir, "scored_transactions")
+    store, log = TransactionStore(spark, path), inputs.scored_log(spark, data_dir)
     replay(log, LOG_ORDER, lambda stream: writers.start_store_writer(stream, store, run))
-    return _flat(store.read())
+    return flatten_location(store.read())
 
 
 def write_relational(spark: SparkSession, data_dir: str) -> DataFrame:
     """The relational writer: stream scored rows into a SQL table keyed by transaction id, and read it back."""
     folder, run = _new_run(spark, "relational-writer")
-    database, log = RelationalStore.temporary(spark, folder), load(spark, data_dir, "scored_transactions")
+    database, log = RelationalStore.temporary(spark, folder), inputs.scored_log(spark, data_dir)
     replay(log, LOG_ORDER, lambda stream: writers.start_relational_writer(stream, database, run))
     return database.read()
 
@@ -205,7 +198,7 @@ def benchmark_store_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed the same scored messages to both stores, and measure the write throughput and latency of each."""
     folder, run = _new_run(spark, "write-benchmark")
     stores = {"document": TransactionStore(spark, f"{folder}/store"), "sql": RelationalStore.temporary(spark, folder)}
-    timings, raw = f"{folder}/timings", load(spark, data_dir, "scored_messages")
+    timings, raw = f"{folder}/timings", inputs.scored_messages(spark, data_dir)
 
     def start(stream: DataFrame) -> StreamingQuery:
         return writers.start_write_benchmark(writers.scored_log(stream), stores, timings, run)

@@ -5,39 +5,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch.operators import traffic
-from cardwatch.sources.tables import load
+from cardwatch.plans import inputs
 
 
 def store_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """First writes per second in each minute, measured from the stored rows."""
-    return traffic.store_throughput(load(spark, data_dir, "stored_transactions"))
+    return traffic.store_throughput(inputs.stored(spark, data_dir))
 
 
 def stage_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact latency statistics from sender to detector to store."""
-    return traffic.stage_latency(load(spark, data_dir, "stored_transactions"))
+    return traffic.stage_latency(inputs.stored(spark, data_dir))
 
 
 def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and tail latency per stage and day, without sorting the store."""
-    return traffic.approx_latency_percentiles(load(spark, data_dir, "stored_transactions"))
+    return traffic.approx_latency_percentiles(inputs.stored(spark, data_dir))
 
 
 def approx_active_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate numbers of active cards, active users and alerted cards per hour, per day and overall."""
-    return traffic.approx_active_cards(load(spark, data_dir, "stored_transactions"))
+    return traffic.approx_active_cards(inputs.stored(spark, data_dir))
 
 
 def heavy_hitter_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's busiest card keys, which flood the frequency rule, found without counting every card."""
-    return traffic.heavy_hitter_cards(load(spark, data_dir, "card_transactions"))
+    return traffic.heavy_hitter_cards(inputs.archive(spark, data_dir))
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late and how far out of order payments arrive, to choose how long streaming jobs should wait."""
-    return traffic.late_arrival_profile(load(spark, data_dir, "card_transactions"))
+    return traffic.late_arrival_profile(inputs.archive(spark, data_dir))
 
 
 def anomaly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts per rule and hour, counting each transaction once."""
-    return traffic.anomaly_counts(load(spark, data_dir, "scored_transactions"))
+    return traffic.anomaly_counts(inputs.scored_log(spark, data_dir))

@@ -37,7 +37,7 @@ _DERBY_TYPES = {"text": "clob", "timestamp with time zone": "timestamp"}
 
 # Databases limit the length of keys and may ignore case or trailing spaces, so the key is the id's SHA-256.
 _KEY = "id_digest"
-_TABLE_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
+_TABLE_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]{0,44}")
 
 
 class RelationalStore:
@@ -52,9 +52,9 @@ class RelationalStore:
         connections: int = 4,
     ) -> None:
         if not _TABLE_NAME.fullmatch(table):
-            raise ValueError(f"a table name may hold only letters, digits and underscores: {table!r}")
+            raise ValueError(f"a table name must be at most 45 letters, digits and underscores: {table!r}")
         self._spark, self._url, self._properties, self._connections = spark, url, dict(properties or {}), connections
-        self._table, self._staging = table, f"{table}_staging"
+        self._table, self._staging = table, f"cardwatch_staging_{table}"
 
     @classmethod
     def temporary(cls, spark: SparkSession, folder: str) -> RelationalStore:

@@ -97,4 +97,4 @@ def start_throughput_panel(samples: DataFrame, output: str, run: Run) -> Streami
             affected = panels.throughput_of(counters).where(F.col("step_ms") >= F.lit(recall.oldest_ms))
             panel.upsert(affected.withColumn("red", panels.is_red()))
 
-    return run.each_batch(samples.where(F.col("metric").isin(panels.DOCUMENT_WRITES, panels.SQL_COMMITS)), step)
+    return run.each_batch(samples.where(series.selector(*panels.WRITE_COUNTERS)), step)

@@ -65,8 +65,9 @@ def start_scoring(
     config: RuleConfig = RuleConfig(),
     alert_feed: str | None = None,
     snapshot: DataFrame | None = None,
+    evidence: bool = False,
 ) -> StreamingQuery:
-    """Write each payment's scored record, with the evidence behind it, to the table `output`.
+    """Write each payment's scored record, and if asked the `evidence` behind it, to the table `output`.
 
     The table `alert_feed` receives the card and rules of every flagged row. It is derived from the written
     rows, so the two always agree. A `snapshot` of the cards gives a new query their earlier history.
@@ -78,7 +79,7 @@ def start_scoring(
 
     def step(batch: DataFrame, batch_id: int) -> None:
         with memory.extended(batch, batch_id) as rows:
-            scored.append(_scored_with_evidence(rows, config), batch_id)
+            scored.append(_scored_with_evidence(rows, config) if evidence else _scored(rows, config), batch_id)
         if alert_feed:
             flagged = scored.read_added(batch_id).where("anomaly")
             feed = flagged.select("seq", "card_id", F.col("detected_types").alias("detected"))
@@ -87,6 +88,10 @@ def start_scoring(
     return run.each_batch(rules.on_clock(payments), step, filter(None, [output, alert_feed]))
 
 
+def _scored(rows: DataFrame, config: RuleConfig) -> DataFrame:
+    return rules.scored_records(rules.detect(rows, config).where(IS_NEW))
+
+
 def _scored_with_evidence(rows: DataFrame, config: RuleConfig) -> DataFrame:
     """Travel is shown only from a recent position, since older ones may have been forgotten."""
     travel = {"gap_ms": rules.gap_ms(), "distance_km": rules.distance_km()}

@@ -11,6 +11,7 @@ from collections.abc import Iterable
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from cardwatch.schemas import TABLES
 
@@ -34,7 +35,7 @@ def by(key: str, result: DataFrame, value: str | None = None) -> dict:
     return found
 
 
-def plan_of(result: DataFrame) -> str:
+def plan_of(result: DataFrame | StreamingQuery) -> str:
     with contextlib.redirect_stdout(io.StringIO()) as text:
         result.explain()
     return text.getvalue()

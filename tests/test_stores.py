@@ -102,6 +102,13 @@ def test_the_clustered_layout_serves_both_access_paths(spark, tmp_path):
     assert set(by(ID, store.produced_between(DAY_MS, 2 * DAY_MS))) == {"t2", "t4"}
 
 
+@pytest.mark.parametrize("rows", [[], [stored("undated", producer_ts_ms=None)]])
+def test_a_store_without_any_day_can_be_compacted_and_reopened(spark, tmp_path, rows):
+    TransactionStore(spark, str(tmp_path)).load(frame(spark, "stored_transactions", rows))
+    TransactionStore(spark, str(tmp_path)).compact()
+    assert_same_rows(TransactionStore(spark, str(tmp_path)).read(), rows)
+
+
 def test_rescoring_changes_only_verdicts_and_then_finds_nothing_more(spark, odd_dir, tmp_path):
     before, store = load(spark, odd_dir, "stored_transactions"), TransactionStore(spark, str(tmp_path))
     store.load(before)
