@@ -154,6 +154,15 @@ def _store_sql(spark: SparkSession, options: Options) -> None:
     run_until_stopped(writers.start_relational_writer(log, database, _run(options)))
 
 
+@_command(
+    "quarantine", _SOURCE, _option("--scored", "the topic is a scored one", action="store_true"), _OUTPUT, *_STREAMING
+)
+def _quarantine(spark: SparkSession, options: Options) -> None:
+    """Keep the messages that the detector or the writers drop, with the reason."""
+    raw = _messages(spark, options)
+    run_until_stopped(screening.start_quarantine(raw, options.output, _run(options), options.scored))
+
+
 @_command("report", _required("--store", "the document store, or a plain Parquet table of stored rows"))
 def _report(spark: SparkSession, options: Options) -> None:
     """Print the accuracy of the stored verdicts."""

@@ -15,6 +15,18 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 # Text that counts as a number: a decimal with an optional exponent, or a non-finite value by name.
 _NUMERIC_TEXT = r"(?i)\A\s*[+-]?((\d++\.?\d*+|\.\d++)(e[+-]?\d++)?|nan|inf|infinity)\s*\z"
 
+# The JSON type of each type that a parsed variant can have. Three letters of a name tell it from the others.
+_JSON_TYPES = {
+    "VOID": "null",
+    "BOOLEAN": "boolean",
+    "BIGINT": "number",
+    "DECIMAL": "number",
+    "DOUBLE": "number",
+    "STRING": "string",
+    "ARRAY": "array",
+    "OBJECT": "object",
+}
+
 # The plainest JSON spelling of each type: text without escapes, and numbers without exponents.
 _PLAIN_VALUES = {
     "string": r'"[^"\\\x00-\x1f]++"',
@@ -68,11 +80,8 @@ def members(value: Column, names: Iterable[str]) -> Column:
 
 def json_type(value: Column) -> Column:
     """'null', 'boolean', 'number', 'string', 'array' or 'object'; null for an absent value."""
-    by_prefix = F.expr(
-        "map('VOI', 'null', 'BOO', 'boolean', 'BIG', 'number', 'DEC', 'number', 'DOU', 'number',"
-        " 'STR', 'string', 'ARR', 'array', 'OBJ', 'object')"
-    )
-    return F.try_element_at(by_prefix, F.substring(F.schema_of_variant(value), 1, 3))
+    entries = ", ".join(f"'{name[:3]}', '{kind}'" for name, kind in _JSON_TYPES.items())
+    return F.try_element_at(F.expr(f"map({entries})"), F.substring(F.schema_of_variant(value), 1, 3))
 
 
 def only_if(kind: str, value: Column, data_type: str) -> Column:
@@ -96,8 +105,7 @@ def is_filled_non_object(value: Column) -> Column:
     """Whether the value is true, a non-zero number, or a non-empty string or array."""
     kind = json_type(value)
     return (
-        F.when(value.try_cast("struct<>").isNotNull(), False)
-        .when(kind.isin("boolean", "number"), value.try_cast("double") != 0)
+        F.when(kind.isin("boolean", "number"), value.try_cast("double") != 0)
         .when(kind == "string", value.try_cast("string") != "")
         .when(kind == "array", value.try_cast("string") != "[]")
         .otherwise(False)

@@ -1,7 +1,7 @@
 """The three per-card rules: an amount over the limit, a rapid burst, and a sudden long-distance jump.
 
-Scoring has three steps. `on_clock` puts payments on their cards' timelines, `with_history` looks back along
-each timeline, and `with_verdicts` applies the rules. Batch and streaming jobs share all three.
+`on_clock` puts payments on their cards' timelines, and `detect` judges them. Callers that also need the
+evidence use `with_history` and `with_verdicts` in its place. Batch and streaming jobs share all of these.
 """
 
 from __future__ import annotations

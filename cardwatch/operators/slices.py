@@ -31,6 +31,7 @@ class Slices:
     """
 
     def __init__(self, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> None:
+        # Halved, so that a slice's number can be added to it without overflow.
         self._key_hash = F.shiftright(F.xxhash64(F.lit(0), *key), 1)
         self._point = _point(self._key_hash, *order)
         self._cuts: list[tuple] = []
@@ -41,19 +42,17 @@ class Slices:
             for _, of_key in itertools.groupby(sample, key=lambda sampled: sampled[0]):
                 self._cuts += list(of_key)[stride::stride]
         self._hot = sorted({cut[0] for cut in self._cuts})
+        self.is_hot = self._key_hash.isin(self._hot)
 
     def __len__(self) -> int:
         """The number of slices that the hot keys have between them."""
         return len(self._cuts) + len(self._hot)
 
-    def is_hot(self) -> Column:
-        return self._key_hash.isin(self._hot)
-
     def label(self, rows: DataFrame, name: str) -> DataFrame:
         """Add a number that differs from slice to slice, and that within a key rises with its order."""
         if not self._cuts:
             return rows.withColumn(name, self._key_hash)
-        point = F.when(self.is_hot(), self._point)
+        point = F.when(self.is_hot, self._point)
         return _count_cuts_passed(rows, name, point, self._cuts).withColumn(name, self._key_hash + F.col(name))
 
 

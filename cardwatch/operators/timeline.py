@@ -2,7 +2,12 @@
 
 A plain window sends all rows of a key to one task. Here hot keys are cut into slices. Each slice is
 windowed on its own, and is then corrected by a one-row summary of the slices before it. The results are
-those of the plain window, and the rows are still shuffled only once.
+those of the plain window, and the rows are still shuffled only once. For example, a running sum:
+
+    values            3  1 | 4  1 | 5  9
+    within the slice  3  4 | 4  5 | 5 14
+    carry                  |   4  |   9
+    result            3  4 | 8  9 | 14 23
 """
 
 from __future__ import annotations
@@ -16,6 +21,7 @@ from pyspark.sql import functions as F
 from cardwatch.functions.times import later_by
 from cardwatch.operators.slices import Slices
 
+# The column by which rows are shuffled: one value for each slice of a hot key, and one for each other key.
 _LANE = "_lane"
 _MAX_BROADCAST_VALUES = 2_000_000
 
@@ -133,7 +139,7 @@ def scan(rows: DataFrame, key: Sequence[str], order: Sequence[str], /, **measure
 
     if slices and (folds or lags):
         reach = max((lag.offset for lag in lags.values()), default=0)
-        carries = _carries(sliced.where(slices.is_hot()).withColumns(values), key, order, folds, list(lags), reach)
+        carries = _carries(sliced.where(slices.is_hot).withColumns(values), key, order, folds, list(lags), reach)
         # There is one carry per slice, so their size is known in advance.
         if len(slices) * (len(folds) + len(lags) * reach) <= _MAX_BROADCAST_VALUES:
             carries = F.broadcast(carries)

@@ -51,7 +51,7 @@ def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the input topic as a stream from its earliest offset, and archive every message exactly once."""
     output, run = _new_run(spark, "raw-archive")
     raw = inputs.raw_messages(spark, data_dir)
-    replay(raw, _message_order(), lambda stream: run.start(stream.writeStream.format("parquet").option("path", output)))
+    replay(raw, _message_order(), lambda stream: run.to_parquet(stream, output))
     return spark.read.schema(raw.schema).parquet(output)
 
 

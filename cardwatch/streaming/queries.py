@@ -37,6 +37,10 @@ class Run:
         trigger = {"processingTime": f"{self.interval_ms} milliseconds"} if continuous else {"availableNow": True}
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
+    def to_parquet(self, stream: DataFrame, path: str) -> StreamingQuery:
+        """Append the stream's rows to a plain Parquet folder, exactly once."""
+        return self.start(stream.writeStream.format("parquet").option("path", path))
+
     def each_batch(self, stream: DataFrame, step: Step, outputs: Iterable[str] = ()) -> StreamingQuery:
         """Run `step` on every micro-batch, cached. Progress is recorded only after the step has returned.
 
@@ -50,6 +54,8 @@ class Run:
                     raise ValueError(f"{path} was written under another checkpoint than {self.checkpoint}")
 
         def run_cached(batch: DataFrame, batch_id: int) -> None:
+            # In the query's own session: let small cached results be coalesced, or each becomes many tiny files.
+            batch.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
             with cached(batch), folders.scratch_scope():
                 step(batch, batch_id)
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardwatch.config import HOUR_MS
 from cardwatch.functions.payments import is_given
-from cardwatch.operators import registry, timeline
+from cardwatch.operators import messages, registry, timeline
 from cardwatch.operators.upserts import ID, require_id
 from cardwatch.schemas import ARRIVAL_ORDER
 from cardwatch.sources.versioned import VersionedTable
@@ -47,4 +47,9 @@ def start_deduplication(payments: DataFrame, output: str, run: Run, remember_ms:
 
 def start_registry_checks(payments: DataFrame, cards: DataFrame, output: str, run: Run) -> StreamingQuery:
     """Write, as plain Parquet and exactly once, each way in which a payment contradicts the card registry."""
-    return run.start(registry.registry_findings(payments, cards).writeStream.format("parquet").option("path", output))
+    return run.to_parquet(registry.registry_findings(payments, cards), output)
+
+
+def start_quarantine(raw: DataFrame, output: str, run: Run, scored: bool = False) -> StreamingQuery:
+    """Keep, as plain Parquet, the messages that the detector drops or, on a `scored` topic, the writers drop."""
+    return run.to_parquet(messages.dropped_scored(raw) if scored else messages.dropped_payments(raw), output)

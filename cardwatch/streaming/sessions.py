@@ -38,7 +38,7 @@ def start_burst_sessions(
         )
     )
     with _setting(payments.sparkSession, _MERGE_BEFORE_SHUFFLE, "true"):
-        return run.start(_bursts(sessions, config).writeStream.format("parquet").option("path", output))
+        return run.to_parquet(_bursts(sessions, config), output)
 
 
 def read_burst_sessions(spark: SparkSession, output: str, run: Run, config: RuleConfig = RuleConfig()) -> DataFrame:

@@ -10,7 +10,7 @@ from cardwatch.config import FREQUENT, HIGH_VALUE
 from cardwatch.plans.catalog import JOBS
 from cardwatch.sources.relational import RelationalStore, embedded_url
 from cardwatch.sources.versioned import VersionedTable
-from tests.builders import arrow_table, logged, payment
+from tests.builders import Inbox, arrow_table, as_message, logged, message, payment
 from tests.support import by
 
 REPORT = "all: tp=1 fp=1 tn=4 fn=1 precision=0.5000 recall=0.5000 f1=0.5000 fpr=0.2000 fnr=0.5000"
@@ -68,9 +68,22 @@ def test_maintaining_and_reading_the_store(spark, tmp_path, cardwatch):
     assert by("transaction_id", found, "anomaly") == {"wrongly flagged": False} and "detected_types" in found.columns
 
 
-def test_a_streaming_job_on_typed_rows(spark, tmp_path, cardwatch):
-    cardwatch("stream deduplicate --input @payments --output @passed --checkpoint @progress")
-    assert VersionedTable(spark, str(tmp_path / "passed")).read().count() == 7
+@pytest.mark.parametrize(
+    "command", ["stream deduplicate", "stream event-time", "alert-feed --feed @feed", "check-registry {cards}"]
+)
+def test_streaming_jobs_on_typed_rows(spark, tmp_path, odd_dir, cardwatch, command):
+    line = command.format(cards=f"--cards {odd_dir}/cards.parquet")
+    cardwatch(f"{line} --input @payments --output @output --checkpoint @progress")
+    assert spark.read.parquet(str(tmp_path / "output"), recursiveFileLookup=True).count() == 7
+
+
+def test_a_warm_detector_and_the_quarantine_share_a_topic(spark, tmp_path, cardwatch):
+    Inbox(spark, tmp_path / "raw", "transaction_messages").put([as_message(payment(7, 7)), message(8, "made-up junk")])
+    cardwatch("snapshot --input @payments --output @cards")
+    cardwatch("detect --source @raw --sink @scored --checkpoint @detector --snapshot @cards")
+    cardwatch("quarantine --source @raw --output @dropped --checkpoint @quarantine")
+    assert FREQUENT in by("msg_offset", VersionedTable(spark, str(tmp_path / "scored")).read(), "msg_value")[7]
+    assert by("msg_offset", spark.read.parquet(str(tmp_path / "dropped")), "reason") == {8: "invalid_json"}
 
 
 def test_an_empty_store_fails_with_a_clear_message(tmp_path, cardwatch):
