@@ -59,9 +59,9 @@ def migrate_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every message that the detector or the store's writer drops, with the reason, for repair."""
-    inputs = messages.dropped_payments(inputs.raw_messages(spark, data_dir))
+    payments = messages.dropped_payments(inputs.raw_messages(spark, data_dir))
     scored = messages.dropped_scored(inputs.scored_messages(spark, data_dir))
-    return publish(inputs.union(scored), work_folder(spark, "quarantine"))
+    return publish(payments.union(scored), work_folder(spark, "quarantine"))
 
 
 def message_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
