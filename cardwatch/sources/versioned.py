@@ -20,6 +20,11 @@ from cardwatch.sources import folders
 
 MAX_LAYERS = 8
 
+# A layer with this many files is first searched by its keys alone, which pays if few of the files match.
+_MANY_FILES = 256
+_MAX_LISTED_FILES = 10_000
+
+_Narrow = Callable[[DataFrame], DataFrame]
 _LAYER_NAME = re.compile(r"(?P<version>\d{10})-(?:more|(?P<full>full)|since-(?P<since>\d+))")
 
 
@@ -100,14 +105,16 @@ class KeyedTable(VersionedTable):
         if len(paths) <= 1:
             return base
         unchanged = base.join(self._read(*paths[1:]), self.key, "left_anti")
-        return unchanged.unionByName(self._newest(paths[1:])).select(*base.columns)
+        changed = self._newest([self._read(path) for path in paths[1:]])
+        return unchanged.unionByName(changed).select(*base.columns)
 
     def lookup(self, batch: DataFrame) -> DataFrame:
         """The current rows for the keys of a batch, which should be cached."""
-        paths = list(self.layers().values())
+        paths = self.layers().values()
         if not paths:
             return self._read()
-        return self._newest(paths, lambda rows: narrow_to(rows, batch, self.key, batch.count()))
+        narrow = functools.partial(narrow_to, batch=batch, key=self.key, batch_rows=batch.count())
+        return self._newest([_only_files_with_matches(self._read(path), narrow) for path in paths], narrow)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace whole rows, at most one per key. Only these rows are written."""
@@ -128,17 +135,26 @@ class KeyedTable(VersionedTable):
         if first == 0:
             self.compact()
         else:
-            self._write(self._newest(list(layers.values())[first:]), f"since-{list(layers)[first]}")
-
-    def _newest(self, paths: Sequence[str], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        if len(paths) == 1:
-            return narrow(self._read(*paths))
-        layers = [self._read(path).withColumn("_layer", F.lit(index)) for index, path in enumerate(paths)]
-        stacked = narrow(functools.reduce(DataFrame.unionByName, layers))
+            versions = list(layers)[first:]
+            self._write(self._newest([self._read(layers[version]) for version in versions]), f"since-{versions[0]}")
+
+    def _newest(self, layers: Sequence[DataFrame], narrow: _Narrow = lambda rows: rows) -> DataFrame:
+        if len(layers) == 1:
+            return narrow(layers[0])
+        numbered = (layer.withColumn("_layer", F.lit(index)) for index, layer in enumerate(layers))
+        stacked = narrow(functools.reduce(DataFrame.unionByName, numbered))
         fields = F.struct(*(name for name in stacked.columns if name not in (*self.key, "_layer")))
         return stacked.groupBy(*self.key).agg(F.max_by(fields, "_layer").alias("row")).select(*self.key, "row.*")
 
 
+def _only_files_with_matches(layer: DataFrame, narrow: _Narrow) -> DataFrame:
+    if len(layer.inputFiles()) < _MANY_FILES:
+        return layer
+    file = F.col("_metadata.file_path")
+    matching = narrow(layer.withColumn("_file", file)).select("_file").distinct().take(_MAX_LISTED_FILES + 1)
+    return layer if len(matching) > _MAX_LISTED_FILES else layer.where(file.isin([path for (path,) in matching]))
+
+
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Make the rows the whole table at `path`, in place of an earlier run's, and return them as written."""
     table = VersionedTable(rows.sparkSession, path, rows.schema)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.config import DAY_MS
 from cardwatch.operators import upserts
-from cardwatch.sources import folders, relational
+from cardwatch.sources import folders, relational, versioned
 from cardwatch.sources.relational import RelationalStore
 from cardwatch.sources.store import TransactionStore
 from cardwatch.sources.tables import load
@@ -60,6 +60,18 @@ def test_a_keyed_table_merges_its_small_layers_and_removes_only_what_it_wrote(sp
     assert sorted(int(name.partition("-")[0]) for name in os.listdir(tmp_path))[:2] == [0, MAX_LAYERS + 1]
 
 
+@pytest.mark.parametrize(("listable", "files_read"), [(10, 2), (1, 5)])
+def test_a_lookup_in_a_large_layer_reads_only_the_matching_files(spark, tmp_path, monkeypatch, listable, files_read):
+    monkeypatch.setattr(versioned, "_MANY_FILES", 5)
+    monkeypatch.setattr(versioned, "_MAX_LISTED_FILES", listable)
+    table = KeyedTable(spark, str(tmp_path / "a table"), ["id"], "id bigint, double bigint")
+    table.replace(spark.range(50, numPartitions=5).withColumn("double", 2 * F.col("id")))
+    found = table.lookup(spark.range(5, 100, 40))
+    assert by("id", found, "double") == {5: 10, 45: 90}
+    assert found.rdd.getNumPartitions() == files_read
+    assert table.lookup(spark.range(60, 70)).isEmpty()
+
+
 def test_revisions_overwrite_nulls_included_and_replays_count_as_unchanged(spark):
     amounts = [10.0, 10.0, NAN, NAN, None]
     rows = [logged(-batch, batch, "id", transaction_value=value) for batch, value in enumerate(amounts, 1)]

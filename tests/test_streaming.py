@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import os
 import signal
-import time
+from time import sleep
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -219,7 +219,7 @@ def test_the_live_throughput_panel_equals_the_one_at_rest(spark, odd_dir, tmp_pa
 def test_a_request_to_stop_lets_the_batch_in_flight_finish(inbox, output, tmp_path):
     def slow_step(batch, batch_id) -> None:
         os.kill(os.getpid(), signal.SIGTERM)
-        time.sleep(1)
+        sleep(1)
         output.append(batch, batch_id)
 
     query = Run(str(tmp_path / "checkpoint"), interval_ms=50).each_batch(inbox.stream, slow_step)
