@@ -16,7 +16,7 @@ from cardwatch.plans import streams
 from cardwatch.schemas import ARRIVAL_ORDER, SCORED_COLUMNS
 from cardwatch.sources.segments import ROWS_SETTING
 from cardwatch.sources.store import TransactionStore
-from cardwatch.sources.tables import load
+from cardwatch.sources.tables import load, stream_table
 from cardwatch.sources.topics import FolderTopic
 from cardwatch.sources.versioned import KeyedTable, VersionedTable
 from cardwatch.streaming import dashboards, detector, memory, screening, sessions, writers
@@ -103,6 +103,18 @@ def test_the_detector_stops_on_a_failure_and_resumes_without_losing_or_doubling(
         assert sent.msg_key is None and tuple(json.loads(sent.msg_value)) == SCORED_COLUMNS
 
 
+def test_a_long_run_keeps_its_memory_small_and_its_verdicts_right(spark, inbox, output, run):
+    rows = odd_payments(300, seed=7)
+    for number, batch in enumerate(cut(rows, 8), 1):
+        inbox.put(batch)
+        os.utime(inbox.folder / f"{number}.parquet", (number, number))
+    one_file_at_a_time = stream_table(spark, str(inbox.folder), "card_transactions", max_files=1)
+    detector.start_scoring(one_file_at_a_time, output.path, run).awaitTermination()
+    assert by("seq", output.read(), "detected_types") == brute_force.verdicts_by_seq(rows)
+    assert len(output.layers()) == 8
+    assert len(os.listdir(f"{run.checkpoint}/memory/cards")) <= 2 * memory.MAX_LAYERS
+
+
 def test_the_alert_feed_agrees_with_the_full_copy_after_a_crash_between_them(spark, inbox, output, run, crash_once):
     rows, feed = odd_payments(150), VersionedTable(spark, f"{output.path}-feed")
 
