@@ -21,7 +21,7 @@ from cardwatch.operators import accuracy, card_state, injection, rules
 from cardwatch.plans.catalog import JOBS
 from cardwatch.session import build_session
 from cardwatch.sources.relational import RelationalStore
-from cardwatch.sources.store import TransactionStore
+from cardwatch.sources.store import NoStoreError, TransactionStore
 from cardwatch.sources.tables import read_store, read_table, stream_table
 from cardwatch.sources.topics import open_topic
 from cardwatch.sources.versioned import VersionedTable, publish
@@ -78,6 +78,7 @@ _OUTPUT = _required("--output", "folder of the table to write")
 _SHOW_OR_WRITE = _option("--output", "folder of the table to write; without it, the first rows are shown")
 _SOURCE = _required("--source", "topic to read: kafka://host:port/name, or a folder")
 _STORE = _required("--store", "folder of the document store")
+_INITIAL = _option("--initial", "table of stored rows with which a new store starts")
 _CARDS = _required("--cards", "the card registry")
 _DETAILS = _option("--keep-rule-details", "keep the rules that fired on each insert", action="store_true")
 _RULES = _settings_options(RuleConfig)
@@ -96,6 +97,20 @@ def _live(spark: SparkSession, options: Options, kind: str = _PAYMENTS) -> DataF
     return stream_table(spark, options.input, kind, options.batch_size)
 
 
+def _existing_store(spark: SparkSession, options: Options) -> TransactionStore:
+    store = TransactionStore(spark, options.store)
+    if not store.exists():
+        raise NoStoreError(f"there is no store at {options.store}")
+    return store
+
+
+def _store_to_write(spark: SparkSession, options: Options) -> TransactionStore:
+    store = TransactionStore(spark, options.store, options.keep_rule_details)
+    if options.initial and not store.exists():
+        store.load(read_store(spark, options.initial))
+    return store
+
+
 def _show_or_write(rows: DataFrame, options: Options) -> None:
     if options.output:
         publish(rows, options.output)
@@ -124,12 +139,10 @@ def _detect(spark: SparkSession, options: Options) -> None:
     run_until_stopped(detector.start_detector(raw, open_topic(options.sink), _run(options), config, snapshot))
 
 
-@_command("store", _SOURCE, _STORE, _option("--initial", "table with which a new store starts"), _DETAILS, *_STREAMING)
+@_command("store", _SOURCE, _STORE, _INITIAL, _DETAILS, *_STREAMING)
 def _store(spark: SparkSession, options: Options) -> None:
     """Upsert a scored topic into the document store."""
-    store = TransactionStore(spark, options.store, options.keep_rule_details)
-    if options.initial and not store.exists():
-        store.load(read_store(spark, options.initial))
+    store = _store_to_write(spark, options)
     run_until_stopped(writers.start_store_writer(writers.scored_log(_messages(spark, options)), store, _run(options)))
 
 
@@ -218,29 +231,29 @@ def _snapshot(spark: SparkSession, options: Options) -> None:
     publish(card_state.snapshot(payments, _settings(RuleConfig, options)), options.output)
 
 
-@_command("merge", _INPUT, _STORE, _DETAILS)
+@_command("merge", _INPUT, _STORE, _INITIAL, _DETAILS)
 def _merge(spark: SparkSession, options: Options) -> None:
     """Apply a typed log of scored rows to the document store."""
     log = read_table(spark, options.input, "scored_transactions")
-    TransactionStore(spark, options.store, options.keep_rule_details).upsert(log)
+    _store_to_write(spark, options).upsert(log)
 
 
 @_command("rescore", _STORE, _SHOW_OR_WRITE, _RULES)
 def _rescore(spark: SparkSession, options: Options) -> None:
     """Bring the stored verdicts up to the given rules, and list those that change."""
-    _show_or_write(TransactionStore(spark, options.store).rescore(_settings(RuleConfig, options)), options)
+    _show_or_write(_existing_store(spark, options).rescore(_settings(RuleConfig, options)), options)
 
 
 @_command("compact", _STORE)
 def _compact(spark: SparkSession, options: Options) -> None:
     """Rewrite the document store by day and card."""
-    TransactionStore(spark, options.store).compact()
+    _existing_store(spark, options).compact()
 
 
 @_command("history", _STORE, _required("--card", "the card's id"), _SHOW_OR_WRITE)
 def _history(spark: SparkSession, options: Options) -> None:
     """Read one card's stored rows in write order."""
-    _show_or_write(TransactionStore(spark, options.store).card_history(options.card), options)
+    _show_or_write(_existing_store(spark, options).card_history(options.card), options)
 
 
 @_command(
@@ -252,7 +265,7 @@ def _history(spark: SparkSession, options: Options) -> None:
 )
 def _between(spark: SparkSession, options: Options) -> None:
     """Read the stored rows of a range of producer time."""
-    _show_or_write(TransactionStore(spark, options.store).produced_between(options.start_ms, options.end_ms), options)
+    _show_or_write(_existing_store(spark, options).produced_between(options.start_ms, options.end_ms), options)
 
 
 @_command(
@@ -358,7 +371,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     run, _ = _COMMANDS[options.command]
     try:
         run(spark, options)
-    except accuracy.EmptyStoreError as error:
+    except (accuracy.EmptyStoreError, NoStoreError) as error:
         print(f"cardwatch: {error}", file=sys.stderr)
         return 1
     return 0

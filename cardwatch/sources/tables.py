@@ -22,8 +22,9 @@ def read_table(spark: SparkSession, path: str, kind: str) -> DataFrame:
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
     """The rows of a document store, or of a plain Parquet export of one."""
-    store = TransactionStore(spark, path)
-    return store.read() if store.exists() else read_table(spark, path, "stored_transactions")
+    if VersionedTable(spark, path).exists():
+        return TransactionStore(spark, path).read()
+    return read_table(spark, path, "stored_transactions")
 
 
 def stream_table(spark: SparkSession, path: str, kind: str, max_files: int | None = None) -> DataFrame:

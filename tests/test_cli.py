@@ -91,6 +91,12 @@ def test_an_empty_store_fails_with_a_clear_message(tmp_path, cardwatch):
     assert "holds no transactions" in cardwatch("report --store @store", status=1)
 
 
+def test_a_path_that_holds_no_store_is_refused_and_left_alone(tmp_path, cardwatch):
+    assert "there is no store" in cardwatch("compact --store @mistyped", status=1)
+    assert "plain Parquet" in cardwatch("merge --input @payments --store @payments", status=1)
+    assert sorted(path.name for path in tmp_path.rglob("*")) == ["payments", "rows.parquet"]
+
+
 def test_ready_made_jobs_are_listed_and_run_by_name(data_dir, cardwatch):
     assert len(cardwatch("jobs").splitlines()) == len(JOBS)
     assert "location_change" in cardwatch(f"run recall_by_type --data {data_dir}")
