@@ -1,12 +1,14 @@
-"""Connected components by alternating large-star and small-star steps.
+"""Connected components by a distributed union-find.
 
-See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of passes grows with
-the logarithm of a component's size, not with the length of its chains, and the links never multiply. Before
-each pass, every task merges what it can among the links that it happens to hold.
+Every task unites the bounded number of links that it holds. Trees that span tasks are then joined by a
+large-star and a small-star step; see Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
+The number of passes grows with the logarithm of a component's size, not with the length of its chains, and
+the links never multiply.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.operators.joins import join_skewed
+from cardwatch.operators.joins import join_salted
 from cardwatch.sources.folders import materialize
 
 
@@ -28,22 +30,24 @@ def connected_components(edges: DataFrame, links_in_memory: int = 500_000) -> Da
         held: list[pd.DataFrame] = []
         for batch in batches:
             held.append(batch)
-            if sum(map(len, held)) >= links_in_memory:
-                yield _as_stars(pd.concat(held))
+            if sum(map(len, held)) > links_in_memory:
+                yield as_stars(pd.concat(held))
                 held = []
         if held:
-            yield _as_stars(pd.concat(held))
+            yield as_stars(pd.concat(held))
 
     links = edges.toDF("node", "root")
     while True:
-        links = materialize(links.distinct().mapInPandas(merge_locally, links.schema))
-        if _are_stars(links):
+        links = materialize(links.distinct())
+        tasks = max(math.ceil(links.count() / links_in_memory), 1)
+        links = materialize(links.coalesce(tasks).mapInPandas(merge_locally, links.schema))
+        if tasks == 1 or _are_stars(links):
             return links
-        links = _small_star(_large_star(links))
+        links = _small_star(materialize(_large_star(links)))
 
 
-def _as_stars(links: pd.DataFrame) -> pd.DataFrame:
-    """Replace the links by direct ones to the least node that they lead to."""
+def as_stars(links: pd.DataFrame) -> pd.DataFrame:
+    """Union-find with path compression: replace the links by direct ones to the least node that they lead to."""
     codes, nodes = pd.factorize(pd.concat([links["node"], links["root"]]).to_numpy(), sort=True)
     ends, root = codes.reshape(2, -1), np.arange(len(nodes))
     while (ends := ends[:, ends[0] != ends[1]]).size:
@@ -58,14 +62,14 @@ def _as_stars(links: pd.DataFrame) -> pd.DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least node in its neighbourhood."""
     least = links.groupBy("node").agg(F.min("root").alias("least")).toDF("root", "least")
-    return join_skewed(links, least, ["root"], "left").select("node", F.coalesce("least", "root").alias("root"))
+    return join_salted(links, least, ["root"], "left").select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node, and all its lesser neighbours, to the least of those."""
     least = links.groupBy("node").agg(F.min("root").alias("least"))
     member = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return join_skewed(links, least, ["node"]).select(member.alias("node"), F.col("least").alias("root"))
+    return join_salted(links, least, ["node"]).select(member.alias("node"), F.col("least").alias("root"))
 
 
 def _are_stars(links: DataFrame) -> bool:

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_KEYS = 2_000_000
+SALT = "_salt"
+
+_MIN_ROWS_PER_SALT = 64
+_MAX_SALTS = 16_384
+_SAMPLES_PER_SALT = 16
 
 
 def join_skewed(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -22,6 +28,45 @@ def join_skewed(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: st
     return left.join(right, ["_key_hash", *key], how).drop("_key_hash")
 
 
+def count_salts(rows: DataFrame, key: Sequence[str]) -> Column:
+    """Into how many parts to split each key, so that no part is much larger than an average shuffle partition.
+
+    Hot keys are read off a sample of bounded size, and become literals of the plan. The sample decides only how
+    evenly work is spread. It takes two narrow passes over `rows`, so they should be cheap to compute.
+    """
+    total = rows.count()
+    parts = min(2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
+    rows_per_salt = max(total / parts, _MIN_ROWS_PER_SALT)
+    if total < 2 * rows_per_salt:
+        return F.lit(1)
+    key_hash = F.xxhash64(*key)
+    sample = rows.select(key_hash).sample(_SAMPLES_PER_SALT / rows_per_salt, seed=1).collect()
+    tallies = Counter(hashed for (hashed,) in sample).most_common()
+    hot = {hashed: seen // _SAMPLES_PER_SALT for hashed, seen in tallies if seen >= 2 * _SAMPLES_PER_SALT}
+    if not hot:
+        return F.lit(1)
+    salts = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
+    return F.when(key_hash.isin(list(hot)), salts[key_hash]).otherwise(1)
+
+
+def add_salt(rows: DataFrame, salts: Column, spread_by: Sequence[str] = ()) -> DataFrame:
+    """Give each row one of its key's salts, by a hash of `spread_by` or else of all columns. Retries agree."""
+    return rows.withColumn(SALT, F.pmod(F.hash(*(spread_by or rows.columns)), salts))
+
+
+def repeat_per_salt(per_key: DataFrame, salts: Column) -> DataFrame:
+    """Repeat each row once for every salt of its key."""
+    return per_key.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+
+
+def join_salted(
+    rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "inner", spread_by: Sequence[str] = ()
+) -> DataFrame:
+    """An inner or left join that splits the hot keys of `rows` itself, whatever the session's adaptive settings."""
+    salts = count_salts(rows, key)
+    return add_salt(rows, salts, spread_by).join(repeat_per_salt(per_key, salts), [*key, SALT], how).drop(SALT)
+
+
 def narrow_to(rows: DataFrame, batch: DataFrame, key: Sequence[str], batch_rows: int) -> DataFrame:
     """The rows whose key occurs in a batch of known size, and at most a few others whose hash collides.
 

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import contextlib
 import posixpath
-import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextvars import ContextVar
@@ -16,6 +15,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope: ContextVar[contextlib.ExitStack | None] = ContextVar("scratch scope", default=None)
 
 
@@ -82,14 +83,20 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def _shared_root(spark: SparkSession) -> str:
+    """The checkpoint folder. Without one, a folder of this application in the warehouse, which goes when it ends."""
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
+    if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return configured.rstrip("/")
-    if not is_local(spark):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cardwatch-"))
-    return context.getCheckpointDir()
+    path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/scratch-{context.applicationId}"
+    if not exists(spark, path):
+        _make_until_exit(spark, path)
+    return path
+
+
+def _make_until_exit(spark: SparkSession, path: str) -> None:
+    file_system, folder = _resolve(spark, path)
+    file_system.mkdirs(folder)
+    file_system.deleteOnExit(folder)
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
@@ -100,9 +107,7 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder under `spark.checkpoint.dir`. It lasts until the `scratch_scope`, or else the application, ends."""
     path = work_folder(spark, purpose)
-    file_system, folder = _resolve(spark, path)
-    file_system.mkdirs(folder)
-    file_system.deleteOnExit(folder)
+    _make_until_exit(spark, path)
     if (scope := _scope.get()) is not None:
         scope.callback(OwnFolder(spark, path).remove)
     return path
@@ -116,8 +121,20 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+@contextlib.contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each write in the block as it ends, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into shared storage. This cuts their lineage and survives lost executors."""
     path = f"{scratch_folder(rows.sparkSession, 'stage')}/rows"
-    rows.write.parquet(path)
+    with releasing_shuffles(rows.sparkSession):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
