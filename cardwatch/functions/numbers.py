@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(38, 2)"
+# Below this, a million million amounts still add up within that type.
+MAX_AMOUNT = 1e24
 
 
 def is_finite(value: Column) -> Column:
@@ -25,8 +27,13 @@ def exceeds(value: Column, limit: Column) -> Column:
 
 
 def money(value: Column) -> Column:
-    """The amount to the nearest cent, as a decimal that sums exactly. Null and non-finite amounts are 0."""
-    return F.coalesce(value.try_cast(MONEY), F.lit(0).cast(MONEY))
+    """The amount to the nearest cent, as a decimal that sums exactly.
+
+    Null and non-finite amounts are 0. A finite one of `MAX_AMOUNT` or more, either way, is an error.
+    """
+    too_large = F.raise_error(F.concat(F.lit("an amount is too large to add up exactly: "), value.cast("string")))
+    counted = F.when(F.abs(value) < MAX_AMOUNT, value).when(is_finite(value), too_large).otherwise(0)
+    return counted.cast(MONEY)
 
 
 def ratio(part: Column, whole: Column) -> Column:

@@ -1,29 +1,24 @@
 """Suppress a rule's alerts on a card until its cooldown has passed since the last emitted one.
 
-Whether an alert is emitted depends on the whole chain of emitted alerts before it, and on a busy card that
-chain never breaks. To follow it in parallel, time is cut into blocks. Each block first works out on its own
-where the chain would leave it for every way of entering it. Only these short summaries are then linked in
-order, after which each block knows how it is really entered and can be settled on its own again.
+An alert that follows a silence as long as the cooldown is always emitted, which settles nearly every card at once.
+But on a busy card the silence may never come, and each emitted alert then decides the next. So every alert points to
+the first one that its cooldown would let through, and the emitted alerts are those that such pointers lead to. Each
+pass doubles how far the pointers reach, so a chain of n emitted alerts takes log2(n) passes, spread over all tasks.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections.abc import Iterator, Sequence
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.config import FREQUENT, LOCATION_CHANGE, SECOND_MS, RuleConfig
-from cardwatch.functions.times import floor_to
-from cardwatch.operators.joins import join_skewed
+from cardwatch.functions.times import later_by
+from cardwatch.operators import timeline
 from cardwatch.sources.folders import materialize
 
 CHAIN = ("card_key", "rule")
 
-_BLOCK = (*CHAIN, "block_ms")
-_COOLDOWNS_PER_BLOCK = 16
+_ALERT = [*CHAIN, "seq"]
 
 
 def cooldown_ms(config: RuleConfig) -> Column:
@@ -39,92 +34,48 @@ def apply_cooldown(alerts: DataFrame, config: RuleConfig = RuleConfig()) -> Data
     Alerts have a `card_key`, `rule`, `clock_ms` and `seq`. They are read three times, so pass stored rows.
     """
     cooldown = cooldown_ms(config)
-    cooling = alerts.where(cooldown > 0).withColumn("block_ms", _block_start(cooldown))
-    # Only the first alert of a millisecond can be emitted, which bounds a block however busy the card is.
-    blocks = materialize(
-        cooling.groupBy(*_BLOCK, "clock_ms")
-        .agg(F.min("seq").alias("seq"))
-        .groupBy(*_BLOCK)
-        .agg(F.sort_array(F.collect_list(F.struct("clock_ms", "seq"))).alias("candidates"))
-    )
-    entered = blocks.join(_entries(blocks, cooldown), list(_BLOCK), "left")
-    emitted = entered.select(*_BLOCK, _emitted_in_block(cooldown).alias("chain"))
-    covering = F.array_max(F.filter("chain", lambda alert: alert["clock_ms"] <= F.col("clock_ms")))
+    cooling = alerts.where(cooldown > 0)
+    emitted = _follow(_pointers(cooling, cooldown)).withColumn("emitted", F.lit(True))
+    last_emitted = timeline.running_max(F.when(F.col("emitted"), F.struct("clock_ms", "seq")))
+    marked = materialize(cooling.join(emitted, _ALERT, "left"))
     return (
-        join_skewed(cooling, emitted, _BLOCK)
-        .select(*alerts.columns, covering["seq"].alias("covered_by"))
+        timeline.scan(marked, CHAIN, ["clock_ms", "seq"], covering=last_emitted)
+        .select(*alerts.columns, F.col("covering.seq").alias("covered_by"))
         .unionByName(alerts.where(cooldown == 0).withColumn("covered_by", F.col("seq")))
         .withColumn("emitted", F.col("covered_by") == F.col("seq"))
     )
 
 
-def _block_start(cooldown: Column) -> Column:
-    return floor_to(F.col("clock_ms"), F.greatest(cooldown, F.lit(1)) * _COOLDOWNS_PER_BLOCK)
-
-
-def _emitted_in_block(cooldown: Column) -> Column:
-    """The alert still cooling down when the block begins, if any, followed by the block's own emitted alerts."""
-
-    def admit(chain: Column, alert: Column) -> Column:
-        too_soon = alert["clock_ms"] - F.try_element_at(chain, F.lit(-1))["clock_ms"] < cooldown
-        return F.when(too_soon, chain).otherwise(F.array_append(chain, alert))
-
-    return F.aggregate("candidates", F.array("entry"), admit)
-
-
-def _entries(blocks: DataFrame, cooldown: Column) -> DataFrame:
-    """For each block that begins during a cooldown, the emitted alert that started it."""
-    names = "card_key string, rule string, block_ms bigint"
-    return (
-        blocks.select(*_BLOCK, cooldown.alias("cooldown_ms"), "candidates.clock_ms", "candidates.seq")
-        .mapInArrow(_summarize_blocks, f"{names}, cooldown_ms bigint, exits array<array<bigint>>")
-        .repartition(*CHAIN)
-        .sortWithinPartitions(*_BLOCK)
-        .mapInArrow(_link_blocks, f"{names}, clock_ms bigint, seq bigint")
-        .where(F.col("seq").isNotNull())
-        .select(*_BLOCK, F.struct("clock_ms", "seq").alias("entry"))
+def _pointers(alerts: DataFrame, cooldown: Column) -> DataFrame:
+    """Whether each alert is `emitted` after a silence, and the `next` that it lets through before the next silence."""
+    # Only the first alert of a millisecond can be emitted. That also bounds how many can point to the same one.
+    firsts = materialize(alerts.groupBy(*CHAIN, "clock_ms").agg(F.min("seq").alias("seq")))
+    # Each alert is two events, its start and the end of its cooldown. An end comes before a start at the same time.
+    starts, clock = F.col("starts"), F.col("clock_ms")
+    events = firsts.withColumn("starts", F.explode(F.lit([False, True])))
+    scanned = timeline.scan(
+        events.withColumn("time", F.when(starts, clock).otherwise(later_by(clock, cooldown))),
+        CHAIN,
+        ["time", "starts"],
+        last_ms=timeline.previous(F.when(starts, clock)),
+        ahead=timeline.upcoming(F.when(starts, F.struct("clock_ms", "seq")), inclusive=True),
     )
-
-
-def block_exits(times: Sequence[int], seqs: Sequence[int], start_ms: int, cooldown: int) -> list[list[int]]:
-    """Where the chain leaves a block, as `[latest, time, seq]` in order of `latest`.
-
-    If alerts are next allowed at or before `latest`, the last alert that the block emits is `time` and `seq`.
-    Chains that enter at different alerts soon merge, so there are few exits.
-    """
-    last_of: dict[int, int] = {}
-    exits: list[list[int]] = []
-    for first in range(min(bisect_left(times, start_ms + cooldown) + 1, len(times))):
-        path = [first]
-        while path[-1] not in last_of and (following := bisect_left(times, times[path[-1]] + cooldown)) < len(times):
-            path.append(following)
-        last = last_of.get(path[-1], path[-1])
-        last_of.update(dict.fromkeys(path, last))
-        if exits and exits[-1][1] == times[last]:
-            exits.pop()
-        exits.append([times[first], times[last], seqs[last]])
-    return exits
-
-
-def _summarize_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        blocks = zip(batch["clock_ms"], batch["seq"], batch["block_ms"], batch["cooldown_ms"])
-        exits = [block_exits(*(part.as_py() for part in block)) for block in blocks]
-        summary = batch.select([*_BLOCK, "cooldown_ms"])
-        yield summary.append_column("exits", pa.array(exits, pa.list_(pa.list_(pa.int64()))))
-
-
-def _link_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    current = time = seq = None
-    for batch in batches:
-        times, seqs = [], []
-        for *chain, start_ms, cooldown, exits in zip(*(column.to_pylist() for column in batch.columns)):
-            if chain != current or time + cooldown <= start_ms:
-                current, time, seq = chain, None, None
-            times.append(time)
-            seqs.append(seq)
-            taken = 0 if time is None else bisect_left(exits, [time + cooldown])
-            if taken < len(exits):
-                _, time, seq = exits[taken]
-        entries = {"clock_ms": pa.array(times, pa.int64()), "seq": pa.array(seqs, pa.int64())}
-        yield pa.record_batch({name: batch[name] for name in _BLOCK} | entries)
+    in_silence = F.coalesce(F.try_subtract("ahead.clock_ms", "last_ms") >= cooldown, F.lit(True))
+    following = F.max(F.when(~starts & ~in_silence, F.col("ahead.seq"))).alias("next")
+    return materialize(scanned.groupBy(*_ALERT).agg(F.bool_or(starts & in_silence).alias("emitted"), following))
+
+
+def _follow(pointers: DataFrame) -> DataFrame:
+    """The emitted alerts, and all that their pointers lead to."""
+    emitted = pointers.where("emitted").select(_ALERT)
+    while not (onward := pointers.where("emitted and next is not null")).isEmpty():
+        emitted = emitted.union(onward.select(*CHAIN, "next"))
+        links = pointers.where("next is not null")
+        targets = links.groupBy(*CHAIN, F.col("next").alias("seq")).agg(F.bool_or("emitted").alias("reached"))
+        # An alert that is not emitted yet, and that nothing points to, never will be.
+        possible = links.join(targets, _ALERT, "left").where("emitted or reached is not null")
+        beyond = links.select(*CHAIN, F.col("seq").alias("next"), F.col("next").alias("beyond"))
+        is_emitted = (F.col("emitted") | F.col("reached")).alias("emitted")
+        doubled = possible.join(beyond, [*CHAIN, "next"]).select(*_ALERT, is_emitted, F.col("beyond").alias("next"))
+        pointers = materialize(doubled)
+    return emitted

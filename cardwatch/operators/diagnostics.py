@@ -54,7 +54,7 @@ def redelivery_alert_changes(payments: DataFrame, config: RuleConfig = RuleConfi
     redelivery, in_all, in_clean = F.col("redelivery"), F.col("in_all"), F.col("in_clean")
     rows = materialize(marked.select(*rules.JUDGED_COLUMNS, "seq", redelivery))
     # Both runs share one pass, in which the clean one gathers evidence of its own that skips the redeliveries.
-    clean = rules.evidence(among=~redelivery)
+    clean = rules.evidence(config, among=~redelivery)
     history = rules.with_history(rows, config, **{f"clean_{name}": measure for name, measure in clean.items()})
     fired = rules.fired_rules(config)
     return (

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cardwatch.config import FREQUENT, HIGH_VALUE, LOCATION_CHANGE, RuleConfig
 from cardwatch.functions.geo import haversine_km, is_located
 from cardwatch.functions.numbers import exceeds, money
-from cardwatch.functions.payments import amount, card_key, defaults, limit, names_where
+from cardwatch.functions.payments import amount, card_key, defaults, event_time, limit, names_where
 from cardwatch.functions.times import now_ms
 from cardwatch.operators import timeline
 from cardwatch.schemas import SCORED_COLUMNS
@@ -36,14 +36,13 @@ def previous_position(*also: str, among: Column | bool = True) -> timeline.Fold:
     return timeline.previous(F.when(is_located(F.col("location")) & among, here))
 
 
-def evidence(among: Column | bool = True) -> dict[str, timeline.Fold]:
+def evidence(config: RuleConfig, among: Column | bool = True) -> dict[str, timeline.Fold]:
     """What the history rules judge by, taken over all payments or only `among` those that meet a condition."""
     counts = F.lit(among)
-    return {
-        "window_count": timeline.window_sum(counts.cast("int")),
-        "window_total": timeline.window_sum(money(F.when(counts, F.col("transaction_value")))),
-        "previous": previous_position(among=among),
-    }
+    measures = {"window_count": timeline.window_sum(counts.cast("int")), "previous": previous_position(among=among)}
+    if config.freq_min_total is not None:
+        measures["window_total"] = timeline.window_sum(money(F.when(counts, F.col("transaction_value"))))
+    return measures
 
 
 def burst_start(config: RuleConfig) -> timeline.Lag:
@@ -55,7 +54,7 @@ def with_history(
     rows: DataFrame, config: RuleConfig, order: Sequence[str] = CLOCK_ORDER, **more: timeline.Fold
 ) -> DataFrame:
     """Add the rules' `evidence`, and any `more` measures over the frequency rule's window."""
-    return timeline.slide(rows, CARD, order, config.freq_window_ms, **(evidence() | more))
+    return timeline.slide(rows, CARD, order, config.freq_window_ms, **(evidence(config) | more))
 
 
 def gap_ms() -> Column:
@@ -141,17 +140,21 @@ def verdict_columns() -> dict[str, Column]:
     return {"ground_truth_anomaly": F.col("anomaly"), "anomaly": any_fired(), "anomaly_type": first_rule}
 
 
-def scored_records(detected: DataFrame, *keep: str) -> DataFrame:
+def stamp_times(payments: DataFrame, now: Column | None = None) -> DataFrame:
+    """Add `proc_ts_ms`, which is the wall clock unless `now` is given. A missing sender's time becomes the arrival."""
+    return payments.withColumns({"producer_ts_ms": event_time(), "proc_ts_ms": now_ms() if now is None else now})
+
+
+def scored_records(detected: DataFrame, *keep: str, now: Column | None = None) -> DataFrame:
     """The twelve published fields of scored payments, defaults filled in, after `seq` and the columns to `keep`."""
-    columns = {**defaults(), "proc_ts_ms": now_ms(), **verdict_columns()}
-    return detected.withColumns(columns).select("seq", *keep, *SCORED_COLUMNS)
+    return stamp_times(detected, now).withColumns(defaults() | verdict_columns()).select("seq", *keep, *SCORED_COLUMNS)
 
 
 def score_transactions(
-    payments: DataFrame, config: RuleConfig = RuleConfig(), clock: Column | None = None
+    payments: DataFrame, config: RuleConfig = RuleConfig(), clock: Column | None = None, now: Column | None = None
 ) -> DataFrame:
-    """Score a table of payments as the live detector would have, one scored record for each."""
-    return scored_records(detect(on_clock(payments, clock), config))
+    """Score a table of payments as the live detector would have, one scored record for each, stamped with `now`."""
+    return scored_records(detect(on_clock(payments, clock), config), now=now)
 
 
 def alerts(detected: DataFrame) -> DataFrame:

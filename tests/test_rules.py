@@ -4,12 +4,12 @@ import math
 import random
 
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cardwatch.config import FREQUENT, HIGH_VALUE, LOCATION_CHANGE, RULES, STRICT_RULES, RuleConfig
 from cardwatch.functions.geo import haversine_km
+from cardwatch.functions.numbers import money
 from cardwatch.functions.payments import event_time
 from cardwatch.operators import cooldown, rules
 from cardwatch.schemas import LOCATION
@@ -128,12 +128,20 @@ def test_cooldowns_equal_brute_force_across_many_blocks(spark, config):
     assert {(row["seq"], row["rule"]): row["covered_by"] for row in cooled} == brute_force.covering(alerts, config)
 
 
-@given(st.sets(st.integers(0, 200), min_size=1).map(sorted), st.integers(1, 40), st.data())
-def test_a_blocks_exits_cover_every_way_of_entering_it(times, pause, data):
-    allowed = entry = data.draw(st.integers(0, pause - 1))
-    last = None
-    for time in times:
-        if time >= allowed:
-            last, allowed = time, time + pause
-    exits = cooldown.block_exits(times, times, 0, pause)
-    assert next((time for latest, time, _ in exits if latest >= entry), None) == last
+def test_a_chain_without_any_silence_is_followed_to_its_end(spark, slicing):
+    alerts = [("card", RULES[1], time, time) for time in range(0, 100 * 90_000, 45_000)]
+    table = spark.createDataFrame(alerts, "card_key string, rule string, clock_ms bigint, seq bigint")
+    cooled = cooldown.apply_cooldown(table)
+    assert set(by("seq", cooled.where("emitted"))) == set(range(0, 100 * 90_000, 90_000))
+
+
+def test_huge_amounts_add_up_or_are_refused_but_never_become_zero(spark):
+    def total(*amounts: float | None) -> float:
+        table = spark.createDataFrame([(amount,) for amount in amounts], "amount double")
+        return float(table.select(F.sum(money(F.col("amount")))).first()[0])
+
+    assert total(9e23, 9e23, None, math.nan, -math.inf) == pytest.approx(1.8e24)
+    with pytest.raises(PySparkException, match="too large to add up"):
+        total(1.0, -1e36)
+    judged = rules.with_history(rules.on_clock(payments(spark, [payment(1, 0, transaction_value=1e36)])), RuleConfig())
+    assert rules.with_verdicts(judged, RuleConfig()).first().detected_types == [RULES[0]]
