@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardwatch.config import UNKNOWN_CARD
 from cardwatch.functions.payments import is_given
 from cardwatch.operators.components import connected_components
-from cardwatch.operators.joins import join_skewed
+from cardwatch.operators.joins import SALT, add_salt, count_salts, join_skewed, repeat_per_salt
 from cardwatch.sources.folders import materialize
 
 # Tags keep cards and users apart in one graph. Cards sort first, so a group's least node is a card.
@@ -67,11 +67,17 @@ def risk_propagation(stored: DataFrame, passes: int = 10, own_weight: float = 0.
     mean_risk = F.sum(F.col("payments") * F.col("risk")) / F.sum("payments")
     blended = own_weight * base_risk + (1 - own_weight) * mean_risk
 
+    salts = {key: count_salts(uses, [key]) for key in ("card_id", "user_id")}
+
+    def with_risk(risks: DataFrame, key: str) -> DataFrame:
+        """The uses are salted alike in every pass, so the passes of one stage share their shuffle."""
+        return add_salt(uses, salts[key]).join(repeat_per_salt(risks, salts[key]), [key, SALT])
+
     cards = uses.groupBy("card_id").agg(base_risk.alias("base_risk"), base_risk.alias("risk"))
     for done in range(passes):
         if done and not done % _PASSES_PER_STAGE:
             cards = materialize(cards)
-        users = join_skewed(uses, cards, ["card_id"]).groupBy("user_id").agg(mean_risk.alias("risk"))
-        by_card = join_skewed(uses, users, ["user_id"]).groupBy("card_id")
+        users = with_risk(cards, "card_id").groupBy("user_id").agg(mean_risk.alias("risk"))
+        by_card = with_risk(users, "user_id").groupBy("card_id")
         cards = by_card.agg(base_risk.alias("base_risk"), blended.alias("risk"))
     return cards

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.functions.geo import EARTH_RADIUS_KM, haversine_km, is_located
+from cardwatch.functions.geo import EARTH_RADIUS_KM, is_located
 from cardwatch.operators.components import connected_components
-from cardwatch.operators.joins import join_skewed
+from cardwatch.operators.joins import SALT, add_salt, count_salts, repeat_per_salt
 from cardwatch.sources.folders import materialize
 
 CELLS_PER_DEGREE = 2
@@ -18,9 +16,12 @@ _CELLS_PER_ROW = 360 * CELLS_PER_DEGREE
 # Steps north and east to half of a cell's eight neighbours; each of the others reaches it by one of these.
 _NEIGHBOURS = ((0, 1), (1, -1), (1, 0), (1, 1))
 
+_AXES = ("x", "y", "z")
 _MEDIAN_STARTS = 12
-_MEDIAN_STEPS = 30
-_TEN_METRES = 0.01 / EARTH_RADIUS_KM
+_MEDIAN_STEPS = 5
+# Weiszfeld's step is too short near a cluster of positions, and Newton's often too long, so these multiples are tried.
+_STEP_LENGTHS = {"weiszfeld": [0.0, 1.0, 2.0, 8.0, 50.0, 500.0], "newton": [0.125, 0.25, 0.5, 1.0]}
+_ONE_METRE = 0.001 / EARTH_RADIUS_KM
 
 
 def _cell(y: Column, x: Column) -> Column:
@@ -60,80 +61,100 @@ def alert_hotspots(stored: DataFrame, min_alerts: int = 3) -> DataFrame:
     )
 
 
-def estimate_card_homes(payments: DataFrame, min_positions: int = 5, shard_size: int = 50_000) -> DataFrame:
+def estimate_card_homes(payments: DataFrame, min_positions: int = 5) -> DataFrame:
     """Each card's geometric median: the point with the least mean distance to its payments.
 
-    Unlike the mean, it is not dragged along by trips and jumps. The positions of a card with more than
-    `shard_size` are dealt at random into shards. Each of those mirrors the whole, so their medians agree
-    closely, and the card's home is their median in turn.
+    Unlike the mean, it is not dragged along by trips and jumps. The problem is not convex on a sphere, so each card
+    starts from the best of several of its own positions, and then takes the best of several steps in each pass. Steps
+    need only sums over the positions, so all cards are treated alike, and a busy one is reduced before the shuffle.
     """
+    north, east = F.radians("location.latitude"), F.radians("location.longitude")
+    point = _vector(F.cos(north) * F.cos(east), F.cos(north) * F.sin(east), F.sin(north)).alias("point")
     located = payments.where(F.col("card_id").isNotNull() & is_located(F.col("location")))
-    shards = F.ceil(F.count("*") / shard_size).alias("shards")
-    busy = materialize(located.groupBy("card_id").agg(shards).where("shards > 1"))
-    marked = join_skewed(located.select("card_id", "seq", "location"), busy, ["card_id"], "left")
-
-    ordinary_homes = _medians(marked.where("shards is null"), "card_id").select("card_id", "positions", "median.*")
-    busy_rows = marked.where("shards is not null")
-    shard_homes = _medians(busy_rows, "card_id", F.pmod(F.xxhash64("seq"), "shards"))
-    homes = _medians(shard_homes.withColumnRenamed("median", "location"), "card_id")
-    busy_homes = (
-        join_skewed(busy_rows, homes, ["card_id"])
-        .groupBy("card_id", "median.latitude", "median.longitude")
-        .agg(F.count("*").alias("positions"), F.avg(haversine_km(F.col("median"), F.col("location"))).alias("mean_km"))
+    points = materialize(located.select("card_id", F.xxhash64("seq").alias("draw"), point))
+    salts = count_salts(points, ["card_id"])
+
+    def best_of(candidates: DataFrame) -> DataFrame:
+        offered = add_salt(points, salts, ["draw"]).join(repeat_per_salt(candidates, salts), ["card_id", SALT])
+        bearings = _with_bearings(offered.withColumn("centre", F.explode("centres")))
+        tried = bearings.groupBy("card_id", "centre").agg(*_pull_sums())
+        best = F.min(F.struct("angle", "centre", "positions", "weiszfeld", "spread")).alias("best")
+        return materialize(tried.groupBy("card_id").agg(best).select("card_id", "best.*"))
+
+    # Each start is the position with the least draw in one share of the draws.
+    drawn = points.groupBy("card_id", F.pmod("draw", F.lit(_MEDIAN_STARTS))).agg(
+        F.min_by("point", "draw").alias("start"), F.count("*").alias("positions")
     )
-    return (
-        ordinary_homes.unionByName(busy_homes)
-        .where(F.col("positions") >= min_positions)
-        .withColumnsRenamed({"latitude": "home_latitude", "longitude": "home_longitude"})
+    starts = drawn.groupBy("card_id").agg(F.collect_list("start").alias("centres"), F.sum("positions").alias("all"))
+    homes = best_of(_distinct_centres(starts.where(F.col("all") >= min_positions), F.col("centres")))
+    for _ in range(_MEDIAN_STEPS):
+        stepped = F.concat(*map(_centres_along, _STEP_LENGTHS))
+        homes = best_of(_distinct_centres(homes.withColumn("newton", _newton_step()), stepped))
+    x, y, z = (F.col("centre")[axis] for axis in _AXES)
+    return homes.select(
+        "card_id",
+        "positions",
+        F.degrees(F.atan2(z, F.hypot(x, y))).alias("home_latitude"),
+        F.degrees(F.atan2(y, x)).alias("home_longitude"),
+        (F.col("angle") * EARTH_RADIUS_KM).alias("mean_km"),
     )
 
 
-def _medians(rows: DataFrame, *by: Column | str) -> DataFrame:
-    """The number of `positions` and their `median` for each group, which must be of bounded size."""
-    median = F.arrow_udf(geometric_medians, "latitude double, longitude double, mean_km double")
-    places = F.sort_array(F.collect_list("location"))
-    return rows.groupBy(*by).agg(F.count("*").alias("positions"), median(places).alias("median"))
+def _distinct_centres(cards: DataFrame, centres: Column) -> DataFrame:
+    return cards.select("card_id", F.array_distinct(centres).alias("centres"))
+
+
+def _vector(*parts: Column) -> Column:
+    # Adding zero turns -0.0 into 0.0, so that equal vectors are also identical.
+    return F.struct(*((part + 0.0).alias(axis) for axis, part in zip(_AXES, parts)))
+
+
+def _length(parts: list[Column]) -> Column:
+    return F.sqrt(sum(part * part for part in parts))
+
+
+def _with_bearings(rows: DataFrame) -> DataFrame:
+    """Add the part of each `point` that lies `aside` from the `centre`, its length as `sine`, and their `angle`."""
+    point, centre, cosine = F.col("point"), F.col("centre"), F.col("cosine")
+    return (
+        rows.withColumn("cosine", sum(point[axis] * centre[axis] for axis in _AXES))
+        .withColumn("aside", _vector(*(point[axis] - cosine * centre[axis] for axis in _AXES)))
+        .withColumn("sine", _length([F.col("aside")[axis] for axis in _AXES]))
+        .withColumn("angle", F.atan2("sine", cosine))
+    )
 
 
-def geometric_medians(lists: pa.Array) -> pa.Array:
-    """For each list of positions, their median on the sphere and the mean distance to it.
+def _pull_sums() -> list[Column]:
+    """Over the points of one `centre`: their number, their mean `angle` from it, and what the next steps need.
 
-    Weiszfeld's iteration runs on all lists at once. The problem is not convex on a sphere, so each list
-    starts from the best of several of its own positions.
+    `weiszfeld` is their mean offset and `spread` the second moments of their directions, each weighted by nearness.
     """
-    sizes, places = lists.value_lengths().to_numpy(), lists.flatten()
-    firsts = np.cumsum(sizes) - sizes
-    latitude, longitude = (np.radians(places.field(name).to_numpy()) for name in ("latitude", "longitude"))
-    points = np.stack([np.cos(latitude) * np.cos(longitude), np.cos(latitude) * np.sin(longitude), np.sin(latitude)])
-
-    def total(values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values, firsts, axis=-1)
-
-    def bearings(centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The angle from its list's centre to each point, and the direction in which it lies."""
-        own = np.repeat(centres, sizes, axis=1)
-        cosine = (own * points).sum(axis=0)
-        aside = points - cosine * own
-        sine = np.sqrt((aside * aside).sum(axis=0))
-        return np.arctan2(sine, cosine), aside / np.maximum(sine, _TEN_METRES)
-
-    best, least = points[:, firsts], np.full(len(sizes), np.inf)
-
-    def consider(centres: np.ndarray, angles: np.ndarray) -> None:
-        cost = total(angles)
-        better = cost < least
-        best[:, better], least[better] = centres[:, better], cost[better]
-
-    for start in range(_MEDIAN_STARTS):
-        centres = points[:, firsts + sizes * (2 * start + 1) // (2 * _MEDIAN_STARTS)]
-        consider(centres, bearings(centres)[0])
-    centres = best.copy()
-    for _ in range(_MEDIAN_STEPS):
-        angles, directions = bearings(centres)
-        consider(centres, angles)
-        centres = centres + total(directions) / total(1 / np.maximum(angles, _TEN_METRES))
-        centres /= np.linalg.norm(centres, axis=0)
-
-    x, y, z = best
-    columns = [np.degrees(np.arctan2(z, np.hypot(x, y))), np.degrees(np.arctan2(y, x)), least / sizes * EARTH_RADIUS_KM]
-    return pa.StructArray.from_arrays(columns, ["latitude", "longitude", "mean_km"])
+    angle, direction = F.col("angle"), [F.col("aside")[axis] / F.col("sine") for axis in _AXES]
+
+    def mean(value: Column) -> Column:
+        """Points at the centre itself pull in no direction."""
+        pulls = F.col("sine") > _ONE_METRE
+        return F.zeroifnull(F.sum(F.when(pulls, value / angle)) / F.sum(F.when(pulls, 1 / angle)))
+
+    return [
+        F.count("*").alias("positions"),
+        F.avg(angle).alias("angle"),
+        _vector(*(mean(angle * part) for part in direction)).alias("weiszfeld"),
+        F.array(*(mean(one * other) for one in direction for other in direction)).alias("spread"),
+    ]
+
+
+def _newton_step() -> Column:
+    """In the tangent plane, the inverse of the Hessian is the spread divided by its own determinant."""
+    spread, offset = F.col("spread"), F.col("weiszfeld")
+    determinant = F.greatest((1 - sum(spread[entry] ** 2 for entry in range(9))) / 2, F.lit(1e-6))
+    rows = (sum(spread[3 * row + column] * offset[axis] for column, axis in enumerate(_AXES)) for row in range(3))
+    return _vector(*(row / determinant for row in rows))
+
+
+def _centres_along(step: str) -> Column:
+    def stepped(times: Column) -> Column:
+        moved = [F.col("centre")[axis] + times * F.col(step)[axis] for axis in _AXES]
+        return _vector(*(part / _length(moved) for part in moved))
+
+    return F.transform(F.lit(_STEP_LENGTHS[step]), stepped)

@@ -57,11 +57,23 @@ def test_homes_in_ordinary_and_awkward_archives(spark, data_dir, odd_dir):
         assert_good_homes(investigation.estimate_card_homes(spark, tables), rows)
 
 
-def test_a_busy_card_on_the_date_line_is_homed_from_its_shards(spark):
+def test_a_busy_card_on_the_date_line_is_homed_there(spark):
     pick = random.Random(5)
     spots = [place(pick.gauss(10, 0.1), (pick.gauss(180, 0.1) + 180) % 360 - 180) for _ in range(500)]
     spots += [place(pick.gauss(40, 1), pick.gauss(0, 1)) for _ in range(150)]
     rows = [payment(seq, 0, location=spot) for seq, spot in enumerate(spots)]
-    homes = places.estimate_card_homes(payments(spark, rows), shard_size=100)
+    homes = places.estimate_card_homes(payments(spark, rows))
     assert_good_homes(homes, rows)
     assert brute_force.distance_km(place(*homes.first()[2:4]), place(10, 180)) < 15
+
+
+def test_a_card_with_three_clusters_gets_the_same_home_at_any_size(spark):
+    pick, towns = random.Random(6), [(50, 8)] * 8 + [(41, -4)] * 7 + [(42, 13)] * 5
+    spots = [place(pick.gauss(north, 0.1), pick.gauss(east, 0.1)) for north, east in towns * 10]
+    rows = [payment(seq, 0, card_id="small", location=spot) for seq, spot in enumerate(spots)]
+    many = [payment(seq, 0, card_id="large", location=spot) for seq, spot in enumerate(spots * 300, len(spots))]
+    homes = places.estimate_card_homes(payments(spark, rows + many))
+    assert_good_homes(homes.where("card_id = 'small'"), rows)
+    large, small = homes.orderBy("card_id").collect()
+    assert large.positions == 60_000 and large.mean_km == pytest.approx(small.mean_km, abs=0.01)
+    assert brute_force.distance_km(place(*large[2:4]), place(*small[2:4])) < 3
