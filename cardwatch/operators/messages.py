@@ -15,6 +15,9 @@ from cardwatch.functions.times import utc_date
 from cardwatch.schemas import PAYMENT, PAYMENT_COLUMNS, SCORED, SCORED_COLUMNS
 from cardwatch.sources.folders import materialize
 
+# The order in which the rules see the payments of parsed messages.
+CLOCK_ORDER = ("clock_ms", "arrival_us", "seq")
+
 _LEGACY_TIME = "timestamp"
 _BLANK = r"\A[ \t\r\n]*+\z"
 _IDENTIFIED = SCORED.replace("transaction_id string", "transaction_id string not null")
@@ -80,12 +83,12 @@ def _record(fields: Mapping[str, Column], names: Sequence[str], text: Callable[[
     return F.struct(*((fields[name] if name in fields else text(name)).alias(name) for name in names))
 
 
-def parse_payments(messages: DataFrame) -> DataFrame:
+def parse_payments(messages: DataFrame, *keep: str) -> DataFrame:
     """The payments that the detector accepts, shaped like the archive, with the offset as `seq`.
 
     Decoding is lenient: numbers may come as text or booleans, and missing amounts and times get defaults.
     A message is dropped only if it is no JSON object, or if its location is filled but is no object.
-    `arrival_us` orders the messages of one millisecond.
+    `arrival_us` orders the messages of one millisecond. The messages' columns to `keep` come last.
     """
     sent = _member("producer_ts_ms")
     fields = {
@@ -102,16 +105,19 @@ def parse_payments(messages: DataFrame) -> DataFrame:
             F.unix_millis("msg_ts").alias("arrival_ts_ms"),
             "record.*",
             F.unix_micros("msg_ts").alias("arrival_us"),
+            *keep,
         )
         .withColumns(defaults())
     )
 
 
-def decode_scored(messages: DataFrame) -> DataFrame:
+def decode_scored(messages: DataFrame, *keep: str) -> DataFrame:
     """The scored records that the store's writers accept: JSON objects with a non-empty text id.
 
     Decoding is strict: a member of the wrong JSON type gives null. Old senders name the producer's time
     `timestamp`; it is taken, and the row marked `migrated`, only if `producer_ts_ms` is absent altogether.
+    The detector publishes non-finite numbers as strings, since JSON has no others, so they too become null.
+    The messages' columns to `keep` come last.
     """
 
     def number(value: Column) -> Column:
@@ -129,7 +135,8 @@ def decode_scored(messages: DataFrame) -> DataFrame:
     }
     record = _record(fields, SCORED_COLUMNS, _only_text)
     decoded = _decoded(messages, _IDENTIFIED, (*SCORED_COLUMNS, _LEGACY_TIME), F.when(~_lacks_id(), record))
-    return decoded.select("msg_offset", "msg_ts", "record.*", (sent.isNull() & legacy.isNotNull()).alias("migrated"))
+    migrated = (sent.isNull() & legacy.isNotNull()).alias("migrated")
+    return decoded.select("msg_offset", "msg_ts", "record.*", migrated, *keep)
 
 
 def _dropped(messages: DataFrame, source: str, member: str, is_faulty: Column, fault: str) -> DataFrame:
@@ -189,13 +196,14 @@ def encode_payments(payments: DataFrame) -> DataFrame:
     )
 
 
-def encode_scored(records: DataFrame) -> DataFrame:
+def encode_scored(records: DataFrame, *keep: str) -> DataFrame:
     """Scored records as unkeyed messages that keep the offset and time of the message that they answer."""
     return records.select(
         F.col("seq").alias("msg_offset"),
         F.timestamp_micros("arrival_us").alias("msg_ts"),
         F.lit(None).cast("string").alias("msg_key"),
         js.encode_json(SCORED_COLUMNS).alias("msg_value"),
+        *keep,
     )
 
 

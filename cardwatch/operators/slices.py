@@ -56,14 +56,6 @@ class Slices:
         return _count_cuts_passed(rows, name, point, self._cuts).withColumn(name, self._key_hash + F.col(name))
 
 
-def label_segments(rows: DataFrame, name: str, order: Sequence[Column | str], total: int, segments: int) -> DataFrame:
-    """Divide a table of `total` rows into consecutive segments of about equal size, numbered from 0."""
-    point = _point(*order)
-    sample, _ = _sample(rows, point, max(1, total // segments))
-    cuts = [sample[len(sample) * number // segments] for number in range(1, segments)] if sample else []
-    return _count_cuts_passed(rows, name, point, cuts)
-
-
 def _slice_rows(rows: DataFrame, total: int) -> int:
     conf = rows.sparkSession.conf
     slices = min(MAX_SLICES, _SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")))

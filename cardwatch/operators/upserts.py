@@ -5,7 +5,7 @@ A log has the scored columns, its order (`batch_id`, then `seq`) and each row's
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,18 +24,30 @@ def require_id(log: DataFrame) -> DataFrame:
     return log.where(is_given(ID))
 
 
+def latest(key: Sequence[str], order: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A way to condense rows that keeps just the last of each key."""
+
+    def condense(rows: DataFrame) -> DataFrame:
+        others = F.struct(*(name for name in rows.columns if name not in key))
+        last = rows.groupBy(*key).agg(F.max_by(others, F.struct(*order)).alias("last"))
+        return last.select(*key, "last.*").select(*rows.columns)
+
+    return condense
+
+
 def fold_log(log: DataFrame, last: Sequence[str] = REVISABLE_COLUMNS, first: Sequence[str] = ()) -> DataFrame:
     """One row per id: the `last` columns of its last row, and the `first` columns and write time of its first.
 
+    `last_version` and `first_version` are those two rows' places in the log.
     This is an aggregate, so even an id that floods the log is reduced before the shuffle.
     """
-    order = F.struct(*LOG_ORDER)
+    order, written = F.struct(*LOG_ORDER), F.col("batch_ts").alias("ingest_ts")
     return (
         require_id(log)
         .groupBy(ID)
         .agg(
-            F.max_by(F.struct(*last), order).alias("last"),
-            F.min_by(F.struct(F.col("batch_ts").alias("ingest_ts"), *first), order).alias("first"),
+            F.max_by(F.struct(*last, order.alias("last_version")), order).alias("last"),
+            F.min_by(F.struct(written, *first, order.alias("first_version")), order).alias("first"),
             F.count("*").alias("deliveries"),
         )
         .select(ID, "last.*", "first.*", "deliveries")
@@ -61,14 +73,20 @@ def merge_log(stored: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
-def _comparable() -> Column:
+def comparable() -> Column:
     """The revisable fields in a form in which a null location equals one with two null coordinates."""
     return F.struct(*flattened(REVISABLE_COLUMNS))
 
 
+def digests(log: DataFrame) -> DataFrame:
+    """Each row's id, its place in the log, and a `digest` that tells whether two rows have equal revisable fields."""
+    fields = flattened(REVISABLE_COLUMNS)
+    return log.select(ID, *LOG_ORDER, F.xxhash64(*fields, *map(F.isnull, fields)).alias("digest"))
+
+
 def count_writes(stored: DataFrame, log: DataFrame, *by: str) -> DataFrame:
     """How many of the log's rows insert, change or merely repeat a transaction when applied one by one."""
-    fields = _comparable().alias("fields")
+    fields = comparable().alias("fields")
     initial = stored.select(ID, F.lit(False).alias("logged"), *(F.lit(0).alias(name) for name in LOG_ORDER), fields)
     versions = initial.union(require_id(log).select(ID, F.lit(True), *LOG_ORDER, fields))
     before, after = F.col("before"), F.col("fields")
@@ -105,8 +123,8 @@ def reconcile(stored: DataFrame, log: DataFrame) -> DataFrame:
         .otherwise("current")
     )
     return (
-        stored.select(ID, _comparable().alias("held"))
-        .join(fold_log(log).select(ID, _comparable().alias("logged"), "deliveries"), ID, "full")
+        stored.select(ID, comparable().alias("held"))
+        .join(fold_log(log).select(ID, comparable().alias("logged"), "deliveries"), ID, "full")
         .withColumn("changed_fields", changed)
         .select(ID, status.alias("status"), "changed_fields", F.coalesce("deliveries", F.lit(0)).alias("deliveries"))
     )

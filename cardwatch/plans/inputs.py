@@ -4,7 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardwatch.sources.tables import load
+from cardwatch.sources.tables import load, stream_table
+
+
+def live(spark: SparkSession, data_dir: str, name: str = "card_transactions") -> DataFrame:
+    """One of the tables as a stream, through the same source as the command line's."""
+    return stream_table(spark, f"{data_dir}/{name}.parquet", name)
 
 
 def archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,11 +9,9 @@ from pyspark.sql import functions as F
 from cardwatch.learning import classifier, outliers, segments
 from cardwatch.plans import inputs
 from cardwatch.plans.backtesting import TEST_FROM_MS
-from cardwatch.schemas import ARRIVAL_ORDER
 from cardwatch.sources.folders import work_folder
 from cardwatch.sources.versioned import VersionedTable
 from cardwatch.streaming.queries import Run
-from cardwatch.streaming.replay import replay
 from cardwatch.streaming.serving import start_model_scoring
 
 
@@ -31,7 +29,7 @@ def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     (payments, cards), folder = _inputs(spark, data_dir), work_folder(spark, "serving")
     at_rest = classifier.learn_and_evaluate(payments, cards, TEST_FROM_MS, folder)
     model, output, run = PipelineModel.load(f"{folder}/model"), f"{folder}/scores", Run(f"{folder}/checkpoint")
-    replay(payments, ARRIVAL_ORDER, lambda live: start_model_scoring(live, cards, model, output, run, TEST_FROM_MS))
+    start_model_scoring(inputs.live(spark, data_dir), cards, model, output, run, TEST_FROM_MS).awaitTermination()
     served = VersionedTable(spark, output, at_rest.schema).read().drop("rule_flag")
     return served.join(at_rest.select("seq", F.col("score").alias("batch_score")), "seq", "left")
 

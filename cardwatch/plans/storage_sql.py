@@ -29,19 +29,28 @@ UPSERT_KEEP_FIRST = f"""
     SELECT transaction_id, {REVISABLE}, first_ts AS ingest_ts, first_type AS anomaly_type, first_types AS detected_types
     FROM {LATEST_LOG_ROWS}"""
 
-WRITE_STATS = f"""
-    WITH versions AS (
-        SELECT transaction_id, NULL AS batch_id, NULL AS seq, row({REVISABLE}) AS fields FROM stored_transactions
-        UNION ALL
-        SELECT transaction_id, batch_id, seq, row({REVISABLE}) FROM scored_transactions WHERE transaction_id <> ''),
-    applied AS (
-        SELECT batch_id, row_number() OVER in_order = 1 AS is_new,
-            fields IS DISTINCT FROM lag(fields) OVER in_order AS differs
-        FROM versions WINDOW in_order AS (PARTITION BY transaction_id ORDER BY batch_id NULLS FIRST, seq))
-    SELECT batch_id, count(*) AS docs, count(*) FILTER (is_new) AS inserts,
-        count(*) FILTER (differs AND NOT is_new) AS updates, count(*) FILTER (NOT differs) AS unchanged,
-        (sum(count(*) FILTER (differs)) OVER (ORDER BY batch_id))::BIGINT AS total_written
-    FROM applied WHERE batch_id IS NOT NULL GROUP BY batch_id"""
+
+def applied(log: str = "scored_transactions") -> str:
+    """A subquery of the stored rows and then a log's, each marked if it `is_new` or `differs` from the one before."""
+    return f"""(
+    SELECT *, row_number() OVER in_order = 1 AS is_new,
+        row({REVISABLE}) IS DISTINCT FROM lag(row({REVISABLE})) OVER in_order AS differs
+    FROM (FROM stored_transactions UNION ALL BY NAME FROM {log} WHERE transaction_id <> '')
+    WINDOW in_order AS (PARTITION BY transaction_id ORDER BY batch_id NULLS FIRST, seq))"""
+
+
+WRITE_COUNTS = """
+    count(*) AS docs, count(*) FILTER (is_new) AS inserts, count(*) FILTER (differs AND NOT is_new) AS updates,
+    count(*) FILTER (NOT differs) AS unchanged,
+    (sum(count(*) FILTER (differs)) OVER (ORDER BY batch_id))::BIGINT AS total_written"""
+
+WRITE_STATS = f"SELECT batch_id, {WRITE_COUNTS} FROM {applied()} WHERE batch_id IS NOT NULL GROUP BY batch_id"
+
+STORE_HISTORY = f"""
+    SELECT transaction_id, row_number() OVER in_order AS version, seq, coalesce(batch_ts, ingest_ts) AS valid_from,
+        lead(batch_ts) OVER in_order AS valid_to, {REVISABLE}
+    FROM {applied()} WHERE differs
+    WINDOW in_order AS (PARTITION BY transaction_id ORDER BY batch_id NULLS FIRST, seq)"""
 
 CLUSTER_STORE = f"""
     SELECT transaction_id,

@@ -1,10 +1,11 @@
-"""The streaming jobs, each run over a table replayed in order and returning its final output."""
+"""The streaming jobs, each run until it has caught up with a table, and returning its final output."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,23 +13,25 @@ from cardwatch.config import FREQUENT, LOCATION_CHANGE
 from cardwatch.functions.payments import flatten_location
 from cardwatch.operators import card_state, messages
 from cardwatch.plans import inputs
-from cardwatch.schemas import ARRIVAL_ORDER, LOG_ORDER, SCORED_COLUMNS
+from cardwatch.schemas import SCORED_COLUMNS
 from cardwatch.sources.folders import scratch_folder, work_folder
 from cardwatch.sources.relational import RelationalStore
 from cardwatch.sources.store import TransactionStore
+from cardwatch.sources.tables import stream_table
 from cardwatch.sources.topics import FolderTopic
 from cardwatch.sources.versioned import VersionedTable, publish
 from cardwatch.streaming import dashboards, detector, screening, sessions, writers
 from cardwatch.streaming.experiment import Experiment
-from cardwatch.streaming.queries import Run
-from cardwatch.streaming.replay import replay
+from cardwatch.streaming.queries import Retry, Run
 
 # 2025-03-04 18:10 UTC, when the backfill hands over to the live detector.
 HANDOVER_MS = 1_741_111_800_000
+FLUSH_ROWS = 500
+BENCHMARK_BATCHES = 11
 
-
-def _message_order() -> list[Column | str]:
-    return [F.unix_micros("msg_ts"), "msg_offset"]
+_RAW, _SCORED, _LOG = "transaction_messages", "scored_messages", "scored_transactions"
+# Somebody waits for the result of these jobs, so their writers give up after about ten seconds.
+_RETRY = Retry(attempts=20)
 
 
 def _new_run(spark: SparkSession, purpose: str) -> tuple[str, Run]:
@@ -36,30 +39,34 @@ def _new_run(spark: SparkSession, purpose: str) -> tuple[str, Run]:
     return f"{folder}/output", Run(f"{folder}/checkpoint")
 
 
-def _output_of(start: Callable[..., StreamingQuery], table: DataFrame, order: Sequence[str], **options) -> str:
-    """Replay the table through a job that takes `(stream, output, run)`, and return the path of its output."""
-    output, run = _new_run(table.sparkSession, start.__name__.removeprefix("start_"))
-    replay(table, order, lambda stream: start(stream, output=output, run=run, **options))
+def _output_of(start: Callable[..., StreamingQuery], stream: DataFrame, **options) -> str:
+    """Run a job that takes `(stream, output, run)`, and return the path of its output."""
+    output, run = _new_run(stream.sparkSession, start.__name__.removeprefix("start_"))
+    start(stream, output=output, run=run, **options).awaitTermination()
     return output
 
 
-def _written_by(start: Callable[..., StreamingQuery], table: DataFrame, order=ARRIVAL_ORDER, **options) -> DataFrame:
-    return VersionedTable(table.sparkSession, _output_of(start, table, order, **options)).read()
+def _written_by(start: Callable[..., StreamingQuery], stream: DataFrame, **options) -> DataFrame:
+    return VersionedTable(stream.sparkSession, _output_of(start, stream, **options)).read()
+
+
+def _scored_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    return writers.scored_log(inputs.live(spark, data_dir, _SCORED))
 
 
 def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the input topic as a stream from its earliest offset, and archive every message exactly once."""
     output, run = _new_run(spark, "raw-archive")
-    raw = inputs.raw_messages(spark, data_dir)
-    replay(raw, _message_order(), lambda stream: run.to_parquet(stream, output))
+    raw = inputs.live(spark, data_dir, _RAW)
+    run.to_parquet(raw, output).awaitTermination()
     return spark.read.schema(raw.schema).parquet(output)
 
 
 def write_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON messages that the live detector publishes, as a consumer receives them."""
     output, run = _new_run(spark, "detector")
-    topic, raw = FolderTopic(output), inputs.raw_messages(spark, data_dir)
-    replay(raw, _message_order(), lambda stream: detector.start_detector(stream, topic, run))
+    topic = FolderTopic(output)
+    detector.start_detector(inputs.live(spark, data_dir, _RAW), topic, run).awaitTermination()
     return topic.read(spark).drop("topic")
 
 
@@ -68,16 +75,25 @@ def detect_anomalies_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_location(messages.decode_own_scored(write_scored(spark, data_dir)))
 
 
+def stream_detector_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live detector's log: every alert with the card history behind it, and every message it could not judge."""
+    folder, run = _new_run(spark, "detector")
+    topic, feed = FolderTopic(f"{folder}/scored"), f"{folder}/feed"
+    detector.start_detector(inputs.live(spark, data_dir, _RAW), topic, run, feed=feed).awaitTermination()
+    return VersionedTable(spark, feed).read()
+
+
 def detect_store_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole experiment: score the raw messages, store the results by id, and report accuracy from the store."""
-    experiment, raw = Experiment(spark, work_folder(spark, "experiment")), inputs.raw_messages(spark, data_dir)
-    replay(raw, _message_order(), experiment.start_detector, lambda _: experiment.start_writer())
+    experiment = Experiment(spark, Run(work_folder(spark, "experiment")))
+    experiment.start_detector(inputs.live(spark, data_dir, _RAW)).awaitTermination()
+    experiment.start_writer(_RETRY).awaitTermination()
     return experiment.report()
 
 
 def stream_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score typed payments as they arrive. Though stopped and resumed on the way, this equals the backfill."""
-    scored = _written_by(detector.start_scoring, inputs.archive(spark, data_dir))
+    scored = _written_by(detector.start_scoring, inputs.live(spark, data_dir))
     return flatten_location(scored.select("seq", *SCORED_COLUMNS)).drop("proc_ts_ms")
 
 
@@ -88,20 +104,20 @@ def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     inbox = scratch_folder(spark, "inbox")
     for part in (archive.where(is_before), archive.where(~is_before)):
         part.write.mode("append").parquet(inbox)
-        detector.start_scoring(spark.readStream.schema(archive.schema).parquet(inbox), output, run).awaitTermination()
+        detector.start_scoring(stream_table(spark, inbox, "card_transactions"), output, run).awaitTermination()
     return VersionedTable(spark, output).read().select("seq", "detected_types", "anomaly", "anomaly_type")
 
 
 def stream_frequent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequency rule on live payments, with each one's count of recent payments on its card."""
-    scored = _written_by(detector.start_scoring, inputs.archive(spark, data_dir), evidence=True)
+    scored = _written_by(detector.start_scoring, inputs.live(spark, data_dir), evidence=True)
     flagged = F.array_contains("detected_types", FREQUENT).alias("flagged")
     return scored.select("seq", "card_key", "window_count", flagged)
 
 
 def stream_location_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """The location rule on live payments, with the time and distance since each one's previous position."""
-    scored = _written_by(detector.start_scoring, inputs.archive(spark, data_dir), evidence=True)
+    scored = _written_by(detector.start_scoring, inputs.live(spark, data_dir), evidence=True)
     flagged = F.array_contains("detected_types", LOCATION_CHANGE).alias("flagged")
     return scored.select("seq", "card_key", "gap_ms", "distance_km", flagged)
 
@@ -109,88 +125,97 @@ def stream_location_change(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live feed of flagged cards, written beside a copy of the whole scored stream."""
     feed = work_folder(spark, "alert-feed")
-    _output_of(detector.start_scoring, inputs.archive(spark, data_dir), ARRIVAL_ORDER, alert_feed=feed)
+    _output_of(detector.start_scoring, inputs.live(spark, data_dir), alert_feed=feed)
     return VersionedTable(spark, feed).read()
 
 
 def backfill_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand over from a backfill to the live detector through a snapshot, so that no card's history is lost."""
-    archive, is_history = inputs.archive(spark, data_dir), F.col("arrival_ts_ms") < HANDOVER_MS
-    snapshot = publish(card_state.snapshot(archive.where(is_history)), work_folder(spark, "card-state"))
-    scored = _written_by(detector.start_scoring, archive.where(~is_history), snapshot=snapshot, evidence=True)
+    is_history = F.col("arrival_ts_ms") < HANDOVER_MS
+    history, live = inputs.archive(spark, data_dir).where(is_history), inputs.live(spark, data_dir).where(~is_history)
+    snapshot = publish(card_state.snapshot(history), work_folder(spark, "card-state"))
+    scored = _written_by(detector.start_scoring, live, snapshot=snapshot, evidence=True)
     return scored.select("seq", "card_key", "window_count", "anomaly", "detected_types")
 
 
 def stream_score_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score live payments on the senders' clock. A late one is judged at its card's current time."""
-    return _written_by(detector.start_event_time_scoring, inputs.archive(spark, data_dir))
+    return _written_by(detector.start_event_time_scoring, inputs.live(spark, data_dir))
 
 
 def stream_alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quiet detector: bursts need a minimum total, and repeated alerts wait out a cooldown."""
-    return _written_by(detector.start_quiet_alerts, inputs.archive(spark, data_dir))
+    return _written_by(detector.start_quiet_alerts, inputs.live(spark, data_dir))
 
 
 def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove redelivered payments from the live stream, remembering each id for an hour."""
-    passed = _written_by(screening.start_deduplication, inputs.archive(spark, data_dir))
+    passed = _written_by(screening.start_deduplication, inputs.live(spark, data_dir))
     return passed.select("seq", "arrival_ts_ms", "transaction_id", "card_id", "transaction_value")
 
 
 def stream_registry_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the card, user and limit that each live payment claims against the registry."""
     cards = inputs.cards(spark, data_dir)
-    output = _output_of(screening.start_registry_checks, inputs.archive(spark, data_dir), ARRIVAL_ORDER, cards=cards)
+    output = _output_of(screening.start_registry_checks, inputs.live(spark, data_dir), cards=cards)
     return spark.read.schema("seq bigint, finding string, card_id string").parquet(output)
 
 
 def stream_burst_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each run of rapid payments on a card once, as a session."""
     output, run = _new_run(spark, "sessions")
-    archive = inputs.archive(spark, data_dir)
-    replay(archive, ARRIVAL_ORDER, lambda stream: sessions.start_burst_sessions(stream, output, run))
+    sessions.start_burst_sessions(inputs.live(spark, data_dir), output, run).awaitTermination()
     return sessions.read_burst_sessions(spark, output, run)
 
 
 def stream_anomaly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live panel of alerts per rule in five-minute windows that slide by a minute, late alerts counted apart."""
-    output = _output_of(dashboards.start_anomaly_counts, inputs.scored_log(spark, data_dir), LOG_ORDER)
-    return dashboards.anomaly_counts_table(spark, output).read()
+    output = _output_of(dashboards.start_anomaly_counts, inputs.live(spark, data_dir, _LOG))
+    return dashboards.read_anomaly_counts(spark, output)
 
 
 def stream_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each day's confusion counts current, taking back the old outcome when a transaction is revised."""
-    return _written_by(dashboards.start_accuracy, inputs.scored_log(spark, data_dir), LOG_ORDER)
+    return _written_by(dashboards.start_accuracy, inputs.live(spark, data_dir, _LOG))
 
 
 def stream_throughput_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the throughput panel current from live samples, marking the values at its red threshold."""
-    output = _output_of(dashboards.start_throughput_panel, inputs.samples(spark, data_dir), ["ts_ms"])
-    return dashboards.throughput_table(spark, output).read()
+    output = _output_of(dashboards.start_throughput_panel, inputs.live(spark, data_dir, "metric_samples"))
+    return dashboards.read_throughput_panel(spark, output)
 
 
 def store_scored_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store's writer: upsert scored messages into the existing store, safely across retries and restarts."""
     path, run = _new_run(spark, "store-writer")
-    store, raw = TransactionStore(spark, path), inputs.scored_messages(spark, data_dir)
+    store = TransactionStore(spark, path)
     store.load(inputs.stored(spark, data_dir))
-    replay(raw, ["msg_offset"], lambda stream: writers.start_store_writer(writers.scored_log(stream), store, run))
+    writers.start_store_writer(_scored_topic(spark, data_dir), store, run, retry=_RETRY).awaitTermination()
     return flatten_location(store.read())
 
 
+def stream_flush_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live writer's ledger: what each flush of 500 messages did to the store, with the running total written."""
+    folder, run = _new_run(spark, "store-writer")
+    store, report = TransactionStore(spark, f"{folder}/store"), f"{folder}/report"
+    store.load(inputs.stored(spark, data_dir))
+    writers.start_store_writer(_scored_topic(spark, data_dir), store, run, report, FLUSH_ROWS).awaitTermination()
+    return VersionedTable(spark, report).read()
+
+
 def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the document store from nothing by streaming the typed log of scored rows into it."""
     path, run = _new_run(spark, "store-writer")
-    store, log = TransactionStore(spark, path), inputs.scored_log(spark, data_dir)
-    replay(log, LOG_ORDER, lambda stream: writers.start_store_writer(stream, store, run))
+    store = TransactionStore(spark, path)
+    writers.start_store_writer(inputs.live(spark, data_dir, _LOG), store, run, retry=_RETRY).awaitTermination()
     return flatten_location(store.read())
 
 
 def write_relational(spark: SparkSession, data_dir: str) -> DataFrame:
     """The relational writer: stream scored rows into a SQL table keyed by transaction id, and read it back."""
     folder, run = _new_run(spark, "relational-writer")
-    database, log = RelationalStore.temporary(spark, folder), inputs.scored_log(spark, data_dir)
-    replay(log, LOG_ORDER, lambda stream: writers.start_relational_writer(stream, database, run))
+    database = RelationalStore.temporary(spark, folder)
+    writers.start_relational_writer(inputs.live(spark, data_dir, _LOG), database, run, _RETRY).awaitTermination()
     return database.read()
 
 
@@ -198,10 +223,7 @@ def benchmark_store_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed the same scored messages to both stores, and measure the write throughput and latency of each."""
     folder, run = _new_run(spark, "write-benchmark")
     stores = {"document": TransactionStore(spark, f"{folder}/store"), "sql": RelationalStore.temporary(spark, folder)}
-    timings, raw = f"{folder}/timings", inputs.scored_messages(spark, data_dir)
-
-    def start(stream: DataFrame) -> StreamingQuery:
-        return writers.start_write_benchmark(writers.scored_log(stream), stores, timings, run)
-
-    replay(raw, ["msg_offset"], start)
+    batch_rows = messages.decode_scored(inputs.scored_messages(spark, data_dir)).count() // BENCHMARK_BATCHES + 1
+    run, timings = replace(run, batch_rows=min(batch_rows, run.row_limit(spark))), f"{folder}/timings"
+    writers.start_write_benchmark(_scored_topic(spark, data_dir), stores, timings, run).awaitTermination()
     return writers.summarize_timings(VersionedTable(spark, timings).read())

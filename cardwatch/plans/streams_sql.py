@@ -39,10 +39,14 @@ STREAM_SCORE = scoring_sql.SCORE_TRANSACTIONS
 STREAM_RESUME = scoring_sql.COMBINE_VERDICTS
 STREAM_FREQUENT = f"SELECT seq, card_key, window_count, frequent AS flagged FROM {SCORED_ARCHIVE}"
 
-STREAM_LOCATION_CHANGE = f"""
-    SELECT seq, card_key, CASE WHEN gap_ms <= 900000 THEN gap_ms END AS gap_ms,
-        CASE WHEN gap_ms <= 900000 THEN distance_km END AS distance_km, moved AS flagged
-    FROM {SCORED_ARCHIVE}"""
+STREAM_LOCATION_CHANGE = f"SELECT seq, card_key, gap_ms, distance_km, moved AS flagged FROM {SCORED_ARCHIVE}"
+
+STREAM_DETECTOR_LOG = f"""
+    SELECT msg_offset, 'detect' AS kind, card_id, fired AS detected, window_count, gap_ms
+    FROM {_SCORED_MESSAGES} WHERE flagged
+    UNION ALL BY NAME
+    SELECT msg_offset, 'rule_error' AS kind, reason FROM ({messages_sql.QUARANTINE_MESSAGES})
+    WHERE source = 'input' AND reason IN ('not_object', 'bad_location')"""
 
 ALERT_FEED = f"SELECT seq, card_id, fired AS detected FROM {SCORED_ARCHIVE} WHERE flagged"
 
@@ -111,6 +115,14 @@ STORE_SCORED_STREAM = storage_sql.merged_into_store(
     FROM {messages_sql.ACCEPTED_SCORED} QUALIFY msg_offset = max(msg_offset) OVER (PARTITION BY transaction_id))"""
 )
 
+_IN_FLUSHES = f"""(
+    SELECT *, msg_offset AS seq, (row_number() OVER (ORDER BY msg_offset) + 499) // 500 AS batch_id
+    FROM {messages_sql.ACCEPTED_SCORED})"""
+
+STREAM_FLUSH_REPORT = f"""
+    SELECT batch_id AS flush_no, min(seq) AS first_offset, max(seq) AS last_offset, {storage_sql.WRITE_COUNTS}
+    FROM {storage_sql.applied(_IN_FLUSHES)} WHERE batch_id IS NOT NULL GROUP BY batch_id"""
+
 STREAM_UPSERT = f"SELECT transaction_id, {REVISABLE}, first_ts AS ingest_ts FROM {LATEST_LOG_ROWS}"
 
 WRITE_RELATIONAL = f"""

@@ -39,6 +39,8 @@ RULE_DETAILS = "anomaly_type string, detected_types array<string>"
 SCORED_COLUMNS = ("transaction_id", *REVISABLE_COLUMNS, *RULE_DETAIL_COLUMNS)
 SCORED = f"transaction_id string, {_REVISABLE}, {RULE_DETAILS}"
 STORED = f"transaction_id string, {_REVISABLE}, ingest_ts timestamp"
+STORED_VERSION = f"""
+    transaction_id string, version bigint, batch_id bigint, seq bigint, valid_from timestamp, {_REVISABLE}"""
 
 MESSAGE = "msg_offset bigint, topic string, msg_ts timestamp, msg_key string, msg_value string"
 
@@ -54,6 +56,8 @@ TABLES = {
     "rule_settings": """
         setting_id bigint, freq_window_sec int, freq_threshold int, loc_window_min int, loc_distance_km double""",
 }
+# Those, and the tables that only jobs write.
+KINDS = TABLES | {"quarantine": "source string, msg_offset bigint, msg_ts timestamp, reason string, msg_value string"}
 
 # The order in which payments reached the detector, and in which scored rows reached the store's writer.
 ARRIVAL_ORDER = ("arrival_ts_ms", "seq")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import contextlib
+import itertools
+import math
 import re
 import uuid
 from collections.abc import Iterator, Mapping
@@ -14,10 +16,13 @@ from pyspark.sql import functions as F
 from cardwatch.functions.numbers import finite_or_null
 from cardwatch.functions.payments import flattened
 from cardwatch.operators import upserts
-from cardwatch.schemas import REVISABLE_COLUMNS
+from cardwatch.schemas import LOG_ORDER, REVISABLE_COLUMNS
 from cardwatch.sources import folders
 
 URL_SETTING = "spark.cardwatch.jdbc.url"
+CONNECTIONS_SETTING = "spark.cardwatch.jdbc.connections"
+FETCH_ROWS = 10_000
+ROWS_PER_READ = 1_000_000
 
 _COLUMNS = {
     "transaction_id": "text",
@@ -33,15 +38,22 @@ _COLUMNS = {
     "anomaly": "boolean",
     "ingest_ts": "timestamp with time zone",
 }
+# The places in the log of the rows that set the write time and the other columns.
+_VERSIONS = {f"{end}_{name}": f"{end}_version.{name}" for end in ("first", "last") for name in LOG_ORDER}
 _DERBY_TYPES = {"text": "clob", "timestamp with time zone": "timestamp"}
 
 # Databases limit the length of keys and may ignore case or trailing spaces, so the key is the id's SHA-256.
 _KEY = "id_digest"
+_KEY_PREFIXES = 16**6
 _TABLE_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]{0,44}")
 
 
 class RelationalStore:
-    """Executors load each batch into a staging table in parallel, and one transaction then merges it."""
+    """Executors load each batch into a staging table in parallel, and one transaction then merges it.
+
+    `connections` is how many tasks load at once. It defaults to `spark.cardwatch.jdbc.connections`, or else to the
+    cluster's cores, up to 64.
+    """
 
     def __init__(
         self,
@@ -49,11 +61,14 @@ class RelationalStore:
         url: str,
         table: str = "processed_transactions",
         properties: Mapping[str, str] | None = None,
-        connections: int = 4,
+        connections: int | None = None,
+        fetch_rows: int = FETCH_ROWS,
     ) -> None:
         if not _TABLE_NAME.fullmatch(table):
             raise ValueError(f"a table name must be at most 45 letters, digits and underscores: {table!r}")
-        self._spark, self._url, self._properties, self._connections = spark, url, dict(properties or {}), connections
+        cores = min(spark.sparkContext.defaultParallelism, 64)
+        self._connections = connections or int(spark.conf.get(CONNECTIONS_SETTING, str(cores)))
+        self._spark, self._url, self._properties, self._fetch_rows = spark, url, dict(properties or {}), fetch_rows
         self._table, self._staging = table, f"cardwatch_staging_{table}"
 
     @classmethod
@@ -66,14 +81,15 @@ class RelationalStore:
 
     def create_if_missing(self) -> None:
         types = _DERBY_TYPES if self._url.startswith("jdbc:derby:") else {}
-        columns = ", ".join(f"{name} {types.get(kind, kind)}" for name, kind in _COLUMNS.items())
+        declared = _COLUMNS | dict.fromkeys(_VERSIONS, "bigint")
+        columns = ", ".join(f"{name} {types.get(kind, kind)}" for name, kind in declared.items())
         with self._transaction() as connection:
             for table, constraint in ((self._table, "primary key"), (self._staging, "not null")):
                 if not _has_table(connection, table):
                     _execute(connection, f"create table {table} ({_KEY} char(64) {constraint}, {columns})")
 
     def upsert(self, log: DataFrame) -> None:
-        """Apply a log, all or nothing. The latest version wins and the first write time stays."""
+        """Apply a log, all or nothing. The latest version wins and the earliest sets the write time, in any order."""
         with self._transaction() as connection:
             _execute(connection, f"truncate table {self._staging}")
         options = {"numPartitions": str(self._connections), "batchsize": "5000", **self._properties}
@@ -82,29 +98,48 @@ class RelationalStore:
             _execute(connection, self._merge_statement())
 
     def read(self) -> DataFrame:
-        """The table, read in parallel over equal ranges of its key."""
-        edges = [f"{0x10000 * part // self._connections:04x}" for part in range(self._connections)] + ["g"]
-        ranges = [f"{_KEY} >= '{low}' and {_KEY} < '{high}'" for low, high in zip(edges, edges[1:])]
-        rows = self._spark.read.jdbc(self._url, self._table, predicates=ranges, properties=self._properties)
+        """The table, streamed in parallel over equal ranges of its key, each of a bounded number of rows."""
+        with self._transaction() as connection, contextlib.closing(connection.createStatement()) as statement:
+            counted = statement.executeQuery(f"select count(*) from {self._table}")
+            counted.next()
+            parts = max(math.ceil(counted.getLong(1) / ROWS_PER_READ), self._connections)
+        edges = [f"{_KEY_PREFIXES * part // parts:06x}" for part in range(parts)] + ["g"]
+        ranges = [f"{_KEY} >= '{low}' and {_KEY} < '{high}'" for low, high in itertools.pairwise(edges)]
+        options = {"fetchsize": str(self._fetch_rows), **self._properties}
+        rows = self._spark.read.jdbc(self._url, self._table, predicates=ranges, properties=options)
         return rows.select(*(F.col(name).alias(name) for name in _COLUMNS))
 
     def _merge_statement(self) -> str:
-        names = [_KEY, *_COLUMNS]
-        revised = [name for name in _COLUMNS if name not in (upserts.ID, "ingest_ts")]
+        """A row that is neither newer nor earlier than the one held, as in a replay, is not written at all."""
+
+        def precedes(one: str, other: str, end: str) -> str:
+            batch, seq = (f"{end}_{name}" for name in LOG_ORDER)
+            in_batch = f"{one}.{batch} = {other}.{batch} and {one}.{seq} < {other}.{seq}"
+            return f"({one}.{batch} < {other}.{batch} or {in_batch})"
+
+        def update_if(condition: str, columns: list[str]) -> str:
+            return f" when matched and {condition} then update set {', '.join(f'{c} = staged.{c}' for c in columns)}"
+
+        names = [_KEY, *_COLUMNS, *_VERSIONS]
+        of_first = ["ingest_ts", *(f"first_{name}" for name in LOG_ORDER)]
+        of_last = [name for name in names if name not in (_KEY, upserts.ID, *of_first)]
+        is_newer, is_earlier = precedes("held", "staged", "last"), precedes("staged", "held", "first")
         return (
             f"merge into {self._table} held using {self._staging} staged on held.{_KEY} = staged.{_KEY}"
-            f" when matched then update set {', '.join(f'{name} = staged.{name}' for name in revised)}"
-            f" when not matched then insert ({', '.join(names)})"
-            f" values ({', '.join(f'staged.{name}' for name in names)})"
+            + update_if(f"{is_newer} and {is_earlier}", of_last + of_first)
+            + update_if(is_newer, of_last)
+            + update_if(is_earlier, of_first)
+            + f" when not matched then insert ({', '.join(names)})"
+            + f" values ({', '.join(f'staged.{name}' for name in names)})"
         )
 
     @contextlib.contextmanager
     def _transaction(self) -> Iterator:
-        jvm = self._spark._jvm
-        properties = jvm.java.util.Properties()
-        for name, value in self._properties.items():
-            properties.setProperty(name, value)
-        with contextlib.closing(jvm.java.sql.DriverManager.getConnection(self._url, properties)) as connection:
+        """Connect as Spark's own JDBC source does, which also finds drivers added with `--jars` or `--packages`."""
+        jvm, settings = self._spark._jvm, self._spark._jvm.PythonUtils.toScalaMap(self._properties)
+        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(self._url, self._table, settings)
+        connect = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self._url).createConnectionFactory(options)
+        with contextlib.closing(connect.apply(-1)) as connection:
             connection.setAutoCommit(False)
             try:
                 yield connection
@@ -130,7 +165,8 @@ def embedded_url(spark: SparkSession, folder: str) -> str:
 
 
 def _flat_rows(log: DataFrame) -> DataFrame:
-    rows = upserts.fold_log(log).select(upserts.ID, *flattened(REVISABLE_COLUMNS), "ingest_ts")
+    versions = (F.col(field).alias(name) for name, field in _VERSIONS.items())
+    rows = upserts.fold_log(log).select(upserts.ID, *flattened(REVISABLE_COLUMNS), "ingest_ts", *versions)
     storable = {name: finite_or_null(F.col(name)) for name, kind in _COLUMNS.items() if kind == "double precision"}
     return rows.withColumns({_KEY: F.sha2(upserts.ID, 256), **storable})
 

@@ -1,38 +1,49 @@
-"""Cut a table at rest into consecutive segments of bounded size, to hand it on piece by piece."""
+"""Cut a table at rest into consecutive segments of a bounded number of rows, to hand it on piece by piece."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+import itertools
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cardwatch.operators.slices import MAX_SLICES, label_segments
+from cardwatch.operators import timeline
 from cardwatch.sources import folders
 
 ROWS_SETTING = "spark.cardwatch.segment.rows"
 
-_DEFAULT_ROWS_PER_CORE = 1_000_000
-_MIN_ROWS_PER_FILE = 4_000
-
-
-def write_segments(table: DataFrame, order: Sequence[Column | str], at_least: int = 1) -> list[str]:
-    """Write the table once, and return the folders of its segments in order. An empty table has one empty segment."""
-    spark, total = table.sparkSession, table.count()
-    path = f"{folders.scratch_folder(spark, 'segments')}/rows"
-    if not total:
-        table.write.parquet(path)
-        return [path]
-
-    cores = spark.sparkContext.defaultParallelism
-    wanted_rows = int(spark.conf.get(ROWS_SETTING, str(_DEFAULT_ROWS_PER_CORE * cores)))
-    segments = min(MAX_SLICES, max(at_least, math.ceil(total / wanted_rows)))
-    numbered = label_segments(table, "segment", order, total, segments)
-    if segments > at_least:
-        # Otherwise every task might write a sliver of every segment.
-        numbered = numbered.hint("rebalance", "segment")
-
-    rows_per_file = max(_MIN_ROWS_PER_FILE, total // (segments * cores))
-    numbered.write.option("maxRecordsPerFile", rows_per_file).parquet(path, partitionBy="segment")
-    names = [name for name in folders.list_names(spark, path) if name.startswith("segment=")]
-    return [f"{path}/{name}" for name in sorted(names, key=lambda name: int(name.partition("=")[2]))]
+_DEFAULT_ROWS = 5_000_000
+
+
+def default_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(ROWS_SETTING, str(_DEFAULT_ROWS)))
+
+
+def in_segments(
+    table: DataFrame, order: Sequence[Column | str], size: int, first: range | None = None
+) -> Iterator[tuple[range, DataFrame]]:
+    """Each segment's range of row numbers, from 0, and its rows. An empty table has one empty segment.
+
+    Segments depend on the rows alone, not on their files, so a caller can resume from any range given as `first`.
+    A table that is just one segment is neither sorted nor written.
+    """
+    total = table.count()
+    first = range(min(size, total)) if first is None else first
+    if len(first) == total:
+        yield first, table
+        return
+
+    # Rows that tie in the given order are ranked by their content.
+    content = (F.to_json(name) if kind.startswith("map") else name for name, kind in table.dtypes)
+    places = {f"_order{index}": place for index, place in enumerate([*order, F.xxhash64(*content)])}
+    placed = table.withColumns({name: F.col(by) if isinstance(by, str) else by for name, by in places.items()})
+    row = F.col("_row") - 1
+    segment = F.when(row < first.stop, 0).otherwise(F.floor((row - first.stop) / size) + 1).alias("_segment")
+    numbered = timeline.scan(placed, [], list(places), _row=timeline.row_number()).where(row >= first.start)
+    path = f"{folders.scratch_folder(table.sparkSession, 'segments')}/rows"
+    numbered.select(*table.columns, segment).write.parquet(path, partitionBy="_segment")
+
+    bounds = itertools.chain([first.start], range(first.stop, total, size), [total])
+    for number, (start, stop) in enumerate(itertools.pairwise(bounds)):
+        yield range(start, stop), table.sparkSession.read.schema(table.schema).parquet(f"{path}/_segment={number}")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardwatch.schemas import TABLES
+from cardwatch.schemas import KINDS, TABLES
 from cardwatch.sources.store import TransactionStore
 from cardwatch.sources.versioned import VersionedTable
 
@@ -16,8 +16,8 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_table(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """A table that one of the jobs wrote, or plain Parquet."""
-    written = VersionedTable(spark, path, TABLES[kind])
-    return written.read() if written.exists() else spark.read.schema(TABLES[kind]).parquet(path)
+    written = VersionedTable(spark, path, KINDS[kind])
+    return written.read() if written.exists() else spark.read.schema(KINDS[kind]).parquet(path)
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
@@ -27,11 +27,10 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, "stored_transactions")
 
 
-def stream_table(spark: SparkSession, path: str, kind: str, max_files: int | None = None) -> DataFrame:
-    """The Parquet files that arrive under a folder, oldest first.
+def stream_table(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """The Parquet files that arrive under a path.
 
-    Files that were written together have no order among them. So bound a micro-batch by `max_files` only
-    where the files arrive one after another.
+    A trigger takes all new files, since those that were written together have no order among them. They should also
+    appear together, as a subfolder that is renamed into place. `Run.each_batch` bounds and orders their rows.
     """
-    bound = {"maxFilesPerTrigger": max_files} if max_files else {}
-    return spark.readStream.schema(TABLES[kind]).options(**bound).parquet(path, recursiveFileLookup=True)
+    return spark.readStream.schema(KINDS[kind]).parquet(path, recursiveFileLookup=True)

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import ClassVar
 from urllib.parse import parse_qsl, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,25 +16,25 @@ from pyspark.sql import functions as F
 from cardwatch.operators.messages import encode_payments
 from cardwatch.schemas import ARRIVAL_ORDER, MESSAGE
 from cardwatch.sources.folders import scratch_scope
-from cardwatch.sources.segments import write_segments
+from cardwatch.sources.segments import default_rows, in_segments
 from cardwatch.sources.tables import stream_table
 from cardwatch.sources.versioned import VersionedTable
 
 _CARD_ORDER = ("card_id", *ARRIVAL_ORDER)
 _MAX_KAFKA_PARTITIONS = 100_000
-_DEFAULT_KAFKA_BATCH = 1_000_000
 
 
 @dataclass(frozen=True)
 class FolderTopic:
     path: str
+    is_partitioned: ClassVar[bool] = False
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(MESSAGE).parquet(self.path, recursiveFileLookup=True)
 
-    def read_stream(self, spark: SparkSession, batch_size: int | None = None) -> DataFrame:
-        """All messages, oldest file first, at most `batch_size` files at a time."""
-        return stream_table(spark, self.path, "transaction_messages", batch_size)
+    def read_stream(self, spark: SparkSession, max_messages: int | None = None) -> DataFrame:
+        """All messages. Files cannot be limited to `max_messages` as they are read; `Run.each_batch` does that."""
+        return stream_table(spark, self.path, "transaction_messages")
 
     def send(self, messages: DataFrame, batch_id: int | None = None) -> None:
         """Add messages, all at once. A micro-batch that is sent again under its id is not doubled."""
@@ -46,18 +47,23 @@ class FolderTopic:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """Needs Spark's Kafka connector on the class path. Delivery is at least once."""
+    """Needs Spark's Kafka connector on the class path. Delivery is at least once.
+
+    Offsets of different partitions have no order, so its messages must be ordered by time first.
+    """
 
     servers: str
     name: str
     client_settings: Mapping[str, str] = field(default_factory=dict)
+    is_partitioned: ClassVar[bool] = True
 
     def read(self, spark: SparkSession) -> DataFrame:
         return from_kafka(spark.read.format("kafka").options(**self.source_options()).load())
 
-    def read_stream(self, spark: SparkSession, batch_size: int | None = None) -> DataFrame:
-        """All messages from the earliest offset, at most `batch_size` at a time."""
-        return from_kafka(spark.readStream.format("kafka").options(**self.source_options(batch_size)).load())
+    def read_stream(self, spark: SparkSession, max_messages: int | None = None) -> DataFrame:
+        """All messages from the earliest offset, at most `max_messages` at a time."""
+        options = self.source_options(max_messages or default_rows(spark))
+        return from_kafka(spark.readStream.format("kafka").options(**options).load())
 
     def send(self, messages: DataFrame, batch_id: int | None = None) -> None:
         to_kafka(messages).write.format("kafka").options(**self.sink_options()).save()
@@ -67,13 +73,12 @@ class KafkaTopic:
 
         Only one task at a time can do that for a card, so the payments go out in waves of bounded size.
         """
-        reader = payments.sparkSession.read.schema(payments.schema)
         with scratch_scope():
-            for wave in map(reader.parquet, write_segments(payments, ARRIVAL_ORDER)):
+            for _, wave in in_segments(payments, ARRIVAL_ORDER, default_rows(payments.sparkSession)):
                 self.send(encode_payments(wave.repartition("card_id").sortWithinPartitions(*_CARD_ORDER)))
 
-    def source_options(self, batch_size: int | None = None) -> dict[str, str]:
-        bound = {"maxOffsetsPerTrigger": str(batch_size or _DEFAULT_KAFKA_BATCH)}
+    def source_options(self, max_messages: int | None = None) -> dict[str, str]:
+        bound = {"maxOffsetsPerTrigger": str(max_messages)} if max_messages else {}
         return {**self._client_options(), "subscribe": self.name, "startingOffsets": "earliest", **bound}
 
     def sink_options(self) -> dict[str, str]:

@@ -1,31 +1,21 @@
 """Parquet tables that change safely without a table format's transaction log.
 
-Every write adds one numbered folder, a layer, which appears atomically. `N-more` adds to the earlier rows,
-`N-full` replaces them all, and `N-since-M` replaces the layers from M on. A reader therefore never sees half
-a write, and an interrupted write leaves the table as it was. A table has one writer at a time.
+Every write adds one numbered folder, a layer, which appears atomically. `N-more` adds to the earlier rows, and
+`N-full` replaces them all. A reader therefore never sees half a write, and an interrupted write leaves the table as
+it was. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-import functools
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardwatch.operators.joins import narrow_to
 from cardwatch.sources import folders
 
-MAX_LAYERS = 8
-
-# A layer with this many files is first searched by its keys alone, which pays if few of the files match.
-_MANY_FILES = 256
-_MAX_LISTED_FILES = 10_000
-
-_Narrow = Callable[[DataFrame], DataFrame]
-_LAYER_NAME = re.compile(r"(?P<version>\d{10})-(?:more|(?P<full>full)|since-(?P<since>\d+))")
+_LAYER_NAME = re.compile(r"(?P<version>\d{10})-(?P<kind>more|full)")
 
 
 class VersionedTable:
@@ -43,24 +33,32 @@ class VersionedTable:
             version = int(name["version"])
             if before is not None and version >= before:
                 break
-            if name["full"] or name["since"]:
-                layers = {older: path for older, path in layers.items() if older < int(name["since"] or 0)}
+            if name["kind"] == "full":
+                layers = {}
             layers[version] = f"{self.path}/{name[0]}"
         return layers
 
     def read(self, before: int | None = None) -> DataFrame:
-        return self._read(*self.layers(before).values())
+        return self.read_layers(*self.layers(before).values())
 
     def read_added(self, version: int) -> DataFrame:
         """Only the rows that were appended as this version."""
-        return self._read(self._folder(version, "more"))
+        return self.read_layers(self._folder(version, "more"))
+
+    def read_layers(self, *paths: str) -> DataFrame:
+        if paths:
+            return (self.spark.read.schema(self.schema) if self.schema else self.spark.read).parquet(*paths)
+        if not self.schema:
+            raise FileNotFoundError(f"no table has been written at {self.path}")
+        # The filter lets the optimizer see that there are no rows, and drop the joins and unions with them.
+        return self.spark.read.schema(self.schema).parquet().where("false")
 
     def replace(self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()) -> None:
         """Make the rows the whole table. Writing a `version` that is there already does nothing."""
         self._write(rows, "full", version, partition_by)
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add rows. With a micro-batch's id as the `version`, a replay of that batch adds nothing."""
+        """Add rows. With a batch's number as the `version`, a replay of that batch adds nothing."""
         self._write(rows, "more", version)
 
     def _write(self, rows: DataFrame, kind: str, version: int | None = None, partition_by: Sequence[str] = ()) -> None:
@@ -69,7 +67,7 @@ class VersionedTable:
         elif any(folders.exists(self.spark, self._folder(version, either)) for either in ("more", "full")):
             return
         layer = folders.write_atomically(rows, self._folder(version, kind), partition_by)
-        if kind != "more":
+        if kind == "full":
             self._tidy_up(spared=set(self.layers(before=version).values()))
         self._written.append(layer)
 
@@ -82,81 +80,15 @@ class VersionedTable:
     def _folder(self, version: int, kind: str) -> str:
         return f"{self.path}/{version:010d}-{kind}"
 
-    def _read(self, *paths: str) -> DataFrame:
-        if paths:
-            return (self.spark.read.schema(self.schema) if self.schema else self.spark.read).parquet(*paths)
-        if not self.schema:
-            raise FileNotFoundError(f"no table has been written at {self.path}")
-        # The filter lets the optimizer see that there are no rows, and drop the joins and unions with them.
-        return self.spark.read.schema(self.schema).parquet().where("false")
-
-
-class KeyedTable(VersionedTable):
-    """A table with one row per non-null key, in which an added row supersedes the earlier row of its key."""
-
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: StructType | str) -> None:
-        super().__init__(spark, path, schema)
-        self.key = list(key)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows. While the changes since the last compaction are few, only they are shuffled."""
-        paths = list(self.layers(before).values())
-        base = self._read(*paths[:1])
-        if len(paths) <= 1:
-            return base
-        unchanged = base.join(self._read(*paths[1:]), self.key, "left_anti")
-        changed = self._newest([self._read(path) for path in paths[1:]])
-        return unchanged.unionByName(changed).select(*base.columns)
-
-    def lookup(self, batch: DataFrame) -> DataFrame:
-        """The current rows for the keys of a batch, which should be cached."""
-        paths = self.layers().values()
-        if not paths:
-            return self._read()
-        narrow = functools.partial(narrow_to, batch=batch, key=self.key, batch_rows=batch.count())
-        return self._newest([_only_files_with_matches(self._read(path), narrow) for path in paths], narrow)
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert or replace whole rows, at most one per key. Only these rows are written."""
-        self.append(rows)
-        layers = self.layers()
-        if len(layers) > MAX_LAYERS:
-            self._merge_small_layers(layers)
-
-    def compact(self) -> None:
-        """Rewrite the table as one layer."""
-        self.replace(self.read().hint("rebalance"))
-
-    def _merge_small_layers(self, layers: dict[int, str]) -> None:
-        """Merge from the oldest layer that the later ones have caught up with, so a large one is seldom rewritten."""
-        sizes = [folders.size_in_bytes(self.spark, path) for path in layers.values()]
-        caught_up = (index for index, size in enumerate(sizes) if size <= 2 * sum(sizes[index + 1 :]))
-        first = next(caught_up, len(sizes) - 2)
-        if first == 0:
-            self.compact()
-        else:
-            versions = list(layers)[first:]
-            self._write(self._newest([self._read(layers[version]) for version in versions]), f"since-{versions[0]}")
-
-    def _newest(self, layers: Sequence[DataFrame], narrow: _Narrow = lambda rows: rows) -> DataFrame:
-        if len(layers) == 1:
-            return narrow(layers[0])
-        numbered = (layer.withColumn("_layer", F.lit(index)) for index, layer in enumerate(layers))
-        stacked = narrow(functools.reduce(DataFrame.unionByName, numbered))
-        fields = F.struct(*(name for name in stacked.columns if name not in (*self.key, "_layer")))
-        return stacked.groupBy(*self.key).agg(F.max_by(fields, "_layer").alias("row")).select(*self.key, "row.*")
-
-
-def _only_files_with_matches(layer: DataFrame, narrow: _Narrow) -> DataFrame:
-    if len(layer.inputFiles()) < _MANY_FILES:
-        return layer
-    file = F.col("_metadata.file_path")
-    matching = narrow(layer.withColumn("_file", file)).select("_file").distinct().take(_MAX_LISTED_FILES + 1)
-    return layer if len(matching) > _MAX_LISTED_FILES else layer.where(file.isin([path for (path,) in matching]))
-
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Make the rows the whole table at `path`, in place of an earlier run's, and return them as written."""
     table = VersionedTable(rows.sparkSession, path, rows.schema)
     table.replace(rows)
     return table.read()
+
+
+def add_missing(rows: DataFrame, path: str, key: Sequence[str]) -> None:
+    """Append the rows whose key the table lacks. So a consumer that follows the folder never sees a row twice."""
+    table = VersionedTable(rows.sparkSession, path, rows.schema)
+    table.append(rows.join(table.read(), list(key), "left_anti").select(*rows.columns))

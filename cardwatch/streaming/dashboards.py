@@ -1,4 +1,7 @@
-"""Tables behind live panels and reports, brought up to date by every micro-batch."""
+"""Tables behind live panels and reports, brought up to date by every batch.
+
+A batch only appends to a panel's table, and the panel's reader puts the batches together.
+"""
 
 from __future__ import annotations
 
@@ -9,9 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 from cardwatch.config import MINUTE_MS
 from cardwatch.functions import confusion
 from cardwatch.functions.times import floor_to, utc_date
-from cardwatch.operators import panels, series, traffic
-from cardwatch.operators.upserts import ID, fold_log
-from cardwatch.sources.versioned import KeyedTable, VersionedTable
+from cardwatch.operators import panels, series, timeline, traffic
+from cardwatch.operators.joins import join_skewed
+from cardwatch.operators.upserts import ID, fold_log, latest
+from cardwatch.schemas import LOG_ORDER
+from cardwatch.sources.folders import materialize
+from cardwatch.sources.versioned import VersionedTable
 from cardwatch.streaming.memory import Memory
 from cardwatch.streaming.queries import Run, cached
 
@@ -19,82 +25,92 @@ COUNT_WINDOW_MS = 5 * MINUTE_MS
 COUNT_SLIDE_MS = MINUTE_MS
 TIMELY_WITHIN_MS = 15 * MINUTE_MS
 
+_SERIES = ("store", "series")
+
 
-def anomaly_counts_table(spark: SparkSession, path: str) -> KeyedTable:
-    schema = "window_start_ms bigint, rule string, alerts bigint, late_alerts bigint"
-    return KeyedTable(spark, path, ["window_start_ms", "rule"], schema)
+def read_anomaly_counts(spark: SparkSession, path: str) -> DataFrame:
+    by_window = VersionedTable(spark, path).read().groupBy("window_start_ms", "rule")
+    return by_window.agg(*(F.sum(name).alias(name) for name in ("alerts", "late_alerts")))
 
 
 def start_anomaly_counts(log: DataFrame, output: str, run: Run) -> StreamingQuery:
     """Count alerts per rule in sliding windows. A late alert is counted apart, at the time it was scored.
 
-    There is no watermark, because it would drop replays of old alerts. The state is one row per minute and rule.
+    There is no watermark, because it would drop replays of old alerts. Counts add up, so there is no state either.
     """
     received = F.coalesce("proc_ts_ms", F.unix_millis("batch_ts"))
     timely = F.try_subtract("producer_ts_ms", received).between(-TIMELY_WITHIN_MS, TIMELY_WITHIN_MS).eqNullSafe(True)
     last_start = floor_to(F.when(timely, F.col("producer_ts_ms")).otherwise(received), COUNT_SLIDE_MS)
     starts = F.sequence(last_start - COUNT_WINDOW_MS + COUNT_SLIDE_MS, last_start, F.lit(COUNT_SLIDE_MS))
-    counts = (
-        log.withColumn("rule", F.explode(traffic.recorded_rules()))
-        .withColumn("window_start_ms", F.explode(starts))
-        .groupBy("window_start_ms", "rule")
-        .agg(F.count_if(timely).alias("alerts"), F.count_if(~timely).alias("late_alerts"))
-    )
-    table = anomaly_counts_table(log.sparkSession, output)
-    return run.start(counts.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed)))
+    table = VersionedTable(log.sparkSession, output)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        counts = (
+            batch.withColumn("rule", F.explode(traffic.recorded_rules()))
+            .withColumn("window_start_ms", F.explode(starts))
+            .groupBy("window_start_ms", "rule")
+            .agg(F.count_if(timely).alias("alerts"), F.count_if(~timely).alias("late_alerts"))
+        )
+        table.append(counts, batch_id)
+
+    return run.each_batch(log.where(F.size("detected_types") > 0), LOG_ORDER, step, [output])
 
 
 def start_accuracy(log: DataFrame, output: str, run: Run) -> StreamingQuery:
     """Keep each day's accuracy current. A revised transaction takes back its old outcome, however old that is."""
     spark = log.sparkSession
-    outcomes = KeyedTable(spark, f"{run.checkpoint}/outcomes", [ID], f"{ID} string, day date, outcome string")
+    last_outcome = latest([ID], ["batch_no"])
+    schema = f"{ID} string, day date, outcome string, batch_no bigint"
+    outcomes = Memory(spark, run, "outcomes", schema, [ID], last_outcome)
     report = VersionedTable(spark, output, "day date, tp bigint, fp bigint, tn bigint, fn bigint")
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        known = outcomes.lookup(batch).toDF(ID, "first_day", "old_outcome")
-        day = F.coalesce("first_day", utc_date(F.unix_millis("ingest_ts"))).alias("day")
-        latest = fold_log(batch, last=["outcome"]).join(known, ID, "left")
-        with cached(latest.select(ID, day, "outcome", "old_outcome")) as revised:
-            gained, lost = (
-                revised.groupBy("day").agg(*confusion.outcome_counts(F.col(name), weight))
-                for name, weight in (("outcome", 1), ("old_outcome", -1))
-            )
-            moves = report.read(before=batch_id).union(gained).union(lost)
-            totals = moves.groupBy("day").agg(*(F.sum(name).alias(name) for name in confusion.OUTCOMES))
-            # The report goes first: once the outcomes are updated, a replay would find nothing to move.
-            report.replace(totals.withColumns(confusion.ratios(confusion.SCORES)), batch_id)
-            outcomes.upsert(revised.drop("old_outcome"))
+        with outcomes.recall(batch, batch_id) as recall:
+            known = last_outcome(recall.past).drop("batch_no").toDF(ID, "first_day", "old_outcome")
+            day = F.coalesce("first_day", utc_date(F.unix_millis("ingest_ts"))).alias("day")
+            folded = fold_log(batch, last=["outcome"]).join(known, ID, "left")
+            revised = materialize(folded.select(ID, day, "outcome", "old_outcome"))
+            recall.remember(revised.withColumn("batch_no", F.lit(batch_id).cast("bigint")))
+        gained, lost = (
+            revised.groupBy("day").agg(*confusion.outcome_counts(F.col(name), weight))
+            for name, weight in (("outcome", 1), ("old_outcome", -1))
+        )
+        moves = report.read(before=batch_id).union(gained).union(lost)
+        totals = moves.groupBy("day").agg(*(F.sum(name).alias(name) for name in confusion.OUTCOMES))
+        report.replace(totals.withColumns(confusion.ratios(confusion.SCORES)), batch_id)
 
     rows = log.select(ID, "batch_id", "seq", "batch_ts", confusion.recorded_outcome().alias("outcome"))
-    return run.each_batch(rows, step, [output])
+    return run.each_batch(rows, LOG_ORDER, step, [output])
 
 
-def throughput_table(spark: SparkSession, path: str) -> KeyedTable:
-    schema = "store string, series string, step_ms bigint, ops_per_sec double, red boolean"
-    return KeyedTable(spark, path, ["store", "series", "step_ms"], schema)
+def read_throughput_panel(spark: SparkSession, path: str) -> DataFrame:
+    return latest([*_SERIES, "step_ms"], ["batch_no"])(VersionedTable(spark, path).read()).drop("batch_no")
 
 
 def start_throughput_panel(samples: DataFrame, output: str, run: Run) -> StreamingQuery:
-    """Keep the throughput panel current. Each batch of samples recomputes just the steps that it can affect."""
+    """Keep the throughput panel current. Each batch of samples recomputes just the steps that it can affect.
+
+    Every series goes by its own clock, so one may lag behind the others by any time.
+    """
     spark = samples.sparkSession
-    panel = throughput_table(spark, output)
-    recent = Memory(
-        spark,
-        run,
-        "points",
-        "store string, series string, ts_ms bigint, value double",
-        ["store", "series"],
-        condense=series.without_repeats,
-        horizon_ms=series.RATE_WINDOW_MS,
-        clock="ts_ms",
-    )
+    panel = VersionedTable(spark, output)
+    schema = "store string, series string, ts_ms bigint, value double"
+    recent = Memory(spark, run, "points", schema, _SERIES, _last_window)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         points = panels.throughput_points(batch).drop("metric")
         with cached(points), recent.recall(points, batch_id) as recall:
             recall.remember(points)
-            counters = series.without_repeats(points.unionByName(recall.past))
-            affected = panels.throughput_of(counters).where(F.col("step_ms") >= F.lit(recall.oldest_ms))
-            panel.upsert(affected.withColumn("red", panels.is_red()))
+            rates = panels.throughput_of(series.without_repeats(points.unionByName(recall.past)))
+            news = points.groupBy(*_SERIES).agg(F.min("ts_ms").alias("since_ms"))
+            affected = join_skewed(rates, news, _SERIES).where("step_ms >= since_ms").drop("since_ms")
+            marks = {"red": panels.is_red(), "batch_no": F.lit(batch_id).cast("bigint")}
+            panel.append(affected.withColumns(marks), batch_id)
+
+    return run.each_batch(samples.where(series.selector(*panels.WRITE_COUNTERS)), ["ts_ms"], step, [output])
+
 
-    return run.each_batch(samples.where(series.selector(*panels.WRITE_COUNTERS)), step)
+def _last_window(points: DataFrame) -> DataFrame:
+    newest = timeline.running_max(F.col("ts_ms")).reversed()
+    ahead = timeline.scan(series.without_repeats(points), _SERIES, ["ts_ms"], newest_ms=newest)
+    return ahead.where(F.col("newest_ms") - F.col("ts_ms") <= series.RATE_WINDOW_MS).drop("newest_ms")

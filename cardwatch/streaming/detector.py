@@ -3,26 +3,31 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardwatch.config import STRICT_RULES, RuleConfig
 from cardwatch.functions.payments import event_time
 from cardwatch.operators import card_state, cooldown, messages, rules, timeline
+from cardwatch.operators.upserts import latest
 from cardwatch.schemas import ARRIVAL_ORDER, LOCATION
 from cardwatch.sources.folders import materialize
 from cardwatch.sources.topics import FolderTopic, Topic
 from cardwatch.sources.versioned import VersionedTable
 from cardwatch.streaming.memory import IS_NEW, Memory, with_past
-from cardwatch.streaming.queries import Run
+from cardwatch.streaming.queries import Run, cached
 
+# The reasons for dropping a message that count as errors of the rules, since the message itself is sound JSON.
+_RULE_ERRORS = ("not_object", "bad_location")
 
-def card_memory(
-    spark: SparkSession, run: Run, config: RuleConfig, order: Sequence[str] = rules.CLOCK_ORDER, forgets: bool = True
-) -> Memory:
-    """The payments that the rules may still need. Unless it `forgets`, idle cards are kept for good."""
+_last_of_chain = latest(cooldown.CHAIN, [*rules.CLOCK_ORDER, "weight"])
+
+
+def card_memory(spark: SparkSession, run: Run, config: RuleConfig, order: Sequence[str] = rules.CLOCK_ORDER) -> Memory:
+    """The payments that the rules may still need: each card's last window, by its own clock, and its last position."""
     places = ", ".join(f"{name} bigint" for name in order)
     return Memory(
         spark,
@@ -31,31 +36,60 @@ def card_memory(
         f"card_key string, {places}, location {LOCATION}, transaction_value double",
         rules.CARD,
         condense=lambda rows: card_state.still_relevant(rows, config, order),
-        horizon_ms=config.horizon_ms if forgets else None,
+        horizon_ms=None if run.forget_after_ms is None else max(run.forget_after_ms, config.horizon_ms),
     )
 
 
 def start_detector(
-    raw: DataFrame, sink: Topic, run: Run, config: RuleConfig = RuleConfig(), snapshot: DataFrame | None = None
+    raw: DataFrame,
+    sink: Topic,
+    run: Run,
+    config: RuleConfig = RuleConfig(),
+    snapshot: DataFrame | None = None,
+    feed: str | None = None,
 ) -> StreamingQuery:
     """Score raw payment messages by their arrival time, and publish one scored message for each that is valid.
 
     A failure stops the query at once, so that it is seen. Starting it again carries on where it stopped.
-    A `snapshot` of the cards gives a new query their earlier history.
+    A `snapshot` of the cards gives a new query their earlier history. The table `feed` receives every alert with
+    the history behind it, and every message that the rules could not be applied to.
     """
-    order = ("clock_ms", "arrival_us", "seq")
-    memory = card_memory(raw.sparkSession, run, config, order)
+    spark, order = raw.sparkSession, messages.CLOCK_ORDER
+    memory = card_memory(spark, run, config, order)
     if snapshot is not None:
         # A microsecond early, so that history comes before every message of the same millisecond.
         memory.seed(card_state.history_rows(snapshot).withColumn("arrival_us", F.col("clock_ms") * 1000 - 1))
 
-    def step(payments: DataFrame, batch_id: int) -> None:
-        with memory.extended(payments, batch_id) as rows:
-            detected = rules.detect(rows, config, order).where(IS_NEW)
+    def step(batch: DataFrame, batch_id: int) -> None:
+        payments = rules.on_clock(messages.parse_payments(batch))
+        with cached(payments), memory.extended(payments, batch_id) as rows:
+            if feed:
+                detected = materialize(_with_evidence(rows, config, order).where(IS_NEW))
+            else:
+                detected = rules.detect(rows, config, order).where(IS_NEW)
             sink.send(messages.encode_scored(rules.scored_records(detected, "arrival_us")), batch_id)
+        if feed:
+            VersionedTable(spark, feed).append(_feed_entries(batch, detected), batch_id)
+
+    outputs = filter(None, [sink.path if isinstance(sink, FolderTopic) else None, feed])
+    return run.each_batch(raw, [F.unix_micros("msg_ts"), "msg_offset"], step, outputs)
 
-    outputs = [sink.path] if isinstance(sink, FolderTopic) else []
-    return run.each_batch(rules.on_clock(messages.parse_payments(raw)), step, outputs)
+
+def _with_evidence(rows: DataFrame, config: RuleConfig, order: Sequence[str] = rules.CLOCK_ORDER) -> DataFrame:
+    """Like `rules.detect`, with each row's `window_count`, `gap_ms` and `distance_km`."""
+    detected = rules.with_verdicts(rules.with_history(rows, config, order), config)
+    travel = rules.gap_ms().alias("gap_ms"), rules.distance_km().alias("distance_km")
+    return detected.select(*rows.columns, "detected_types", "window_count", *travel)
+
+
+def _feed_entries(raw: DataFrame, detected: DataFrame) -> DataFrame:
+    def kind(name: str) -> Column:
+        return F.lit(name).alias("kind")
+
+    flagged = detected.where(rules.any_fired()).withColumnsRenamed({"seq": "msg_offset", "detected_types": "detected"})
+    alerts = flagged.select("msg_offset", kind("detect"), "card_id", "detected", "window_count", "gap_ms")
+    errors = messages.dropped_payments(raw).where(F.col("reason").isin(*_RULE_ERRORS))
+    return alerts.unionByName(errors.select("msg_offset", kind("rule_error"), "reason"), allowMissingColumns=True)
 
 
 def start_scoring(
@@ -85,7 +119,7 @@ def start_scoring(
             feed = flagged.select("seq", "card_id", F.col("detected_types").alias("detected"))
             VersionedTable(spark, alert_feed).append(feed, batch_id)
 
-    return run.each_batch(rules.on_clock(payments), step, filter(None, [output, alert_feed]))
+    return run.each_batch(rules.on_clock(payments), ARRIVAL_ORDER, step, filter(None, [output, alert_feed]))
 
 
 def _scored(rows: DataFrame, config: RuleConfig) -> DataFrame:
@@ -93,11 +127,8 @@ def _scored(rows: DataFrame, config: RuleConfig) -> DataFrame:
 
 
 def _scored_with_evidence(rows: DataFrame, config: RuleConfig) -> DataFrame:
-    """Travel is shown only from a recent position, since older ones may have been forgotten."""
-    travel = {"gap_ms": rules.gap_ms(), "distance_km": rules.distance_km()}
-    recent_travel = {name: rules.if_recently_located(value, config) for name, value in travel.items()}
-    detected = rules.with_verdicts(rules.with_history(rows, config), config).where(IS_NEW)
-    return rules.scored_records(detected.withColumns(recent_travel), "card_key", "window_count", *travel)
+    detected = _with_evidence(rows, config).where(IS_NEW)
+    return rules.scored_records(detected, "card_key", "window_count", "gap_ms", "distance_km")
 
 
 def start_event_time_scoring(
@@ -109,7 +140,8 @@ def start_event_time_scoring(
     Senders' clocks say nothing about each other, so no card is ever forgotten.
     """
     spark, order = payments.sparkSession, ("clock_ms", *ARRIVAL_ORDER)
-    memory, scored = card_memory(spark, run, config, order, forgets=False), VersionedTable(spark, output)
+    memory = card_memory(spark, replace(run, forget_after_ms=None), config, order)
+    scored = VersionedTable(spark, output)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         with memory.recall(batch, batch_id) as recall:
@@ -122,7 +154,7 @@ def start_event_time_scoring(
         scored.append(detected.select("seq", "card_key", "clock_ms", late, "window_count", "detected_types"), batch_id)
 
     needed = rules.on_clock(payments, event_time()).select(*rules.JUDGED_COLUMNS, *ARRIVAL_ORDER)
-    return run.each_batch(needed, step, [output])
+    return run.each_batch(needed, ARRIVAL_ORDER, step, [output])
 
 
 def start_quiet_alerts(payments: DataFrame, output: str, run: Run, config: RuleConfig = STRICT_RULES) -> StreamingQuery:
@@ -142,12 +174,7 @@ def start_quiet_alerts(payments: DataFrame, output: str, run: Run, config: RuleC
             recall.remember(leaders.where(cooldown.cooldown_ms(config) > 0))
         emitted.append(_with_suppressed_before(leaders), batch_id)
 
-    return run.each_batch(rules.on_clock(payments), step, [output])
-
-
-def _last_of_chain(alerts: DataFrame) -> DataFrame:
-    last = F.max(F.struct(*rules.CLOCK_ORDER, "weight")).alias("last")
-    return alerts.groupBy(*cooldown.CHAIN).agg(last).select(*cooldown.CHAIN, "last.*")
+    return run.each_batch(rules.on_clock(payments), ARRIVAL_ORDER, step, [output])
 
 
 def _emitted_with_weights(alerts: DataFrame, config: RuleConfig) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,25 +13,31 @@ from cardwatch.sources.folders import make_folder
 from cardwatch.sources.store import TransactionStore
 from cardwatch.sources.topics import FolderTopic
 from cardwatch.streaming.detector import start_detector
-from cardwatch.streaming.queries import Run
+from cardwatch.streaming.queries import Retry, Run
 from cardwatch.streaming.writers import scored_log, start_store_writer
 
 
 class Experiment:
-    """A detector and a store writer under one folder. They share only the scored topic, so each resumes on its own."""
+    """A detector and a store writer, with all their files under the checkpoint folder of one run.
+
+    They share only the scored topic, so each resumes on its own.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, config: RuleConfig = RuleConfig()) -> None:
-        self._spark, self._folder, self._config = spark, folder, config
-        self.topic = FolderTopic(f"{folder}/scored")
-        self.store = TransactionStore(spark, f"{folder}/store")
+    def __init__(self, spark: SparkSession, run: Run, config: RuleConfig = RuleConfig()) -> None:
+        self._spark, self._run, self._config = spark, run, config
+        self.topic = FolderTopic(f"{run.checkpoint}/scored")
+        self.store = TransactionStore(spark, f"{run.checkpoint}/store")
         make_folder(spark, self.topic.path)
 
-    def start_detector(self, raw: DataFrame, interval_ms: int | None = None) -> StreamingQuery:
-        return start_detector(raw, self.topic, Run(f"{self._folder}/checkpoints/detector", interval_ms), self._config)
+    def start_detector(self, raw: DataFrame) -> StreamingQuery:
+        return start_detector(raw, self.topic, self._run_of("detector"), self._config)
 
-    def start_writer(self, interval_ms: int | None = None) -> StreamingQuery:
+    def start_writer(self, retry: Retry = Retry()) -> StreamingQuery:
         log = scored_log(self.topic.read_stream(self._spark), by_time=True)
-        return start_store_writer(log, self.store, Run(f"{self._folder}/checkpoints/writer", interval_ms))
+        return start_store_writer(log, self.store, self._run_of("writer"), retry=retry)
+
+    def _run_of(self, part: str) -> Run:
+        return replace(self._run, checkpoint=f"{self._run.checkpoint}/checkpoints/{part}")
 
     def report(self) -> DataFrame:
         """The accuracy of what is stored, overall and per label. An empty store is an error."""

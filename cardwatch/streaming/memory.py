@@ -1,7 +1,7 @@
-"""The earlier rows that a micro-batch needs, kept as a table inside the query's checkpoint.
+"""The earlier rows that a batch needs, kept as a table inside the query's checkpoint.
 
 Keyed state would send each key's share of a batch through one Python task, and hold a busy card's whole
-window in one state value. Remembering plain rows instead lets a micro-batch run the same JVM operators as a
+window in one state value. Remembering plain rows instead lets a batch run the same JVM operators as a
 backfill, hot keys included. Batch N reads only what batches before N wrote, so a replay sees the same past.
 """
 
@@ -11,14 +11,19 @@ import contextlib
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.operators.joins import narrow_to
-from cardwatch.sources.versioned import MAX_LAYERS, VersionedTable
+from cardwatch.sources import folders
+from cardwatch.sources.versioned import VersionedTable
 from cardwatch.streaming.queries import Run, cached
 
 IS_NEW = "is_new"
+MIN_LAYERS = 8
+BUCKET_BYTES = 16 << 20
+
+_MAX_BUCKETS = 65_536
 
 
 @dataclass(frozen=True)
@@ -26,15 +31,15 @@ class Recall:
     """A memory as one batch sees it: the `past` rows of its keys, and a way to hand rows on to later batches."""
 
     past: DataFrame
-    oldest_ms: int | None
     remember: Callable[[DataFrame], None]
 
 
 class Memory:
-    """Each batch appends its own rows. Every few batches, `condense` cuts them down to those that still matter.
+    """Each batch appends its own rows. Now and then, `condense` cuts each key's rows down to those that still matter.
 
-    With a `horizon_ms`, rows are also forgotten once their `clock` is that far behind the oldest row of a batch.
-    Going by the oldest row keeps a lagging partition, or one clock that runs ahead, from wiping the memory.
+    Condensed rows are filed in buckets by their key's hash, and a batch reads only the buckets of its own keys.
+    No key is forgotten for being idle or behind, unless a `horizon_ms` is given: then rows go once their `clock` is
+    that far behind the oldest row of a batch.
     """
 
     def __init__(
@@ -48,7 +53,7 @@ class Memory:
         horizon_ms: int | None = None,
         clock: str = "clock_ms",
     ) -> None:
-        self._table = VersionedTable(spark, f"{run.checkpoint}/memory/{name}", schema)
+        self._spark, self._table = spark, VersionedTable(spark, f"{run.checkpoint}/memory/{name}", schema)
         self._key, self._condense, self._horizon_ms, self._clock = key, condense, horizon_ms, clock
 
     def seed(self, rows: DataFrame) -> None:
@@ -56,24 +61,36 @@ class Memory:
         if not self._table.exists():
             self._table.replace(rows, version=0)
 
+    def read(self) -> DataFrame:
+        """Everything that is remembered, condensed."""
+        layers = list(self._table.layers().values())
+        return self._condense(self._table.read_layers(*self._base_folders(layers), *layers[1:]))
+
     @contextlib.contextmanager
     def recall(self, batch: DataFrame, batch_id: int) -> Iterator[Recall]:
-        """Scan the memory once for the keys of a batch, which should be cached."""
+        """Look up the keys of a batch, which should be cached or stored."""
         version = batch_id + 1
-        size, oldest_ms = batch.agg(F.count("*"), F.min(self._clock)).first()
-        alive = self._table.read(before=version)
-        if size and self._horizon_ms is not None:
-            alive = alive.where(F.col(self._clock) >= oldest_ms - self._horizon_ms)
+        layers = list(self._table.layers(before=version).values())
+        is_alive = F.lit(True)
+        if self._horizon_ms is not None and (oldest_ms := batch.agg(F.min(self._clock)).first()[0]) is not None:
+            is_alive = F.col(self._clock) >= oldest_ms - self._horizon_ms
+
+        def held(keys: DataFrame | None) -> DataFrame:
+            return self._table.read_layers(*self._base_folders(layers, keys), *layers[1:]).where(is_alive)
 
         def remember(rows: DataFrame) -> None:
-            added = rows.select(*alive.columns)
-            if len(self._table.layers(before=version)) < MAX_LAYERS:
-                self._table.append(added, version)
+            added = rows.select(*past.columns)
+            if buckets := self._buckets_if_due(layers):
+                self._file(self._condense(held(None).union(added)), version, buckets)
             else:
-                self._table.replace(self._condense(alive.union(added)), version)
+                self._table.append(added, version)
 
-        with cached(narrow_to(alive, batch, self._key, size)) as past:
-            yield Recall(past, oldest_ms, remember)
+        past = held(batch)
+        if not layers:
+            yield Recall(past, remember)
+            return
+        with cached(narrow_to(past, batch, self._key, batch.count())) as own_past:
+            yield Recall(own_past, remember)
 
     @contextlib.contextmanager
     def extended(self, batch: DataFrame, batch_id: int) -> Iterator[DataFrame]:
@@ -82,6 +99,38 @@ class Memory:
             recall.remember(batch)
             yield with_past(batch, recall.past)
 
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self._key), buckets)
+
+    def _bucket_count(self, layer: str) -> int:
+        names = (name for name in folders.list_names(self._spark, layer) if name.startswith("buckets="))
+        return int(next(names, "1").removeprefix("buckets="))
+
+    def _base_folders(self, layers: Sequence[str], keys: DataFrame | None = None) -> Sequence[str]:
+        """The folders of the oldest layer: all of them, or just those that can hold the keys of some rows."""
+        if not layers or (buckets := self._bucket_count(layers[0])) == 1:
+            return layers[:1]
+        parent = f"{layers[0]}/buckets={buckets}"
+        names = set(folders.list_names(self._spark, parent))
+        if keys is not None:
+            names &= {f"bucket={bucket}" for (bucket,) in keys.select(self._bucket(buckets)).distinct().collect()}
+        return [f"{parent}/{name}" for name in names]
+
+    def _buckets_if_due(self, layers: Sequence[str]) -> int | None:
+        """Condensing is due once rereading the rows outside buckets has cost about as much as a rewrite would."""
+        if len(layers) < MIN_LAYERS:
+            return None
+        sizes = [folders.size_in_bytes(self._spark, layer) for layer in layers]
+        unfiled = sum(sizes[1:] if self._bucket_count(layers[0]) > 1 else sizes)
+        return min(sum(sizes) // BUCKET_BYTES + 1, _MAX_BUCKETS) if unfiled * len(layers) >= sum(sizes) else None
+
+    def _file(self, rows: DataFrame, version: int, buckets: int) -> None:
+        if buckets == 1:
+            self._table.replace(rows, version)
+        else:
+            filed = rows.withColumns({"buckets": F.lit(buckets), "bucket": self._bucket(buckets)})
+            self._table.replace(filed.hint("rebalance", "bucket"), version, partition_by=["buckets", "bucket"])
+
 
 def with_past(batch: DataFrame, past: DataFrame) -> DataFrame:
     """Both kinds of rows, told apart by `is_new`. Columns that were not remembered are null in the past."""

@@ -1,36 +1,54 @@
-"""Starting, retrying and stopping streaming queries."""
+"""Starting, retrying and stopping streaming queries, and feeding them ordered batches of bounded size."""
 
 from __future__ import annotations
 
 import contextlib
+import itertools
 import logging
 import signal
 import threading
 import time
-from collections.abc import Callable, Iterable, Iterator
+import weakref
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cardwatch.sources import folders
+from cardwatch.sources import folders, segments
 from cardwatch.sources.versioned import VersionedTable
 
 Step = Callable[[DataFrame, int], None]
 
 _log = logging.getLogger(__name__)
+_brakes: weakref.WeakValueDictionary[str, _Brake] = weakref.WeakValueDictionary()
+
+
+@dataclass(frozen=True)
+class Retry:
+    """How often a batch is tried before its failure stops the query. None is without limit."""
+
+    attempts: int | None = None
+    pause_sec: float = 0.5
 
 
 @dataclass(frozen=True)
 class Run:
-    """Where a query records its progress, and how often it looks for input.
+    """Where a query records its progress, how often it looks for input, and how many rows a batch may have.
 
-    Without an interval, the query processes what is there and stops. Starting it again on the same
-    checkpoint resumes it either way.
+    Without an interval, the query processes what is there and stops. Starting it again on the same checkpoint resumes
+    it either way. `batch_rows` defaults to `spark.cardwatch.segment.rows`. Cards are remembered for good, unless
+    `forget_after_ms` says how far they may fall behind the rest of the stream.
     """
 
     checkpoint: str
     interval_ms: int | None = None
+    batch_rows: int | None = None
+    forget_after_ms: int | None = None
+
+    def __post_init__(self) -> None:
+        if self.batch_rows is not None and self.batch_rows < 1:
+            raise ValueError("a batch must have room for at least one row")
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         continuous = self.interval_ms is not None
@@ -41,60 +59,132 @@ class Run:
         """Append the stream's rows to a plain Parquet folder, exactly once."""
         return self.start(stream.writeStream.format("parquet").option("path", path))
 
-    def each_batch(self, stream: DataFrame, step: Step, outputs: Iterable[str] = ()) -> StreamingQuery:
-        """Run `step` on every micro-batch, cached. Progress is recorded only after the step has returned.
-
-        `outputs` are the tables to which the step writes under the batch's id. A new checkpoint counts its
-        batches from 0 again and would find them all written, so it is refused if one of those holds rows.
+    def row_limit(self, spark: SparkSession) -> int:
+        return self.batch_rows or segments.default_rows(spark)
+
+    def each_batch(
+        self,
+        stream: DataFrame,
+        order: Sequence[Column | str],
+        step: Step,
+        outputs: Iterable[str] = (),
+        retry: Retry = Retry(attempts=1),
+    ) -> StreamingQuery:
+        """Run an idempotent `step` on consecutive batches, numbered from 0.
+
+        A file source knows neither the order nor the number of the rows in its files. So each trigger takes all that
+        has arrived, and that is cut into batches by `order`. After a failure or a stop, the last batch that was begun
+        runs again with the same number and rows, and the query goes on from there.
+
+        `outputs` are the tables to which the step writes under the batch's number. A new checkpoint counts from 0
+        again and would find its batches all written, so it is refused if one of those holds rows.
         """
         spark = stream.sparkSession
         if not folders.exists(spark, f"{self.checkpoint}/offsets"):
             for path in outputs:
                 if VersionedTable(spark, path).exists():
                     raise ValueError(f"{path} was written under another checkpoint than {self.checkpoint}")
+        bookmark, brake = _Bookmark(spark, f"{self.checkpoint}/batches"), _Brake(spark)
+
+        def run_batch(batch: DataFrame, batch_id: int) -> None:
+            for attempt in itertools.count(1):
+                try:
+                    with folders.scratch_scope():
+                        return step(batch, batch_id)
+                except Exception:
+                    if retry.attempts is not None and attempt >= retry.attempts or brake.has_stopped():
+                        raise
+                    _log.warning("batch %d failed and will be tried again", batch_id, exc_info=attempt == 1)
+                brake.pause(retry.pause_sec)
+
+        def run_trigger(arrived: DataFrame, trigger: int) -> None:
+            first_id, first_rows = bookmark.resume(trigger)
+            with folders.scratch_scope():
+                batches = segments.in_segments(folders.materialize(arrived), order, self.row_limit(spark), first_rows)
+                for batch_id, (rows, batch) in enumerate(batches, first_id):
+                    if batch_id > first_id:
+                        brake.pause(0)
+                    # Only the very first batch may be empty: it gives the outputs their columns.
+                    if rows or not batch_id:
+                        bookmark.move_to(batch_id, trigger, rows)
+                        run_batch(batch, batch_id)
+
+        brake.query = self.start(stream.writeStream.foreachBatch(run_trigger))
+        _brakes[brake.query.runId] = brake
+        return brake.query
+
+
+class _Bookmark:
+    """The last batch that was begun: its number, its trigger and its range of that trigger's rows.
+
+    They are kept as the name of an empty folder, since that appears atomically.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark, self._path = spark, path
+        self._own: folders.OwnFolder | None = None
+
+    def resume(self, trigger: int) -> tuple[int, range | None]:
+        """The number of the batch to run first in this trigger, and its rows if it was begun before."""
+        names = folders.list_names(self._spark, self._path)
+        if not names:
+            return trigger, None
+        batch_id, its_trigger, start, stop = map(int, names[-1].split("-"))
+        return (batch_id, range(start, stop)) if its_trigger == trigger else (batch_id + 1, None)
 
-        def run_cached(batch: DataFrame, batch_id: int) -> None:
-            # In the query's own session: let small cached results be coalesced, or each becomes many tiny files.
-            batch.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
-            with cached(batch), folders.scratch_scope():
-                step(batch, batch_id)
+    def move_to(self, batch_id: int, trigger: int, rows: range) -> None:
+        path = f"{self._path}/{batch_id:010d}-{trigger}-{rows.start}-{rows.stop}"
+        if not folders.exists(self._spark, path):
+            folders.make_folder(self._spark, path)
+            if self._own:
+                self._own.remove()
+            self._own = folders.OwnFolder(self._spark, path)
 
-        return self.start(stream.writeStream.foreachBatch(run_cached))
+
+class _Brake:
+    """Lets `stop_gracefully` halt a query between the batches of one trigger, or while it waits to try one again."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.query: StreamingQuery | None = None
+        self.pulled, self.holding = threading.Event(), threading.Event()
+        # Sleeping on the query's own JVM thread lets Spark interrupt it, and count that as a clean stop.
+        self._sleep_ms = spark._jvm.java.lang.Thread.sleep
+
+    def has_stopped(self) -> bool:
+        return self.query is not None and not self.query.isActive
+
+    def pause(self, seconds: float) -> None:
+        self._sleep_ms(round(1000 * seconds))
+        if self.pulled.is_set():
+            self.holding.set()
+            self._sleep_ms(60_000)
+            raise InterruptedError("the query was asked to stop")
 
 
 @contextlib.contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for one block. They keep their lineage, so a lost executor's part is simply computed again."""
+    # Let small cached results be coalesced, or each becomes many tiny files.
+    rows.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
     try:
         yield rows.persist()
     finally:
         rows.unpersist()
 
 
-def retrying(step: Step, attempts: int = 5, pause_sec: float = 0.5) -> Step:
-    """Repeat a failed step, which must be idempotent, with growing pauses. The last failure stops the query."""
-
-    def patient_step(batch: DataFrame, batch_id: int) -> None:
-        for attempt in range(attempts - 1):
-            try:
-                return step(batch, batch_id)
-            except Exception:
-                _log.warning("batch %d failed and will be tried again", batch_id, exc_info=True)
-                time.sleep(pause_sec * 2**attempt)
-        return step(batch, batch_id)
-
-    return patient_step
-
-
 def stop_gracefully(query: StreamingQuery, poll_sec: float = 0.1) -> None:
-    """Let the micro-batch in flight finish its writes, and then stop."""
+    """Let the batch in flight finish its writes, and then stop."""
 
     def last_finished() -> tuple[int, str] | None:
         progress = query.lastProgress
         return progress and (progress.batchId, progress.timestamp)
 
-    before = last_finished()
+    before, brake = last_finished(), _brakes.get(query.runId)
+    if brake:
+        brake.pulled.set()
     while query.isActive and query.status["isTriggerActive"] and last_finished() == before:
+        if brake and brake.holding.is_set():
+            break
         time.sleep(poll_sec)
     query.stop()
 

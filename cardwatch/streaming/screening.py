@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cardwatch.config import HOUR_MS
 from cardwatch.functions.payments import is_given
 from cardwatch.operators import messages, registry, timeline
-from cardwatch.operators.upserts import ID, require_id
+from cardwatch.operators.upserts import ID, latest, require_id
 from cardwatch.schemas import ARRIVAL_ORDER
 from cardwatch.sources.versioned import VersionedTable
 from cardwatch.streaming.memory import IS_NEW, Memory
@@ -30,7 +30,7 @@ def start_deduplication(payments: DataFrame, output: str, run: Run, remember_ms:
         "ids",
         f"{ID} string, arrival_ts_ms bigint, seq bigint",
         [ID],
-        condense=lambda rows: rows.groupBy(ID).agg(F.max(F.struct(*ARRIVAL_ORDER)).alias("last")).select(ID, "last.*"),
+        condense=latest([ID], ARRIVAL_ORDER),
         horizon_ms=remember_ms,
         clock="arrival_ts_ms",
     )
@@ -42,7 +42,7 @@ def start_deduplication(payments: DataFrame, output: str, run: Run, remember_ms:
             fresh = seen.where(F.col(IS_NEW) & ~is_repeat).select(*batch.columns)
             passed.append(fresh.union(batch.where(~is_given(ID))), batch_id)
 
-    return run.each_batch(payments, step, [output])
+    return run.each_batch(payments, ARRIVAL_ORDER, step, [output])
 
 
 def start_registry_checks(payments: DataFrame, cards: DataFrame, output: str, run: Run) -> StreamingQuery:

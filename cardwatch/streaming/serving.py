@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardwatch.learning import classifier, features
 from cardwatch.operators import rules
+from cardwatch.schemas import ARRIVAL_ORDER
 from cardwatch.sources.versioned import VersionedTable
 from cardwatch.streaming.detector import card_memory
 from cardwatch.streaming.memory import IS_NEW
@@ -28,4 +29,4 @@ def start_model_scoring(
             history = features.with_history(rows).where(is_due)
             scores.append(classifier.predict(model, features.features(history, cards)), batch_id)
 
-    return run.each_batch(rules.on_clock(payments), step, [output])
+    return run.each_batch(rules.on_clock(payments), ARRIVAL_ORDER, step, [output])

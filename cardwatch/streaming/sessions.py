@@ -2,68 +2,74 @@
 
 from __future__ import annotations
 
-import contextlib
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardwatch.config import MINUTE_MS, RuleConfig
-from cardwatch.functions.numbers import money
-from cardwatch.functions.payments import card_key
+from cardwatch.config import RuleConfig
+from cardwatch.functions.numbers import MONEY, money
+from cardwatch.operators import rules, timeline
+from cardwatch.operators.upserts import latest
+from cardwatch.schemas import ARRIVAL_ORDER
+from cardwatch.sources.folders import materialize
+from cardwatch.sources.versioned import VersionedTable
+from cardwatch.streaming.memory import IS_NEW, Memory, with_past
 from cardwatch.streaming.queries import Run
 
-# With this setting each task merges its own rows into sessions first, so a hot card is reduced before the shuffle.
-_MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
-_SESSION = "card_key string, start_ms bigint, end_ms bigint, transactions bigint, total_value double"
+_last_session = latest(rules.CARD, ["clock_ms", "transactions"])
+
+
+def _open_sessions(spark: SparkSession, run: Run) -> Memory:
+    schema = f"card_key string, clock_ms bigint, start_ms bigint, transactions bigint, total {MONEY}"
+    return Memory(spark, run, "sessions", schema, rules.CARD, _last_session)
 
 
 def start_burst_sessions(
-    payments: DataFrame, output: str, run: Run, config: RuleConfig = RuleConfig(), lateness_ms: int = 15 * MINUTE_MS
+    payments: DataFrame, output: str, run: Run, config: RuleConfig = RuleConfig()
 ) -> StreamingQuery:
-    """Write each session as plain Parquet, once the stream has moved `lateness_ms` past its end.
+    """Write each session once its own card's next payment has closed it, however far that card lags behind others.
 
     A session's payments follow each other within the frequency rule's window, and reach its threshold in number.
     """
-    sessions = (
-        payments.withColumns({"card_key": card_key(), "arrived": F.timestamp_millis("arrival_ts_ms")})
-        .withWatermark("arrived", f"{lateness_ms} milliseconds")
-        .groupBy("card_key", F.session_window("arrived", f"{config.freq_window_ms} milliseconds"))
-        .agg(
-            F.min("arrival_ts_ms").alias("min"),
-            F.max("arrival_ts_ms").alias("max"),
-            F.count("*").alias("count"),
-            F.sum(money(F.col("transaction_value"))).alias("sum"),
+    spark = payments.sparkSession
+    still_open, closed = _open_sessions(spark, run), VersionedTable(spark, output)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        instants = batch.groupBy(*rules.CARD, "clock_ms", F.col("clock_ms").alias("start_ms")).agg(
+            F.count("*").alias("transactions"), F.sum(money(F.col("transaction_value"))).alias("total")
         )
-    )
-    with _setting(payments.sparkSession, _MERGE_BEFORE_SHUFFLE, "true"):
-        return run.to_parquet(_bursts(sessions, config), output)
+        with still_open.recall(batch, batch_id) as recall:
+            sessions = _merge(materialize(with_past(instants, _last_session(recall.past))), config)
+            following = timeline.upcoming(F.col("start_ms"))
+            sessions = materialize(timeline.scan(sessions, rules.CARD, ["start_ms"], next_start_ms=following))
+            recall.remember(sessions.where("next_start_ms is null"))
+        closed.append(_bursts(sessions.where("next_start_ms is not null"), config), batch_id)
+
+    needed = rules.on_clock(payments).select(*rules.CARD, "clock_ms", "transaction_value", *ARRIVAL_ORDER)
+    return run.each_batch(needed, ARRIVAL_ORDER, step, [output])
 
 
 def read_burst_sessions(spark: SparkSession, output: str, run: Run, config: RuleConfig = RuleConfig()) -> DataFrame:
-    """All sessions of a stopped query: those it has written, and those still open in its state."""
-    still_open = spark.read.format("statestore").load(run.checkpoint).select("value.*")
-    return spark.read.schema(_SESSION).parquet(output).union(_bursts(still_open, config))
+    """All sessions of a stopped query: those it has written, and those that are still open."""
+    return VersionedTable(spark, output).read().union(_bursts(_open_sessions(spark, run).read(), config))
+
+
+def _merge(parts: DataFrame, config: RuleConfig) -> DataFrame:
+    """Join up parts of sessions, each of which runs from its `start_ms` to its `clock_ms`."""
+    order = ["clock_ms", IS_NEW]
+    spaced = materialize(timeline.scan(parts, rules.CARD, order, last_ms=timeline.previous(F.col("clock_ms"))))
+    goes_on = (F.try_subtract("start_ms", "last_ms") <= config.freq_window_ms).eqNullSafe(True)
+    opening = timeline.running_max(F.when(~goes_on, F.col("start_ms")))
+    by_session = timeline.scan(spaced, rules.CARD, order, start_ms=opening).groupBy(*rules.CARD, "start_ms")
+    totals = (F.sum(name).alias(name) for name in ("transactions", "total"))
+    return materialize(by_session.agg(F.max("clock_ms").alias("clock_ms"), *totals))
 
 
 def _bursts(sessions: DataFrame, config: RuleConfig) -> DataFrame:
-    """The long sessions. Their aggregates are named after their functions, as they are in the state store."""
-    return sessions.where(F.col("count") >= config.freq_threshold).select(
+    return sessions.where(F.col("transactions") >= config.freq_threshold).select(
         "card_key",
-        F.col("min").alias("start_ms"),
-        F.col("max").alias("end_ms"),
-        F.col("count").alias("transactions"),
-        F.col("sum").cast("double").alias("total_value"),
+        "start_ms",
+        F.col("clock_ms").alias("end_ms"),
+        "transactions",
+        F.col("total").cast("double").alias("total_value"),
     )
-
-
-@contextlib.contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so the change need not outlast that."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)

@@ -11,6 +11,7 @@ import pytest
 from cardwatch.operators.slices import MIN_ROWS_SETTING
 from cardwatch.plans import streams_sql
 from cardwatch.plans.catalog import JOBS
+from cardwatch.sources.segments import ROWS_SETTING
 from tests.support import assert_same_rows, run_sql
 
 DETECTOR = "detect_anomalies_stream"
@@ -34,6 +35,7 @@ def results(request, spark, folders):
         session = spark.newSession()
         if tables == "odd":
             session.conf.set(MIN_ROWS_SETTING, "20")
+            session.conf.set(ROWS_SETTING, "250")
             session.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
         return JOBS[name](session, folders[tables]).toArrow()
 

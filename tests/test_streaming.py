@@ -5,25 +5,44 @@ from __future__ import annotations
 import json
 import os
 import signal
+from dataclasses import replace
+from pathlib import Path
 from time import sleep
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from cardwatch.config import HOUR_MS, STRICT_RULES
+from cardwatch.config import HOUR_MS, MINUTE_MS, STRICT_RULES
 from cardwatch.operators import card_state, messages, panels, upserts
 from cardwatch.plans import streams
 from cardwatch.schemas import ARRIVAL_ORDER, SCORED_COLUMNS
-from cardwatch.sources.segments import ROWS_SETTING
+from cardwatch.sources.relational import RelationalStore
 from cardwatch.sources.store import TransactionStore
-from cardwatch.sources.tables import load, stream_table
+from cardwatch.sources.tables import load
 from cardwatch.sources.topics import FolderTopic
-from cardwatch.sources.versioned import KeyedTable, VersionedTable
+from cardwatch.sources.versioned import VersionedTable
 from cardwatch.streaming import dashboards, detector, memory, screening, sessions, writers
-from cardwatch.streaming.queries import Run, run_until_stopped
-from cardwatch.streaming.replay import replay
+from cardwatch.streaming.experiment import Experiment
+from cardwatch.streaming.queries import Retry, Run, run_until_stopped, stop_gracefully
 from tests import brute_force
-from tests.builders import Inbox, as_message, cut, frame, logged, message, odd_payments, payment, payments, place
+from tests.builders import (
+    INF,
+    NAN,
+    Inbox,
+    as_message,
+    cut,
+    frame,
+    logged,
+    message,
+    odd_payments,
+    payment,
+    payments,
+    place,
+    stored,
+)
 from tests.support import assert_same_rows, by, rows_of
 
 
@@ -44,7 +63,7 @@ def inbox(spark, tmp_path) -> Inbox:
 
 @pytest.fixture(autouse=True)
 def condense_memory_often(monkeypatch):
-    monkeypatch.setattr(memory, "MAX_LAYERS", 2)
+    monkeypatch.setattr(memory, "MIN_LAYERS", 2)
 
 
 @pytest.fixture
@@ -65,16 +84,23 @@ def crash_once(monkeypatch):
     return arrange
 
 
-def test_replay_delivers_every_row_once_in_order_and_in_bounded_batches(spark, run, configure):
-    configure(ROWS_SETTING, 100)
-    rows, batches = odd_payments(400), []
+def test_interleaved_files_become_ordered_batches_that_resume_after_a_crash_at_any_size(inbox, run):
+    rows, batches = odd_payments(400), {}
+    for start in range(3):
+        inbox.put(rows[start::3])
 
-    def note(batch, _) -> None:
-        batches.append([row.seq for row in batch.orderBy(*ARRIVAL_ORDER).collect()])
+    def note(batch, batch_id) -> None:
+        is_first_try = batch_id not in batches
+        seqs = [row.seq for row in batch.orderBy(*ARRIVAL_ORDER).collect()]
+        assert batches.setdefault(batch_id, seqs) == seqs
+        if batch_id == 1 and is_first_try:
+            raise OSError("made-up failure")
 
-    replay(payments(spark, reversed(rows)), ARRIVAL_ORDER, lambda stream: run.each_batch(stream, note))
-    assert sum(batches, []) == [row["seq"] for row in rows]
-    assert len(batches) == 4 and max(map(len, batches)) < 200
+    with pytest.raises(StreamingQueryException, match="made-up failure"):
+        replace(run, batch_rows=100).each_batch(inbox.stream, ARRIVAL_ORDER, note).awaitTermination()
+    replace(run, batch_rows=150).each_batch(inbox.stream, ARRIVAL_ORDER, note).awaitTermination()
+    assert {batch_id: len(seqs) for batch_id, seqs in batches.items()} == {0: 100, 1: 100, 2: 150, 3: 50}
+    assert sum(batches.values(), []) == [row["seq"] for row in rows]
 
 
 def test_the_raw_topic_is_archived_unchanged(spark, odd_dir):
@@ -105,14 +131,84 @@ def test_the_detector_stops_on_a_failure_and_resumes_without_losing_or_doubling(
 
 def test_a_long_run_keeps_its_memory_small_and_its_verdicts_right(spark, inbox, output, run):
     rows = odd_payments(300, seed=7)
-    for number, batch in enumerate(cut(rows, 8), 1):
-        inbox.put(batch)
-        os.utime(inbox.folder / f"{number}.parquet", (number, number))
-    one_file_at_a_time = stream_table(spark, str(inbox.folder), "card_transactions", max_files=1)
-    detector.start_scoring(one_file_at_a_time, output.path, run).awaitTermination()
+    inbox.feed([rows], lambda stream: detector.start_scoring(stream, output.path, replace(run, batch_rows=38)))
     assert by("seq", output.read(), "detected_types") == brute_force.verdicts_by_seq(rows)
     assert len(output.layers()) == 8
-    assert len(os.listdir(f"{run.checkpoint}/memory/cards")) <= 2 * memory.MAX_LAYERS
+    assert len(os.listdir(f"{run.checkpoint}/memory/cards")) <= 2 * memory.MIN_LAYERS
+
+
+def lagging_card() -> list[list[dict]]:
+    """Three deliveries, in which one card's burst and jump straddle ten payments that are an hour ahead."""
+    ahead = [payment(seq, HOUR_MS + seq, card_id=f"other {seq}") for seq in range(10, 20)]
+    late = [payment(5, 6000, location=place(0.0, 40.0)), payment(6, 10 * MINUTE_MS, location=None)]
+    return [[payment(seq, 1000 * seq) for seq in range(5)], ahead, late]
+
+
+def deliver(inbox, deliveries, start, run) -> None:
+    """The second delivery comes a row at a time."""
+    for rows, batch_rows in zip(deliveries, (None, 1, None)):
+        inbox.feed([rows], lambda stream: start(stream, replace(run, batch_rows=batch_rows)))
+
+
+@pytest.mark.parametrize(("forget_after_ms", "fired"), [(None, ["frequent_transaction", "location_change"]), (1, [])])
+def test_a_lagging_card_keeps_its_history_unless_expiry_is_asked_for(inbox, output, run, forget_after_ms, fired):
+    run = replace(run, forget_after_ms=forget_after_ms)
+    deliver(inbox, lagging_card(), lambda stream, run: detector.start_scoring(stream, output.path, run), run)
+    assert len(output.layers()) == 12
+    expected = brute_force.verdicts_by_seq(sum(lagging_card(), [])) | {5: fired}
+    assert by("seq", output.read(), "detected_types") == expected
+
+
+def test_a_lagging_card_keeps_its_session(inbox, output, run):
+    deliver(inbox, lagging_card(), lambda stream, run: sessions.start_burst_sessions(stream, output.path, run), run)
+    assert list(map(tuple, output.read().collect())) == [("card", 0, 6000, 6, 60.0)]
+
+
+def test_a_batch_reads_only_the_buckets_of_its_own_keys(spark, run, monkeypatch):
+    def ids_in(file: str) -> list[int]:
+        return pq.ParquetFile(urlparse(file).path).read()["id"].to_pylist()
+
+    monkeypatch.setattr(memory, "BUCKET_BYTES", 1000)
+    remembered = memory.Memory(spark, run, "ids", "id bigint", ["id"], lambda rows: rows.distinct())
+    for batch_id in range(3):
+        with remembered.extended(spark.range(1000 * batch_id, 1000 * batch_id + 1000), batch_id):
+            pass
+    batch = spark.range(5, 3000, 2000)
+    others = [file for file in remembered.read().inputFiles() if not {5, 2005} & set(ids_in(file))]
+    for file in others:
+        # Corrupted on purpose: reading any of these would fail.
+        Path(urlparse(file).path).write_text("unreadable")
+    with remembered.recall(batch, 3) as recall:
+        assert len(others) > 5 and set(by("id", recall.past)) == {5, 2005}
+
+
+def test_the_detectors_log_agrees_with_its_topic_after_a_crash_between_them(spark, tmp_path, output, run, crash_once):
+    rows, topic = odd_payments(150), FolderTopic(str(tmp_path / "scored"))
+    inbox = Inbox(spark, tmp_path / "raw", "transaction_messages")
+    # Made-up messages that the rules cannot judge.
+    broken = [message(1001, "[]"), message(1002, '{"location": "here"}'), message(1003, "{")]
+
+    def start(raw):
+        return detector.start_detector(raw, topic, run, feed=output.path)
+
+    crash_once(FolderTopic, "send", after=True)
+    with pytest.raises(StreamingQueryException):
+        inbox.feed([[*map(as_message, rows[:70]), *broken]], start)
+    inbox.feed([map(as_message, rows[70:])], start)
+    flagged = by("msg_offset", messages.decode_own_scored(topic.read(spark)).where("anomaly"), "detected_types")
+    assert flagged == {seq: fired for seq, fired in brute_force.verdicts_by_seq(rows).items() if fired}
+    assert by("msg_offset", output.read().where("kind = 'detect'"), "detected") == flagged
+    errors = output.read().where("kind = 'rule_error'")
+    assert by("msg_offset", errors, "reason") == {1001: "not_object", 1002: "bad_location"}
+
+
+def test_non_finite_numbers_are_judged_published_as_text_and_stored_as_null(spark, tmp_path, run):
+    experiment, odd = Experiment(spark, run), payment(1, 0, transaction_value=INF, location=place(NAN, 2.0))
+    Inbox(spark, tmp_path / "raw", "transaction_messages").feed([[as_message(odd)]], experiment.start_detector)
+    experiment.start_writer(Retry(attempts=1)).awaitTermination()
+    sent, (held,) = json.loads(experiment.topic.read(spark).first().msg_value), rows_of(experiment.store.read())
+    assert (sent["transaction_value"], sent["location"], sent["anomaly"]) == ("Infinity", place("NaN", 2.0), True)
+    assert (held["transaction_value"], held["location"], held["anomaly"]) == (None, place(None, 2.0), True)
 
 
 def test_the_alert_feed_agrees_with_the_full_copy_after_a_crash_between_them(spark, inbox, output, run, crash_once):
@@ -184,7 +280,7 @@ def test_sessions_are_written_once_closed_and_reported_while_open(spark, inbox,
     batches = [rows[:3], rows[3:10], rows[10:]]
     inbox.feed(batches, lambda stream: sessions.start_burst_sessions(stream, output.path, run))
     closed, still_open = ("card", 0, 360_000, 7, 0.7), ("card", HOUR_MS, HOUR_MS, 6, 0.6)
-    assert list(map(tuple, spark.read.parquet(output.path).collect())) == [closed]
+    assert list(map(tuple, output.read().collect())) == [closed]
     assert sorted(map(tuple, sessions.read_burst_sessions(spark, output.path, run).collect())) == [closed, still_open]
 
 
@@ -196,9 +292,59 @@ def test_the_store_writer_retries_a_failed_batch_and_counts_it_once(spark, tmp_p
     expected = rows_of(upserts.merge_log(store.read(), frame(spark, "scored_transactions", sum(batches, []))))
     for batch in batches:
         crash_once(TransactionStore, "upsert", after)
-        inbox.feed([batch], lambda log: writers.start_store_writer(log, store, run, stats=output.path))
+        inbox.feed([batch], lambda log: writers.start_store_writer(log, store, run, output.path, retry=Retry(2, 0)))
     assert_same_rows(store.read(), expected)
-    assert sorted(map(tuple, output.read().collect())) == [(0, 2, 1, 0, 1), (1, 2, 1, 1, 0)]
+    assert sorted(map(tuple, output.read().collect())) == [(1, 1, 2, 2, 1, 0, 1, 1), (2, 3, 4, 2, 1, 1, 0, 3)]
+
+
+def test_flushes_wait_out_an_outage_count_on_after_a_restart_and_never_read_the_store(
+    spark, tmp_path, output, run, monkeypatch
+):
+    inbox = Inbox(spark, tmp_path / "log", "scored_transactions")
+    store, failures = TransactionStore(spark, str(tmp_path / "store")), [OSError("made-up outage")] * 10
+    store.load(frame(spark, "stored_transactions", [stored("a")]))
+
+    def flaky_upsert(batch) -> None:
+        if failures:
+            raise failures.pop()
+        TransactionStore.upsert(store, batch)
+
+    def start(log):
+        return writers.start_store_writer(log, store, replace(run, batch_rows=5), output.path, 2, Retry(12, 0))
+
+    monkeypatch.setattr(store, "upsert", flaky_upsert)
+    inbox.feed([[logged(10 * seq, 1, name, anomaly=seq > 2) for seq, name in enumerate("abbac", 1)]], start)
+    assert by("transaction_id", store.read(), "anomaly") == {"a": True, "b": True, "c": True}
+    for file in (tmp_path / "store").glob("*/*.parquet"):
+        # Corrupted on purpose: reading any of these would fail.
+        file.write_text("unreadable")
+    inbox.feed([[logged(35, 1, "a"), logged(60, 1, "c")]], start)
+    assert sorted(map(tuple, output.read().collect())) == [
+        (1, 10, 20, 2, 1, 0, 1, 1),
+        (2, 30, 40, 2, 0, 2, 0, 3),
+        (3, 50, 50, 1, 1, 0, 0, 4),
+        (4, 35, 60, 2, 0, 1, 1, 5),
+    ]
+
+
+def test_the_write_benchmark_feeds_both_stores_alike_and_shows_the_first_batch_apart(spark, tmp_path, output, run):
+    rows = [logged(seq, 1, f"t{seq % 7}") for seq in range(10)]
+    database = RelationalStore.temporary(spark, str(tmp_path))
+    stores = {"document": TransactionStore(spark, str(tmp_path / "store")), "sql": database}
+    Inbox(spark, tmp_path / "log", "scored_transactions").feed(
+        [rows], lambda log: writers.start_write_benchmark(log, stores, output.path, replace(run, batch_rows=4))
+    )
+    assert all(set(by("transaction_id", store.read())) == {f"t{seq}" for seq in range(7)} for store in stores.values())
+    for name, summary in by("store", writers.summarize_timings(output.read())).items():
+        cold, *warm = (row.write_ms for row in output.read().orderBy("batch_id").collect() if row.store == name)
+        expected = (name, 3, 10, cold, 6000 / sum(warm), sum(warm) / 2, max(warm), sum(warm) / 6)
+        assert tuple(summary.values()) == pytest.approx(expected)
+
+
+def test_the_benchmark_job_times_every_message_in_over_ten_batches(spark, odd_dir):
+    accepted = messages.decode_scored(load(spark, odd_dir, "scored_messages")).count()
+    summary = streams.benchmark_store_writes(spark, odd_dir).select("store", "batches", "rows")
+    assert sorted(map(tuple, summary.collect())) == [("document", 11, accepted), ("sql", 11, accepted)]
 
 
 @pytest.mark.parametrize("after", [False, True])
@@ -209,7 +355,7 @@ def test_a_revision_takes_back_its_old_outcome_exactly_once(spark, tmp_path, out
         return dashboards.start_accuracy(log, output.path, run)
 
     inbox.feed([[logged(1, 1, "a", anomaly=True), logged(2, 1, "b")]], start)
-    crash_once(KeyedTable, "upsert", after)
+    crash_once(VersionedTable, "replace", after)
     with pytest.raises(StreamingQueryException):
         inbox.feed([[logged(3, 10**6, "a", anomaly=True, ground_truth_anomaly="")]], start)
     start(inbox.stream).awaitTermination()
@@ -218,13 +364,14 @@ def test_a_revision_takes_back_its_old_outcome_exactly_once(spark, tmp_path, out
     ]
 
 
-def test_the_live_throughput_panel_equals_the_one_at_rest(spark, odd_dir, tmp_path, output, run):
+@pytest.mark.parametrize("arrival", ["ts_ms", "ts_ms + if(metric like 'pg%', 200000, 0)"], ids=["in step", "lagging"])
+def test_the_live_throughput_panel_equals_the_one_at_rest(spark, odd_dir, tmp_path, output, run, arrival):
     samples = load(spark, odd_dir, "metric_samples")
     Inbox(spark, tmp_path / "samples", "metric_samples").feed(
-        cut(rows_of(samples.orderBy("ts_ms")), 5),
+        cut(rows_of(samples.orderBy(F.expr(arrival))), 6),
         lambda live: dashboards.start_throughput_panel(live, output.path, run),
     )
-    live_panel = dashboards.throughput_table(spark, output.path).read()
+    live_panel = dashboards.read_throughput_panel(spark, output.path)
     assert_same_rows(live_panel.drop("red"), panels.throughput_panel(samples))
 
 
@@ -234,10 +381,32 @@ def test_a_request_to_stop_lets_the_batch_in_flight_finish(inbox, output, tmp_pa
         sleep(1)
         output.append(batch, batch_id)
 
-    query = Run(str(tmp_path / "checkpoint"), interval_ms=50).each_batch(inbox.stream, slow_step)
+    query = Run(str(tmp_path / "checkpoint"), interval_ms=50).each_batch(inbox.stream, ARRIVAL_ORDER, slow_step)
     previous = signal.signal(signal.SIGALRM, lambda *_: inbox.put([payment(1, 0)]))
     signal.alarm(1)
     run_until_stopped(query)
     signal.signal(signal.SIGALRM, previous)
     assert not query.isActive and output.read().count() == 1
     assert (tmp_path / "checkpoint" / "commits" / "0").exists()
+
+
+@pytest.mark.parametrize("store_is_down", [False, True])
+def test_a_stop_waits_neither_for_a_backlog_nor_for_an_outage(inbox, run, store_is_down):
+    tried = []
+
+    def step(batch, batch_id) -> None:
+        tried.append(batch_id)
+        sleep(1)
+        if store_is_down:
+            raise OSError("made-up outage")
+
+    inbox.put(payment(seq, seq) for seq in range(3))
+    query = replace(run, batch_rows=1).each_batch(inbox.stream, ARRIVAL_ORDER, step, retry=Retry())
+    while query.isActive and not tried:
+        sleep(0.01)
+    stop_gracefully(query)
+    assert set(tried) == {0} and query.exception() is None
+
+    store_is_down = False
+    run.each_batch(inbox.stream, ARRIVAL_ORDER, step).awaitTermination()
+    assert tried[-2:] == [0, 1]
