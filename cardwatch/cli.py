@@ -13,21 +13,22 @@ from pathlib import Path
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from cardwatch.config import InjectionConfig, RuleConfig
+from cardwatch.config import MINUTE_MS, InjectionConfig, RuleConfig
 from cardwatch.functions.confusion import OUTCOMES, RATIOS
 from cardwatch.functions.payments import event_time
 from cardwatch.learning import classifier
-from cardwatch.operators import accuracy, card_state, injection, rules
+from cardwatch.operators import accuracy, card_state, injection, repair, rules
 from cardwatch.plans.catalog import JOBS
 from cardwatch.session import build_session
-from cardwatch.sources.relational import RelationalStore
+from cardwatch.sources.history import StoreHistory
+from cardwatch.sources.relational import FETCH_ROWS, RelationalStore
 from cardwatch.sources.store import NoStoreError, TransactionStore
 from cardwatch.sources.tables import read_store, read_table, stream_table
 from cardwatch.sources.topics import open_topic
 from cardwatch.sources.versioned import VersionedTable, publish
 from cardwatch.streaming import dashboards, detector, screening, serving, sessions, writers
 from cardwatch.streaming.experiment import Experiment
-from cardwatch.streaming.queries import Run, run_until_stopped
+from cardwatch.streaming.queries import Retry, Run, run_until_stopped
 
 Options = argparse.Namespace
 AddOptions = Callable[[argparse.ArgumentParser], object]
@@ -69,7 +70,7 @@ def _settings[Settings](settings: type[Settings], options: Options) -> Settings:
 
 
 def _pacing_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--batch-size", type=int, help="most messages (Kafka) or files (folder) in a micro-batch")
+    parser.add_argument("--batch-size", type=int, help="most rows in a batch; default: spark.cardwatch.segment.rows")
     parser.add_argument("--interval-ms", type=int, help="keep running at this pace; without it, catch up and stop")
 
 
@@ -78,23 +79,39 @@ _OUTPUT = _required("--output", "folder of the table to write")
 _SHOW_OR_WRITE = _option("--output", "folder of the table to write; without it, the first rows are shown")
 _SOURCE = _required("--source", "topic to read: kafka://host:port/name, or a folder")
 _STORE = _required("--store", "folder of the document store")
+_HISTORY = _required("--history", "folder of the history of versions")
 _INITIAL = _option("--initial", "table of stored rows with which a new store starts")
 _CARDS = _required("--cards", "the card registry")
 _DETAILS = _option("--keep-rule-details", "keep the rules that fired on each insert", action="store_true")
 _RULES = _settings_options(RuleConfig)
 _STREAMING = (_required("--checkpoint", "folder in which progress and history are kept"), _pacing_options)
+_FORGET = _option("--forget-after-min", "forget cards this far behind the stream; default: never", type=int)
+_RETRIES = (
+    _option("--attempts", "tries of a failed batch before the job stops; default: no limit", type=int),
+    _option("--retry-pause-sec", "default: %(default)s", type=float, default=Retry().pause_sec),
+)
+_BY_TIME = _option("--by-time", "order messages by time before offset, as is always done on Kafka", action="store_true")
 
 
 def _run(options: Options) -> Run:
-    return Run(options.checkpoint, options.interval_ms)
+    idle_min = getattr(options, "forget_after_min", None)
+    return Run(options.checkpoint, options.interval_ms, options.batch_size, idle_min and idle_min * MINUTE_MS)
+
+
+def _retry(options: Options) -> Retry:
+    return Retry(options.attempts, options.retry_pause_sec)
 
 
 def _messages(spark: SparkSession, options: Options) -> DataFrame:
     return open_topic(options.source).read_stream(spark, options.batch_size)
 
 
+def _scored_log(spark: SparkSession, options: Options) -> DataFrame:
+    return writers.scored_log(_messages(spark, options), options.by_time or open_topic(options.source).is_partitioned)
+
+
 def _live(spark: SparkSession, options: Options, kind: str = _PAYMENTS) -> DataFrame:
-    return stream_table(spark, options.input, kind, options.batch_size)
+    return stream_table(spark, options.input, kind)
 
 
 def _existing_store(spark: SparkSession, options: Options) -> TransactionStore:
@@ -129,42 +146,59 @@ def _publish(spark: SparkSession, options: Options) -> None:
     _SOURCE,
     _required("--sink", "topic for the scored messages"),
     _option("--snapshot", "card history to start from, as written by `snapshot`"),
+    _option("--feed", "folder for a log of the alerts and rule errors; default: none"),
     *_STREAMING,
+    _FORGET,
     _RULES,
 )
 def _detect(spark: SparkSession, options: Options) -> None:
     """Run the live detector from a raw topic to a scored topic."""
     raw, config = _messages(spark, options), _settings(RuleConfig, options)
     snapshot = VersionedTable(spark, options.snapshot).read() if options.snapshot else None
-    run_until_stopped(detector.start_detector(raw, open_topic(options.sink), _run(options), config, snapshot))
+    sink = open_topic(options.sink)
+    run_until_stopped(detector.start_detector(raw, sink, _run(options), config, snapshot, options.feed))
 
 
-@_command("store", _SOURCE, _STORE, _INITIAL, _DETAILS, *_STREAMING)
+@_command(
+    "store",
+    _SOURCE,
+    _BY_TIME,
+    _STORE,
+    _INITIAL,
+    _DETAILS,
+    _option("--report", "folder for the report of each flush; default: inside the checkpoint"),
+    _option("--flush-size", "messages in each reported flush; default: the whole batch", type=int),
+    *_STREAMING,
+    *_RETRIES,
+)
 def _store(spark: SparkSession, options: Options) -> None:
     """Upsert a scored topic into the document store."""
-    store = _store_to_write(spark, options)
-    run_until_stopped(writers.start_store_writer(writers.scored_log(_messages(spark, options)), store, _run(options)))
+    log, store, run = _scored_log(spark, options), _store_to_write(spark, options), _run(options)
+    run_until_stopped(writers.start_store_writer(log, store, run, options.report, options.flush_size, _retry(options)))
 
 
 @_command(
     "store-sql",
     _SOURCE,
+    _BY_TIME,
     _option("--typed", "the source is a folder of typed log rows, not of messages", action="store_true"),
     _required("--url", "JDBC address of the database"),
     _option("--table", "default: %(default)s", default="processed_transactions"),
     _option("--properties", "JSON file of connection properties, such as user and password", type=Path),
-    _option("--connections", "default: %(default)s", type=int, default=4),
+    _option("--connections", "tasks that load at once; default: the cluster's cores, up to 64", type=int),
+    _option("--export", "folder to which the table is read back once the job stops"),
+    _option("--fetch-size", "rows fetched at a time; default: %(default)s", type=int, default=FETCH_ROWS),
     *_STREAMING,
+    *_RETRIES,
 )
 def _store_sql(spark: SparkSession, options: Options) -> None:
     """Upsert scored rows into a SQL table."""
     properties = json.loads(options.properties.read_text()) if options.properties else {}
-    database = RelationalStore(spark, options.url, options.table, properties, options.connections)
-    if options.typed:
-        log = stream_table(spark, options.source, "scored_transactions", options.batch_size)
-    else:
-        log = writers.scored_log(_messages(spark, options))
-    run_until_stopped(writers.start_relational_writer(log, database, _run(options)))
+    database = RelationalStore(spark, options.url, options.table, properties, options.connections, options.fetch_size)
+    log = stream_table(spark, options.source, "scored_transactions") if options.typed else _scored_log(spark, options)
+    run_until_stopped(writers.start_relational_writer(log, database, _run(options), _retry(options)))
+    if options.export:
+        publish(database.read(), options.export)
 
 
 @_command(
@@ -176,6 +210,22 @@ def _quarantine(spark: SparkSession, options: Options) -> None:
     run_until_stopped(screening.start_quarantine(raw, options.output, _run(options), options.scored))
 
 
+@_command(
+    "repair",
+    _required("--input", "the dropped messages, as written by `quarantine`"),
+    _required("--output", "folder for the topics `input` and `scored`, and for the table `remaining`"),
+)
+def _repair(spark: SparkSession, options: Options) -> None:
+    """Recover glued, wrapped and double-encoded messages, so that they can be sent again."""
+    repair.repair_into(read_table(spark, options.input, "quarantine"), options.output)
+
+
+@_command("correct", _SOURCE, _required("--output", "folder topic for the corrected scored messages"), _RULES)
+def _correct(spark: SparkSession, options: Options) -> None:
+    """Score the payments that can be recovered from a raw topic, and again those whose verdicts they change."""
+    repair.publish_corrections(open_topic(options.source).read(spark), options.output, _settings(RuleConfig, options))
+
+
 @_command("report", _required("--store", "the document store, or a plain Parquet table of stored rows"))
 def _report(spark: SparkSession, options: Options) -> None:
     """Print the accuracy of the stored verdicts."""
@@ -188,19 +238,21 @@ def _report(spark: SparkSession, options: Options) -> None:
 @_command(
     "experiment",
     _SOURCE,
-    _required("--folder", "where the scored topic, the store and both checkpoints are kept"),
+    _required("--folder", "where the scored topic, the store and both checkpoints are kept", dest="checkpoint"),
     _pacing_options,
+    *_RETRIES,
+    _FORGET,
     _RULES,
 )
 def _experiment(spark: SparkSession, options: Options) -> None:
     """Score a raw topic, store the results and print their accuracy."""
-    experiment, raw = Experiment(spark, options.folder, _settings(RuleConfig, options)), _messages(spark, options)
+    experiment, raw = Experiment(spark, _run(options), _settings(RuleConfig, options)), _messages(spark, options)
     if options.interval_ms is not None:
-        pace = options.interval_ms
-        run_until_stopped(experiment.start_detector(raw, pace), experiment.start_writer(pace))
+        run_until_stopped(experiment.start_detector(raw), experiment.start_writer(_retry(options)))
+        experiment = Experiment(spark, dataclasses.replace(_run(options), interval_ms=None))
     else:
         run_until_stopped(experiment.start_detector(raw))
-    run_until_stopped(experiment.start_writer())
+    run_until_stopped(experiment.start_writer(_retry(options)))
     for row in experiment.report().orderBy("scope").collect():
         print(_accuracy_line(row.scope, row))
 
@@ -221,7 +273,8 @@ def _score(spark: SparkSession, options: Options) -> None:
 def _inject(spark: SparkSession, options: Options) -> None:
     """Plant labelled anomalies in a table of payments."""
     payments = read_table(spark, options.input, _PAYMENTS)
-    publish(injection.inject_anomalies(payments, _settings(InjectionConfig, options)), options.output)
+    planted = injection.inject_anomalies(payments, _settings(InjectionConfig, options))
+    publish(injection.renumbered(planted), options.output)
 
 
 @_command("snapshot", _INPUT, _OUTPUT, _RULES)
@@ -238,6 +291,21 @@ def _merge(spark: SparkSession, options: Options) -> None:
     _store_to_write(spark, options).upsert(log)
 
 
+@_command("keep-versions", _INPUT, _HISTORY, _INITIAL)
+def _keep_versions(spark: SparkSession, options: Options) -> None:
+    """Add a typed log of scored rows to the history of all versions of the stored transactions."""
+    history = StoreHistory(spark, options.history)
+    if options.initial:
+        history.start(read_store(spark, options.initial))
+    history.extend(read_table(spark, options.input, "scored_transactions"))
+
+
+@_command("as-of", _HISTORY, _required("--time-ms", "the moment to look at", type=int), _SHOW_OR_WRITE)
+def _as_of(spark: SparkSession, options: Options) -> None:
+    """Read the store as it stood at some time, from the history of its versions."""
+    _show_or_write(StoreHistory(spark, options.history).as_of(options.time_ms), options)
+
+
 @_command("rescore", _STORE, _SHOW_OR_WRITE, _RULES)
 def _rescore(spark: SparkSession, options: Options) -> None:
     """Bring the stored verdicts up to the given rules, and list those that change."""
@@ -282,7 +350,7 @@ def _train(spark: SparkSession, options: Options) -> None:
     classifier.compare_with_rules(predictions).show()
 
 
-@_command("serve", _INPUT, _CARDS, _required("--model", "the model that `train` saved"), _OUTPUT, *_STREAMING)
+@_command("serve", _INPUT, _CARDS, _required("--model", "the model that `train` saved"), _OUTPUT, *_STREAMING, _FORGET)
 def _serve(spark: SparkSession, options: Options) -> None:
     """Score live payments with the saved classifier."""
     cards, model = read_table(spark, options.cards, "cards"), PipelineModel.load(options.model)
@@ -296,7 +364,7 @@ def _check_registry(spark: SparkSession, options: Options) -> None:
     run_until_stopped(screening.start_registry_checks(_live(spark, options), cards, options.output, _run(options)))
 
 
-@_command("alert-feed", _INPUT, _OUTPUT, _required("--feed", "folder for the flagged rows alone"), *_STREAMING, _RULES)
+@_command("alert-feed", _INPUT, _OUTPUT, _required("--feed", "folder for flagged rows"), *_STREAMING, _FORGET, _RULES)
 def _alert_feed(spark: SparkSession, options: Options) -> None:
     """Score live typed payments, writing all of them and a feed of the flagged ones."""
     payments, config = _live(spark, options), _settings(RuleConfig, options)

@@ -1,7 +1,7 @@
 """Plant labelled anomalies in real traffic, so that the rules can be tested where labels are scarce.
 
 A planted payment follows a real one, its parent. It shares the parent's `seq`, and `added_no` counts the
-parent's followers from 1. Each operator is one narrow pass with no shuffle.
+parent's followers from 1. `renumbered` gives each its own `seq`. Each operator is one narrow pass with no shuffle.
 """
 
 from __future__ import annotations
@@ -88,6 +88,12 @@ def inject_anomalies(payments: DataFrame, config: InjectionConfig = InjectionCon
     return inject_high_value(_plant(payments, F.when(eligible, pattern), draws), config)
 
 
+def renumbered(planted: DataFrame) -> DataFrame:
+    """Give every row a `seq` of its own, as all other jobs expect, in the same order. The old one is `parent_seq`."""
+    family = 1 + BURST_FOLLOWERS[1]
+    return planted.withColumns({"seq": family * F.col("seq") + F.col("added_no"), "parent_seq": F.col("seq")})
+
+
 def _plant(payments: DataFrame, pattern: Column, draws: Draws) -> DataFrame:
     """Expand each payment into itself and the followers that its `pattern`, if it has one, calls for."""
     is_jump, is_burst, added_no = F.col("pattern") == JUMP, F.col("pattern") == BURST, F.col("added_no")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.config import DAY_MS, HOUR_MS, MINUTE_MS
@@ -153,3 +153,50 @@ def anomaly_counts(log: DataFrame) -> DataFrame:
     totals = counts.where(rule.isNull()).select("hour_ms", F.col("alerts").alias("transactions"))
     rate = (F.col("alerts") / F.col("transactions")).alias("alert_rate")
     return counts.where(rule.isNotNull()).join(totals, "hour_ms").select(*counts.columns, rate)
+
+
+def write_backlog(stored: DataFrame) -> DataFrame:
+    """For each minute in which a scored payment began or ended its wait for the store: how many waited, and how long.
+
+    A row waits from its scoring time until its write time. Rows that were not scored before they were written are
+    ignored. Each minute is balanced on its own, in at most 60,000 steps, and only the balances are carried on.
+    """
+    scored_ms, time, is_write = F.col("proc_ts_ms"), F.col("time_ms"), F.col("is_write")
+    instants = (
+        stored.where(scored_ms < ingest_ms())
+        .withColumn("is_write", F.explode(F.lit([False, True])))
+        .groupBy(F.when(is_write, ingest_ms()).otherwise(scored_ms).alias("time_ms"))
+        .agg(
+            F.count_if(~is_write).alias("entered"),
+            F.count_if(is_write).alias("written"),
+            F.min(F.when(is_write, scored_ms)).alias("oldest_ms"),
+        )
+        .withColumn("minute_ms", floor_to(time, MINUTE_MS))
+    )
+    minute, change = F.col("minute_ms"), F.col("entered") - F.col("written")
+    minutes = materialize(
+        instants.withColumn("rise", F.sum(change).over(Window.partitionBy(minute).orderBy(time)))
+        .groupBy(minute)
+        .agg(
+            F.sum("entered").alias("entered"),
+            F.sum("written").alias("written"),
+            F.min("oldest_ms").alias("oldest_ms"),
+            F.min(time).alias("first_ms"),
+            F.max("rise").alias("rise"),
+            F.min_by(time, F.struct(-F.col("rise"), time)).alias("risen_ms"),
+        )
+    )
+    # Of the rows written in later minutes, the one scored first is waiting already if any row is.
+    still_to_write = timeline.running_max(-F.col("oldest_ms"), inclusive=False).reversed()
+    peaks_at_start = (F.col("first_ms") > minute) & (F.col("rise") <= 0)
+    end = F.col("end_backlog")
+    carried = timeline.scan(minutes, [], ["minute_ms"], end_backlog=timeline.running_sum(change), age=still_to_write)
+    return carried.select(
+        minute,
+        "entered",
+        "written",
+        (end - change + F.when(peaks_at_start, 0).otherwise(F.col("rise"))).alias("peak_backlog"),
+        F.when(peaks_at_start, minute).otherwise(F.col("risen_ms")).alias("peak_at_ms"),
+        end,
+        F.when(end > 0, F.try_add(minute + (MINUTE_MS - 1), "age")).alias("oldest_wait_ms"),
+    )

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.functions.payments import card_key, flatten_location, flattened
-from cardwatch.functions.times import now_ms
-from cardwatch.operators import messages, timeline
+from cardwatch.operators import messages, repair, rules, timeline
 from cardwatch.plans import inputs
 from cardwatch.sources.folders import work_folder
 from cardwatch.sources.topics import FolderTopic
@@ -42,7 +41,7 @@ def key_by_card(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stamp_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted message's three times: when it was sent, when it arrived and when it is processed."""
-    stamped = _parsed(spark, data_dir).withColumn("proc_ts_ms", now_ms())
+    stamped = rules.stamp_times(_parsed(spark, data_dir))
     return stamped.select("msg_offset", "producer_ts_ms", "arrival_ts_ms", "proc_ts_ms")
 
 
@@ -64,6 +63,19 @@ def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(payments.union(scored), work_folder(spark, "quarantine"))
 
 
+def repair_quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the payments in glued, wrapped or double-encoded messages, and write them ready to be sent again."""
+    return repair.repair_into(quarantine_messages(spark, data_dir), work_folder(spark, "repaired"))
+
+
+def replay_recovered_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put recovered payments back into their cards' histories, and publish every verdict that is new or changed."""
+    corrected = repair.publish_corrections(inputs.raw_messages(spark, data_dir), work_folder(spark, "corrections"))
+    return corrected.withColumnsRenamed({"seq": "msg_offset", "detected_types": "new_types"}).select(
+        "msg_offset", "position", "change", "transaction_id", "card_key", "old_types", "new_types", "anomaly"
+    )
+
+
 def message_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show schema drift in the input: which members arrive each day, with which JSON types, and how often."""
     return messages.field_profile(inputs.raw_messages(spark, data_dir))

@@ -56,5 +56,6 @@ def inject_burst(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inject_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plant all three patterns in the archive, and write the result as a table that can be scored."""
-    planted = publish(injection.inject_anomalies(inputs.archive(spark, data_dir)), work_folder(spark, "planted"))
-    return planted.select(*_PLANTED, "pattern", "raised")
+    planted = injection.renumbered(injection.inject_anomalies(inputs.archive(spark, data_dir)))
+    written = publish(planted, work_folder(spark, "planted"))
+    return written.withColumn("seq", written["parent_seq"]).select(*_PLANTED, "pattern", "raised")

@@ -9,6 +9,7 @@ from cardwatch.functions.payments import flatten_location
 from cardwatch.operators import timeline, upserts
 from cardwatch.plans import inputs
 from cardwatch.sources.folders import work_folder
+from cardwatch.sources.history import StoreHistory
 from cardwatch.sources.store import TransactionStore
 
 
@@ -64,3 +65,11 @@ def rescore_store(spark: SparkSession, data_dir: str) -> DataFrame:
     store.load(inputs.stored(spark, data_dir))
     changed = store.rescore().withColumnsRenamed({"anomaly": "new_anomaly", "fired": "detected_types"})
     return changed.select(upserts.ID, "card_id", "old_anomaly", "new_anomaly", "detected_types")
+
+
+def store_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep what the upsert overwrites: every version of every stored transaction, with its period of validity."""
+    history = StoreHistory(spark, work_folder(spark, "history"))
+    history.start(inputs.stored(spark, data_dir))
+    history.extend(inputs.scored_log(spark, data_dir))
+    return flatten_location(history.read())

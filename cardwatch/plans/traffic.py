@@ -41,3 +41,8 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomaly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts per rule and hour, counting each transaction once."""
     return traffic.anomaly_counts(inputs.scored_log(spark, data_dir))
+
+
+def write_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many scored payments waited for the store, minute by minute, and for how long."""
+    return traffic.write_backlog(inputs.stored(spark, data_dir))

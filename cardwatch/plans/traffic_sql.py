@@ -37,3 +37,19 @@ ANOMALY_COUNTS = f"""
     SELECT hour_ms, rule, count(*) AS alerts, count(DISTINCT card_id) AS cards,
         count(*) / max(transactions) AS alert_rate
     FROM (SELECT *, unnest(list_distinct(detected_types)) AS rule FROM latest) GROUP BY ALL"""
+
+WRITE_BACKLOG = f"""
+    WITH waits AS (SELECT proc_ts_ms AS since, {INGEST_MS} AS until FROM stored_transactions WHERE since < until),
+    events AS (SELECT unnest([since, until]) AS time, unnest([true, false]) AS enters FROM waits),
+    minutes AS (
+        SELECT {floored("time", 60_000)} AS minute_ms, count(*) FILTER (enters) AS entered,
+            count(*) FILTER (NOT enters) AS written, list(time) AS times
+        FROM events GROUP BY ALL),
+    levels AS (
+        SELECT minute_ms, entered, written, time, count(since) AS backlog, time - min(since) AS wait_ms
+        FROM (SELECT DISTINCT * EXCLUDE (times), unnest(times || [minute_ms, minute_ms + 59999]) AS time FROM minutes)
+        LEFT JOIN waits ON since <= time AND time < until GROUP BY minute_ms, entered, written, time)
+    SELECT minute_ms, entered, written, max(backlog) AS peak_backlog,
+        first(time ORDER BY backlog DESC, time) AS peak_at_ms, last(backlog ORDER BY time) AS end_backlog,
+        last(wait_ms ORDER BY time) AS oldest_wait_ms
+    FROM levels GROUP BY ALL"""

@@ -7,11 +7,15 @@ import pytest
 
 from cardwatch import cli
 from cardwatch.config import FREQUENT, HIGH_VALUE
+from cardwatch.operators import cooldown, habits, messages, rules
 from cardwatch.plans.catalog import JOBS
 from cardwatch.sources.relational import RelationalStore, embedded_url
+from cardwatch.sources.tables import read_store, read_table
+from cardwatch.sources.topics import FolderTopic
 from cardwatch.sources.versioned import VersionedTable
-from tests.builders import Inbox, arrow_table, as_message, logged, message, payment
-from tests.support import by
+from tests import brute_force
+from tests.builders import Inbox, arrow_table, as_message, logged, message, odd_payments, payment
+from tests.support import by, rows_of
 
 REPORT = "all: tp=1 fp=1 tn=4 fn=1 precision=0.5000 recall=0.5000 f1=0.5000 fpr=0.2000 fnr=0.5000"
 
@@ -34,16 +38,66 @@ def cardwatch(spark, tmp_path, capsys):
 def test_from_publishing_through_both_stores_to_the_report(spark, tmp_path, cardwatch):
     cardwatch("publish --input @payments --topic @raw")
     cardwatch("detect --source @raw --sink @scored --checkpoint @detector")
-    cardwatch("store --source @scored --store @store --checkpoint @writer --batch-size 10")
+    cardwatch("store --source @scored --store @store --checkpoint @writer --batch-size 10 --attempts 1")
     assert cardwatch("report --store @store").splitlines() == [
         REPORT,
         "high_value: cases=1 detected=1 recall=1.0000",
         "frequent_transaction: cases=1 detected=0 recall=0.0000",
     ]
     url = embedded_url(spark, str(tmp_path))
-    cardwatch(f"store-sql --source @scored --url {url} --table scored --checkpoint @sql-writer")
+    cardwatch(f"store-sql --source @scored --url {url} --table scored --checkpoint @sql-writer --attempts 1")
     assert RelationalStore(spark, url, "scored").read().count() == 7
-    assert REPORT in cardwatch("experiment --source @raw --folder @experiment")
+    assert REPORT in cardwatch("experiment --source @raw --folder @experiment --attempts 1")
+
+
+@pytest.mark.parametrize("batch_size", [40, 61, 1000])
+def test_the_batch_size_changes_nothing_on_a_topic_of_interleaved_files(spark, tmp_path, cardwatch, batch_size):
+    rows = [row | {"seq": offset} for offset, row in enumerate(odd_payments(120))]
+    inbox, url = Inbox(spark, tmp_path / "raw", "transaction_messages"), embedded_url(spark, str(tmp_path))
+    for start in range(3):
+        inbox.put(map(as_message, rows[start::3]))
+    fired, sized = brute_force.verdicts_by_seq(rows), f"--batch-size {batch_size}"
+
+    cardwatch(f"detect --source @raw --sink @scored --feed @feed --checkpoint @detector {sized}")
+    scored = FolderTopic(str(tmp_path / "scored")).read(spark)
+    assert by("msg_offset", messages.decode_own_scored(scored), "detected_types") == fired
+    assert set(by("msg_offset", VersionedTable(spark, str(tmp_path / "feed")).read())) == set(filter(fired.get, fired))
+
+    scored.repartition(3).write.parquet(str(tmp_path / "mixed"))
+    cardwatch(f"store --source @mixed --store @store --checkpoint @writer --attempts 1 {sized}")
+    cardwatch(f"store-sql --source @mixed --url {url} --export @sql --checkpoint @sql-writer --attempts 1 {sized}")
+    cardwatch(f"experiment --source @raw --folder @experiment --attempts 1 {sized}")
+    last = {row["transaction_id"]: (row["user_id"], bool(fired[row["seq"]])) for row in rows if row["transaction_id"]}
+    stores = [read_store(spark, str(tmp_path / name)) for name in ("store", "experiment/store")]
+    for held in (*stores, VersionedTable(spark, str(tmp_path / "sql")).read()):
+        assert {row.transaction_id: (row.user_id, row.anomaly) for row in held.collect()} == last
+
+
+def test_a_planted_table_is_as_good_an_archive_as_any(spark, tmp_path, cardwatch):
+    cardwatch("inject --input @payments --output @planted --jump-rate 0.2 --burst-rate 0.8")
+    planted = read_table(spark, str(tmp_path / "planted"), "card_transactions")
+    rows = rows_of(planted.orderBy("arrival_ts_ms", "seq"))
+    fired, detected = brute_force.verdicts_by_seq(rows), rules.detect(rules.on_clock(planted))
+    assert len(fired) == len(rows) > 20 and by("seq", detected, "detected_types") == fired
+    alerts = [(row["card_id"], rule, row["arrival_ts_ms"], row["seq"]) for row in rows for rule in fired[row["seq"]]]
+    cooled = cooldown.apply_cooldown(rules.alerts(detected)).collect()
+    assert {(row.seq, row.rule): row.covered_by for row in cooled} == brute_force.covering(alerts)
+    # One user makes all the payments, within a second.
+    counts = {row["seq"]: count for count, row in enumerate(rows, 1) if count >= 6}
+    assert by("seq", habits.user_velocity(planted), "user_count") == counts
+
+
+def test_dropped_messages_are_repaired_and_corrected_once(spark, tmp_path, cardwatch):
+    wrapped = message(1, f"[{as_message(payment(1, 1))['msg_value']}]")
+    Inbox(spark, tmp_path / "raw", "transaction_messages").put([wrapped, message(2, "made-up junk")])
+    cardwatch("quarantine --source @raw --output @dropped --checkpoint @quarantine")
+    for _ in range(2):
+        cardwatch("repair --input @dropped --output @repaired")
+        cardwatch("correct --source @raw --output @corrections")
+    assert by("msg_offset", FolderTopic(str(tmp_path / "repaired/input")).read(spark), "msg_key") == {1: "card"}
+    assert by("msg_offset", FolderTopic(str(tmp_path / "corrections")).read(spark), "msg_key") == {1: None}
+    remaining = VersionedTable(spark, str(tmp_path / "repaired/remaining")).read()
+    assert by("msg_value", remaining, "reason") == {"made-up junk": "invalid_json"}
 
 
 def test_planted_anomalies_can_be_scored_and_a_rerun_replaces_the_output(spark, tmp_path, cardwatch):
@@ -62,6 +116,8 @@ def test_maintaining_and_reading_the_store(spark, tmp_path, cardwatch):
     cardwatch("merge --input @log.parquet --store @store --keep-rule-details")
     assert "wrongly flagged" in cardwatch("rescore --store @store")
     cardwatch("compact --store @store")
+    cardwatch("keep-versions --input @log.parquet --history @versions")
+    assert ["elsewhere" in cardwatch(f"as-of --history @versions --time-ms {time}") for time in (999, 1000)] == [0, 1]
     assert "elsewhere" in cardwatch("history --store @store --card other")
     cardwatch("between --store @store --start-ms 0 --end-ms 9 --output @range")
     found = VersionedTable(spark, str(tmp_path / "range")).read()

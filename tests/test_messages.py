@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import json
 import math
+import time
 
-import pytest
+from pyspark.sql import functions as F
 
-from cardwatch.operators import messages
+from cardwatch.operators import messages, rules
 from cardwatch.plans import messages as jobs
 from cardwatch.schemas import PAYMENT_COLUMNS, SCORED_COLUMNS
 from cardwatch.sources import topics
@@ -136,7 +137,21 @@ def test_keyed_messages_go_to_kafka_in_bounded_waves_that_keep_their_order(spark
         assert sent == [row["seq"] for row in rows if row["card_id"] == card]
 
 
-@pytest.mark.parametrize(("job", "column"), [(jobs.stamp_times, "proc_ts_ms"), (jobs.encode_json, "msg_value")])
-def test_every_row_is_stamped_or_encoded(spark, odd_dir, job, column):
-    values = by("msg_offset", job(spark, odd_dir), column).values()
-    assert len(values) > 400 and None not in values
+def test_times_are_truncated_defaulted_and_stamped_with_the_given_clock(spark):
+    sent = ['{"producer_ts_ms": 7.9}', '{"producer_ts_ms": -7.9}', '{"producer_ts_ms": "8"}', "{}"]
+    raw = frame(spark, "transaction_messages", [message(offset, text, 99.999) for offset, text in enumerate(sent)])
+    stamped = rules.stamp_times(messages.parse_payments(raw), now=F.lit(1234))
+    times = stamped.orderBy("seq").select("producer_ts_ms", "arrival_ts_ms", "proc_ts_ms").collect()
+    assert list(map(tuple, times)) == [(7, 99, 1234), (-7, 99, 1234), (8, 99, 1234), (99, 99, 1234)]
+
+
+def test_the_stamping_job_uses_the_wall_clock(spark, odd_dir):
+    started = time.time()
+    (stamp,) = set(by("msg_offset", jobs.stamp_times(spark, odd_dir), "proc_ts_ms").values())
+    assert int(1000 * started) <= stamp <= 1000 * time.time()
+
+
+def test_every_row_is_encoded_with_its_own_values(spark, odd_dir):
+    ids = by("seq", load(spark, odd_dir, "card_transactions"), "transaction_id")
+    encoded = by("msg_offset", jobs.encode_json(spark, odd_dir), "msg_value")
+    assert {offset: json.loads(text)["transaction_id"] for offset, text in encoded.items()} == ids

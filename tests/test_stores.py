@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from cardwatch.config import DAY_MS
 from cardwatch.operators import upserts
-from cardwatch.sources import folders, relational, versioned
+from cardwatch.sources import folders, relational
+from cardwatch.sources.history import StoreHistory
 from cardwatch.sources.relational import RelationalStore
 from cardwatch.sources.store import TransactionStore
 from cardwatch.sources.tables import load
-from cardwatch.sources.versioned import MAX_LAYERS, KeyedTable, VersionedTable, publish
+from cardwatch.sources.versioned import VersionedTable, publish
 from tests.builders import INF, NAN, ODD_IDS, at, cut, frame, logged, place, stored
 from tests.support import assert_same_rows, by, rows_of
 
@@ -40,36 +41,50 @@ def test_an_interrupted_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert table.read().count() == 8
 
 
-@pytest.mark.parametrize("initial_rows", [2, 100_000])
-def test_a_keyed_table_merges_its_small_layers_and_removes_only_what_it_wrote(spark, tmp_path, initial_rows):
-    def opened() -> KeyedTable:
-        return KeyedTable(spark, str(tmp_path), ["id"], "id bigint, writer int")
-
-    def rows(writer: int, count: int = 2):
-        return spark.range(writer, writer + count, numPartitions=1).withColumn("writer", F.lit(writer))
-
-    opened().upsert(rows(0, initial_rows))
-    table, last = opened(), 2 * MAX_LAYERS
-    expected = dict.fromkeys(range(initial_rows), 0)
-    for writer in range(1, last + 1):
-        table.upsert(rows(writer))
-        expected |= {writer: writer, writer + 1: writer}
-    assert by("id", table.read(), "writer") == expected
-    assert len(table.layers()) <= MAX_LAYERS
-    assert (0 in table.layers()) == (initial_rows > 2)
-    assert sorted(int(name.partition("-")[0]) for name in os.listdir(tmp_path))[:2] == [0, MAX_LAYERS + 1]
-
-
-@pytest.mark.parametrize(("listable", "files_read"), [(10, 2), (1, 5)])
-def test_a_lookup_in_a_large_layer_reads_only_the_matching_files(spark, tmp_path, monkeypatch, listable, files_read):
-    monkeypatch.setattr(versioned, "_MANY_FILES", 5)
-    monkeypatch.setattr(versioned, "_MAX_LISTED_FILES", listable)
-    table = KeyedTable(spark, str(tmp_path / "a table"), ["id"], "id bigint, double bigint")
-    table.replace(spark.range(50, numPartitions=5).withColumn("double", 2 * F.col("id")))
-    found = table.lookup(spark.range(5, 100, 40))
-    assert by("id", found, "double") == {5: 10, 45: 90}
-    assert found.rdd.getNumPartitions() == files_read
-    assert table.lookup(spark.range(60, 70)).isEmpty()
+def test_a_table_removes_only_the_superseded_layers_that_it_wrote_itself(spark, tmp_path):
+    VersionedTable(spark, str(tmp_path)).append(spark.range(1))
+    table = VersionedTable(spark, str(tmp_path))
+    for size in range(4):
+        table.replace(spark.range(size))
+    assert sorted(int(name.partition("-")[0]) for name in os.listdir(tmp_path)) == [0, 3, 4]
+
+
+@pytest.mark.parametrize("open_store", [TransactionStore, RelationalStore.temporary])
+def test_an_older_message_that_arrives_later_changes_no_payload(spark, tmp_path, open_store):
+    store = open_store(spark, str(tmp_path))
+    arrivals = [[(5, 3, "a"), (5, 3, "b")], [(4, 3, "a"), (9, 1, "b"), (1, 4, "b")], [(9, 2, "a")]]
+    for batch in arrivals:
+        store.upsert(log_of(spark, [logged(*row, user_id=f"{row[1]}.{row[0]}") for row in batch]))
+    held = {name: (row["user_id"], row["ingest_ts"]) for name, row in by(ID, store.read()).items()}
+    assert held == {"a": ("3.5", at(2000)), "b": ("4.1", at(1000))}
+
+
+def test_a_replay_does_not_undo_a_rescoring_but_a_newer_message_does(spark, tmp_path):
+    store, flagged = TransactionStore(spark, str(tmp_path)), logged(1, 1, "a", anomaly=True)
+    store.upsert(log_of(spark, [flagged]))
+    store.rescore()
+    for seq, verdict in (1, False), (2, True):
+        store.upsert(log_of(spark, [flagged | {"seq": seq}]))
+        assert by(ID, store.read(), "anomaly") == {"a": verdict}
+
+
+def test_the_history_grows_in_pieces_ignores_replays_and_serves_any_moment(spark, tmp_path):
+    amounts = [10.0, 20.0, 20.0, 10.0, None]
+    rows = [logged(batch, batch, "a", transaction_value=value) for batch, value in enumerate(amounts, 1)]
+    history = StoreHistory(spark, str(tmp_path))
+    history.start(frame(spark, "stored_transactions", [stored("a", 500)]))
+    for piece in (rows[:3], [*rows[3:], logged(6, 5, "b")], rows):
+        history.extend(log_of(spark, piece))
+    shown = (ID, "version", "seq", "valid_from", "valid_to", "transaction_value")
+    assert [tuple(row.values()) for row in rows_of(history.read().orderBy(ID, "version").select(*shown))] == [
+        ("a", 1, None, at(500), at(2000), 10.0),
+        ("a", 2, 2, at(2000), at(4000), 20.0),
+        ("a", 3, 4, at(4000), at(5000), 10.0),
+        ("a", 4, 5, at(5000), None, None),
+        ("b", 1, 6, at(5000), None, 10.0),
+    ]
+    moments = {time: by(ID, history.as_of(time), "transaction_value") for time in (499, 1999, 2000, 5000)}
+    assert moments == {499: {}, 1999: {"a": 10.0}, 2000: {"a": 20.0}, 5000: {"a": None, "b": 10.0}}
 
 
 def test_revisions_overwrite_nulls_included_and_replays_count_as_unchanged(spark):
@@ -107,6 +122,9 @@ def test_the_clustered_layout_serves_both_access_paths(spark, tmp_path):
     assert set(by(ID, store.produced_between(-5, 2**63 - 1))) == {row[ID] for row in rows[1:]}
 
     store.upsert(log_of(spark, [logged(1, 1, "t2", producer_ts_ms=DAY_MS + 1)]))
+    assert set(by(ID, store.produced_between(0, DAY_MS))) == {"t3"}
+    assert by(ID, store.produced_between(DAY_MS, 2 * DAY_MS), "ingest_ts") == {"t2": at(-2), "t4": at(-4)}
+    store.compact()
     # Files of the other days are corrupted on purpose: reading any of them would fail.
     for file in tmp_path.glob("*-full/day=*/*.parquet"):
         if file.parent.name != "day=1970-01-02":
