@@ -54,7 +54,8 @@ def _shape_hashes(vocabulary: pa.Array) -> np.ndarray:
     opens = ragged.changes(kinds)
     opens[offsets[:-1]] = True
     shapes = ragged.as_binary(kinds[opens], ragged.offsets_of(opens)[offsets]).dictionary_encode()
-    return words.hash_words(shapes.dictionary)[shapes.indices.to_numpy()]
+    # Scrambled, so that the shape `a` and the word `a` are different features.
+    return ragged.scramble(words.hash_words(shapes.dictionary))[shapes.indices.to_numpy()]
 
 
 def indicators(texts: pa.Array, config: QualityConfig) -> tuple[np.ndarray, np.ndarray]:
