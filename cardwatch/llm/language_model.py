@@ -18,15 +18,20 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from cardwatch.llm import bloom, ragged, words
-from cardwatch.llm.documents import document_key, whole_text
+from cardwatch.llm.documents import whole_text
 from cardwatch.llm.unigrams import END, Unigrams, baseline_scores, count_unigrams, text_pieces, tokenize
-from cardwatch.operators.joins import SALT, add_salt, count_salts, repeat_per_salt
+from cardwatch.operators.joins import SALT, add_salt, repeat_per_salt
 from cardwatch.sources.folders import materialize
 
+_BLOCK_BYTES = 4 << 20
+_BYTES_PER_WORD = 5
+
 
 @dataclass(frozen=True)
 class LanguageModelConfig:
@@ -66,10 +71,6 @@ class _Ngrams:
     def keys(self) -> np.ndarray:
         return np.concatenate([hashes[fits & self.is_token] for hashes, fits in self.by_order])
 
-    def owners(self) -> np.ndarray:
-        owner = ragged.owners(self.offsets)
-        return np.concatenate([owner[fits & self.is_token] for _, fits in self.by_order])
-
 
 def fit_language_model(docs: DataFrame, config: LanguageModelConfig = LanguageModelConfig()) -> LanguageModel:
     """Count all n-grams of all rows, repeated ones too. Each segment is built by the task that sums its counts."""
@@ -122,34 +123,72 @@ def _leading_segments(model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
     return packed, offsets
 
 
-def _with_fetched_levels(docs: DataFrame, model: LanguageModel, first_segment: int) -> DataFrame:
-    """Add `fetched`: the `key` and `level` of each of a row's n-grams that segments from `first_segment` on hold."""
-    order, segment_count = model.config.order, model.segment_count
-    if first_segment == segment_count:
-        return docs.withColumn("fetched", F.array().cast("array<struct<key: bigint, level: tinyint>>"))
+@dataclass(frozen=True)
+class _Scorer:
+    """What a task needs to score texts. `leading` holds the filter's first segments."""
+
+    config: LanguageModelConfig
+    denominator: float
+    segment_count: int
+    leading: Broadcast
+
+    def remote_keys(self, ngrams: _Ngrams) -> np.ndarray:
+        """The distinct keys that belong to the other segments, in order."""
+        keys = np.sort(ngrams.keys())
+        return keys[ragged.changes(keys) & ~self._is_leading(bloom.segment_of(keys, self.segment_count))]
+
+    def score(self, texts: pa.Array, remote_levels: np.ndarray | None = None) -> pa.Array:
+        """Each text's log10 probability, given the levels of their `remote_keys` if there are any."""
+        ngrams = _Ngrams(texts, self.config.order)
+        remote = pd.Index([] if remote_levels is None else self.remote_keys(ngrams))
+
+        def levels_of(keys: np.ndarray) -> np.ndarray:
+            places, keys = pd.factorize(keys)
+            segment, levels = bloom.segment_of(keys, self.segment_count), np.zeros(len(keys), np.int8)
+            here = self._is_leading(segment)
+            levels[here] = bloom.probe(*self.leading.value, segment[here], keys[here])
+            if len(remote):
+                levels[~here] = remote_levels[remote.get_indexer(keys[~here])]
+            return levels[places]
+
+        return pa.array(_log10_probabilities(ngrams, levels_of, self.denominator, self.config))
+
+    def _is_leading(self, segment: np.ndarray) -> np.ndarray:
+        return segment < len(self.leading.value[1]) - 1
+
 
-    def wanted(texts: pa.Array) -> pa.Array:
-        ngrams = _Ngrams(texts, order)
-        uses = pd.DataFrame({"owner": ngrams.owners(), "key": ngrams.keys()}).drop_duplicates().sort_values("owner")
-        uses["segment"] = bloom.segment_of(uses["key"].to_numpy(), segment_count)
-        owner, key, segment = (values.to_numpy() for _, values in uses[uses["segment"] >= first_segment].items())
-        return ragged.as_lists(ragged.as_structs(segment=segment, key=key.view(np.int64)), owner, len(texts))
+def _score_in_blocks(docs: DataFrame, model: LanguageModel, scorer: _Scorer) -> DataFrame:
+    """Score blocks of documents, each of which first asks the remote segments for the levels of its distinct keys.
+
+    A block asks for a key once, however frequent it is, so the segments are asked evenly. They answer with one byte per
+    key, in the order asked.
+    """
+    size = docs.select(F.sum(F.octet_length("text") + _BYTES_PER_WORD)).first()[0] or 0
+    blocks = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), size // _BLOCK_BYTES + 1)).groupBy("block")
+    # A segment is asked for about as many keys as it counted. If there is more text to score, it is copied.
+    copies = F.lit(size // _BYTES_PER_WORD // (model.segment_count * model.config.ngrams_per_segment) + 1)
+
+    def ask(block: pa.Table) -> pa.Table:
+        keys = scorer.remote_keys(_Ngrams(block["text"].combine_chunks(), scorer.config.order))
+        packed = pa.table(ragged.pack(bloom.segment_of(keys, scorer.segment_count), keys=keys))
+        return packed.append_column("block", pa.repeat(block["block"][0], len(packed)))
 
     def answer(asked: pa.Table, segment: pa.Table) -> pa.Table:
-        keys = asked["key"].to_numpy().view(np.uint64)
+        data, offsets = ragged.bytes_of(asked["keys"].combine_chunks())
         packed = np.frombuffer(segment["words"][0].as_py() if len(segment) else bytes(8), np.uint64)
-        levels = bloom.probe(packed, np.array([0, len(packed)]), np.zeros(len(keys), int), keys)
-        return asked.select(["doc", "key"]).append_column("level", pa.array(levels)).filter(levels > 0)
+        levels = bloom.probe(packed, np.array([0, len(packed)]), np.zeros(len(data) // 8, int), data.view(np.uint64))
+        answers = ragged.as_binary(levels, offsets // 8).cast(pa.binary())
+        return asked.select(["block", "slot"]).append_column("levels", answers)
+
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        levels = ragged.unpack(answers.sort_by("slot")["levels"].combine_chunks(), np.int8)
+        return block.drop_columns("block").append_column("score", scorer.score(block["text"].combine_chunks(), levels))
 
-    keyed = docs.withColumn("doc", document_key())
-    ngrams = ragged.per_text(wanted, "array<struct<segment: bigint, key: bigint>>")
-    asks = materialize(keyed.select("doc", F.inline(ngrams)))
-    salts = count_salts(asks, ["segment"])
-    remote = repeat_per_salt(model.segments.where(F.col("segment") >= first_segment), salts)
-    schema = asks.select("doc", "key", F.lit(None).cast("tinyint").alias("level")).schema
-    answers = add_salt(asks, salts).groupBy("segment", SALT).cogroup(remote.groupBy("segment", SALT))
-    fetched = F.collect_set(F.struct("key", "level")).alias("fetched")
-    return keyed.join(materialize(answers.applyInArrow(answer, schema).groupBy("doc").agg(fetched)), "doc", "left")
+    asks = add_salt(blocks.applyInArrow(ask, "slot bigint, keys binary, block bigint"), copies, ["block"])
+    segments = repeat_per_salt(model.segments.withColumnRenamed("segment", "slot"), copies).groupBy("slot", SALT)
+    levels = asks.groupBy("slot", SALT).cogroup(segments).applyInArrow(answer, "block long, slot long, levels binary")
+    scored = StructType([*docs.schema, StructField("score", DoubleType())])
+    return blocks.cogroup(materialize(levels).groupBy("block")).applyInArrow(score, scored)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -158,26 +197,12 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A null or empty text is just an end token. Rows are scored by their text alone, whatever their ids. A model of no
     text at all knows only the unseen token, and gives every text the score 0.
     """
-    config, segment_count = model.config, model.segment_count
-    denominator = model.vocabulary.denominator(config.pseudocount)
-    leading = _leading_segments(model)
-    shared, shared_segments = docs.sparkSession.sparkContext.broadcast(leading), len(leading[1]) - 1
-
-    def score(texts: pa.Array, fetched: pa.Array) -> pa.Array:
-        fetched_keys, fetched_levels = (field.to_numpy() for field in fetched.flatten().flatten())
-
-        def levels_of(keys: np.ndarray) -> np.ndarray:
-            places, keys = pd.factorize(keys)
-            segment, levels = bloom.segment_of(keys, segment_count), np.zeros(len(keys), np.int8)
-            here = segment < shared_segments
-            levels[here] = bloom.probe(*shared.value, segment[here], keys[here])
-            if len(fetched_keys):
-                known = pd.Index(keys.view(np.int64)).get_indexer(fetched_keys)
-                levels[known[known >= 0]] = fetched_levels[known >= 0]
-            return levels[places]
-
-        return pa.array(_log10_probabilities(_Ngrams(texts, config.order), levels_of, denominator, config))
-
-    rows = _with_fetched_levels(docs.select("doc_id", "text"), model, shared_segments)
-    scored = rows.withColumn("score", ragged.per_text(score, "double", "fetched"))
+    config, (packed, offsets) = model.config, _leading_segments(model)
+    leading = docs.sparkSession.sparkContext.broadcast((packed, offsets))
+    scorer = _Scorer(config, model.vocabulary.denominator(config.pseudocount), model.segment_count, leading)
+    if len(offsets) - 1 == model.segment_count:
+        scored = docs.select("doc_id", "text", ragged.per_text(scorer.score, "double").alias("score"))
+    else:
+        encoded = docs.select("doc_id", whole_text().cast("binary").alias("text"))
+        scored = materialize(_score_in_blocks(encoded, model, scorer).withColumn("text", F.col("text").cast("string")))
     return baseline_scores(scored, model.vocabulary, config.pseudocount, ["doc_id", "score"])

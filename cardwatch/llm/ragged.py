@@ -20,14 +20,14 @@ from cardwatch.llm.documents import whole_text
 PIECE_BYTES = 2 << 20
 
 
-def per_text(compute: Callable[..., pa.Array], result: str, *extras: Column | str) -> Column:
-    """A column that `compute` derives from the UTF-8 bytes of whole texts and any `extras`, a piece at a time."""
+def per_text(compute: Callable[[pa.Array], pa.Array], result: str) -> Column:
+    """A column that `compute` derives from the UTF-8 bytes of whole texts, a piece at a time."""
 
     @F.arrow_udf(result)
-    def over_texts(*columns: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(*(column[piece] for column in columns)) for piece in pieces(columns[0])])
+    def over_texts(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([compute(texts[piece]) for piece in pieces(texts)])
 
-    return over_texts(whole_text().cast("binary"), *extras)
+    return over_texts(whole_text().cast("binary"))
 
 
 def pieces(texts: pa.Array, size: int = PIECE_BYTES) -> Iterator[slice]:
