@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.llm.documents import whole_text
+from cardwatch.operators import timeline
 from cardwatch.operators.joins import join_salted
 from cardwatch.sources.folders import materialize
 
@@ -42,8 +43,10 @@ class MixConfig:
 
 def repeating_weights(docs: DataFrame, cycle: list[float]) -> DataFrame:
     """A `weight` for each `source`: those of the cycle in turn, with sources in order of code point and null last."""
-    position = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return docs.select("source").distinct().withColumn("weight", F.lit(cycle)[position % len(cycle)])
+    order = {"is_null": F.isnull("source"), "name": F.coalesce("source", F.lit(""))}
+    sources = materialize(docs.select("source").distinct()).withColumns(order)
+    numbered = timeline.scan(sources, [], list(order), position=timeline.row_number())
+    return numbered.select("source", F.lit(cycle)[(F.col("position") - 1) % len(cycle)].alias("weight"))
 
 
 def _measured(docs: DataFrame, config: MixConfig, carried: Column | str) -> DataFrame:
