@@ -4,10 +4,10 @@ Every n-gram of the training text is counted, and none is pruned, so the filter
 up to a fixed size. N-grams that belong to any segments beyond that size are sent to those segments instead, so the
 scores do not depend on how much was broadcast.
 
-Each order is smoothed towards the one below, with a Dirichlet prior; see MacKay and Peto, "A Hierarchical Dirichlet
-Language Model" (1995):
+Each order is interpolated with the one below. The weight of a context grows with its count, up to a limit:
 
-    P(word | context) = (count(context word) + strength * P(word | shorter context)) / (count(context) + strength)
+    P(word | context) = (count(context word) + prior * P(word | shorter context)) / (count(context) + prior)
+    prior = prior_strength + prior_per_count * count(context)
 """
 
 from __future__ import annotations
@@ -35,17 +35,20 @@ _BYTES_PER_WORD = 5
 
 @dataclass(frozen=True)
 class LanguageModelConfig:
-    """Unigrams are smoothed by `pseudocount`, and higher orders by `prior_strength`."""
+    """Unigrams are smoothed by `pseudocount`, and higher orders by the two parts of their prior."""
 
     order: int = 2
     pseudocount: float = 0.1
-    prior_strength: float = 1000.0
+    prior_strength: float = 10.0
+    prior_per_count: float = 2.0
     ngrams_per_segment: int = 2_000_000
     max_broadcast_bytes: int = 128 << 20
 
     def __post_init__(self) -> None:
         if min(self.order, self.pseudocount, self.prior_strength, self.ngrams_per_segment) <= 0:
             raise ValueError("order, pseudocount, prior_strength and ngrams_per_segment must be positive")
+        if self.prior_per_count < 0:
+            raise ValueError("prior_per_count must not be negative")
 
 
 @dataclass(frozen=True)
@@ -106,8 +109,9 @@ def _log10_probabilities(
         levels = np.minimum(levels, context)
         possible = np.flatnonzero(levels)
         levels[possible] = np.minimum(levels[possible], levels_of(hashes[possible]))
-        prior = config.prior_strength
-        chances = (bloom.expected_counts(levels) + prior * chances) / (bloom.expected_counts(context) + prior)
+        context_counts = bloom.expected_counts(context)
+        prior = config.prior_strength + config.prior_per_count * context_counts
+        chances = (bloom.expected_counts(levels) + prior * chances) / (context_counts + prior)
     return np.add.reduceat(np.log10(np.minimum(chances, 1)) * ngrams.is_token, ngrams.offsets[:-1])
 
 

@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from cardwatch.llm import bloom, unigrams
+from cardwatch.llm import bloom, language_model, unigrams
 from cardwatch.llm.language_model import LanguageModelConfig, fit_language_model, score_texts
 from tests.llm.corpora import ODD_TEXTS, documents, prose, word
 from tests.support import by
@@ -45,7 +45,8 @@ def plain_scores(texts: list[str | None], config: LanguageModelConfig) -> list[f
     def chance(unigram: tuple, *longer: tuple) -> float:
         result = (count(unigram) + config.pseudocount) / denominator
         for ngram in longer:
-            result = (count(ngram) + config.prior_strength * result) / (count(ngram[:-1]) + config.prior_strength)
+            prior = config.prior_strength + config.prior_per_count * count(ngram[:-1])
+            result = (count(ngram) + prior * result) / (count(ngram[:-1]) + prior)
         return result
 
     counts = Counter(ngram for text in TRAINING for ending in ngrams(text) for ngram in ending)
@@ -77,7 +78,7 @@ def test_the_baseline_is_exact_however_much_is_broadcast(spark, max_broadcast_to
 
 
 @pytest.mark.parametrize("order", [2, 3])
-def test_scores_follow_the_plain_model_and_do_not_depend_on_what_is_broadcast(spark, order):
+def test_scores_follow_the_plain_model_and_do_not_depend_on_what_is_broadcast(spark, monkeypatch, order):
     config, texts = LanguageModelConfig(order=order, ngrams_per_segment=10_000), UNSEEN + TRAINING
     model, docs = fit_language_model(documents(spark, enumerate(TRAINING)), config), documents(spark, enumerate(texts))
     rows = sorted(score_texts(docs, model).collect())
@@ -85,6 +86,7 @@ def test_scores_follow_the_plain_model_and_do_not_depend_on_what_is_broadcast(sp
     in_order, out_of_order = rows[:2]
     assert in_order.score > in_order.base_score + 100 and out_of_order.score < out_of_order.base_score
 
+    monkeypatch.setattr(language_model, "_BLOCK_BYTES", 50_000)
     partly_shared = dataclasses.replace(model, config=dataclasses.replace(config, max_broadcast_bytes=5000))
     assert by("doc_id", score_texts(docs, partly_shared), "score") == {row.doc_id: row.score for row in rows}
 
