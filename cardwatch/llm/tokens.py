@@ -31,11 +31,16 @@ _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 @dataclass(frozen=True)
 class BytePairEncoding:
-    """A vocabulary's merges: `pairs` of token ids in order of rank, and the ids that they are `merged` into."""
+    """A vocabulary's merges: `pairs` of token ids in order of rank, and the ids that they are `merged` into.
+
+    `joinable` tells, for any two bytes, whether some merge joins a token that ends in one to a token that begins with
+    the other.
+    """
 
     byte_ids: np.ndarray
     pairs: pd.Index
     merged: np.ndarray
+    joinable: np.ndarray
     special_tokens: tuple[bytes, ...]
     character_kinds: np.ndarray
 
@@ -47,10 +52,15 @@ class BytePairEncoding:
         ids = description["model"]["vocab"]
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in description["model"]["merges"]]
         added = (token["content"].encode() for token in description["added_tokens"])
+        byte_of = {character: byte for byte, character in enumerate(_byte_characters())}
+        joinable = np.zeros((256, 256), bool)
+        for left, right in merges:
+            joinable[byte_of[left[-1]], byte_of[right[0]]] = True
         return cls(
-            np.array([ids[character] for character in _byte_characters()], np.int32),
+            np.array([ids[character] for character in byte_of], np.int32),
             pd.Index([ids[left] << 32 | ids[right] for left, right in merges], np.int64),
             np.array([ids[left + right] for left, right in merges], np.int32),
+            joinable,
             tuple(sorted(added, key=len, reverse=True)),
             _character_kinds(),
         )
@@ -86,8 +96,11 @@ class BytePairEncoding:
 
         data = np.frombuffer(points.tobytes().decode("utf-32-le").encode(), np.uint8)
         character_starts = np.flatnonzero(np.append((data & 0xC0) != 0x80, True))
-        places = np.flatnonzero(cuts)
-        return ragged.as_binary(data, character_starts[places]), np.searchsorted(places, offsets)
+        # Cutting also where no merge can cross changes no count, and keeps endless words from taking endless steps.
+        byte_cuts = np.append(~self.joinable[np.roll(data, 1), data], True)
+        byte_cuts[character_starts[cuts]] = True
+        places = np.flatnonzero(byte_cuts)
+        return ragged.as_binary(data, places), np.searchsorted(places, character_starts[offsets])
 
     def _ranks(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The rank of the pair that starts at each place. The -1 of an unknown pair wraps around to `_NO_MERGE`."""
