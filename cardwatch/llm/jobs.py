@@ -134,3 +134,20 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = load(spark, data_dir, "documents"), in_fold(*TOXICITY_HELD_OUT)
     model = toxicity.fit_toxicity(docs, _training_labels(spark, data_dir, "toxic", held_out))
     return _predictions(toxicity.score_toxicity(docs, model), held_out)
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        warc_round_trip,
+        exact_duplicates,
+        quality_scores,
+        token_counts,
+        benchmark_contamination,
+        deduplicated_lines,
+        source_mix,
+        near_duplicates,
+        language_model_scores,
+        toxicity_scores,
+    )
+}

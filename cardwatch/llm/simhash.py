@@ -57,7 +57,7 @@ def fingerprint(config: SimHashConfig = SimHashConfig()) -> Column:
 
 def _shingle_hashes(text: bytes, config: SimHashConfig) -> np.ndarray:
     words = text.lower().split()
-    shingles = zip(*(words[shift:] for shift in range(min(config.shingle_words, len(words)))))
+    shingles = zip(*(itertools.islice(words, shift, None) for shift in range(min(config.shingle_words, len(words)))))
     return np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, shingles), itertools.repeat(config.seed)), np.uint64)
 
 

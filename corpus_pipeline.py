@@ -7,10 +7,13 @@ counts as empty, a null `doc_id` sorts last, and null is a source like any other
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.llm import decontamination, jobs, line_dedup, mixing, quality, simhash
+from cardwatch.session import build_session
 from cardwatch.sources.folders import releasing_shuffles, scratch_folder, scratch_scope
 
 
@@ -59,3 +62,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder that holds the input tables as NAME.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the mix, as Parquet")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

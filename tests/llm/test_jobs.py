@@ -12,20 +12,11 @@ import pyarrow as pa
 import pytest
 
 from cardwatch.llm import jobs, jobs_sql
+from cardwatch.llm.__main__ import main
 from tests.llm.corpora import AWKWARD_ROWS, write_tables
 from tests.support import assert_same_rows, by, rows_of
 
-REPORTS = [
-    jobs.exact_duplicates,
-    jobs.quality_scores,
-    jobs.token_counts,
-    jobs.benchmark_contamination,
-    jobs.deduplicated_lines,
-    jobs.source_mix,
-    jobs.near_duplicates,
-    jobs.language_model_scores,
-    jobs.toxicity_scores,
-]
+REPORTS = [job for job in jobs.JOBS.values() if job is not jobs.warc_round_trip]
 
 
 @pytest.mark.parametrize(
@@ -76,3 +67,9 @@ def test_every_report_has_one_defined_row_for_each_input_row(spark, tmp_path, ro
         assert Counter(row.doc_id for row in report) == Counter(row[0] for row in rows), job
         values = [value for row in report for name, value in row.asDict().items() if name not in may_be_null]
         assert None not in values and all(math.isfinite(value) for value in values if isinstance(value, float)), job
+
+
+def test_the_command_line_writes_a_jobs_result(spark, tmp_path):
+    write_tables(spark, tmp_path, [(1, "Hello world")])
+    main(["token_counts", "--data", str(tmp_path), "--output", str(tmp_path / "counts")])
+    assert list(map(tuple, spark.read.parquet(str(tmp_path / "counts")).collect())) == [(1, 11, 2, False)]
