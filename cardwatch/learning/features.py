@@ -14,6 +14,7 @@ from cardwatch.functions.geo import haversine_km
 from cardwatch.functions.numbers import finite_or_null
 from cardwatch.functions.payments import amount, delivery_delay, limit
 from cardwatch.operators import registry, rules, timeline
+from cardwatch.operators.joins import count_salts
 
 RULE_CONFIG = RuleConfig()
 MISSING = -1.0
@@ -38,8 +39,11 @@ def with_history(rows: DataFrame) -> DataFrame:
     return rules.with_history(rows, RULE_CONFIG, last_payment_ms=timeline.previous(F.col("clock_ms")))
 
 
-def features(history: DataFrame, cards: DataFrame) -> DataFrame:
-    """Each payment's `FEATURES`, all finite, beside whether it is `labelled` and the rules' verdict, `rule_flag`."""
+def features(history: DataFrame, cards: DataFrame, payments: DataFrame) -> DataFrame:
+    """Each payment's `FEATURES`, all finite, beside whether it is `labelled` and the rules' verdict, `rule_flag`.
+
+    `payments` are those that the history was computed from. They tell which cards are hot.
+    """
     pause, from_home = F.try_subtract("clock_ms", "last_payment_ms"), F.col("home_distance_km")
 
     def if_recently_located(value: Column) -> Column:
@@ -60,7 +64,7 @@ def features(history: DataFrame, cards: DataFrame) -> DataFrame:
     }
     rule_flag = values["over_limit"] | rules.is_frequent(RULE_CONFIG) | values["jumped"]
     return (
-        registry.enrich_cards(history, cards)
+        registry.enrich_cards(history, cards, count_salts(payments, ["card_id"]))
         .withColumn("travel_km", if_recently_located(rules.distance_km()))
         .withColumns({"rule_flag": rule_flag, **{name: values[name].cast("double") for name in FEATURES}})
         .select(
@@ -74,4 +78,4 @@ def features(history: DataFrame, cards: DataFrame) -> DataFrame:
 
 
 def features_at_rest(payments: DataFrame, cards: DataFrame) -> DataFrame:
-    return features(with_history(rules.on_clock(payments)), cards)
+    return features(with_history(rules.on_clock(payments)), cards, payments)

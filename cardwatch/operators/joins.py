@@ -12,6 +12,7 @@ MAX_BROADCAST_KEYS = 2_000_000
 SALT = "_salt"
 
 _MIN_ROWS_PER_SALT = 64
+_SALTS_PER_PARTITION = 4
 _MAX_SALTS = 16_384
 _SAMPLES_PER_SALT = 16
 
@@ -29,14 +30,14 @@ def join_skewed(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: st
 
 
 def count_salts(rows: DataFrame, key: Sequence[str]) -> Column:
-    """Into how many parts to split each key, so that no part is much larger than an average shuffle partition.
+    """Into how many parts to split each key, so that every part is well below an average shuffle partition.
 
     Hot keys are read off a sample of bounded size, and become literals of the plan. The sample decides only how
     evenly work is spread. It takes two narrow passes over `rows`, so they should be cheap to compute.
     """
     total = rows.count()
-    parts = min(2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
-    rows_per_salt = max(total / parts, _MIN_ROWS_PER_SALT)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows_per_salt = max(total / min(_SALTS_PER_PARTITION * partitions, _MAX_SALTS), _MIN_ROWS_PER_SALT)
     if total < 2 * rows_per_salt:
         return F.lit(1)
     key_hash = F.xxhash64(*key)

@@ -1,7 +1,7 @@
 """Payments against the card registry.
 
 The registry grows with the business, so it carries no broadcast hint. Spark broadcasts it while its
-measured size allows, and otherwise splits the partitions of hot cards.
+measured size allows. Hot cards of a table are salted; those of a stream are split by adaptive execution.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cardwatch.functions.geo import haversine_km, position
 from cardwatch.functions.numbers import exceeds, is_finite
 from cardwatch.functions.payments import names_where
+from cardwatch.operators.joins import SALT, add_salt, count_salts, repeat_per_salt
 
 
 def home() -> Column:
@@ -19,8 +20,11 @@ def home() -> Column:
     return position(F.col("home_latitude"), F.col("home_longitude"))
 
 
-def enrich_cards(payments: DataFrame, cards: DataFrame) -> DataFrame:
-    """Add `known_card`, the card's `owner_id`, home and `card_limit`, and the payment's distance from home."""
+def enrich_cards(payments: DataFrame, cards: DataFrame, salts: Column | None = None) -> DataFrame:
+    """Add `known_card`, the card's `owner_id`, home and `card_limit`, and the payment's distance from home.
+
+    If the payments are costly to compute, pass the `count_salts` by `card_id` of the table that they come from.
+    """
     registry = cards.select(
         "card_id",
         F.lit(True).alias("known_card"),
@@ -29,7 +33,10 @@ def enrich_cards(payments: DataFrame, cards: DataFrame) -> DataFrame:
         "home_longitude",
         F.col("spending_limit").alias("card_limit"),
     )
-    return payments.join(registry, "card_id", "left").withColumns(
+    if salts is None:
+        salts = F.lit(1) if payments.isStreaming else count_salts(payments, ["card_id"])
+    joined = add_salt(payments, salts, ["seq"]).join(repeat_per_salt(registry, salts), ["card_id", SALT], "left")
+    return joined.drop(SALT).withColumns(
         {"known_card": F.col("known_card").isNotNull(), "home_distance_km": haversine_km(F.col("location"), home())}
     )
 

@@ -58,7 +58,10 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     file_system, folder = _resolve(spark, path)
     if not file_system.exists(folder):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(folder))
+    # Joined in the JVM, since fetching the entries one by one would take several calls each.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(folder))
+    listing = spark._jvm.scala.runtime.ScalaRunTime.genericWrapArray(paths).mkString("\0")
+    return sorted(posixpath.basename(entry) for entry in listing.split("\0") if entry)
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:

@@ -27,6 +27,6 @@ def start_model_scoring(
     def step(batch: DataFrame, batch_id: int) -> None:
         with memory.extended(batch, batch_id) as rows:
             history = features.with_history(rows).where(is_due)
-            scores.append(classifier.predict(model, features.features(history, cards)), batch_id)
+            scores.append(classifier.predict(model, features.features(history, cards, batch)), batch_id)
 
     return run.each_batch(rules.on_clock(payments), ARRIVAL_ORDER, step, [output])

@@ -191,6 +191,13 @@ def test_scratch_goes_under_the_sessions_checkpoint_folder_and_ends_with_its_sco
     assert outer.count() == 3 and not any(folders.exists(spark, file) for file in files)
 
 
+def test_without_a_checkpoint_folder_scratch_goes_under_the_warehouse(spark, tmp_path, monkeypatch):
+    settings = {"spark.sql.warehouse.dir": str(tmp_path)}
+    monkeypatch.setattr(type(spark.conf), "get", lambda _, name, default=None: settings.get(name, default))
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    assert folders.scratch_folder(spark, "test").startswith(str(tmp_path))
+
+
 def test_a_cluster_cannot_use_the_embedded_database(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(folders, "is_local", lambda _: False)
     with pytest.raises(RuntimeError, match=relational.URL_SETTING):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardwatch.operators import timeline
-from cardwatch.operators.joins import MAX_BROADCAST_KEYS, join_skewed, narrow_to
+from cardwatch.operators.joins import MAX_BROADCAST_KEYS, join_salted, join_skewed, narrow_to
 from cardwatch.operators.slices import MIN_ROWS_SETTING, Slices
 from tests.support import assert_same_rows, by, plan_of
 
@@ -129,6 +129,17 @@ def test_a_join_with_an_aggregate_splits_its_hot_key(spark, configure):
     assert "skew=true" in plan_of(spread)
 
 
+def test_a_salted_join_spreads_hot_and_null_keys_without_adaptive_execution(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.enabled", False)
+    configure("spark.sql.shuffle.partitions", 30)
+    table = spark.range(30_000).withColumn("key", F.expr("case id % 3 when 0 then 0 when 1 then id end"))
+    doubled = spark.range(15_000).select(F.col("id").alias("key"), (2 * F.col("id")).alias("double"))
+    joined = join_salted(table, doubled, ["key"], "left")
+    assert sorted(joined.collect(), key=repr) == sorted(table.join(doubled, "key", "left").collect(), key=repr)
+    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 3000
+
+
 @pytest.mark.parametrize(("batch_rows", "broadcasts"), [(3, True), (MAX_BROADCAST_KEYS + 1, False)])
 def test_only_a_small_batch_of_keys_is_broadcast(spark, configure, batch_rows, broadcasts):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
