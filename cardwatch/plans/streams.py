@@ -92,7 +92,7 @@ def detect_store_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score typed payments as they arrive. Though stopped and resumed on the way, this equals the backfill."""
+    """Score typed payments as they arrive. Whatever the batch size, this equals the backfill."""
     scored = _written_by(detector.start_scoring, inputs.live(spark, data_dir))
     return flatten_location(scored.select("seq", *SCORED_COLUMNS)).drop("proc_ts_ms")
 
