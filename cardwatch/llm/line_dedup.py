@@ -9,6 +9,8 @@ Lines end at line feeds. Blank lines carry layout rather than content, so they a
 
 from __future__ import annotations
 
+import string
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,7 +20,7 @@ from cardwatch.llm import minhash, tiles
 from cardwatch.llm.documents import document_key, keyed_rows
 from cardwatch.llm.minhash import MinHashConfig
 from cardwatch.operators.components import connected_components
-from cardwatch.operators.joins import join_salted
+from cardwatch.operators.joins import join_salted, narrow_to
 from cardwatch.sources.folders import materialize
 
 BLOCK_LINES = 1024
@@ -27,7 +29,7 @@ _BYTES_PER_LINE = 512
 
 
 def _has_content(line: Column) -> Column:
-    return line.rlike(r"\S")
+    return F.ltrim(line, F.lit(string.whitespace)) != ""
 
 
 def _distinct_lines(docs: DataFrame) -> DataFrame:
@@ -57,9 +59,10 @@ def link_lines(lines: DataFrame, config: MinHashConfig = MinHashConfig(), block_
     """
     members = materialize(minhash.shared_buckets(lines, config))
     led = join_salted(members, members.groupBy("bucket").agg(F.min("node").alias("leader")), ["bucket"])
-    buckets = led.groupBy("node").agg(F.collect_list(F.struct("bucket", "leader")).alias("buckets"))
+    buckets = materialize(led.groupBy("node").agg(F.collect_list(F.struct("bucket", "leader")).alias("buckets")))
+    banded = narrow_to(lines, buckets, ["node"], buckets.count()).join(buckets, "node")
     weight = F.greatest(F.octet_length("value"), F.lit(_BYTES_PER_LINE))
-    candidates = materialize(lines.join(buckets, "node").select("node", "value", weight.alias("weight"), "buckets"))
+    candidates = materialize(banded.select("node", "value", weight.alias("weight"), "buckets"))
 
     def are_similar(probes: pa.Array, entries: pa.Array) -> np.ndarray:
         return minhash.jaccard(probes, entries, config.shingle_chars) >= config.threshold

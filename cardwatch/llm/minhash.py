@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame
 
 from cardwatch.llm import ragged
 
-_CACHED_BYTES = 96 << 10
+_CACHED_BYTES = 128 << 10
+_LOANS_AT_ONCE = 6
 _ENTRIES_PER_SLOT = 500_000
+# Up to these sizes, plain sets are quicker than setting up a matrix.
+_FEW_TEXTS, _FEW_BYTES = 8, 2_000
 _MATRIX_CELLS = 4_000_000
 
 
@@ -22,15 +25,15 @@ class MinHashConfig:
 
     shingle_chars: int = 5
     threshold: float = 0.8
-    bands: int = 24
-    rows_per_band: int = 6
+    bands: int = 32
+    rows_per_band: int = 7
 
     def __post_init__(self) -> None:
         if min(self.shingle_chars, self.bands, self.rows_per_band) < 1 or not 0 < self.threshold <= 1:
             raise ValueError("sizes must be positive, and the threshold in (0, 1]")
 
     def recall(self, similarity: float) -> float:
-        """The chance that two texts share a band. By default it is 0.9993 at 0.8, and 0.99999 at 0.85."""
+        """About the chance that two texts share a band. By default it is 0.999 at 0.8, and 0.99999 at 0.85."""
         return 1 - (1 - similarity**self.rows_per_band) ** self.bands
 
 
@@ -49,23 +52,42 @@ def _within_texts(shingles: np.ndarray, offsets: np.ndarray, width: int) -> tupl
     return np.delete(shingles, straddling), offsets - (width - 1) * np.arange(len(offsets))
 
 
-def band_keys(texts: pa.Array, config: MinHashConfig) -> np.ndarray:
-    """A matrix with a row per text, holding a hash of each band of its signature."""
-    width, size = config.shingle_chars, config.bands * config.rows_per_band
+def _shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     symbols, offsets = _padded(texts, width)
-    hashes = symbols.astype(np.uint64)
+    hashes = symbols[: len(symbols) - width + 1] * np.uint32(0x9E3779B1)
     for shift in range(1, width):
-        hashes = hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + symbols[shift:]
-    shingles, offsets = _within_texts(ragged.scramble(hashes).astype(np.uint32) | 1, offsets, width)
+        hashes += symbols[shift : shift + len(hashes)]
+        hashes *= np.uint32(0x9E3779B1)
+    return _within_texts((hashes ^ hashes >> 15) * np.uint32(0x85EBCA6B), offsets, width)
+
+
+def signatures(shingles: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarray:
+    """A column of `size` min-hashes for each text, given the 32-bit hashes of its shingles.
+
+    The range of the hashes is cut into bins, and each bin keeps its least, so a shingle is hashed only once. An empty
+    bin borrows from the first filled one in a random order of its own, which is the same for all texts. See
+    Shrivastava, "Optimal Densification for Fast and Accurate Minwise Hashing" (2017).
+    """
+    count = len(offsets) - 1
+    bins = np.full(count * size, np.iinfo(np.uint32).max, np.uint32)
+    firsts = np.repeat(np.arange(0, len(bins), size), np.diff(offsets))
+    np.minimum.at(bins, firsts + ((shingles >> 16) * size >> 16), shingles >> 1)
+    # Adding one turns the empty bins into zeros.
+    minima, shuffler = np.ascontiguousarray(bins.reshape(count, size).T) + 1, np.random.default_rng(0)
+    while len(unfinished := np.flatnonzero(minima.min(axis=0) == 0)):
+        lending = minima.take(unfinished, axis=1)
+        filling = lending.copy()
+        for _ in range(_LOANS_AT_ONCE):
+            filling += lending.take(shuffler.permutation(size), axis=0) * (filling == 0)
+        minima[:, unfinished] = filling
+    return minima
 
-    # Multiplying by an odd number permutes the 32-bit hashes.
-    multipliers = ragged.scramble(np.arange(1, size + 1, dtype=np.uint64)).astype(np.uint32) | 1
-    signatures, permuted = np.empty((size, len(texts)), np.uint32), np.empty_like(shingles)
-    for multiplier, minima in zip(multipliers, signatures):
-        np.minimum.reduceat(np.multiply(shingles, multiplier, out=permuted), offsets[:-1], out=minima)
 
+def band_keys(texts: pa.Array, config: MinHashConfig) -> np.ndarray:
+    """A matrix with a row per text, holding a hash of each band of its signature."""
+    minima = signatures(*_shingle_hashes(texts, config.shingle_chars), config.bands * config.rows_per_band)
     keys = np.arange(config.bands, dtype=np.uint64)[:, None] << 32
-    for row in signatures.reshape(config.rows_per_band, config.bands, -1):
+    for row in minima.reshape(config.rows_per_band, config.bands, -1):
         keys = ragged.scramble(keys + row)
     return keys.T
 
@@ -106,6 +128,8 @@ def shared_buckets(texts: DataFrame, config: MinHashConfig) -> DataFrame:
 def jaccard(left: pa.Array, right: pa.Array, width: int) -> np.ndarray:
     """The exact similarity of each left text to each right text. Shingles are compared by value, not by hash."""
     count = len(left) + len(right)
+    if count <= _FEW_TEXTS and left.total_values_length + right.total_values_length <= _FEW_BYTES:
+        return _jaccard_of_sets(left, right, width)
     symbols, offsets = _padded(pa.concat_arrays([left, right]), width)
     shingles, offsets = _within_texts(_number_shingles(symbols, width, 2**62 // count), offsets, width)
     uses = np.sort(shingles * count + ragged.owners(offsets))
@@ -126,6 +150,15 @@ def jaccard(left: pa.Array, right: pa.Array, width: int) -> np.ndarray:
     return common / (sizes[: len(left), None] + sizes[len(left) :] - common)
 
 
+def _jaccard_of_sets(left: pa.Array, right: pa.Array, width: int) -> np.ndarray:
+    def shingled(texts: pa.Array) -> list[set[str]]:
+        decoded = (text.decode(errors="replace") for text in texts.to_pylist())
+        return [{text[start : start + width] for start in range(max(len(text) - width + 1, 1))} for text in decoded]
+
+    others = shingled(right)
+    return np.array([[len(one & other) / len(one | other) for other in others] for one in shingled(left)])
+
+
 def _number_shingles(symbols: np.ndarray, width: int, limit: int) -> np.ndarray:
     """A number below `limit` for the shingle at each position. Only equal shingles get equal numbers."""
     numbers = symbols.astype(np.int64)
