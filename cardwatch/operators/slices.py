@@ -28,14 +28,15 @@ class Slices:
     """Cuts through every key that holds too large a share of the rows for one task. Other keys stay whole.
 
     The cuts follow the key's own order, not the calendar, so they hold even if all its rows share one instant.
+    They also serve any other rows with the same key and order. The rows are counted, unless their `total` is given.
     """
 
-    def __init__(self, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> None:
+    def __init__(self, rows: DataFrame, key: Sequence[str], order: Sequence[str], total: int | None = None) -> None:
         # Halved, so that a slice's number can be added to it without overflow.
         self._key_hash = F.shiftright(F.xxhash64(F.lit(0), *key), 1)
         self._point = _point(self._key_hash, *order)
         self._cuts: list[tuple] = []
-        total = rows.count()
+        total = rows.count() if total is None else total
         slice_rows = _slice_rows(rows, total)
         if total > slice_rows:
             sample, stride = _sample(rows, self._point, slice_rows)

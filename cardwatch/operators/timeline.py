@@ -117,11 +117,14 @@ def remaining_max(value: Column) -> Fold:
     return replace(running_max(F.lit(None)).reversed(), on_leave=value)
 
 
-def scan(rows: DataFrame, key: Sequence[str], order: Sequence[str], /, **measures: Fold | Lag) -> DataFrame:
+def scan(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], slices: Slices | None = None, /, **measures: Fold | Lag
+) -> DataFrame:
     """Add a column for each measure, taken over the rows of the same `key` in `order`.
 
     The order columns must be non-null numbers, booleans or text, and unique within a key. Null keys form a
-    group like any other, and no key at all makes the whole table one group.
+    group like any other, and no key at all makes the whole table one group. Passing `slices` for this key and order
+    saves the count and the sample that finding them takes.
     """
     values = {name: measure.value for name, measure in measures.items()}
     folds = {name: measure for name, measure in measures.items() if isinstance(measure, Fold)}
@@ -129,7 +132,7 @@ def scan(rows: DataFrame, key: Sequence[str], order: Sequence[str], /, **measure
     if lags and any(fold.summarize is not _last_by for fold in folds.values()):
         raise ValueError("lags can share a scan only with `previous` measures")
 
-    slices = Slices(rows, key, order)
+    slices = Slices(rows, key, order) if slices is None else slices
     sliced = slices.label(rows, _LANE)
     in_slice = Window.partitionBy(_LANE, *key)
     local = {name: _over(fold, name, in_slice, order, fold.inclusive) for name, fold in folds.items()}

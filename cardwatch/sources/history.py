@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.operators import timeline, upserts
 from cardwatch.operators.joins import join_salted, narrow_to
+from cardwatch.operators.slices import Slices
 from cardwatch.operators.upserts import ID, latest
 from cardwatch.schemas import LOG_ORDER, REVISABLE_COLUMNS, STORED_VERSION
 from cardwatch.sources.folders import materialize
@@ -38,9 +39,10 @@ class StoreHistory:
 
         order, fields = ["is_new", *LOG_ORDER], upserts.comparable()
         marked = materialize(rows.withColumn("is_new", F.isnull("version")))
-        compared = timeline.scan(marked, [ID], order, before=timeline.previous(fields))
+        slices, number = Slices(marked, [ID], order), timeline.running_sum(F.coalesce("version", F.lit(1)))
+        compared = timeline.scan(marked, [ID], order, slices, before=timeline.previous(fields))
         changes = materialize(compared.where(~fields.eqNullSafe(F.col("before"))).drop("before"))
-        numbered = timeline.scan(changes, [ID], order, version=timeline.running_sum(F.coalesce("version", F.lit(1))))
+        numbered = timeline.scan(changes, [ID], order, slices, version=number)
         self._table.append(numbered.where("is_new").select(*written.columns))
 
     def read(self) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.operators import timeline
+from cardwatch.operators.slices import Slices
 from cardwatch.sources import folders
 
 ROWS_SETTING = "spark.cardwatch.segment.rows"
@@ -40,7 +41,8 @@ def in_segments(
     placed = table.withColumns({name: F.col(by) if isinstance(by, str) else by for name, by in places.items()})
     row = F.col("_row") - 1
     segment = F.when(row < first.stop, 0).otherwise(F.floor((row - first.stop) / size) + 1).alias("_segment")
-    numbered = timeline.scan(placed, [], list(places), _row=timeline.row_number()).where(row >= first.start)
+    slices = Slices(placed, [], list(places), total)
+    numbered = timeline.scan(placed, [], list(places), slices, _row=timeline.row_number()).where(row >= first.start)
     path = f"{folders.scratch_folder(table.sparkSession, 'segments')}/rows"
     numbered.select(*table.columns, segment).write.parquet(path, partitionBy="_segment")
 

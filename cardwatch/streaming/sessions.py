@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cardwatch.config import RuleConfig
 from cardwatch.functions.numbers import MONEY, money
 from cardwatch.operators import rules, timeline
+from cardwatch.operators.slices import Slices
 from cardwatch.operators.upserts import latest
 from cardwatch.schemas import ARRIVAL_ORDER
 from cardwatch.sources.folders import materialize
@@ -57,10 +58,11 @@ def read_burst_sessions(spark: SparkSession, output: str, run: Run, config: Rule
 def _merge(parts: DataFrame, config: RuleConfig) -> DataFrame:
     """Join up parts of sessions, each of which runs from its `start_ms` to its `clock_ms`."""
     order = ["clock_ms", IS_NEW]
-    spaced = materialize(timeline.scan(parts, rules.CARD, order, last_ms=timeline.previous(F.col("clock_ms"))))
+    slices, last_ms = Slices(parts, rules.CARD, order), timeline.previous(F.col("clock_ms"))
+    spaced = materialize(timeline.scan(parts, rules.CARD, order, slices, last_ms=last_ms))
     goes_on = (F.try_subtract("start_ms", "last_ms") <= config.freq_window_ms).eqNullSafe(True)
     opening = timeline.running_max(F.when(~goes_on, F.col("start_ms")))
-    by_session = timeline.scan(spaced, rules.CARD, order, start_ms=opening).groupBy(*rules.CARD, "start_ms")
+    by_session = timeline.scan(spaced, rules.CARD, order, slices, start_ms=opening).groupBy(*rules.CARD, "start_ms")
     totals = (F.sum(name).alias(name) for name in ("transactions", "total"))
     return materialize(by_session.agg(F.max("clock_ms").alias("clock_ms"), *totals))
 
