@@ -14,8 +14,6 @@ from cardwatch.llm import ragged
 _CACHED_BYTES = 128 << 10
 _LOANS_AT_ONCE = 6
 _ENTRIES_PER_SLOT = 500_000
-# Up to these sizes, plain sets are quicker than setting up a matrix.
-_FEW_TEXTS, _FEW_BYTES = 8, 2_000
 _MATRIX_CELLS = 4_000_000
 
 
@@ -128,19 +126,21 @@ def shared_buckets(texts: DataFrame, config: MinHashConfig) -> DataFrame:
 def jaccard(left: pa.Array, right: pa.Array, width: int) -> np.ndarray:
     """The exact similarity of each left text to each right text. Shingles are compared by value, not by hash."""
     count = len(left) + len(right)
-    if count <= _FEW_TEXTS and left.total_values_length + right.total_values_length <= _FEW_BYTES:
-        return _jaccard_of_sets(left, right, width)
+    text_bits = count.bit_length()
     symbols, offsets = _padded(pa.concat_arrays([left, right]), width)
-    shingles, offsets = _within_texts(_number_shingles(symbols, width, 2**62 // count), offsets, width)
-    uses = np.sort(shingles * count + ragged.owners(offsets))
-    shingle, text = np.divmod(uses[ragged.changes(uses)], count)
+    uses, offsets = _within_texts(_number_shingles(symbols, width, 2**63 >> text_bits), offsets, width)
+    uses <<= text_bits
+    uses |= ragged.owners(offsets)
+    uses.sort()
+    uses = uses.compress(ragged.changes(uses))
+    shingle, text = uses >> text_bits, uses & (1 << text_bits) - 1
     sizes = np.bincount(text, minlength=count)
 
     # Only the shingles that both sides use become columns of the incidence matrix.
     bounds = ragged.runs(shingle)
     is_common = (text[bounds[:-1]] < len(left)) & (text[bounds[1:] - 1] >= len(left))
-    users = np.diff(bounds)
-    text, bounds = text[np.repeat(is_common, users)], ragged.offsets_of(users[is_common])
+    starts, users = bounds[:-1].compress(is_common), np.diff(bounds).compress(is_common)
+    text, bounds = text[ragged.ranges(starts, users)], ragged.offsets_of(users)
     common, step = np.zeros((len(left), len(right))), _MATRIX_CELLS // count + 1
     for first in range(0, len(bounds) - 1, step):
         columns = bounds[first : first + step + 1]
@@ -150,15 +150,6 @@ def jaccard(left: pa.Array, right: pa.Array, width: int) -> np.ndarray:
     return common / (sizes[: len(left), None] + sizes[len(left) :] - common)
 
 
-def _jaccard_of_sets(left: pa.Array, right: pa.Array, width: int) -> np.ndarray:
-    def shingled(texts: pa.Array) -> list[set[str]]:
-        decoded = (text.decode(errors="replace") for text in texts.to_pylist())
-        return [{text[start : start + width] for start in range(max(len(text) - width + 1, 1))} for text in decoded]
-
-    others = shingled(right)
-    return np.array([[len(one & other) / len(one | other) for other in others] for one in shingled(left)])
-
-
 def _number_shingles(symbols: np.ndarray, width: int, limit: int) -> np.ndarray:
     """A number below `limit` for the shingle at each position. Only equal shingles get equal numbers."""
     numbers = symbols.astype(np.int64)
@@ -167,5 +158,7 @@ def _number_shingles(symbols: np.ndarray, width: int, limit: int) -> np.ndarray:
         if span * alphabet > limit:
             distinct, numbers = np.unique(numbers, return_inverse=True)
             span = len(distinct)
-        numbers, span = numbers[:-1] * alphabet + symbols[shift:], span * alphabet
+        numbers, span = numbers[:-1], span * alphabet
+        numbers *= alphabet
+        numbers += symbols[shift:]
     return numbers

@@ -21,12 +21,15 @@ from cardwatch.operators.components import as_stars
 from cardwatch.operators.joins import join_salted
 
 _LINKS_HELD = 100_000
+# Most tiles are tiny. They are compared together, up to this share of a block, and matches across them are ignored.
+_SHARE_AT_ONCE = 1 / 20
 
 
 def place_in_tiles(members: DataFrame, block_weight: int) -> DataFrame:
-    """Turn rows of `bucket`, `node`, `is_probe` and `weight` into rows of `tile`, `node` and `is_probe`.
+    """Turn rows of `bucket`, `node`, `is_probe` and `weight` into rows of `tile`, `node`, `is_probe` and `share`.
 
-    Buckets in which no probe meets another node are left out. `members` is read several times.
+    The share is that of a block. Buckets in which no probe meets another node are left out. `members` is read several
+    times.
     """
     is_probe = F.col("is_probe")
     grids = (
@@ -45,23 +48,24 @@ def place_in_tiles(members: DataFrame, block_weight: int) -> DataFrame:
     return (
         join_salted(members, grids, ["bucket"])
         .withColumn("other", F.explode(F.sequence(F.lit(0), other_blocks - 1)))
-        .select(tile.alias("tile"), "node", "is_probe")
+        .select(tile.alias("tile"), "node", "is_probe", (F.col("weight") / block_weight).alias("share"))
     )
 
 
 def link_tiles(placed: DataFrame, matches: Callable[[pa.Array, pa.Array], np.ndarray]) -> DataFrame:
     """Links, from a `node` to a lesser `root`, that connect exactly what the matches in the tiles connect.
 
-    `placed` also has each node's `value`. `matches` takes the values of a tile's probes and of its entries, and
-    gives a Boolean matrix.
+    `placed` also has each node's `value`. `matches` takes the values of some probes and of some entries, and gives
+    a Boolean matrix.
     """
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count = [], 0
-        for tile in _whole_tiles(batches):
-            nodes, values, entries = tile["node"].to_numpy(), tile["value"], tile["is_probe"].false_count
-            probe, entry = np.nonzero(matches(values[entries:], values[:entries]))
-            held.append(_spanning(nodes[entries + probe], nodes[entry], len(nodes)))
+        for rows in _whole_tiles(batches):
+            nodes, tile, is_probe = (rows[name].to_numpy(zero_copy_only=False) for name in ("node", "tile", "is_probe"))
+            matched = matches(rows["value"].filter(is_probe), rows["value"].filter(~is_probe))
+            probe, entry = np.nonzero(matched & (tile[is_probe, None] == tile[~is_probe]))
+            held.append(_spanning(nodes[is_probe][probe], nodes[~is_probe][entry], len(nodes)))
             count += 1 + held[-1].shape[1]
             if count >= _LINKS_HELD:
                 yield pa.record_batch(list(np.hstack(held)), ["node", "root"])
@@ -82,10 +86,12 @@ def _spanning(one: np.ndarray, other: np.ndarray, members: int) -> np.ndarray:
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = (
-        batch[start:end]
-        for batch in batches
-        for start, end in itertools.pairwise(ragged.runs(batch["tile"].to_numpy()).tolist())
-    )
-    for _, of_tile in itertools.groupby(parts, key=lambda part: part["tile"][0].as_py()):
-        yield pa.concat_batches(list(of_tile))
+    """Regroup rows that are sorted by tile, so that no tile is split."""
+    rest = []
+    for batch in batches:
+        rows = pa.concat_batches([*rest, batch])
+        starts = ragged.runs(rows["tile"].to_numpy())[:-1]
+        cuts = starts[ragged.changes(np.cumsum(rows["share"].to_numpy())[starts] // _SHARE_AT_ONCE)].tolist()
+        yield from (rows[start:end] for start, end in itertools.pairwise(cuts))
+        rest = [rows[cuts[-1] :]]
+    yield from rest
