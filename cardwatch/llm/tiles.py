@@ -75,7 +75,8 @@ def link_tiles(placed: DataFrame, matches: Callable[[pa.Array, pa.Array], np.nda
 
     # Tiles cost far more than their bytes suggest, so adaptive execution must not merge their partitions.
     partitions = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = placed.repartition(partitions, "tile").sortWithinPartitions("tile", "is_probe")
+    # A full order makes a retried task choose the same links, so that readers may mix them with the lost task's.
+    ordered = placed.repartition(partitions, "tile").sortWithinPartitions("tile", "is_probe", "node")
     return ordered.mapInArrow(link, "node bigint, root bigint")
 
 
