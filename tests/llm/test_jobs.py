@@ -10,6 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 import duckdb
 import pyarrow as pa
 import pytest
+import xxhash
 
 from cardwatch.llm import jobs, jobs_sql
 from cardwatch.llm.__main__ import main
@@ -57,6 +58,20 @@ def test_held_out_labels_teach_nothing(spark, tmp_path, job, fold, folds):
     assert {row.score for row in job(spark, str(tmp_path)).collect()} == {0.5}
 
 
+def test_the_language_model_learns_from_all_but_the_held_out_tenth(spark, tmp_path):
+    write_tables(spark, tmp_path, [(doc_id, f"Common own{doc_id}") for doc_id in range(100)])
+    held_out = {doc_id: zlib.crc32(str(doc_id).encode()) % 10 == 0 for doc_id in range(100)}
+    tokens = 3 * (100 - sum(held_out.values()))
+    rows = sorted(row[:5] for row in jobs.language_model_scores(spark, str(tmp_path)).collect())
+    assert rows == [(doc_id, is_held, 3, 3 - is_held, tokens) for doc_id, is_held in held_out.items()]
+
+
+def test_fingerprints_are_reported_as_sixteen_unsigned_hexadecimal_digits(spark, tmp_path):
+    write_tables(spark, tmp_path, enumerate(["", *"abcdef"]))
+    expected = ["0" * 16, *(xxhash.xxh64_hexdigest(letter.encode(), seed=42) for letter in "abcdef")]
+    assert by("doc_id", jobs.near_duplicates(spark, str(tmp_path)), "fingerprint") == dict(enumerate(expected))
+
+
 @pytest.mark.parametrize("rows", [AWKWARD_ROWS, []], ids=["awkward", "empty"])
 def test_every_report_has_one_defined_row_for_each_input_row(spark, tmp_path, rows):
     write_tables(spark, tmp_path, rows)
