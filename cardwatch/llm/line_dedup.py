@@ -9,6 +9,7 @@ Lines end at line feeds. Blank lines carry layout rather than content, so they a
 
 from __future__ import annotations
 
+import functools
 import string
 
 import numpy as np
@@ -41,9 +42,10 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
     lines = docs.select(document_key().alias("doc"), "text").select(
         "doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     )
+    # The hash comes first only because it sorts faster than text.
     merged = (
         lines.where(_has_content(F.col("line")))
-        .groupBy("line")
+        .groupBy(F.hash("line"), "line")
         .agg(F.min(F.struct("doc", "line_no")).alias("first"), F.count("*").alias("copies"))
     )
     node = F.monotonically_increasing_id() - F.shiftleft(F.floor(F.log2("copies")), 56)
@@ -58,46 +60,61 @@ def link_lines(lines: DataFrame, config: MinHashConfig = MinHashConfig(), block_
     bucket, in tiles of about `block_lines` lines a side, or fewer if they are long.
     """
     members = materialize(minhash.shared_buckets(lines, config))
-    led = join_salted(members, members.groupBy("bucket").agg(F.min("node").alias("leader")), ["bucket"])
-    buckets = materialize(led.groupBy("node").agg(F.collect_list(F.struct("bucket", "leader")).alias("buckets")))
-    banded = narrow_to(lines, buckets, ["node"], buckets.count()).join(buckets, "node")
-    weight = F.greatest(F.octet_length("value"), F.lit(_BYTES_PER_LINE))
-    candidates = materialize(banded.select("node", "value", weight.alias("weight"), "buckets"))
+    led = materialize(join_salted(members, members.groupBy("bucket").agg(F.min("node").alias("leader")), ["bucket"]))
+    by_leader = materialize(led.select("node", F.col("leader").alias("bucket")).distinct())
+    weight = F.greatest(F.octet_length("value"), F.lit(_BYTES_PER_LINE)).alias("weight")
+    candidates = materialize(narrow_to(lines, by_leader, ["node"], by_leader.count()).select("node", "value", weight))
 
     def are_similar(probes: pa.Array, entries: pa.Array) -> np.ndarray:
         return minhash.jaccard(probes, entries, config.shingle_chars) >= config.threshold
 
     def verify(in_buckets: DataFrame) -> DataFrame:
-        placed = tiles.place_in_tiles(in_buckets, block_lines * _BYTES_PER_LINE)
+        weighed = materialize(in_buckets.join(candidates.select("node", "weight"), "node"))
+        placed = tiles.place_in_tiles(weighed, block_lines * _BYTES_PER_LINE)
         return tiles.link_tiles(placed.join(candidates.select("node", "value"), "node"), are_similar)
 
-    by_leader = candidates.select("node", "weight", F.explode(F.array_distinct("buckets.leader")).alias("bucket"))
     to_leaders = materialize(verify(by_leader.withColumn("is_probe", F.col("node") != F.col("bucket"))))
 
-    followers = candidates.select("node", "weight", F.inline("buckets")).where("node != leader")
+    followers = led.where("node != leader")
     strays = materialize(followers.join(to_leaders.toDF("node", "leader"), ["node", "leader"], "left_anti"))
-    sides = strays.withColumn("is_probe", F.lit(True)).unionByName(followers.withColumn("is_probe", F.lit(False)))
+    others = narrow_to(followers, strays, ["bucket"], strays.count())
+    sides = strays.withColumn("is_probe", F.lit(True)).unionByName(others.withColumn("is_probe", F.lit(False)))
     return to_leaders.union(verify(sides.drop("leader")))
 
 
 def _kept_lines(docs: DataFrame, config: MinHashConfig) -> DataFrame:
-    """For each `doc` that holds the earliest occurrence of some components, their line numbers as `kept`."""
+    """For each `doc` in which some line occurs first, the numbers of its lines that are `kept`."""
     lines = _distinct_lines(docs)
     roots = connected_components(link_lines(lines, config))
-    components = lines.join(roots, "node", "left").groupBy(F.coalesce("root", "node"))
-    earliest = components.agg(F.min("first").alias("first")).select("first.*")
-    return materialize(earliest.groupBy("doc").agg(F.collect_list("line_no").alias("kept")))
+    members = roots.union(roots.select("root", F.col("root").alias("itself")).distinct())
+    linked = narrow_to(lines.select("node", "first"), members, ["node"], 2 * roots.count())
+    linked = materialize(linked.join(members, "node"))
+    earliest = linked.groupBy("root").agg(F.min("first").alias("first"))
+    # A line without links is listed once, the earliest of a component three times, and any other twice.
+    listed = functools.reduce(DataFrame.union, (rows.select("first.*") for rows in (lines, linked, earliest)))
+    return materialize(_listed_odd_times(listed))
+
+
+def _listed_odd_times(places: DataFrame) -> DataFrame:
+    """Each `doc` with those of its `line_no` that occur an odd number of times, gathered as bitmaps of 64 lines."""
+    bitmaps = places.groupBy("doc", F.expr("line_no - line_no % 64 as start")).agg(
+        F.bit_xor(F.expr("shiftleft(1L, line_no % 64)")).alias("bits")
+    )
+    set_bits = F.filter(F.sequence(F.lit(0), F.length(F.bin("bits")) - 1), lambda bit: F.bit_get("bits", bit) == 1)
+    numbers = F.transform(set_bits, lambda bit: F.col("start") + bit)
+    return bitmaps.groupBy("doc").agg(F.flatten(F.collect_list(numbers)).alias("kept"))
 
 
-def _rewrite(docs: DataFrame, config: MinHashConfig) -> DataFrame:
-    split = (
-        keyed_rows(docs)
-        .join(_kept_lines(docs, config), "doc", "left")
-        .withColumn("lines", F.split(F.coalesce("row.text", F.lit("")), "\n"))
-    )
+def _with_kept_lines(docs: DataFrame, config: MinHashConfig) -> DataFrame:
+    joined = keyed_rows(docs).join(_kept_lines(docs, config), "doc", "left")
+    return joined.withColumns({"old_text": F.coalesce("row.text", F.lit("")), "kept": F.coalesce("kept", F.array())})
+
+
+def _rewrite(rows: DataFrame) -> DataFrame:
+    split = rows.withColumn("lines", F.split("old_text", "\n"))
     numbers = F.sequence(F.lit(0), F.size("lines") - 1)
     judged = split.withColumn("compared", F.filter(numbers, lambda number: _has_content(F.col("lines")[number])))
-    judged = judged.withColumn("removed_lines", F.array_except("compared", F.coalesce("kept", F.array())))
+    judged = judged.withColumn("removed_lines", F.array_except("compared", "kept"))
     staying = F.transform(F.array_except(numbers, "removed_lines"), lambda number: F.col("lines")[number])
     return judged.select(
         "row",
@@ -105,7 +122,6 @@ def _rewrite(docs: DataFrame, config: MinHashConfig) -> DataFrame:
         F.size("removed_lines").cast("bigint").alias("n_removed"),
         "removed_lines",
         F.when(F.isnotnull("row.text"), F.array_join(staying, "\n")).alias("text"),
-        (F.isnull("kept") & _has_content(F.coalesce("row.text", F.lit("")))).alias("is_emptied"),
     )
 
 
@@ -115,11 +131,11 @@ def dedup_lines(docs: DataFrame, config: MinHashConfig = MinHashConfig()) -> Dat
     Null and blank texts come back as they are. Rows that repeat both id and text are one document, and lose the same
     lines.
     """
-    rewritten = _rewrite(docs.select("doc_id", "text"), config)
+    rewritten = _rewrite(_with_kept_lines(docs.select("doc_id", "text"), config))
     return rewritten.select("row.doc_id", "n_lines", "n_removed", "removed_lines", "text")
 
 
 def drop_repeated_lines(docs: DataFrame, config: MinHashConfig = MinHashConfig()) -> DataFrame:
     """The rows with all their columns and the remaining `text`, without those that lost every line."""
-    rewritten = _rewrite(docs, config).where("not is_emptied")
+    rewritten = _rewrite(_with_kept_lines(docs, config).where((F.size("kept") > 0) | ~_has_content(F.col("old_text"))))
     return rewritten.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")

@@ -1,4 +1,7 @@
-"""MinHash bands and exact Jaccard similarity over the character shingles of short texts."""
+"""MinHash bands and exact Jaccard similarity over the character shingles of lines.
+
+A line that is shorter than a shingle counts as one shingle.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +9,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -35,28 +39,22 @@ class MinHashConfig:
         return 1 - (1 - similarity**self.rows_per_band) ** self.bands
 
 
-def _padded(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ragged symbols, one more than the code points. Texts are filled up with zeros to make at least one shingle."""
-    points, offsets = ragged.code_points(texts)
-    missing = np.maximum(width - np.diff(offsets), 0)
-    if not missing.any():
-        return points + 1, offsets
-    return np.insert(points + 1, np.repeat(offsets[1:], missing), 0), offsets + ragged.offsets_of(missing)
-
-
 def _within_texts(shingles: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Of the shingles at every position, those that do not straddle two texts."""
-    straddling = (offsets[1:-1, None] - np.arange(1, width)).ravel()
-    return np.delete(shingles, straddling), offsets - (width - 1) * np.arange(len(offsets))
+    """The shingles at every position as a ragged array. One that straddles two texts repeats its text's last."""
+    ends = offsets[1:-1, None]
+    shingles[ends - np.arange(1, width)] = shingles[ends - width]
+    return shingles, np.minimum(offsets, len(shingles))
 
 
 def _shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    symbols, offsets = _padded(texts, width)
+    symbols, offsets = ragged.code_points(texts, width)
     hashes = symbols[: len(symbols) - width + 1] * np.uint32(0x9E3779B1)
     for shift in range(1, width):
         hashes += symbols[shift : shift + len(hashes)]
         hashes *= np.uint32(0x9E3779B1)
-    return _within_texts((hashes ^ hashes >> 15) * np.uint32(0x85EBCA6B), offsets, width)
+    hashes ^= hashes >> 15
+    hashes *= np.uint32(0x85EBCA6B)
+    return _within_texts(hashes, offsets, width)
 
 
 def signatures(shingles: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarray:
@@ -68,8 +66,9 @@ def signatures(shingles: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarr
     """
     count = len(offsets) - 1
     bins = np.full(count * size, np.iinfo(np.uint32).max, np.uint32)
-    firsts = np.repeat(np.arange(0, len(bins), size), np.diff(offsets))
-    np.minimum.at(bins, firsts + ((shingles >> 16) * size >> 16), shingles >> 1)
+    places = np.repeat(np.arange(0, len(bins), size), np.diff(offsets))
+    places += (shingles >> 16) * size >> 16
+    np.minimum.at(bins, places, shingles >> 1)
     # Adding one turns the empty bins into zeros.
     minima, shuffler = np.ascontiguousarray(bins.reshape(count, size).T) + 1, np.random.default_rng(0)
     while len(unfinished := np.flatnonzero(minima.min(axis=0) == 0)):
@@ -105,9 +104,9 @@ def shared_buckets(texts: DataFrame, config: MinHashConfig) -> DataFrame:
             keys = np.concatenate([band_keys(values[piece], config) for piece in ragged.pieces(values, _CACHED_BYTES)])
             order = np.argsort(keys, axis=None)
             buckets, nodes = keys.ravel()[order], batch["node"].to_numpy()[order // config.bands]
-            scattered = ragged.scramble(buckets + nodes.view(np.uint64))
-            slot, shared = np.where(ragged.changes(buckets), buckets, scattered) % slots, ragged.repeats(buckets)
-            order = np.argsort(slot)
+            shared = ragged.repeats(buckets)
+            slot = np.where(ragged.changes(buckets), buckets, buckets + nodes.view(np.uint64)).astype(np.uint32) % slots
+            order = np.argsort(slot.astype(np.min_scalar_type(slots)), kind="stable")
             yield ragged.pack(slot[order], buckets=buckets[order], nodes=nodes[order], shared=shared[order])
 
     def keep_shared(slot: pa.Table) -> pa.Table:
@@ -115,8 +114,8 @@ def shared_buckets(texts: DataFrame, config: MinHashConfig) -> DataFrame:
             ragged.unpack(slot[name].combine_chunks(), dtype)
             for name, dtype in (("buckets", np.int64), ("nodes", np.int64), ("shared", np.bool))
         )
-        order = np.argsort(buckets)
-        kept = order[shared[order] | ragged.repeats(buckets[order])]
+        ordered = np.sort(buckets)
+        kept = np.flatnonzero(shared | pd.Index(buckets).isin(ordered[~ragged.changes(ordered)]))
         return pa.table({"bucket": buckets[kept], "node": nodes[kept]})
 
     packed = texts.select("node", "value").mapInArrow(deal, "slot bigint, buckets binary, nodes binary, shared binary")
@@ -127,7 +126,7 @@ def jaccard(left: pa.Array, right: pa.Array, width: int) -> np.ndarray:
     """The exact similarity of each left text to each right text. Shingles are compared by value, not by hash."""
     count = len(left) + len(right)
     text_bits = count.bit_length()
-    symbols, offsets = _padded(pa.concat_arrays([left, right]), width)
+    symbols, offsets = ragged.code_points(pa.concat_arrays([left, right]), width)
     uses, offsets = _within_texts(_number_shingles(symbols, width, 2**63 >> text_bits), offsets, width)
     uses <<= text_bits
     uses |= ragged.owners(offsets)

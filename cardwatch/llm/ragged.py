@@ -86,9 +86,9 @@ def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """UTF-8 texts as ragged code points. Malformed bytes become replacement characters."""
-    decoded = [text.decode(errors="replace") for text in texts.to_pylist()]
+def code_points(texts: pa.Array, min_length: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """UTF-8 texts as ragged code points, filled up to `min_length` with line feeds. Malformed bytes are replaced."""
+    decoded = [text.decode(errors="replace").ljust(min_length, "\n") for text in texts.to_pylist()]
     return np.frombuffer("".join(decoded).encode("utf-32-le"), np.uint32), offsets_of(list(map(len, decoded)))
 
 
