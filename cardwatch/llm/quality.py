@@ -103,11 +103,12 @@ class Hyperplane:
 
 def log_count_ratios(features: np.ndarray, is_positive: np.ndarray, config: QualityConfig) -> np.ndarray:
     """For each feature, the log of its smoothed share of class 1's counts over its share of class 0's."""
-    size = 1 << config.feature_bits
-    positive, negative = (np.bincount(features[side], minlength=size) for side in (is_positive, ~is_positive))
+    positive, negative = np.zeros((2, 1 << config.feature_bits), np.int64)
+    np.add.at(positive, features[is_positive], 1)
+    np.add.at(negative, features[~is_positive], 1)
     counted = positive + negative >= config.min_examples
     positive, negative = positive[counted] + 1, negative[counted] + 1
-    ratios = np.zeros(size, np.float32)
+    ratios = np.zeros(len(counted), np.float32)
     ratios[counted] = np.log(positive / positive.sum()) - np.log(negative / negative.sum())
     return ratios
 
@@ -156,30 +157,36 @@ class QualityModel:
         return ragged.per_text(of_texts, "double")
 
 
+def _collect(sample: DataFrame, config: QualityConfig) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The examples' features, how many each has, and their labels, in an order that partitioning does not affect."""
+
+    def as_features(texts: pa.Array) -> pa.Array:
+        return ragged.as_binary(*indicators(texts, config))
+
+    draw, packed = F.xxhash64("text", "label"), ragged.per_text(as_features, "binary")
+    draws, truth, vectors = sample.select(draw, "label", packed).toArrow().columns
+    order = np.argsort(draws.to_numpy())
+    buffers = [vectors[example].as_buffer() for example in order.tolist()]
+    lengths = np.array([len(buffer) // 4 for buffer in buffers], np.int64)
+    return np.frombuffer(b"".join(buffers), np.int32), lengths, truth.to_numpy().astype(bool)[order]
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, config: QualityConfig = QualityConfig()) -> QualityModel:
     """Learn from the texts that `labels` marks with a `doc_id` and a `label`; see `labelled_sample`.
 
     Probabilities are calibrated on cross-validated margins. Without examples of both classes, every text gets the same
     score: the smoothed share of label 1, which is 0.5 if there are no labels at all.
     """
-
-    def as_features(texts: pa.Array) -> pa.Array:
-        features, offsets = indicators(texts, config)
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), features)
-
-    sample = labelled_sample(docs, labels, config.max_examples, config.max_bytes)
-    columns = F.xxhash64("text", "label").alias("draw"), "label", ragged.per_text(as_features, "array<int>").alias("x")
-    examples = sample.select(*columns).toArrow().sort_by("draw")
-    vectors, truth = examples["x"].combine_chunks(), examples["label"].to_numpy().astype(bool)
+    features, lengths, truth = _collect(labelled_sample(docs, labels, config.max_examples, config.max_bytes), config)
 
     def part(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        lists = vectors.filter(chosen)
-        return lists.values.to_numpy(), ragged.offsets_of(lists.value_lengths().to_numpy())
+        return features[np.repeat(chosen, lengths)], ragged.offsets_of(lengths[chosen])
 
     folds, margins = np.arange(len(truth)) % _CALIBRATION_FOLDS, np.zeros(len(truth))
     for held_out in folds == np.arange(_CALIBRATION_FOLDS)[:, None]:
         margins[held_out] = fit_hyperplane(*part(~held_out), truth[~held_out], config).margins(*part(held_out))
-    return QualityModel(config, fit_hyperplane(*part(folds >= 0), truth, config), Sigmoid.fit(margins, truth))
+    hyperplane = fit_hyperplane(features, ragged.offsets_of(lengths), truth, config)
+    return QualityModel(config, hyperplane, Sigmoid.fit(margins, truth))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
