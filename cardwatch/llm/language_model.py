@@ -144,6 +144,8 @@ class _Scorer:
     def score(self, texts: pa.Array, remote_levels: np.ndarray | None = None) -> pa.Array:
         """Each text's log10 probability, given the levels of their `remote_keys` if there are any."""
         ngrams = _Ngrams(texts, self.config.order)
+        # Every worker holds its own copy of the filter, so it should not hoard freed buffers as well.
+        pa.default_memory_pool().release_unused()
         remote = pd.Index([] if remote_levels is None else self.remote_keys(ngrams))
 
         def levels_of(keys: np.ndarray) -> np.ndarray:

@@ -21,8 +21,8 @@ from cardwatch.operators.joins import join_salted
 from cardwatch.sources.folders import materialize
 
 END = np.uint64(1)
-MAX_BROADCAST_TOKENS = 1_000_000
-COUNTING_BYTES = 6 << 20
+MAX_BROADCAST_TOKENS = 250_000
+COUNTING_BYTES = 3 << 20
 
 
 def tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
