@@ -174,7 +174,8 @@ def start_quiet_alerts(payments: DataFrame, output: str, run: Run, config: RuleC
             recall.remember(leaders.where(cooldown.cooldown_ms(config) > 0))
         emitted.append(_with_suppressed_before(leaders), batch_id)
 
-    return run.each_batch(rules.on_clock(payments), ARRIVAL_ORDER, step, [output])
+    needed = rules.on_clock(payments).select(*rules.JUDGED_COLUMNS, *ARRIVAL_ORDER)
+    return run.each_batch(needed, ARRIVAL_ORDER, step, [output])
 
 
 def _emitted_with_weights(alerts: DataFrame, config: RuleConfig) -> DataFrame:
