Cut a backlog into batches without sorting all of it

Symptom: The cost of alert_feed, and of every other batched stream, jumped as soon as a trigger held more rows than one batch.
Evidence: With batches of 300,000 rows, ten times the payments (85,000 to 850,000) took 9.9 and 265 MB of shuffle. 113 MB of that sorted every full row only to learn its batch, in the stage with the highest task memory.
Fix: Count the rows in quantile bands of the first order column, file whole bands straight into their batch, and sort only the bands in which a batch ends. Batches hold exactly the same rows as before.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 676 -> 562 s, shuffle 2.56 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 5.22 -> 2.70 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 336 -> 185 MB; at 6 GB of input CPU 3973 -> 2359 s, shuffle 30.32 -> 13.91 GB, spill 0.00 -> 0.00 GB, read 69.64 -> 21.24 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 571 -> 302 MB; with hot keys, at 1 GB of input CPU 710 -> 542 s, shuffle 2.55 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 5.17 -> 2.69 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 336 -> 185 MB.

@@ -1,12 +1,20 @@
-"""Cut a table at rest into consecutive segments of a bounded number of rows, to hand it on piece by piece."""
+"""Cut a table at rest into consecutive segments of a bounded number of rows, to hand it on piece by piece.
+
+That takes no sort of the whole table. Its rows are counted in narrow bands of the first order column, which shows
+for nearly every band the one segment that it lies in. Only the bands in which a segment ends are numbered row by row.
+"""
 
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator, Sequence
+import json
+from bisect import bisect_right
+from collections.abc import Callable, Iterator, Sequence
 
+from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from cardwatch.operators import timeline
 from cardwatch.operators.slices import Slices
@@ -15,6 +23,12 @@ from cardwatch.sources import folders
 ROWS_SETTING = "spark.cardwatch.segment.rows"
 
 _DEFAULT_ROWS = 5_000_000
+_BANDS_PER_SEGMENT = 64
+_MAX_BANDS = 16_384
+_WRITERS_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_MAX_FILES_PER_TASK = 8
+# In place of a segment's number: a band that comes before the first segment, and one that a bound cuts through.
+_PASSED, _CUT = -1, -2
 
 
 def default_rows(spark: SparkSession) -> int:
@@ -35,17 +49,72 @@ def in_segments(
         yield first, table
         return
 
-    # Rows that tie in the given order are ranked by their content.
-    content = (F.to_json(name) if kind.startswith("map") else name for name, kind in table.dtypes)
-    places = {f"_order{index}": place for index, place in enumerate([*order, F.xxhash64(*content)])}
-    placed = table.withColumns({name: F.col(by) if isinstance(by, str) else by for name, by in places.items()})
-    row = F.col("_row") - 1
-    segment = F.when(row < first.stop, 0).otherwise(F.floor((row - first.stop) / size) + 1).alias("_segment")
-    slices = Slices(placed, [], list(places), total)
-    numbered = timeline.scan(placed, [], list(places), slices, _row=timeline.row_number()).where(row >= first.start)
+    order = [F.col(by) if isinstance(by, str) else by for by in order]
+    bounds = [first.start, *range(first.stop, total, size), total]
     path = f"{folders.scratch_folder(table.sparkSession, 'segments')}/rows"
-    numbered.select(*table.columns, segment).write.parquet(path, partitionBy="_segment")
 
-    bounds = itertools.chain([first.start], range(first.stop, total, size), [total])
+    def read(number: int) -> DataFrame:
+        return table.sparkSession.read.schema(table.schema).parquet(f"{path}/_segment={number}")
+
+    bands = min(_BANDS_PER_SEGMENT * (len(bounds) - 1), _MAX_BANDS)
+    with_band = _banding(table, order[0], bands)
+    counts = dict(with_band(table).groupBy("_band").count().collect())
+    sizes = [counts.get(band, 0) for band in range(bands)]
+    homes = [_segment_of(start, stop, bounds) for start, stop in itertools.pairwise([0, *itertools.accumulate(sizes)])]
+    filed = with_band(table).select(*table.columns, _by_band(homes).alias("_segment"))
+    _append(_gathered_if_scattered(filed.where(F.col("_segment") != _PASSED), len(bounds)), path)
+
+    uncut = list(itertools.accumulate(0 if home == _CUT else rows for home, rows in zip(homes, sizes)))
+    if cut_rows := total - uncut[-1]:
+        # Rows that tie in the given order are ranked by their content.
+        content = (F.to_json(name) if kind.startswith("map") else name for name, kind in table.dtypes)
+        places = {f"_order{index}": place for index, place in enumerate([*order, F.xxhash64(*content)])}
+        placed = with_band(read(_CUT)).withColumns(places)
+        row = _by_band(uncut) + F.col("_row") - 1
+        segment = F.when(row < first.stop, 0).otherwise(F.floor((row - first.stop) / size) + 1).alias("_segment")
+        slices = Slices(placed, [], list(places), cut_rows)
+        numbered = timeline.scan(placed, [], list(places), slices, _row=timeline.row_number()).where(row >= first.start)
+        _append(numbered.select(*table.columns, segment), path)
+
     for number, (start, stop) in enumerate(itertools.pairwise(bounds)):
-        yield range(start, stop), table.sparkSession.read.schema(table.schema).parquet(f"{path}/_segment={number}")
+        yield range(start, stop), read(number)
+
+
+def _banding(table: DataFrame, by: Column, bands: int) -> Callable[[DataFrame], DataFrame]:
+    """A way to add `_band`, which rises with `by` from the nulls on. Unless that is an integer, there is one band."""
+    is_integer = isinstance(table.select(by).schema[0].dataType, IntegralType)
+    level = F.coalesce(by if is_integer else F.lit(0), F.lit(-(2**63))).cast("double").alias("_level")
+    quantiles = QuantileDiscretizer(numBuckets=bands, relativeError=0.5 / bands, inputCol="_level", outputCol="_band")
+    bucketizer = quantiles.fit(table.select(level))
+    return lambda rows: bucketizer.transform(rows.select("*", level)).withColumn("_band", F.col("_band").cast("int"))
+
+
+def _segment_of(start: int, stop: int, bounds: Sequence[int]) -> int:
+    """The number of the segment that holds a whole range of rows, or else `_PASSED` or `_CUT`."""
+    bounds_passed = bisect_right(bounds, start)
+    if bisect_right(bounds, stop - 1) > bounds_passed:
+        return _CUT
+    return bounds_passed - 1 if bounds_passed else _PASSED
+
+
+def _by_band(values: list[int]) -> Column:
+    return F.from_json(F.lit(json.dumps(values)), "array<bigint>")[F.col("_band")]
+
+
+def _gathered_if_scattered(rows: DataFrame, segments: int) -> DataFrame:
+    """Shuffle by `_segment` only if the input's files are so mixed that tasks would write many small files each."""
+    files = rows.groupBy(F.spark_partition_id()).agg(F.count_distinct("_segment").alias("files"))
+    if segments <= _MAX_FILES_PER_TASK or files.where(F.col("files") > _MAX_FILES_PER_TASK).isEmpty():
+        return rows
+    return rows.hint("rebalance", "_segment")
+
+
+def _append(rows: DataFrame, path: str) -> None:
+    """Add each row to the folder of its `_segment`. A task keeps its few files open, so it need not sort its rows."""
+    conf = rows.sparkSession.conf
+    before = conf.get(_WRITERS_SETTING)
+    conf.set(_WRITERS_SETTING, _MAX_FILES_PER_TASK + 1)
+    try:
+        rows.write.parquet(path, mode="append", partitionBy="_segment")
+    finally:
+        conf.set(_WRITERS_SETTING, before)
