Score each batch with only the past that its rules can reach

Symptom: Each batch of alert_feed cached, shuffled and sorted every remembered payment of its cards again, so batches grew more costly until the memory was condensed.
Evidence: On 850,000 payments in batches of 300,000, the last batch sorted 838,092 rows to score 250,000, although no rule looks back more than 15 minutes.
Fix: Filter remembered rows by the batch's oldest time less the rules' horizon, before the join and the cache. Nothing is forgotten, and runs that write evidence still get the whole past.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 676 -> 562 s, shuffle 2.56 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 5.22 -> 2.70 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 336 -> 185 MB; at 6 GB of input CPU 3973 -> 2359 s, shuffle 30.32 -> 13.91 GB, spill 0.00 -> 0.00 GB, read 69.64 -> 21.24 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 571 -> 302 MB; with hot keys, at 1 GB of input CPU 710 -> 542 s, shuffle 2.55 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 5.17 -> 2.69 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 336 -> 185 MB.

@@ -110,9 +110,11 @@ def start_scoring(
     memory, scored = card_memory(spark, run, config), VersionedTable(spark, output)
     if snapshot is not None:
         memory.seed(card_state.history_rows(snapshot))
+    # Unlike a verdict, the evidence shows the previous position however old it is.
+    reach_ms = None if evidence else config.horizon_ms
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        with memory.extended(batch, batch_id) as rows:
+        with memory.extended(batch, batch_id, reach_ms) as rows:
             scored.append(_scored_with_evidence(rows, config) if evidence else _scored(rows, config), batch_id)
         if alert_feed:
             flagged = scored.read_added(batch_id).where("anomaly")

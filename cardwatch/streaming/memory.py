@@ -67,8 +67,11 @@ class Memory:
         return self._condense(self._table.read_layers(*self._base_folders(layers), *layers[1:]))
 
     @contextlib.contextmanager
-    def recall(self, batch: DataFrame, batch_id: int) -> Iterator[Recall]:
-        """Look up the keys of a batch, which should be cached or stored."""
+    def recall(self, batch: DataFrame, batch_id: int, reach_ms: int | None = None) -> Iterator[Recall]:
+        """Look up the keys of a batch, which should be cached or stored.
+
+        Rows that are more than `reach_ms` behind the batch's oldest are left out, but stay remembered for later ones.
+        """
         version = batch_id + 1
         layers = list(self._table.layers(before=version).values())
         is_alive = F.lit(True)
@@ -89,16 +92,25 @@ class Memory:
         if not layers:
             yield Recall(past, remember)
             return
-        with cached(narrow_to(past, batch, self._key, batch.count())) as own_past:
+        with cached(self._own_past(past, batch, reach_ms)) as own_past:
             yield Recall(own_past, remember)
 
     @contextlib.contextmanager
-    def extended(self, batch: DataFrame, batch_id: int) -> Iterator[DataFrame]:
+    def extended(self, batch: DataFrame, batch_id: int, reach_ms: int | None = None) -> Iterator[DataFrame]:
         """Remember the batch as it is, and give it together with its past."""
-        with self.recall(batch, batch_id) as recall:
+        with self.recall(batch, batch_id, reach_ms) as recall:
             recall.remember(batch)
             yield with_past(batch, recall.past)
 
+    def _own_past(self, past: DataFrame, batch: DataFrame, reach_ms: int | None) -> DataFrame:
+        if reach_ms is None:
+            return narrow_to(past, batch, self._key, batch.count())
+        clock = F.col(self._clock)
+        batch_rows, oldest_ms = batch.agg(F.count("*"), F.min(clock)).first()
+        if oldest_ms is not None:
+            past = past.where(clock.isNull() | (clock >= max(oldest_ms - reach_ms, -(2**63))))
+        return narrow_to(past, batch, self._key, batch_rows)
+
     def _bucket(self, buckets: int) -> Column:
         return F.pmod(F.xxhash64(*self._key), buckets)
 

@@ -16,7 +16,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from cardwatch.config import HOUR_MS, MINUTE_MS, STRICT_RULES
-from cardwatch.operators import card_state, messages, panels, upserts
+from cardwatch.operators import card_state, messages, panels, rules, upserts
 from cardwatch.plans import streams
 from cardwatch.schemas import ARRIVAL_ORDER, SCORED_COLUMNS
 from cardwatch.sources import segments
@@ -177,6 +177,23 @@ def test_a_lagging_card_keeps_its_history_unless_expiry_is_asked_for(inbox, outp
     assert by("seq", output.read(), "detected_types") == expected
 
 
+def test_a_batch_is_scored_with_only_the_past_in_reach_of_its_rules(inbox, output, run, watch):
+    recalled = watch(rules, "detect", lambda rows: sorted(row.seq for row in rows.where("not is_new").collect()))
+    hourly = [payment(seq, seq * HOUR_MS, card_id=None) for seq in range(10)]
+    at_the_edge = payment(10, 9 * HOUR_MS + 15 * MINUTE_MS, card_id=None, location=place(0.0, 40.0))
+    out_of_order = payment(11, 7 * HOUR_MS + 1, card_id=None, location=place(0.0, 40.0))
+    deliveries = [hourly, [at_the_edge], [out_of_order], [payment(12, -(2**63))]]
+    inbox.feed(deliveries, lambda stream: detector.start_scoring(stream, output.path, run))
+    assert recalled == [[], [9], [7, 8, 9, 10], []]
+    assert set(by("seq", output.read().where("anomaly"))) == {10, 11}
+
+
+def test_evidence_shows_a_position_that_is_out_of_the_rules_reach(inbox, output, run):
+    deliveries = [[payment(0, 0)], [payment(1, HOUR_MS)]]
+    inbox.feed(deliveries, lambda stream: detector.start_scoring(stream, output.path, run, evidence=True))
+    assert by("seq", output.read(), "gap_ms") == {0: None, 1: HOUR_MS}
+
+
 def test_a_lagging_card_keeps_its_session(inbox, output, run):
     deliver(inbox, lagging_card(), lambda stream, run: sessions.start_burst_sessions(stream, output.path, run), run)
     assert list(map(tuple, output.read().collect())) == [("card", 0, 6000, 6, 60.0)]
