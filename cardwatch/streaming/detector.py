Recall only the payments in reach for quiet alerts

Symptom: Each batch of stream_alert_cooldown shuffled every remembered payment of its cards again, as two window events, so its cost grew faster than its input.
Evidence: The sliding window's input was the batch and its cards' whole uncondensed memory, although no rule looks back more than 15 minutes.
Fix: Recall payments only as far back as the rules' horizon. The last alert of each card and rule is still recalled at any age, so suppressed counts stay the same.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1163 -> 834 s, shuffle 3.04 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 5.15 -> 2.02 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 336 -> 235 MB; at 6 GB of input CPU 6985 -> 3931 s, shuffle 40.95 -> 11.96 GB, spill 0.00 -> 0.00 GB, read 69.19 -> 17.23 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 1208 -> 302 MB; with hot keys, at 1 GB of input CPU 1423 -> 1175 s, shuffle 3.49 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 5.62 -> 2.52 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 336 -> 285 MB.

@@ -168,7 +168,7 @@ def start_quiet_alerts(payments: DataFrame, output: str, run: Run, config: RuleC
     last_alerts = Memory(spark, run, "alerts", schema, cooldown.CHAIN, condense=_last_of_chain)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        with memory.extended(batch, batch_id) as rows:
+        with memory.extended(batch, batch_id, config.horizon_ms) as rows:
             alerts = rules.alerts(rules.detect(rows, config).where(IS_NEW))
             candidates = materialize(alerts.select(*cooldown.CHAIN, *rules.CLOCK_ORDER, F.lit(1).alias("weight")))
         with last_alerts.recall(candidates, batch_id) as recall:

@@ -310,6 +310,15 @@ def test_quiet_alerts_on_odd_payments_need_only_the_judged_columns(inbox, output
     assert sorted(map(tuple, output.read().select("seq", "rule").collect())) == emitted
 
 
+def test_quiet_alerts_recall_only_the_payments_in_reach_but_every_last_alert(inbox, output, run, watch):
+    recalled = watch(rules, "detect", lambda rows: sorted(row.seq for row in rows.where("not is_new").collect()))
+    times = [*[0] * 8, *[HOUR_MS] * 5, HOUR_MS + MINUTE_MS]
+    rows = [payment(seq, time, card_id=None, transaction_value=50.0) for seq, time in enumerate(times)]
+    inbox.feed([rows[:-1], rows[-1:]], lambda stream: detector.start_quiet_alerts(stream, output.path, run))
+    assert recalled == [[], [8, 9, 10, 11, 12]]
+    assert by("seq", output.read(), "suppressed_before") == {5: 0, 13: 2}
+
+
 def test_every_sighting_renews_an_id_and_stale_ids_are_forgotten(spark, inbox, output, run):
     sightings = [(0, "a"), (0, "once"), (HOUR_MS, "a"), (2 * HOUR_MS, "a"), (3 * HOUR_MS + 1, "a")]
     sightings += [(3 * HOUR_MS + 1, name) for name in ("a", "", "", None, None)]
