@@ -51,10 +51,14 @@ def burst_start(config: RuleConfig) -> timeline.Lag:
 
 
 def with_history(
-    rows: DataFrame, config: RuleConfig, order: Sequence[str] = CLOCK_ORDER, **more: timeline.Fold
+    rows: DataFrame,
+    config: RuleConfig,
+    order: Sequence[str] = CLOCK_ORDER,
+    census: timeline.Census | None = None,
+    **more: timeline.Fold,
 ) -> DataFrame:
     """Add the rules' `evidence`, and any `more` measures over the frequency rule's window."""
-    return timeline.slide(rows, CARD, order, config.freq_window_ms, **(evidence(config) | more))
+    return timeline.slide(rows, CARD, order, config.freq_window_ms, census, **(evidence(config) | more))
 
 
 def gap_ms() -> Column:

@@ -45,6 +45,13 @@ class Slices:
         self._hot = sorted({cut[0] for cut in self._cuts})
         self.is_hot = self._key_hash.isin(self._hot)
 
+    @classmethod
+    def among(cls, rows: DataFrame, may_be_hot: Column, key: Sequence[str], order: Sequence[str], total: int) -> Slices:
+        """Slices that cut only keys that `may_be_hot`. Readers of the hot rows can then skip all others."""
+        slices = cls(rows.where(may_be_hot), key, order, total)
+        slices.is_hot &= may_be_hot
+        return slices
+
     def __len__(self) -> int:
         """The number of slices that the hot keys have between them."""
         return len(self._cuts) + len(self._hot)

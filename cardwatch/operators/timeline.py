@@ -59,6 +59,14 @@ class Lag:
     offset: int
 
 
+@dataclass(frozen=True)
+class Census:
+    """What an earlier scan found out about the same rows: their `total`, and for each whether its key `is_hot`."""
+
+    total: int
+    is_hot: Column
+
+
 def _last(value: Column) -> Column:
     return F.last(value, ignorenulls=True)
 
@@ -153,29 +161,50 @@ def scan(
     return result.drop(_LANE, "_place", "_slice", "_carry")
 
 
-def slide(rows: DataFrame, key: Sequence[str], order: Sequence[str], width: int, /, **measures: Fold) -> DataFrame:
+def slide(
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    width: int,
+    census: Census | None = None,
+    /,
+    **measures: Fold,
+) -> DataFrame:
     """Like `scan`, with measures over a sliding window too. The first order column is the clock.
 
     A row's window holds itself and the key's earlier rows whose clock is at most `width` less. Spark's own
     sliding frames aggregate every window afresh, which is quadratic on a busy key. Here each row instead
     enters once and leaves once, and a window is the running balance of those events.
+    With a `census`, the rows are not counted, and only those of hot keys are sampled and summarized.
     """
     clock, *tiebreak = order
     leaving = F.col("_leaving")
     payload = [name for name in rows.columns if name not in (*key, *tiebreak)]
-    events = rows.withColumn("_leaving", F.explode(F.lit([False, True]))).select(
+    events = _entering_and_leaving(rows).select(
         *key,
         *tiebreak,
         leaving,
+        *([census.is_hot.alias("_is_hot")] if census else []),
         F.when(leaving, later_by(F.col(clock), width)).otherwise(F.col(clock)).alias("_time"),
         *(F.when(~leaving, F.col(name)).alias(name) for name in payload),
         *(F.when(leaving, fold.on_leave).otherwise(fold.value).alias(name) for name, fold in measures.items()),
     )
     on_events = {name: replace(fold, value=F.col(name)) for name, fold in measures.items()}
-    balanced = scan(events, key, ["_time", "_leaving", *tiebreak], **on_events)
+    event_order = ["_time", "_leaving", *tiebreak]
+    slices = Slices.among(events, F.col("_is_hot"), key, event_order, 2 * census.total) if census else None
+    balanced = scan(events, key, event_order, slices, **on_events)
     return balanced.where(~leaving).select(*rows.columns, *measures)
 
 
+def slices_before_slide(rows: DataFrame, key: Sequence[str], order: Sequence[str], total: int) -> Slices:
+    """Slices for a scan whose result goes on to `slide`. Each row counts twice, as there, so the same keys are hot."""
+    return Slices(_entering_and_leaving(rows), key, order, 2 * total)
+
+
+def _entering_and_leaving(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_leaving", F.explode(F.lit([False, True])))
+
+
 def _over(fold: Fold, name: str, group: WindowSpec, order: Sequence[str], inclusive: bool) -> Column:
     ordered = group.orderBy(*(F.desc(column) if fold.backward else F.asc(column) for column in order))
     return fold.aggregate(F.col(name)).over(ordered.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))

@@ -148,10 +148,15 @@ def start_event_time_scoring(
     def step(batch: DataFrame, batch_id: int) -> None:
         with memory.recall(batch, batch_id) as recall:
             rows = with_past(batch, recall.past).withColumnRenamed("clock_ms", "sent_ms")
+            total = run.rows_in_batch(spark) + recall.past.count()
+            slices = timeline.slices_before_slide(rows, rules.CARD, ARRIVAL_ORDER, total)
             card_clock = timeline.running_max(F.col("sent_ms"))
-            clocked = materialize(timeline.scan(rows, rules.CARD, ARRIVAL_ORDER, clock_ms=card_clock))
+            scanned = timeline.scan(rows, rules.CARD, ARRIVAL_ORDER, slices, clock_ms=card_clock)
+            # A card's rows are stored side by side, so a filter on this flag skips the Parquet pages of other cards.
+            clocked = materialize(scanned.withColumn("is_hot", slices.is_hot))
             recall.remember(clocked.where(IS_NEW))
-        detected = rules.with_verdicts(rules.with_history(clocked, config, order), config).where(IS_NEW)
+        census = timeline.Census(total, F.col("is_hot") if slices else F.lit(False))
+        detected = rules.with_verdicts(rules.with_history(clocked, config, order, census), config).where(IS_NEW)
         late = (F.col("sent_ms") < F.col("clock_ms")).alias("late")
         scored.append(detected.select("seq", "card_key", "clock_ms", late, "window_count", "detected_types"), batch_id)
 

@@ -62,6 +62,10 @@ class Run:
     def row_limit(self, spark: SparkSession) -> int:
         return self.batch_rows or segments.default_rows(spark)
 
+    def rows_in_batch(self, spark: SparkSession) -> int:
+        """For a step of `each_batch`: the size of its batch, without reading it."""
+        return _Bookmark(spark, f"{self.checkpoint}/batches").batch_rows()
+
     def each_batch(
         self,
         stream: DataFrame,
@@ -132,6 +136,10 @@ class _Bookmark:
         batch_id, its_trigger, start, stop = map(int, names[-1].split("-"))
         return (batch_id, range(start, stop)) if its_trigger == trigger else (batch_id + 1, None)
 
+    def batch_rows(self) -> int:
+        *_, start, stop = map(int, folders.list_names(self._spark, self._path)[-1].split("-"))
+        return stop - start
+
     def move_to(self, batch_id: int, trigger: int, rows: range) -> None:
         path = f"{self._path}/{batch_id:010d}-{trigger}-{rows.start}-{rows.stop}"
         if not folders.exists(self._spark, path):

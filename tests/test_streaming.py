@@ -290,6 +290,15 @@ def test_late_payments_are_judged_at_their_cards_clock(inbox, output, run):
     assert by("seq", output.read(), "detected_types") == brute_force.verdicts_by_seq(clocked)
 
 
+def test_event_time_scoring_counts_a_batch_once_despite_null_cards_and_repeats(inbox, output, run, watch, slicing):
+    rows = [payment(seq, seq, card_id=None, producer_ts_ms=sent) for seq, sent in enumerate([9, None, 5, 60_010])]
+    counted = watch(type(inbox.stream), "count", lambda table: bool(table.inputFiles()))
+    inbox.feed([[*rows, rows[2]]], lambda stream: detector.start_event_time_scoring(stream, output.path, run))
+    assert sum(counted) == 1
+    scored = sorted(map(tuple, output.read().select("seq", "clock_ms", "late", "window_count").collect()))
+    assert scored == [(0, 9, False, 1), (1, 9, True, 2), (2, 9, True, 3), (2, 9, True, 4), (3, 60_010, False, 1)]
+
+
 def test_suppressed_alerts_are_counted_across_batches_and_long_silences(inbox, output, run):
     times = [*range(0, 20_000, 1000), *[10 * HOUR_MS] * 6]
     rows = [payment(seq, time, transaction_value=STRICT_RULES.freq_min_total / 6) for seq, time in enumerate(times)]

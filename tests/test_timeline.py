@@ -104,6 +104,15 @@ def test_slide_equals_brute_force(spark, rows, slicing, width):
     assert_same_rows(result, map(expected, rows))
 
 
+def test_a_census_changes_no_result_and_lets_the_summaries_skip_other_keys(spark, rows, configure, tmp_path):
+    configure(MIN_ROWS_SETTING, 50)
+    spark.createDataFrame(rows, SCHEMA).withColumn("busy", F.isnull("key")).write.parquet(str(tmp_path / "rows"))
+    table, census = spark.read.parquet(str(tmp_path / "rows")), timeline.Census(len(rows), F.col("busy"))
+    result = timeline.slide(table, ["key"], ORDER, 7, census, size=timeline.window_count())
+    assert "EqualTo(busy,true)" in plan_of(result)
+    assert_same_rows(result, timeline.slide(table, ["key"], ORDER, 7, size=timeline.window_count()))
+
+
 def test_scan_without_a_key_runs_over_the_whole_table(spark, slicing):
     result = timeline.scan(spark.range(200), [], ["id"], total=timeline.running_sum(F.col("id")))
     assert by("id", result, "total") == {number: sum(range(number + 1)) for number in range(200)}
